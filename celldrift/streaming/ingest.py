@@ -1,0 +1,86 @@
+"""Streams that pass frames on: decoded from JSON records, or freed of stale repeats."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from celldrift.operators.dedup import READING
+from celldrift.operators.frames import timely_frames, with_times
+from celldrift.session import cached
+from celldrift.sources.records import decode_frames
+from celldrift.sources.sinks import ParquetTable
+from celldrift.sources.storage import output_folder
+from celldrift.streaming.runner import StreamOptions, read_stream, run_stream, with_day_watermark
+
+ACCEPTED = "accepted"
+
+
+def stream_record_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Decode arriving records into ``ingested_frames``, partitioned by the day they were sent.
+
+    Records that are unreadable or lack a vin or a valid time go to ``rejected_records``, with
+    their text. Every batch writes folders of its own, so a repeated batch replaces itself.
+    Returns the ``outcome`` of every record so far.
+    """
+    folder = output_folder(spark, output_dir)
+    outcome = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(F.expr("vin IS NULL OR vin = ''"), "no_vin")
+        .when(F.isnull("stat_date"), "bad_time")
+        .otherwise(ACCEPTED)
+    )
+    is_accepted = F.col("outcome") == ACCEPTED
+    records = (
+        with_times(decode_frames(read_stream(spark, data_dir, "frame_records", options)))
+        .withColumn("outcome", outcome)
+        .withColumn("json_text", F.when(~is_accepted, F.col("json_text")))
+    )
+
+    def split(batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        accepted = batch.where(is_accepted).drop("json_text", "readable", "outcome")
+        rejected = batch.where(~is_accepted)
+        return accepted, rejected.select("rowkey", "outcome", "vin", "json_text", "batch_id")
+
+    accepted, rejected = split(records, 0)
+    frames = ParquetTable.like(accepted, f"{folder}/ingested_frames", "stat_date", "batch_id")
+    quarantine = ParquetTable.like(rejected, f"{folder}/rejected_records", "batch_id")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            for table, rows in zip((frames, quarantine), split(batch, batch_id)):
+                table.replace_partitions(rows)
+
+    run_stream(records.writeStream.foreachBatch(store), frames.path, options)
+    return (
+        frames.read()
+        .select("rowkey", F.lit(ACCEPTED).alias("outcome"), "vin", "stat_date")
+        .unionByName(quarantine.read().select("rowkey", "outcome", "vin"), allowMissingColumns=True)
+    )
+
+
+def stream_dedup_sleeping(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Append each distinct reading of a vehicle-day to ``fresh_frames`` once, as it first arrives."""
+    path = f"{output_folder(spark, output_dir)}/fresh_frames"
+    frames = timely_frames(read_stream(spark, data_dir, "frames", options))
+    # The state store compares bytes; adding zero makes -0.0 and 0.0 the same key.
+    unsigned_zeros = {name: F.col(name) + 0.0 for name in ("bir", "total_current", "mileage")}
+    fresh = (
+        with_day_watermark(frames.withColumns(unsigned_zeros), options)
+        .select("vin", "pt", "day_end", *READING, "rowkey")
+        .dropDuplicates(["vin", "day_end", *READING])
+        .select("vin", "pt", "bir", "total_current", "vol_units", "motor_voltage", "mileage", "rowkey")
+    )
+    run_stream(fresh.writeStream.format("parquet").option("path", path), path, options)
+    return ParquetTable.like(fresh, path).read()
