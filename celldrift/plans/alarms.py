@@ -18,6 +18,8 @@ from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.storage import checkpoint, output_folder
 from celldrift.sources.tables import read_table
 
+__all__ = ["pack_voltage_alarm", "pack_voltage_alarm_lfp", "pack_voltage_flags"]
+
 
 def _append_alarms(alarms: DataFrame, path: str, day: str, kind: str) -> DataFrame:
     """Append the alarms that their day's partition lacks. They are few, and computed only once."""

@@ -18,6 +18,13 @@ from celldrift.sources.sinks import ParquetTable, publish_days
 from celldrift.sources.storage import output_folder
 from celldrift.sources.tables import of_load_days, read_table
 
+__all__ = [
+    "soc_feature_daily",
+    "lfp_soc_feature_daily",
+    "soc_deviation_signs",
+    "temp_feature_daily",
+]
+
 SOC_FEATURE_COLUMNS = (*VEHICLE_DAY, "start_mileage", "end_mileage", "num", "delta_soc", "car_type")
 
 

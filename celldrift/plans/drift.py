@@ -19,6 +19,19 @@ from celldrift.operators.suspects import drifting_cells, drifting_packs, recent_
 from celldrift.rules import DriftRules
 from celldrift.sources.tables import read_history, read_table
 
+__all__ = [
+    "bad_cells",
+    "pack_inconsistency",
+    "soc_levels",
+    "time_break_points",
+    "slope_windows",
+    "soc_inflection",
+    "mileage_window_rise",
+    "soc_judges",
+    "robust_cell_trend",
+    "degradation_phases",
+]
+
 
 def _points(
     spark: SparkSession, data_dir: str, run_day: Day | None, rules: DriftRules

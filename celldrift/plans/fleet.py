@@ -12,6 +12,8 @@ from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.storage import checkpoint, output_folder, read_note, write_note
 from celldrift.sources.tables import read_table
 
+__all__ = ["latest_snapshot", "pack_cell_count", "pack_swap_history"]
+
 PERIOD = ("vin", "valid_from")
 
 

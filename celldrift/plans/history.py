@@ -19,6 +19,16 @@ from celldrift.sources.stages import StageLog
 from celldrift.sources.storage import OwnFolder, checkpoint, children, output_folder
 from celldrift.sources.tables import read_table, with_typed_date
 
+__all__ = [
+    "soc_history_merge",
+    "retain_last_partitions",
+    "cell_csv_export",
+    "outlier_cells",
+    "smoothed_cell_series",
+    "linear_trend",
+    "max_deviation_probe",
+]
+
 
 def history_table(spark: SparkSession, data_dir: str, folder: str) -> ParquetTable:
     """The maintained history in an output folder."""

@@ -19,6 +19,8 @@ from celldrift.sources.sinks import ParquetTable, publish_days
 from celldrift.sources.storage import output_folder
 from celldrift.sources.tables import of_load_days, read_table
 
+__all__ = ["rowkey_scan", "json_frames", "unnest_packs", "curate_frames", "late_frame_backfill"]
+
 
 def rowkey_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the raw records that analysts have requested by vehicle and time range.

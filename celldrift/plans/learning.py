@@ -18,6 +18,8 @@ from celldrift.operators.suspects import daily_peaks, with_soc_peak, with_temper
 from celldrift.sources.storage import OwnFolder, checkpoint, output_folder
 from celldrift.sources.tables import latest_day, read_table
 
+__all__ = ["sigma_clipped_cells", "degradation_clusters", "fault_risk_model", "deviation_forecast"]
+
 
 def _training_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
     return OwnFolder(spark, output_folder(spark, output_dir), label).path

@@ -17,6 +17,14 @@ from celldrift.sources.sinks import publish_days
 from celldrift.sources.storage import output_folder
 from celldrift.sources.tables import of_load_days, read_table
 
+__all__ = [
+    "frames_by_day",
+    "valid_frames",
+    "dedup_sleeping_frames",
+    "gap_segments",
+    "approx_active_vehicles",
+]
+
 
 def frames_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of each load day and car type.

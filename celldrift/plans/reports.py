@@ -17,6 +17,15 @@ from celldrift.operators.register import newest_snapshot, places_on
 from celldrift.rules import DriftRules, SuspectRule
 from celldrift.sources.tables import history_before, read_history, read_table
 
+__all__ = [
+    "deviation_by_mileage",
+    "worst_cells_per_model",
+    "car_filter_backtest",
+    "cross_signal_suspects",
+    "regional_warning_rates",
+    "warning_hit_rate",
+]
+
 BASELINE_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 GRADE_BY_SEVERITY = {3: "high", 2: "medium", 1: "low", 0: "none"}

@@ -21,6 +21,17 @@ from celldrift.sources.sinks import publish_run
 from celldrift.sources.storage import checkpoint, output_folder
 from celldrift.sources.tables import history_before, read_table
 
+__all__ = [
+    "current_step_frames",
+    "resistance_day_coverage",
+    "internal_resistance",
+    "resistance_feature_daily",
+    "resistance_feature_same_sign",
+    "approx_resistance_medians",
+    "resistance_car_filter",
+    "weak_cell_evidence",
+]
+
 SAME_SIGN_RULES = StepRules(qualify_by="run_frames", same_sign=True)
 
 # In milliohm: a fifth and two fifths of a typical cell's 0.5.

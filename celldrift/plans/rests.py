@@ -14,6 +14,14 @@ from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.storage import output_folder
 from celldrift.sources.tables import read_table
 
+__all__ = [
+    "pseudo_static_frames",
+    "static_segments",
+    "amp_hours_between_rests",
+    "soc_shift",
+    "ocv_curve_fit",
+]
+
 REST = ("vin", "stat_date", "rest_no")
 
 

@@ -16,6 +16,14 @@ from celldrift.operators.quantiles import histogram_quantiles
 from celldrift.rules import ANY_CELL_RANGE_MV, PROBE_OFFSET, PROBE_RANGE
 from celldrift.sources.tables import read_table
 
+__all__ = [
+    "curve_lookup",
+    "soc_range_filter",
+    "vol_range_filter",
+    "current_band_profile",
+    "approx_cell_voltage_quantiles",
+]
+
 TAIL_QUANTILES = {"p001": 0.001, "p01": 0.01, "p50": 0.5, "p99": 0.99, "p999": 0.999}
 
 

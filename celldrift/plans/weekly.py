@@ -35,6 +35,17 @@ from celldrift.sources.tables import (
     read_table,
 )
 
+__all__ = [
+    "soc_car_filter",
+    "soc_warning_details",
+    "soc_warnings",
+    "temp_car_filter",
+    "temp_trend",
+    "temp_warnings",
+    "warning_feed",
+    "weekly_soc_run",
+]
+
 ONE_DAY = timedelta(days=1)
 
 

@@ -13,6 +13,8 @@ from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.storage import output_folder
 from celldrift.streaming.runner import StreamOptions, read_stream, run_stream, with_day_watermark
 
+__all__ = ["stream_record_ingest", "stream_dedup_sleeping"]
+
 ACCEPTED = "accepted"
 
 

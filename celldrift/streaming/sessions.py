@@ -23,6 +23,8 @@ from celldrift.sources.storage import output_folder
 from celldrift.streaming.runner import StreamOptions, apply_changes, read_stream
 from celldrift.streaming.vehicle_days import frames_of, touched_days
 
+__all__ = ["stream_rest_sessions"]
+
 SESSION_KEY = (*VEHICLE_DAY, "start_s")
 
 

@@ -20,6 +20,8 @@ from celldrift.sources.tables import read_table
 from celldrift.streaming.runner import StreamOptions, read_stream
 from celldrift.streaming.vehicle_days import compact_readings, keep_current
 
+__all__ = ["stream_pack_voltage_alarm", "stream_temp_feature_daily", "stream_current_steps"]
+
 
 def stream_pack_voltage_alarm(
     spark: SparkSession,

@@ -17,6 +17,8 @@ from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.tables import latest_day
 from celldrift.streaming.runner import StreamOptions, apply_changes, read_stream
 
+__all__ = ["stream_latest_vehicle_state", "stream_suspect_watchlist"]
+
 # An upsert rewrites whole partitions, so these tables are divided by a hash of the vin.
 VIN_BUCKETS = 16
 
