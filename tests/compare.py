@@ -59,3 +59,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or their named columns, as sorted tuples."""
     return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
+
+
+def files_in(folder: str | Path) -> set[Path]:
+    """The data files below a folder. Every write names its files anew."""
+    return set(Path(folder).rglob("part-*"))
