@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from celldrift.plans import (
     alarms,
+    chains,
     daily,
     drift,
     fleet,
@@ -30,8 +31,24 @@ from celldrift.streaming import feeds, sessions, signals, vehicles
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(ingest, quality, voltages, rests, daily, alarms, resistance, history, drift, weekly),
-    *(fleet, reports, learning, feeds, signals, sessions, vehicles),
+    ingest,
+    quality,
+    voltages,
+    rests,
+    daily,
+    alarms,
+    resistance,
+    history,
+    drift,
+    weekly,
+    chains,
+    fleet,
+    reports,
+    learning,
+    feeds,
+    signals,
+    sessions,
+    vehicles,
 )
 
 

@@ -1,7 +1,7 @@
 """Checks and statistics on the per-cell and per-probe arrays of a row.
 
-The checks avoid lambdas: Spark interprets those element by element, while ``array_min`` and its
-kin are compiled into the stage.
+Spark interprets a lambda element by element but compiles ``array_min`` and its kin. So the checks
+use those for whole passes, and a lambda only where it stops early on typical frames.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ def fenced(fields: Column) -> Column:
 
 def has_no_nulls(values: Column | str) -> Column:
     """True for a non-null numeric array without null elements."""
-    # Looking for an absent value gives null, rather than false, exactly if a null is met.
-    return F.isnotnull(F.array_contains(F.array_remove(values, 0), 0))
+    # A search gives false only if it meets neither the value nor a null, and zeros are rare.
+    element_by_element = F.coalesce(F.forall(values, F.isnotnull), F.lit(False))
+    return F.when(~F.array_contains(values, 0), True).otherwise(element_by_element)
 
 
 def all_between(values: Column | str, low: Column | float, high: Column | float) -> Column:
@@ -44,13 +45,14 @@ def has_length(values: Column | str, count: str) -> Column:
 
 
 def varies(values: Column | str) -> Column:
-    """True if at least two elements differ; null without any value."""
-    return F.array_min(values) < F.array_max(values)
+    """True if some element differs from the first."""
+    return F.exists(values, lambda value: value != F.get(values, 0))
 
 
 def varies_after_first(values: Column | str) -> Column:
     """Like :func:`varies`, leaving out the first element."""
-    return varies(F.slice(values, 2, F.array_size(values)))
+    rest = F.slice(values, 2, F.array_size(values))
+    return F.exists(rest, lambda value: value != F.get(values, 1))
 
 
 def spread(values: Column | str) -> Column:
@@ -58,16 +60,22 @@ def spread(values: Column | str) -> Column:
     return F.array_max(values).cast("double") - F.array_min(values)
 
 
-def median(values: Column | str) -> Column:
-    """The median of the non-null elements as a double: for an even count, the mean of two."""
+def in_order(values: Column | str) -> Column:
+    """The non-null elements, ascending. Without nulls Spark sorts them unboxed."""
+    return F.sort_array(F.array_compact(values))
+
 
-    def middle(ordered: Column) -> Column:
-        size = F.array_size(ordered)
-        lower = F.get(ordered, F.shiftright(size - 1, 1))
-        upper = F.get(ordered, F.shiftright(size, 1))
-        return (lower.cast("double") + upper) / 2
+def middle(ordered: Column | str) -> Column:
+    """The median of a sorted array as a double: for an even count, the mean of two."""
+    size = F.array_size(ordered)
+    lower = F.get(ordered, F.shiftright(size - 1, 1))
+    upper = F.get(ordered, F.shiftright(size, 1))
+    return (lower.cast("double") + upper) / 2
 
-    return evaluate_once(F.sort_array(F.array_compact(values)), middle)
+
+def median(values: Column | str) -> Column:
+    """The median of the non-null elements."""
+    return evaluate_once(in_order(values), middle)
 
 
 def whole_median(values: Column | str) -> Column:

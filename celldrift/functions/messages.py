@@ -22,7 +22,7 @@ REPLACE_MODULE_NOW = "更换模组，请立刻维修"
 REPLACE_MODULE_BY_DATE = "更换模组，请在预测日期前维修"
 REPLACE_MODULE_SOON = "更换模组，请及时维修"
 
-# fault_details; those with %s are formats for ``format_string``.
+# fault_details; those with %s are templates for ``filled``.
 PACK_UNDER_VOLTAGE = "整包欠压"
 PACK_OVER_VOLTAGE = "整包过压"
 SOC_WORSENING = "单体ΔSOC趋劣, 最近7天Max(ΔSOC)=%s%%"
@@ -49,6 +49,11 @@ def two_places(value: Column) -> Column:
     return F.regexp_replace(value.try_cast("decimal(38,2)").cast("string"), "0$", "")
 
 
+def filled(template: str, number: Column, *texts: Column) -> Column:
+    """The template with a number and any further texts put in; null without the number."""
+    return F.when(number.isNotNull(), F.format_string(template, two_places(number), *texts))
+
+
 def severity(warn_level: Column) -> Column:
     """3, 2 or 1 for a warn_level of either scale."""
     return (

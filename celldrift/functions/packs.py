@@ -36,8 +36,8 @@ def voltage_flags(cells_mv: Column | str, under_mv: Column | int, over_mv: Colum
 
 def pack_alarm(cells_mv: Column | str, under_mv: int, over_mv: int) -> Column:
     """``under`` or ``over`` if every cell is at or beyond that limit, else null."""
-    under = F.when(F.array_max(cells_mv) <= under_mv, "under")
-    return under.when(F.array_min(cells_mv) >= over_mv, "over")
+    under = F.when(F.forall(cells_mv, lambda mv: mv <= under_mv), "under")
+    return under.when(F.forall(cells_mv, lambda mv: mv >= over_mv), "over")
 
 
 def current_band(current_a: Column, width_a: int = 10, top_band: int = 5) -> Column:

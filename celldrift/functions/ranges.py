@@ -24,5 +24,7 @@ def lowest_range_start(value: Column, ranges: Column | str) -> Column:
 
 def count_outside(values: Column | str, ranges: Column | str) -> Column:
     """How many elements lie in no range, nulls included. A model without ranges accepts all."""
-    outside = F.filter(values, lambda value: ~in_any_range(value, ranges))
+    # A pack has only a handful of distinct values, so each is tested once.
+    inside = F.filter(F.array_distinct(values), lambda value: in_any_range(value, ranges))
+    outside = F.aggregate(inside, values, lambda rest, value: F.array_remove(rest, value))
     return F.when(F.isnull(ranges), 0).otherwise(F.array_size(outside))

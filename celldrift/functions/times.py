@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,3 +52,8 @@ def as_date(day: Day) -> date:
 def as_partition(day: Day) -> str:
     """The ``yyyyMMdd`` partition value of a day."""
     return as_date(day).isoformat().replace("-", "")
+
+
+def as_time_text(time: str) -> str:
+    """A time argument in the frames' own spelling. Raises ``ValueError`` if it is no real time."""
+    return str(datetime.strptime(time, "%Y-%m-%d %H:%M:%S"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -71,6 +72,7 @@ def scored(vehicles: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 def cross_fitted(labelled: DataFrame, folds: int) -> DataFrame:
     """The labelled vehicles, each scored by a model that has not seen its fold."""
 
+    @inheritable_thread_target(labelled.sparkSession)
     def held_out(fold: int) -> DataFrame:
         model = fit_model(labelled.where(F.col("fold") != fold))
         return scored(labelled.where(F.col("fold") == fold), model)

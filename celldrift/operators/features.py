@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from celldrift.functions.units import volts
 from celldrift.operators.frames import in_engineering_units
 from celldrift.operators.models import with_ranges
 from celldrift.operators.positions import (
-    blocks_to_cells,
+    aggregate_by_cell,
+    block_means,
     joined_blocks,
-    per_position,
     split_into_blocks,
 )
 from celldrift.operators.rests import has_readable_cells, parked_frames, reported_within
@@ -25,12 +25,9 @@ from celldrift.rules import NCM, RestRules
 
 
 def daily_feature(
-    frames: DataFrame,
-    values: str,
-    aggregate: Callable[[Column], Column],
-    keys: Sequence[str] = VEHICLE_DAY,
+    frames: DataFrame, values: str, block_aggregate: Column, keys: Sequence[str] = VEHICLE_DAY
 ) -> DataFrame:
-    """Aggregate the array ``values`` position by position, over the frames having each position.
+    """Replace the frames' arrays ``values`` by one per day, aggregated block by block.
 
     Also gives the mileage at the first and last ``frame_no`` (null as 0) and the frame count.
     """
@@ -45,7 +42,7 @@ def daily_feature(
         .groupBy(*keys, "offset")
         .agg(
             *(column.alias(name) for name, column in summary.items()),
-            F.slice(per_position(values, aggregate), 1, F.max(F.array_size(values))).alias(values),
+            block_aggregate.alias(values),
         )
     )
     # Every frame has a first block, so that block's summary is the day's.
@@ -57,8 +54,10 @@ def daily_feature(
 
 def soc_features(frames: DataFrame, keys: Sequence[str] = VEHICLE_DAY) -> DataFrame:
     """``delta_soc``: each cell's mean absolute difference from the median ``cell_soc``."""
-    deviations = frames.withColumn("delta_soc", arrays.deviations_from_median("cell_soc"))
-    return daily_feature(deviations, "delta_soc", lambda value: F.avg(F.abs(value)), keys)
+    median = F.col("median_soc")
+    centred = frames.withColumn("median_soc", arrays.median("cell_soc"))
+    means = block_means("cell_soc", lambda soc: F.abs(soc - median))
+    return daily_feature(centred, "cell_soc", means, keys).withColumnRenamed("cell_soc", "delta_soc")
 
 
 def soc_sign_counts(frames: DataFrame) -> DataFrame:
@@ -68,34 +67,25 @@ def soc_sign_counts(frames: DataFrame) -> DataFrame:
     """
 
     def deviations(median: Column) -> Column:
-        def deviation(soc: Column) -> Column:
-            return F.when(F.abs(soc - median) >= VALUE_NOISE, soc - median).otherwise(0.0)
-
         zeros = F.array_repeat(F.lit(0.0), F.array_size("cell_soc"))
-        return F.when(median == 0, zeros).otherwise(F.transform("cell_soc", deviation))
-
-    def sums(value: Column) -> Column:
-        sign = F.signum(value)
-        return F.struct(F.count(value), F.sum(sign), F.sum(F.abs(sign)), F.sum(value))
-
-    signed = frames.withColumn("signed", arrays.evaluate_once(arrays.median("cell_soc"), deviations))
-    blocks = (
-        split_into_blocks(signed, "signed")
-        .groupBy("vin", "offset")
-        .agg(per_position("signed", sums).alias("sums"))
+        differences = F.transform("cell_soc", lambda soc: denoised(soc - median))
+        return F.when(median == 0, zeros).otherwise(differences)
+
+    cells = aggregate_by_cell(
+        frames.withColumn("signed", arrays.evaluate_once(arrays.median("cell_soc"), deviations)),
+        ["vin"],
+        "signed",
+        net_sign=lambda value: F.sum(F.signum(value)),
+        unequal=lambda value: F.sum(F.abs(F.signum(value))),
+        total=F.sum,
     )
-    cells = blocks_to_cells(blocks, "sums").select("vin", "cell", "sums.*")
-    return (
-        cells.toDF("vin", "cell", "num", "net_sign", "unequal", "total")
-        .where("num > 0")
-        .select(
-            "vin",
-            "cell",
-            F.expr("bigint((unequal - net_sign) / 2) AS below_count"),
-            F.expr("bigint(num - unequal) AS equal_count"),
-            F.expr("bigint((unequal + net_sign) / 2) AS above_count"),
-            denoised(F.expr("total / num")).alias("mean_deviation"),
-        )
+    return cells.select(
+        "vin",
+        "cell",
+        F.expr("bigint((unequal - net_sign) / 2) AS below_count"),
+        F.expr("bigint(num - unequal) AS equal_count"),
+        F.expr("bigint((unequal + net_sign) / 2) AS above_count"),
+        denoised(F.expr("total / num")).alias("mean_deviation"),
     )
 
 
@@ -143,14 +133,6 @@ def temperature_features(frames: DataFrame, probe_columns: int) -> DataFrame:
 
 def probe_features(frames: DataFrame) -> DataFrame:
     """The means of :func:`temperature_features` as one row per probe, for any number of probes."""
-
-    def summary(value: Column) -> Column:
-        return F.struct(F.count(value), F.avg(value))
-
-    blocks = (
-        split_into_blocks(_with_probe_deviations(frames), "deviations")
-        .groupBy(*VEHICLE_DAY, "offset")
-        .agg(per_position("deviations", summary).alias("summary"))
-    )
-    probes = blocks_to_cells(blocks, "summary").select(*VEHICLE_DAY, "cell", "summary.*")
-    return probes.toDF(*VEHICLE_DAY, "probe", "num", "mean_deviation").where("num > 0")
+    deviations = _with_probe_deviations(frames)
+    probes = aggregate_by_cell(deviations, VEHICLE_DAY, "deviations", mean_deviation=F.avg)
+    return probes.withColumnRenamed("cell", "probe")

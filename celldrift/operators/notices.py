@@ -96,7 +96,7 @@ def cell_findings(
     history: DataFrame, vehicle_info: DataFrame, run_day: date, rules: DriftRules
 ) -> DataFrame:
     """The assessed cells with their texts and their vehicle's recent days, mileage and model."""
-    peak = messages.two_places(F.col("max_soc"))
+    peak = F.col("max_soc")
 
     def by_risk(high_risk: Column, otherwise: Column) -> Column:
         return F.when(F.col("high_risk"), high_risk).when(F.isnotnull("warn_level"), otherwise)
@@ -113,8 +113,8 @@ def cell_findings(
                 "mileage": F.round("end_mileage", 1),
                 "suggestion": by_risk(F.lit(messages.REPAIR_NOW), F.lit(messages.ASK_SUPPLIER)),
                 "fault_details": by_risk(
-                    F.format_string(messages.SOC_WORSENING, peak),
-                    F.format_string(messages.SOC_OUTLYING, peak),
+                    messages.filled(messages.SOC_WORSENING, peak),
+                    messages.filled(messages.SOC_OUTLYING, peak),
                 ),
                 "warn_kind": F.lit(messages.CELL_KIND),
             }
@@ -137,14 +137,14 @@ def temperature_warnings(
     trends: DataFrame, vehicle_info: DataFrame, run_day: date, rules: TemperatureRules
 ) -> DataFrame:
     """One warning per registered vehicle that is flagged and still deviates strongly."""
-    deviation = messages.two_places(F.col("end_temp"))
+    deviation = F.col("end_temp")
     reached = F.round("end_temp", 2) >= rules.nearly_critical
     expected = F.col("date30") > run_day
 
     def by_urgency(now: Column | str, by_date: Column | str, soon: Column | str) -> Column:
         return F.when(reached, now).when(expected, by_date).otherwise(soon)
 
-    warned = trends.where((F.col("probe") != 0) & (F.col("end_temp") > rules.peak_limit))
+    warned = trends.where((F.col("probe") != 0) & (deviation > rules.peak_limit))
     return _as_warnings(
         with_model(warned, vehicle_info, "inner"),
         warn_level=by_urgency("3", "2", "1"),
@@ -158,9 +158,9 @@ def temperature_warnings(
         ),
         mileage=F.lit(messages.NOT_GIVEN),
         fault_details=by_urgency(
-            F.format_string(messages.TEMPERATURE_REACHED, deviation),
-            F.format_string(messages.TEMPERATURE_EXPECTED, deviation, F.expr("string(date30)")),
-            F.format_string(messages.TEMPERATURE_WORSENING, deviation),
+            messages.filled(messages.TEMPERATURE_REACHED, deviation),
+            messages.filled(messages.TEMPERATURE_EXPECTED, deviation, F.expr("string(date30)")),
+            messages.filled(messages.TEMPERATURE_WORSENING, deviation),
         ),
         warn_kind=F.lit(messages.TEMPERATURE_KIND),
     )

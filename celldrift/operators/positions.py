@@ -7,11 +7,13 @@ one column per cell needs a fixed pack size and overflows code generation. Block
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celldrift.functions.arrays import median
+
 BLOCK = 16
 
 
@@ -28,14 +30,43 @@ def per_position(block: str, compute: Callable[[Column], Column]) -> Column:
     return F.array(*(compute(F.get(block, index)) for index in range(BLOCK)))
 
 
-def blocks_to_cells(blocks: DataFrame, results: str) -> DataFrame:
-    """One row per position of the array ``results``, numbered from 1 as ``cell``."""
-    others = [name for name in blocks.columns if name != results]
+def block_means(block: str, measure: Callable[[Column], Column]) -> Column:
+    """Aggregate: the mean ``measure`` at each position that some row of the block has."""
+    means = per_position(block, lambda value: F.avg(measure(value)))
+    return F.slice(means, 1, F.max(F.array_size(block)))
+
+
+def block_medians(block: str) -> Column:
+    """Aggregate: the exact median at each position that some row has. For bounded groups only."""
+    rows = F.collect_list(block)
+    positions = F.sequence(F.lit(0), F.max(F.array_size(block)) - 1)
+    return F.transform(positions, lambda index: median(F.transform(rows, lambda r: F.get(r, index))))
+
+
+def blocks_to_cells(blocks: DataFrame, results: str, *names: str) -> DataFrame:
+    """One row per struct in ``results``, numbered from 1 as ``cell``; its fields get the names."""
+    others = [name for name in blocks.columns if name not in (results, "offset")]
     return (
-        blocks.select(*others, F.posexplode_outer(results).alias("cell", results))
-        .withColumn("cell", F.expr("offset + cell + 1"))
-        .drop("offset")
+        blocks.select(*others, "offset", F.posexplode_outer(results).alias("index", "result"))
+        .select(*others, F.expr("offset + index + 1"), "result.*")
+        .toDF(*others, "cell", *names)
+    )
+
+
+def aggregate_by_cell(
+    rows: DataFrame, keys: Sequence[str], values: str, **aggregates: Callable[[Column], Column]
+) -> DataFrame:
+    """One row per group and ``cell`` that has values: their ``num`` and the named aggregates."""
+
+    def summary(value: Column) -> Column:
+        return F.struct(F.count(value), *(aggregate(value) for aggregate in aggregates.values()))
+
+    blocks = (
+        split_into_blocks(rows, values)
+        .groupBy(*keys, "offset")
+        .agg(per_position(values, summary).alias("summaries"))
     )
+    return blocks_to_cells(blocks, "summaries", "num", *aggregates).where("num > 0")
 
 
 def joined_blocks(results: str) -> Column:

@@ -70,13 +70,13 @@ def histogram_quantiles(
 ) -> DataFrame:
     """Per group its ``total``, ``least``, ``greatest`` and the values at the ranks ⌈q·n⌉.
 
-    For values from a small fixed set: only a count per value is shuffled, which costs less than
-    a sketch and has no error.
+    Each row stands for ``count`` values, which must come from a small fixed set. Only a count per
+    value is then shuffled, which costs less than a sketch and has no error.
     """
     whole = Window.partitionBy(*keys)
     histogram = (
         rows.groupBy(*keys, value)
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumns(
             {
                 "last_rank": F.sum("count").over(whole.orderBy(value)),

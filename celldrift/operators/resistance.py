@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from celldrift.functions import arrays, packs
 from celldrift.functions.lines import denoised
 from celldrift.functions.ranges import in_any_range
-from celldrift.operators.dedup import keep_first
 from celldrift.operators.features import daily_feature
 from celldrift.operators.frames import all_hold, cell_checks, probe_checks, with_times
 from celldrift.operators.joins import lookup
 from celldrift.operators.models import with_ranges
-from celldrift.operators.positions import blocks_to_cells, per_position, split_into_blocks
+from celldrift.operators.positions import (
+    aggregate_by_cell,
+    block_medians,
+    blocks_to_cells,
+    per_position,
+    split_into_blocks,
+)
 from celldrift.operators.register import newest_snapshot
 from celldrift.operators.runs import VEHICLE_DAY, in_frame_order, with_breaks
 from celldrift.rules import StepRules
@@ -39,7 +44,9 @@ def clean_frames(frames: DataFrame, vehicle_info: DataFrame) -> DataFrame:
         .where(F.isnotnull("capacity_ah"))
     )
     known = lookup(with_times(frames).where(plausible), vehicles, "vin", spread_by="rowkey")
-    return keep_first(known, _STALE_KEY, "rowkey")
+    # Spark normalises an array of doubles once as a grouping key, but at every step as a window's.
+    earliest = (F.min_by(name, "rowkey").alias(name) for name in known.drop(*_STALE_KEY).columns)
+    return known.groupBy(*_STALE_KEY).agg(*earliest)
 
 
 def with_next_frame(frames: DataFrame) -> DataFrame:
@@ -116,33 +123,21 @@ def _deviations(measured: DataFrame) -> DataFrame:
 
 def resistance_features(measured: DataFrame) -> DataFrame:
     """``delta_res``: each cell's exact daily median deviation from the pack median."""
-    return daily_feature(_deviations(measured), "delta_res", F.median)
+    return daily_feature(_deviations(measured), "delta_res", block_medians("delta_res"))
 
 
 def daily_cell_medians(measured: DataFrame) -> DataFrame:
     """One row per vehicle-day and cell, with its exact median resistance and deviation."""
+    counts = per_position("resistance", F.count)
+    medians = F.arrays_zip(counts, block_medians("resistance"), block_medians("delta_res"))
     blocks = (
         split_into_blocks(_deviations(measured), "resistance", "delta_res")
         .groupBy(*VEHICLE_DAY, "offset")
-        .agg(
-            F.arrays_zip(
-                per_position("resistance", F.count).alias("num"),
-                per_position("resistance", F.median).alias("resistance"),
-                per_position("delta_res", F.median).alias("deviation"),
-            ).alias("medians")
-        )
-    )
-    return (
-        blocks_to_cells(blocks, "medians")
-        .select(
-            *VEHICLE_DAY,
-            "cell",
-            "medians.num",
-            denoised(F.col("medians.resistance")).alias("median_resistance"),
-            denoised(F.col("medians.deviation")).alias("median_deviation"),
-        )
-        .where("num > 0")
+        .agg(medians.alias("medians"))
     )
+    names = ("median_resistance", "median_deviation")
+    cells = blocks_to_cells(blocks, "medians", "num", *names).where("num > 0")
+    return cells.withColumns({name: denoised(F.col(name)) for name in names})
 
 
 def sketched_cell_medians(measured: DataFrame, accuracy: int) -> DataFrame:
@@ -150,14 +145,9 @@ def sketched_cell_medians(measured: DataFrame, accuracy: int) -> DataFrame:
 
     Sketches are built where the frames lie and merged, so a busy vehicle costs no more memory.
     """
-
-    def summary(value: Column) -> Column:
-        return F.struct(F.count(value), F.percentile_approx(value, 0.5, accuracy))
-
-    blocks = (
-        split_into_blocks(_deviations(measured), "delta_res")
-        .groupBy("vin", "offset")
-        .agg(per_position("delta_res", summary).alias("summary"))
+    return aggregate_by_cell(
+        _deviations(measured),
+        ["vin"],
+        "delta_res",
+        median_deviation=lambda value: F.percentile_approx(value, 0.5, accuracy),
     )
-    cells = blocks_to_cells(blocks, "summary").select("vin", "cell", "summary.*")
-    return cells.toDF("vin", "cell", "num", "median_deviation").where("num > 0")

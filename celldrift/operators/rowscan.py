@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celldrift.functions.arrays import fenced
 from celldrift.functions.rowkeys import TIME_DIGITS, VIN_LENGTH, rowkey, time_suffix
-from celldrift.functions.times import epoch_seconds
+from celldrift.functions.times import as_time_text, epoch_seconds
+from celldrift.operators.joins import BROADCAST_ROWS
 
 # The first three time digits of a key name a slot of 13 hours.
 _SLOT_DIGITS = 3
@@ -37,22 +39,27 @@ def scan_ranges(records: DataFrame, requests: DataFrame) -> DataFrame:
     so a request meets only the records near its range, and a busy vehicle spreads over many tasks.
     """
     start_s, stop_s = epoch_seconds("start_time"), epoch_seconds("stop_time")
-    ranges = requests.where(F.isnotnull("vin") & (start_s >= 0) & (start_s < stop_s)).withColumns(
-        {
-            "start_key": rowkey("vin", start_s),
-            "stop_key": rowkey("vin", stop_s),
-            "head_length": F.least(F.length("vin"), F.lit(VIN_LENGTH)),
-        }
+    bounds = F.struct(
+        rowkey("vin", start_s).alias("start_key"),
+        rowkey("vin", stop_s).alias("stop_key"),
+        (start_s < stop_s).alias("forwards"),
+        F.least(F.length("vin"), F.lit(VIN_LENGTH)).alias("head_length"),
     )
     slots = F.array_union(
         F.sequence(_slot("start_key"), _slot("stop_key")), F.array(F.lit(_IRREGULAR_SLOT))
     )
-    wanted = ranges.where("start_key < stop_key").select(
-        "*", F.left("start_key", "head_length").alias("head"), F.explode(slots).alias("slot")
+    ranges = (
+        requests.select("*", fenced(bounds))
+        .where("forwards AND start_key < stop_key")
+        .withColumn("slots", slots)
     )
     # One length, unless some requested vins are too short; there are at most VIN_LENGTH more.
-    lengths = [row.head_length for row in ranges.select("head_length").distinct().collect()]
-    keyed = records.withColumn("head_length", F.explode(F.lit(lengths or [VIN_LENGTH]))).select(
+    slots_by_length = dict(ranges.groupBy("head_length").agg(F.sum(F.size("slots"))).collect())
+    wanted = ranges.select(
+        "*", F.left("start_key", "head_length").alias("head"), F.explode_outer("slots").alias("slot")
+    ).hint("broadcast" if sum(slots_by_length.values()) <= BROADCAST_ROWS else "merge")
+    lengths = F.lit(list(slots_by_length) or [VIN_LENGTH])
+    keyed = records.withColumn("head_length", F.explode(lengths)).select(
         "*", F.left("rowkey", "head_length").alias("head"), _slot("rowkey").alias("slot")
     )
     return (
@@ -74,8 +81,11 @@ def select_records(
     """
     if vins is None and start_time is None and stop_time is None:
         return records
-    times = F.lit(start_time or _FIRST_TIME), F.lit(stop_time or _LAST_TIME)
-    start_s, stop_s = map(epoch_seconds, times)
+    times = {
+        "start_time": F.lit(as_time_text(start_time or _FIRST_TIME)),
+        "stop_time": F.lit(as_time_text(stop_time or _LAST_TIME)),
+    }
+    start_s, stop_s = map(epoch_seconds, times.values())
     if vins is None:
         suffix = F.right("rowkey", F.lit(TIME_DIGITS))
         return records.where((suffix >= time_suffix(start_s)) & (suffix < time_suffix(stop_s)))
@@ -86,6 +96,5 @@ def select_records(
         )
         return records.where(functools.reduce(operator.or_, in_ranges, F.lit(False)))
     listed = records.sparkSession.createDataFrame([(vin,) for vin in vins], "vin string")
-    requests = listed.select(F.upper("vin").alias("vin")).distinct()
-    requests = requests.withColumns(dict(zip(["start_time", "stop_time"], times)))
+    requests = listed.select(F.upper("vin").alias("vin")).distinct().withColumns(times)
     return scan_ranges(records, requests).select(records.columns)

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from celldrift.functions.lines import SLOPE_NOISE, denoised, first_day_reaching, fitted_line
-from celldrift.operators.dedup import distinct_days
 from celldrift.operators.joins import lookup
-from celldrift.operators.positions import blocks_to_cells, per_position, split_into_blocks
+from celldrift.operators.positions import aggregate_by_cell
 from celldrift.operators.suspects import drifting_packs
 from celldrift.rules import DriftRules
 
@@ -68,32 +67,62 @@ def drifting_points(history: DataFrame, run_day: date, rules: DriftRules) -> Dat
     )
 
 
-def all_cell_points(history: DataFrame) -> DataFrame:
-    """Every value of every cell, with its smoothed value and its changes over one and two points."""
-    days = distinct_days(history.select("vin", "stat_date", "end_mileage", "delta_soc"))
-    points = (
-        days.repartition("vin")
-        .select("*", F.posexplode("delta_soc").alias("index", "deviation"))
-        .where(F.isnotnull("deviation"))
-        .select("vin", (F.col("index") + 1).alias("cell"), "stat_date", "end_mileage", "deviation")
+def _all_cell_values(history: DataFrame) -> DataFrame:
+    """Every value of every cell at its ``index`` among the cell's ``points``, and ``smoothed``.
+
+    A vehicle's days are shuffled as arrays and transposed where they land. Neighbours are then
+    found by index, at a fraction of the cost of sorting one row per cell and day for a window.
+    """
+    day = F.struct("stat_date", "end_mileage", "delta_soc")
+    vehicles = (
+        history.where("size(delta_soc) > 0")
+        .groupBy("vin")
+        .agg(
+            F.sort_array(F.collect_set(day)).alias("days"),
+            F.max(F.size("delta_soc")).alias("cells"),
+        )
+    )
+    transposed = """
+        transform(sequence(0, cells - 1), i -> filter(
+            transform(days, d -> struct(d.stat_date, d.end_mileage, get(d.delta_soc, i) AS value)),
+            point -> point.value IS NOT NULL))"""
+    previous, following = _neighbour(-1), _neighbour(1)
+    total = F.zeroifnull(previous) + F.col("value") + F.zeroifnull(following)
+    count = F.expr("least(index + 1, size(points) - 1) - greatest(index - 1, 0) + 1")
+    return (
+        vehicles.select("vin", F.posexplode_outer(F.expr(transposed)).alias("cell", "points"))
+        .withColumn("cell", F.col("cell") + 1)
+        .select("*", F.posexplode("points").alias("index", "point"))
+        .select(*CELL, "points", "index", "point.*")
+        .withColumn("smoothed", total / count)
     )
-    return points.withColumns(
-        {
-            "smoothed": smoothed("deviation", by_date()),
-            "change_1": F.col("deviation") - F.lag("deviation", 1).over(by_date()),
-            "change_2": F.col("deviation") - F.lag("deviation", 2).over(by_date()),
-        }
+
+
+def _neighbour(distance: int) -> Column:
+    return F.get("points", F.col("index") + distance)["value"]
+
+
+def all_cell_points(history: DataFrame) -> DataFrame:
+    """Every value of every cell, smoothed and with its changes over one and two points."""
+    changes = ((F.col("value") - _neighbour(-back)).alias(f"change_{back}") for back in (1, 2))
+    return _all_cell_values(history).select(
+        *CELL, "stat_date", "end_mileage", F.col("value").alias("deviation"), "smoothed", *changes
     )
 
 
 def all_cell_trends(history: DataFrame, rules: DriftRules) -> DataFrame:
     """The line through every cell's smoothed values, and when it reaches the critical deviation."""
-    points = all_cell_points(history).withColumn("origin", F.first("stat_date").over(by_date()))
-    day = F.datediff("stat_date", "origin")
-    lines = points.groupBy(*CELL, "origin").agg(
-        F.count("*").alias("point_count"),
-        F.max(day).alias("last_day"),
-        fitted_line(day, "smoothed").alias("line"),
+    origin = F.expr("points[0].stat_date")
+    day = F.datediff("stat_date", origin)
+    lines = (
+        _all_cell_values(history)
+        .groupBy(*CELL)
+        .agg(
+            F.first(origin).alias("origin"),
+            F.count("*").alias("point_count"),
+            F.max(day).alias("last_day"),
+            fitted_line(day, "smoothed").alias("line"),
+        )
     )
     last_day = F.col("last_day")
     crossing = first_day_reaching(
@@ -113,26 +142,14 @@ def outlying_cells(days: DataFrame, limit: float) -> DataFrame:
 
     These are the cells that ever exceeded the limit or else the one that deviates most in all.
     """
-
-    def summary(value: Column) -> Column:
-        return F.struct(F.max(value), F.sum(F.abs(value)))
-
-    blocks = (
-        split_into_blocks(days, "delta_soc")
-        .groupBy("vin", "offset")
-        .agg(per_position("delta_soc", summary).alias("summary"))
+    cells = aggregate_by_cell(
+        days, ["vin"], "delta_soc", peak=F.max, total=lambda value: F.sum(F.abs(value))
     )
-    cells = blocks_to_cells(blocks, "summary").select(*CELL, "summary.*")
     # Rounding lets equal totals tie, in whatever order their terms were added.
     rank = F.struct(-F.round("total", 9), "cell")
-    vehicles = (
-        cells.toDF(*CELL, "peak", "total")
-        .where(F.isnotnull("peak"))
-        .groupBy("vin")
-        .agg(
-            F.collect_list(F.when(F.col("peak") > limit, F.col("cell"))).alias("over_limit"),
-            F.min_by("cell", rank).alias("largest"),
-        )
+    vehicles = cells.groupBy("vin").agg(
+        F.collect_list(F.when(F.col("peak") > limit, F.col("cell"))).alias("over_limit"),
+        F.min_by("cell", rank).alias("largest"),
     )
     any_over = F.size("over_limit") > 0
     return vehicles.select(

@@ -111,6 +111,19 @@ def soc_deviation_signs(
     return features.soc_sign_counts(charged)
 
 
+def new_temp_features(
+    spark: SparkSession,
+    data_dir: str,
+    load_days: Sequence[Day] | None = None,
+    rules: RestRules = RestRules(),
+    probe_columns: int = PROBE_COLUMN_COUNT,
+) -> DataFrame:
+    """The rows of :func:`temp_feature_daily`, with their ``pt``, before they are written."""
+    parked = features.parked_raw_frames(read_table(spark, data_dir, "raw_frames", load_days), rules)
+    days = features.temperature_features(rests.fresh_and_plausible(parked), probe_columns)
+    return _with_partition(days)
+
+
 def temp_feature_daily(
     spark: SparkSession,
     data_dir: str,
@@ -124,8 +137,8 @@ def temp_feature_daily(
 
     Uses the raw frames of parked vehicles and replaces the load days of ``temp_features``.
     """
-    raw = read_table(spark, data_dir, "raw_frames", load_days)
-    parked = features.parked_raw_frames(raw, RestRules(min_cells, min_probes))
-    days = features.temperature_features(rests.fresh_and_plausible(parked), probe_columns)
+    rules = RestRules(min_cells, min_probes)
+    days = new_temp_features(spark, data_dir, load_days, rules, probe_columns)
     path = f"{output_folder(spark, output_dir)}/temp_features"
-    return of_load_days(publish_days(_with_partition(days), path, raw), load_days).drop("pt")
+    stored = publish_days(days, path, read_table(spark, data_dir, "raw_frames", load_days))
+    return of_load_days(stored, load_days).drop("pt")

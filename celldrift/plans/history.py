@@ -11,7 +11,7 @@ from celldrift.functions.times import Day
 from celldrift.operators import series
 from celldrift.operators.dedup import distinct_days
 from celldrift.operators.temperature import worst_probes
-from celldrift.plans.daily import new_soc_features
+from celldrift.plans.daily import new_soc_features, new_temp_features
 from celldrift.rules import DriftRules
 from celldrift.sources import exports
 from celldrift.sources.sinks import ParquetTable
@@ -21,6 +21,7 @@ from celldrift.sources.tables import read_table, with_typed_date
 
 __all__ = [
     "soc_history_merge",
+    "temp_history_merge",
     "retain_last_partitions",
     "cell_csv_export",
     "outlier_cells",
@@ -29,19 +30,24 @@ __all__ = [
     "max_deviation_probe",
 ]
 
+HISTORY_PARTITIONS = {"soc_history": ("pt", "car_type"), "temp_history": ("pt",)}
 
-def history_table(spark: SparkSession, data_dir: str, folder: str) -> ParquetTable:
-    """The maintained history in an output folder."""
-    stored = read_table(spark, data_dir, "soc_history")
-    return ParquetTable.like(stored, f"{folder}/soc_history", "pt", "car_type")
 
+def history_table(spark: SparkSession, data_dir: str, folder: str, name: str) -> ParquetTable:
+    """The maintained ``soc_history`` or ``temp_history`` in an output folder."""
+    stored = read_table(spark, data_dir, name)
+    return ParquetTable.like(stored, f"{folder}/{name}", *HISTORY_PARTITIONS[name])
 
-def merge_into_history(table: ParquetTable, data_dir: str, new_days: DataFrame) -> None:
-    """Seed the table from the stored history, once, and replace the partitions of the new days."""
-    stored = distinct_days(read_table(table.spark, data_dir, "soc_history"))
-    log = StageLog(table.spark, f"{table.path}.stages")
+
+def merge_into_history(new_days: DataFrame, data_dir: str, folder: str, name: str) -> ParquetTable:
+    """Seed a history from the stored one, once, and replace the partitions of the new days."""
+    spark = new_days.sparkSession
+    table = history_table(spark, data_dir, folder, name)
+    stored = distinct_days(read_table(spark, data_dir, name))
+    log = StageLog(spark, f"{table.path}.stages")
     log.run_once("seed", lambda: table.replace_partitions(stored))
     table.replace_partitions(new_days)
+    return table
 
 
 def soc_history_merge(
@@ -55,9 +61,21 @@ def soc_history_merge(
     Each pair of day and car type among the new rows is replaced as a whole, so any day can be
     computed again without leaving repeats.
     """
-    table = history_table(spark, data_dir, output_folder(spark, output_dir))
-    merge_into_history(table, data_dir, new_soc_features(spark, data_dir, load_days))
-    return table.read()
+    new_days = new_soc_features(spark, data_dir, load_days)
+    folder = output_folder(spark, output_dir)
+    return merge_into_history(new_days, data_dir, folder, "soc_history").read()
+
+
+def temp_history_merge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_days: Sequence[Day] | None = None,
+) -> DataFrame:
+    """Merge newly computed temperature features into ``temp_history``, replacing their days."""
+    new_days = new_temp_features(spark, data_dir, load_days)
+    folder = output_folder(spark, output_dir)
+    return merge_into_history(new_days, data_dir, folder, "temp_history").read()
 
 
 def expire_partitions(copy: OwnFolder, keep: int) -> list[str]:

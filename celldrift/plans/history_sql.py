@@ -1,6 +1,6 @@
 """The results of the history jobs, stated for DuckDB."""
 
-from celldrift.plans.daily_sql import SOC_FEATURE_DAILY
+from celldrift.plans.daily_sql import SOC_FEATURE_DAILY, TEMP_FEATURE_DAILY
 from celldrift.plans.drift_sql import day_reaching_30, trend_of
 from celldrift.plans.shared_sql import PROBE_LIST, SOC_DAYS, SOC_VALUES, TEMPERATURE_DAYS, snapped
 
@@ -13,6 +13,12 @@ SOC_HISTORY_MERGE = f"""
         WHERE fresh.pt = stored.pt AND fresh.car_type IS NOT DISTINCT FROM stored.car_type)
     UNION ALL SELECT * FROM fresh"""
 
+TEMP_HISTORY_MERGE = f"""
+    WITH fresh AS MATERIALIZED (
+        SELECT *, strftime(stat_date, '%Y%m%d') AS pt FROM ({TEMP_FEATURE_DAILY}))
+    SELECT * EXCLUDE (max_diff) FROM ({TEMPERATURE_DAYS}) WHERE pt NOT IN (SELECT pt FROM fresh)
+    UNION ALL SELECT * FROM fresh"""
+
 RETAIN_LAST_PARTITIONS = """
     SELECT pt, row_number() OVER (ORDER BY pt DESC) <= 90 AS kept, count(*) AS row_count,
            count(DISTINCT vin) AS vehicles

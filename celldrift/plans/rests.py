@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celldrift.functions import arrays
@@ -19,6 +19,7 @@ __all__ = [
     "static_segments",
     "amp_hours_between_rests",
     "soc_shift",
+    "cell_capacity",
     "ocv_curve_fit",
 ]
 
@@ -95,6 +96,32 @@ def soc_shift(spark: SparkSession, data_dir: str, rules: RestRules = RestRules()
     )
 
 
+def cell_capacity(
+    spark: SparkSession, data_dir: str, min_swing: float = 2.0, rules: RestRules = RestRules()
+) -> DataFrame:
+    """Estimate each cell's capacity relative to its pack's, from its swing in charge on trips.
+
+    Cells in series pass the same charge, so one that swings further than the pack's mean has less
+    capacity. This tells a worn cell from one that is merely out of balance, and needs no current
+    sensor. Trips on which the pack moved less than ``min_swing`` percent are mostly noise.
+    """
+    swing = F.expr("start_soc - measured_soc")
+    pack_swing = F.avg(swing).over(Window.partitionBy(*REST))
+    return (
+        soc_shift(spark, data_dir, rules)
+        .withColumns({"swing": swing, "pack_swing": pack_swing})
+        .where(F.abs("pack_swing") >= min_swing)
+        .groupBy("vin", "cell")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum(F.abs("pack_swing")).alias("cycled_percent"),
+            F.expr("try_divide(sum(pack_swing * pack_swing), sum(pack_swing * swing))").alias(
+                "relative_capacity"
+            ),
+        )
+    )
+
+
 def ocv_curve_fit(
     spark: SparkSession,
     data_dir: str,

@@ -82,6 +82,14 @@ SOC_SHIFT = f"""
     FROM counted JOIN charges a ON a.rowkey = from_rowkey
                  JOIN charges b ON b.rowkey = to_rowkey AND b.cell = a.cell"""
 
+CELL_CAPACITY = f"""
+    SELECT vin, cell, count(*) AS trips, sum(abs(pack_swing)) AS cycled_percent,
+           sum(pack_swing ** 2) / nullif(sum(pack_swing * swing), 0) AS relative_capacity
+    FROM (SELECT *, start_soc - measured_soc AS swing,
+                 avg(swing) OVER (PARTITION BY vin, stat_date, rest_no) AS pack_swing
+          FROM ({SOC_SHIFT}))
+    WHERE abs(pack_swing) >= 2 GROUP BY vin, cell"""
+
 # The isotonic fit at a point is the greatest, over starts at or before it, of the least, over
 # ends at or after it, mean of the stretch from start to end.
 OCV_CURVE_FIT = f"""

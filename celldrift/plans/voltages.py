@@ -104,10 +104,15 @@ def approx_cell_voltage_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     """
     frames = read_table(spark, data_dir, "frames")
     plausible = distinct_frames(frames.where(arrays.all_between("vol_units", *ANY_CELL_RANGE_MV)))
+    # A pack has only a handful of distinct voltages; the last of each stands for all of them.
     readings = (
-        plausible.withColumn("median_mv", arrays.median("vol_units"))
-        .select("*", F.explode("vol_units").alias("mv"))
-        .withColumn("reading", F.expr("mv - median_mv"))
+        plausible.withColumn("ordered", arrays.in_order("vol_units"))
+        .withColumn("median_mv", arrays.middle("ordered"))
+        .select("*", F.posexplode_outer("ordered").alias("index", "mv"))
+        .where("NOT mv <=> get(ordered, index + 1)")
+        .selectExpr(
+            "*", "mv - median_mv AS reading", "index + 2 - array_position(ordered, mv) AS count"
+        )
     )
     keys = ["declare_type", "charging_status"]
     return histogram_quantiles(readings, keys, "reading", TAIL_QUANTILES).withColumnsRenamed(

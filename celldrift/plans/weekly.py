@@ -15,25 +15,15 @@ from pyspark.sql import functions as F
 from celldrift.functions.messages import severity
 from celldrift.functions.times import Day, as_date, as_partition, partition_of
 from celldrift.operators import notices
-from celldrift.operators.dedup import keep_first
 from celldrift.operators.register import places_on
 from celldrift.operators.runs import VEHICLE_DAY
 from celldrift.operators.suspects import suspect_history, with_soc_peak, with_temperature_peak
 from celldrift.operators.temperature import temperature_trends
 from celldrift.plans.alarms import new_pack_warnings
-from celldrift.plans.daily import new_soc_features
-from celldrift.plans.history import history_table, merge_into_history
 from celldrift.rules import DriftRules, SuspectRule, TemperatureRules
 from celldrift.sources.sinks import ParquetTable, publish_run
-from celldrift.sources.stages import StageLog
 from celldrift.sources.storage import output_folder
-from celldrift.sources.tables import (
-    history_before,
-    latest_day,
-    of_load_days,
-    read_history,
-    read_table,
-)
+from celldrift.sources.tables import read_history, read_table
 
 __all__ = [
     "soc_car_filter",
@@ -43,33 +33,37 @@ __all__ = [
     "temp_trend",
     "temp_warnings",
     "warning_feed",
-    "weekly_soc_run",
 ]
 
 ONE_DAY = timedelta(days=1)
 
 
-def _soc_suspects(days: DataFrame, run_day: date, rule: SuspectRule) -> DataFrame:
-    return suspect_history(days, run_day, rule).select(
+def new_soc_suspects(history: DataFrame, run_day: date, rule: SuspectRule) -> DataFrame:
+    """The rows of :func:`soc_car_filter`, from a history with ``max_diff``."""
+    return suspect_history(history, run_day, rule).select(
         *VEHICLE_DAY, "start_mileage", "end_mileage", "num", "delta_soc", "max_diff", "car_type"
     )
 
 
-def _soc_warnings(history: DataFrame, data_dir: str, run_day: date, rules: DriftRules) -> DataFrame:
-    vehicle_info = read_table(history.sparkSession, data_dir, "vehicle_info")
-    return notices.cell_warnings(notices.cell_findings(history, vehicle_info, run_day, rules))
+def new_temp_suspects(history: DataFrame, run_day: date, rule: SuspectRule) -> DataFrame:
+    """The rows of :func:`temp_car_filter` before they are written."""
+    return suspect_history(with_temperature_peak(history), run_day, rule).drop("pt")
 
 
-def _temperature_trends(history: DataFrame, run_day: date, rules: TemperatureRules) -> DataFrame:
-    suspects = suspect_history(with_temperature_peak(history), run_day, rules)
-    return temperature_trends(suspects, rules)
+def new_soc_warnings(
+    history: DataFrame, data_dir: str, run_day: date, rules: DriftRules
+) -> DataFrame:
+    """The rows of :func:`soc_warnings`, from the history of the suspects or of all vehicles."""
+    vehicle_info = read_table(history.sparkSession, data_dir, "vehicle_info")
+    return notices.cell_warnings(notices.cell_findings(history, vehicle_info, run_day, rules))
 
 
-def _temperature_warnings(
-    history: DataFrame, data_dir: str, run_day: date, rules: TemperatureRules
+def new_temp_warnings(
+    suspects: DataFrame, data_dir: str, run_day: date, rules: TemperatureRules
 ) -> DataFrame:
-    vehicle_info = read_table(history.sparkSession, data_dir, "vehicle_info")
-    trends = _temperature_trends(history, run_day, rules)
+    """The rows of :func:`temp_warnings`, from the history of the suspects."""
+    vehicle_info = read_table(suspects.sparkSession, data_dir, "vehicle_info")
+    trends = temperature_trends(suspects, rules)
     return notices.temperature_warnings(trends, vehicle_info, run_day, rules)
 
 
@@ -86,7 +80,7 @@ def soc_car_filter(
     """
     history, day = read_history(spark, data_dir, "soc_history", run_day)
     path = f"{output_folder(spark, output_dir)}/soc_suspects"
-    return publish_run(_soc_suspects(with_soc_peak(history), day, rule), path, day)
+    return publish_run(new_soc_suspects(with_soc_peak(history), day, rule), path, day)
 
 
 def soc_warning_details(
@@ -123,7 +117,7 @@ def soc_warnings(
     """
     history, day = read_history(spark, data_dir, "soc_history", run_day)
     path = f"{output_folder(spark, output_dir)}/soc_warnings"
-    return publish_run(_soc_warnings(history, data_dir, day, rules), path, day).drop("pt")
+    return publish_run(new_soc_warnings(history, data_dir, day, rules), path, day).drop("pt")
 
 
 def temp_car_filter(
@@ -150,7 +144,7 @@ def temp_trend(
 ) -> DataFrame:
     """Fit each suspect vehicle's temperature deviation and project the day it turns critical."""
     history, day = read_history(spark, data_dir, "temp_history", run_day)
-    return _temperature_trends(history, day, rules)
+    return temperature_trends(new_temp_suspects(history, day, rules), rules)
 
 
 def temp_warnings(
@@ -165,11 +159,30 @@ def temp_warnings(
     Replaces the partition of ``temp_warnings`` for the day before the run.
     """
     history, day = read_history(spark, data_dir, "temp_history", run_day)
-    warnings = _temperature_warnings(history, data_dir, day, rules)
+    warnings = new_temp_warnings(new_temp_suspects(history, day, rules), data_dir, day, rules)
     path = f"{output_folder(spark, output_dir)}/temp_warnings"
     return publish_run(warnings, path, day - ONE_DAY).drop("pt")
 
 
+def _load_feed(path: str, source: str, warnings: DataFrame, days: DataFrame) -> ParquetTable:
+    """Replace one source's rows on the ``pt`` values found in ``days``."""
+    rows = warnings.withColumn("mileage", F.col("mileage").try_cast("double")).select(
+        F.lit(source).alias("source"),
+        "pt",
+        *notices.WARNING_COLUMNS,
+        severity(F.col("warn_level")).alias("severity"),
+    )
+    table = ParquetTable.like(rows, path, "pt", "source")
+    table.replace_partitions(rows, covering=days.withColumn("source", F.lit(source)))
+    return table
+
+
+def _load_feed_run(path: str, source: str, warnings: DataFrame, day: date) -> ParquetTable:
+    pt = F.lit(as_partition(day))
+    that_day = warnings.sparkSession.range(1).withColumn("pt", pt)
+    return _load_feed(path, source, warnings.withColumn("pt", pt), that_day)
+
+
 def warning_feed(
     spark: SparkSession,
     data_dir: str,
@@ -182,70 +195,16 @@ def warning_feed(
     Each day of ``warning_feed`` is divided by source, so a reload replaces that source's rows of
     that day and cannot touch another's. Returns the whole table.
     """
-
-    def load(source: str, warnings: DataFrame, days: DataFrame) -> ParquetTable:
-        rows = warnings.select(
-            F.lit(source).alias("source"),
-            "pt",
-            *notices.WARNING_COLUMNS,
-            severity(F.col("warn_level")).alias("severity"),
-        ).withColumn("mileage", F.col("mileage").try_cast("double"))
-        table = ParquetTable.like(rows, path, "pt", "source")
-        table.replace_partitions(rows, covering=days.withColumn("source", F.lit(source)))
-        return table
-
-    def load_run(source: str, warnings: DataFrame, day: date) -> ParquetTable:
-        pt = F.lit(as_partition(day))
-        return load(source, warnings.withColumn("pt", pt), spark.range(1).withColumn("pt", pt))
-
     path = f"{output_folder(spark, output_dir)}/warning_feed"
-    pack = new_pack_warnings(spark, data_dir, load_days).withColumn("pt", partition_of("start_time"))
-    load("pack", pack, read_table(spark, data_dir, "frames", load_days))
-    history, day = read_history(spark, data_dir, "soc_history", run_day)
-    load_run("soc", _soc_warnings(history, data_dir, day, DriftRules()), day)
-    history, day = read_history(spark, data_dir, "temp_history", run_day)
-    temperature = _temperature_warnings(history, data_dir, day, TemperatureRules())
-    return load_run("temp", temperature, day - ONE_DAY).read()
 
+    pack = new_pack_warnings(spark, data_dir, load_days)
+    frames = read_table(spark, data_dir, "frames", load_days)
+    _load_feed(path, "pack", pack.withColumn("pt", partition_of("start_time")), frames)
 
-def weekly_soc_run(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    load_days: Sequence[Day] | None = None,
-    run_name: str | None = None,
-    rules: DriftRules = DriftRules(),
-) -> DataFrame:
-    """Run the state-of-charge chain from frames to published warnings, resuming after a stop.
-
-    The stages write ``soc_features``, ``soc_history``, ``soc_suspects`` and ``soc_warnings``, each
-    from the table before. Starting again with the same ``output_dir`` and ``run_name``, by default
-    the newest load day, skips the stages that have finished.
-    """
-    folder = output_folder(spark, output_dir)
-    run_name = run_name or as_partition(latest_day(read_table(spark, data_dir, "frames", load_days)))
-    log = StageLog(spark, f"{folder}/weekly_runs/{run_name}")
-
-    history = history_table(spark, data_dir, folder)
-    features = ParquetTable(spark, f"{folder}/soc_features", history.schema, history.partition_by)
-    log.run_once(
-        "features", lambda: features.replace_partitions(new_soc_features(spark, data_dir, load_days))
-    )
-    log.run_once(
-        "history",
-        lambda: merge_into_history(history, data_dir, of_load_days(features.read(), load_days)),
-    )
-
-    merged, day = history_before(history.read(), None)
-    # A vehicle whose frames disagree on its car type has several rows for one day.
-    days = keep_first(with_soc_peak(merged), VEHICLE_DAY, F.asc_nulls_last("car_type"))
-
-    def stage(name: str, rows: DataFrame) -> DataFrame:
-        path = f"{folder}/soc_{name}"
-        log.run_once(name, lambda: publish_run(rows, path, day))
-        table = ParquetTable.like(rows.withColumn("pt", F.lit("")), path, "pt")
-        return of_load_days(table.read(), [day])
+    history, day = read_history(spark, data_dir, "soc_history", run_day)
+    _load_feed_run(path, "soc", new_soc_warnings(history, data_dir, day, DriftRules()), day)
 
-    suspects = stage("suspects", _soc_suspects(days, day, rules))
-    by_own_day = suspects.withColumn("pt", partition_of("stat_date"))
-    return stage("warnings", _soc_warnings(by_own_day, data_dir, day, rules))
+    history, day = read_history(spark, data_dir, "temp_history", run_day)
+    rules = TemperatureRules()
+    temperature = new_temp_warnings(new_temp_suspects(history, day, rules), data_dir, day, rules)
+    return _load_feed_run(path, "temp", temperature, day - ONE_DAY).read()

@@ -8,7 +8,7 @@ from celldrift.plans.drift_sql import (
     day_reaching_30,
     trend_of,
 )
-from celldrift.plans.history_sql import PROBE_VALUES, SOC_HISTORY_MERGE
+from celldrift.plans.history_sql import PROBE_VALUES
 from celldrift.plans.shared_sql import (
     NEWEST_VEHICLES,
     SOC_DAYS,
@@ -19,9 +19,9 @@ from celldrift.plans.shared_sql import (
     half_up,
 )
 
-_SOC_PT = f"strftime({SOC_RUN_DAY}, '%Y%m%d')"
+SOC_PT = f"strftime({SOC_RUN_DAY}, '%Y%m%d')"
 
-_TEMPERATURE_PT = f"strftime({TEMPERATURE_RUN_DAY} - 1, '%Y%m%d')"
+TEMPERATURE_PT = f"strftime({TEMPERATURE_RUN_DAY} - 1, '%Y%m%d')"
 
 PLACES = f"""
     SELECT DISTINCT vin, province, city FROM vehicle_locations
@@ -29,7 +29,7 @@ PLACES = f"""
 
 SOC_CAR_FILTER = f"""
     SELECT vin, stat_date, start_mileage, end_mileage, num, delta_soc, max_diff, car_type,
-           {_SOC_PT} AS pt
+           {SOC_PT} AS pt
     FROM ({SOC_DAYS}) WHERE vin IN ({SUSPECT_VINS})"""
 
 SOC_WARNING_DETAILS = f"""
@@ -58,7 +58,7 @@ SOC_WARNINGS = f"""
 
 TEMP_CAR_FILTER = f"""
     WITH days AS MATERIALIZED ({TEMPERATURE_DAYS})
-    SELECT * EXCLUDE (pt), {_TEMPERATURE_PT} AS pt FROM days
+    SELECT * EXCLUDE (pt), {TEMPERATURE_PT} AS pt FROM days
     WHERE vin IN (SELECT vin FROM days WHERE stat_date >= {TEMPERATURE_RUN_DAY} - 43
                   GROUP BY vin HAVING {SUSPECT})"""
 
@@ -104,14 +104,6 @@ WARNING_FEED = f"""
     SELECT *, CASE WHEN warn_level IN ('3', '高') THEN 3 WHEN warn_level IN ('2', '中') THEN 2 ELSE 1
               END AS severity
     FROM (SELECT 'pack' AS source, strftime(start_time, '%Y%m%d') AS pt, * FROM ({PACK_VOLTAGE_ALARM})
-          UNION ALL SELECT 'soc', {_SOC_PT}, * FROM ({SOC_WARNINGS})
-          UNION ALL SELECT 'temp', {_TEMPERATURE_PT}, * REPLACE (NULL::DOUBLE AS mileage)
+          UNION ALL SELECT 'soc', {SOC_PT}, * FROM ({SOC_WARNINGS})
+          UNION ALL SELECT 'temp', {TEMPERATURE_PT}, * REPLACE (NULL::DOUBLE AS mileage)
                     FROM ({TEMP_WARNINGS}))"""
-
-WEEKLY_SOC_RUN = f"""
-    WITH merged AS MATERIALIZED (
-        SELECT DISTINCT ON (vin, stat_date) * FROM ({SOC_HISTORY_MERGE})
-        ORDER BY vin, stat_date, car_type NULLS LAST)
-    SELECT * FROM (
-        WITH soc_history AS (SELECT * FROM merged)
-        SELECT *, {_SOC_PT} AS pt FROM ({SOC_WARNINGS}))"""

@@ -22,21 +22,36 @@ _STRICT_JSON = {
 }
 
 
+def _on_all_cores(records: DataFrame) -> DataFrame:
+    """Spread out a few well-compressed files, which would leave most cores idle while parsed."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.isStreaming or records.rdd.getNumPartitions() > cores // 2:
+        return records
+    return records.repartition(cores, "rowkey")
+
+
+def _text(field: Column) -> Column:
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add ``record``, the parsed ``json_text``: null unless that is one complete JSON object.
+    """Add ``record``, the parsed ``json_text``, and its two texts ``vin`` and ``sending_time``.
 
-    A wrongly typed field is null and spoils no other.
+    The record is null unless the text is one complete JSON object. A wrongly typed field is null
+    and spoils no other.
     """
     text = F.concat(F.lit(_ENVELOPE_START), "json_text", F.lit(_ENVELOPE_END))
-    parsed = records.select("*", fenced(F.from_json(text, _ENVELOPE, _STRICT_JSON)))
+    parsed = _on_all_cores(records).select("*", fenced(F.from_json(text, _ENVELOPE, _STRICT_JSON)))
     # Wrong types and broken syntax are flagged alike, so the few flagged texts get a second look.
     well_formed = F.isnull("flawed") | F.isnotnull(F.json_object_keys("json_text"))
     complete = F.col("closed") & (F.array_size("objects") == 1) & well_formed
-    return parsed.select(*records.columns, F.when(complete, F.get("objects", 0)).alias("record"))
-
-
-def _text(field: str) -> Column:
-    return F.when(F.schema_of_variant(field) == "STRING", F.col(field).cast("string"))
+    record = F.when(complete, F.get("objects", 0))
+    fields = F.struct(
+        record.alias("record"),
+        _text(record["Vin"]).alias("vin"),
+        _text(record["sendingTime"]).alias("sending_time"),
+    )
+    return parsed.select(*records.columns, fenced(fields))
 
 
 def _sub_system_columns(voltages: Column, temperatures: Column) -> list[Column]:
@@ -55,8 +70,8 @@ def decode_frames(records: DataFrame) -> DataFrame:
     return parse_records(records).select(
         *records.columns,
         F.isnotnull("record").alias("readable"),
-        _text("record.Vin").alias("vin"),
-        _text("record.sendingTime").alias("sending_time"),
+        "vin",
+        "sending_time",
         "record.bir",
         amperes(F.col("record.total_current")).alias("total_current"),
         from_tenths(F.col("record.total_voltage")).alias("total_voltage"),
@@ -72,13 +87,13 @@ def decode_sub_systems(records: DataFrame) -> DataFrame:
     """One row per battery sub-system, pairing its voltage and temperature entries by position."""
     entries = (
         parse_records(records)
-        .select("rowkey", "record", F.posexplode("record.pbpv_data").alias("index", "voltages"))
+        .select("*", F.posexplode("record.pbpv_data").alias("index", "voltages"))
         .where(F.col("index") < F.array_size("record.pbpt_data"))
     )
     sizes_match = has_length("vol_units", "cells") & has_length("temp_units", "probes")
     return entries.select(
         "rowkey",
         (F.col("index") + 1).alias("sub_system"),
-        _text("record.Vin").alias("vin"),
+        "vin",
         *_sub_system_columns(F.col("voltages"), F.get("record.pbpt_data", "index")),
     ).withColumn("sizes_match", F.coalesce(sizes_match, F.lit(False)))

@@ -21,6 +21,11 @@ _EMPTY_TEXT = "~"
 _STAGED, _PUBLISHED = "staged", "published"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty relation that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A plain Parquet folder that any Spark reader can use."""
@@ -115,8 +120,13 @@ class ParquetTable:
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        # Spark would list the partitions with one task each, which takes longer than the listing.
+        listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_setting(self.spark, listing_tasks, str(cores)):
+            rows = reader.parquet(*folders)
         if _FREE_TEXT_PARTITION in self.partition_by:
             text = F.url_decode(F.replace(_FREE_TEXT_PARTITION, F.lit(_EMPTY_TEXT)))
             rows = rows.withColumn(_FREE_TEXT_PARTITION, text)
@@ -146,7 +156,20 @@ def publish_days(rows: DataFrame, path: str, covering: DataFrame) -> DataFrame:
 
 
 def publish_run(rows: DataFrame, path: str, day: Day) -> DataFrame:
-    """Make the rows, even if there are none, the ``pt`` partition of a day; return it as stored."""
-    pt = F.lit(as_partition(day))
-    covering = rows.sparkSession.range(1).select(pt.alias("pt"))
-    return publish_days(rows.withColumn("pt", pt), path, covering).where(F.col("pt") == pt)
+    """Make the rows the ``pt`` partition of a day, and return it as stored.
+
+    A run without rows leaves an empty partition, which tells it from a run that never happened.
+    """
+    spark, pt = rows.sparkSession, as_partition(day)
+    dated = rows.withColumn("pt", F.lit(pt))
+    covering = spark.range(1).withColumn("pt", F.lit(pt))
+    ParquetTable.like(dated, path, "pt").replace_partitions(dated, covering)
+    if not storage.exists(spark, f"{path}/pt={pt}"):
+        no_rows(spark, dated.schema).drop("pt").write.parquet(f"{path}/pt={pt}")
+    return read_run(spark, path, day)
+
+
+def read_run(spark: SparkSession, path: str, day: Day) -> DataFrame:
+    """The partition written by :func:`publish_run`."""
+    pt = as_partition(day)
+    return spark.read.parquet(f"{path}/pt={pt}").withColumn("pt", F.lit(pt))

@@ -17,6 +17,17 @@ __all__ = ["stream_record_ingest", "stream_dedup_sleeping"]
 
 ACCEPTED = "accepted"
 
+FRESH_FRAME_COLUMNS = (
+    "vin",
+    "pt",
+    "bir",
+    "total_current",
+    "vol_units",
+    "motor_voltage",
+    "mileage",
+    "rowkey",
+)
+
 
 def stream_record_ingest(
     spark: SparkSession,
@@ -77,12 +88,12 @@ def stream_dedup_sleeping(
     path = f"{output_folder(spark, output_dir)}/fresh_frames"
     frames = timely_frames(read_stream(spark, data_dir, "frames", options))
     # The state store compares bytes; adding zero makes -0.0 and 0.0 the same key.
-    unsigned_zeros = {name: F.col(name) + 0.0 for name in ("bir", "total_current", "mileage")}
+    numbers = F.array(*(F.col(name) + 0.0 for name in ("bir", "total_current", "mileage")))
     fresh = (
-        with_day_watermark(frames.withColumns(unsigned_zeros), options)
-        .select("vin", "pt", "day_end", *READING, "rowkey")
-        .dropDuplicates(["vin", "day_end", *READING])
-        .select("vin", "pt", "bir", "total_current", "vol_units", "motor_voltage", "mileage", "rowkey")
+        with_day_watermark(frames, options)
+        .select("vin", "pt", *READING, "rowkey", "day_end", numbers.alias("numbers"))
+        .dropDuplicates(["vin", "day_end", "numbers", "motor_voltage", "vol_units"])
+        .select(*FRESH_FRAME_COLUMNS)
     )
     run_stream(fresh.writeStream.format("parquet").option("path", path), path, options)
     return ParquetTable.like(fresh, path).read()

@@ -65,7 +65,7 @@ def stream_temp_feature_daily(
 
 
 def _step_resistances(frames: DataFrame) -> DataFrame:
-    adjacent = F.expr("next_epoch_s - epoch_s") < FRAME_GAP_S
+    adjacent = F.expr("abs(next_epoch_s - epoch_s)") < FRAME_GAP_S
     steps = current_steps(frames).where(adjacent & (F.col("step_a") > 0))
     return with_resistance(steps).select(
         "rowkey",

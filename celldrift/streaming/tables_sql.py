@@ -49,7 +49,7 @@ VEHICLE_STATE = f"""
 LIVE_CURRENT_STEPS = f"""
     WITH pairs AS (
         SELECT *, lead(rowkey) OVER w AS next_rowkey, lead(vol_units) OVER w AS next_units,
-               lead(epoch_s) OVER w - epoch_s AS apart_s,
+               abs(lead(epoch_s) OVER w - epoch_s) AS apart_s,
                {half_up("abs(lead(total_current) OVER w - total_current)", 1)}::DOUBLE AS step_a
         FROM ({TIMED_FRAMES})
         WHERE delay_days = 0 AND total_current IS NOT NULL AND cells > 0

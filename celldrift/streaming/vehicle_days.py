@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from celldrift.functions.arrays import has_no_nulls
 from celldrift.operators.dedup import READING
 from celldrift.operators.runs import VEHICLE_DAY
-from celldrift.sources.sinks import ParquetTable
+from celldrift.sources.sinks import ParquetTable, no_rows
 from celldrift.streaming.runner import StreamOptions, apply_changes, with_day_watermark
 
 
@@ -55,7 +55,7 @@ def keep_current(
 
     All rows of a touched vehicle-day are replaced, so those that no longer hold disappear.
     """
-    no_frames = frames.sparkSession.createDataFrame([], frames.schema)
+    no_frames = no_rows(frames.sparkSession, frames.schema)
     table = ParquetTable.like(compute(no_frames), path, "stat_date")
 
     def refresh(days: DataFrame) -> None:

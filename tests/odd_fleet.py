@@ -94,6 +94,11 @@ def _frames(rng: Random) -> list[dict]:
                 frames.append(row)
     evenly_split = [[2500] * 96, [4500] * 96] * 10
     frames += [rows.frame(VINS[9], 10 * i, vol_units=mv) for i, mv in enumerate(evenly_split)]
+    for start, mv in [(0, 3900), (900, 3700), (1800, 3699), (2700, 3950)]:
+        frames += [
+            rows.frame(VINS[11], start + second, vol_units=[mv] * 94 + [2 * mv - 3950, 3300])
+            for second in range(0, 50, 10)
+        ]
     frames += [rows.frame(VINS[10], 10 * i) | fault for i, fault in enumerate(FRAME_FAULTS)]
     return frames
 

@@ -35,7 +35,7 @@ def test_a_null_is_found_beside_zeros(check):
 
 
 def test_the_first_probe_does_not_count_as_variation(check):
-    cases = [([9, 5, 5], False), ([9, 5, 6], True), ([9], None), ([], None)]
+    cases = [([9, 5, 5], False), ([9, 5, 6], True), ([9], False), ([], False)]
     check(arrays.varies_after_first, "array<smallint>", cases)
 
 

@@ -5,8 +5,10 @@ from datetime import timedelta
 
 import pytest
 
-from celldrift.plans import alarms, daily, fleet, fleet_sql, history, ingest, resistance, weekly
-from celldrift.plans.weekly_sql import WARNING_FEED, WEEKLY_SOC_RUN
+from celldrift.plans import alarms, chains, daily, fleet, history, ingest, resistance, weekly
+from celldrift.plans.chains_sql import WEEKLY_SOC_RUN
+from celldrift.plans.fleet_sql import PACK_SWAP_HISTORY
+from celldrift.plans.weekly_sql import WARNING_FEED
 from celldrift.sources import storage
 from tests import odd_fleet, rows
 from tests.compare import assert_same_table, files_in, rows_of, run_sql
@@ -139,14 +141,14 @@ def test_the_weekly_chain_resumes_after_a_stop_at_every_stage(spark, tmp_path, o
         patch.setattr(storage, "write_note", stop_after_note)
         for _ in range(5):
             with pytest.raises(ConnectionError):
-                weekly.weekly_soc_run(spark, folder, out)
+                chains.weekly_soc_run(spark, folder, out)
     assert finished == ["features", "seed", "history", "suspects", "warnings"]
 
     written = files_in(out)
-    resumed = weekly.weekly_soc_run(spark, folder, out)
+    resumed = chains.weekly_soc_run(spark, folder, out)
     assert assert_same_table(resumed, run_sql(folder, WEEKLY_SOC_RUN)) == 2
     assert files_in(out) == written
-    again = weekly.weekly_soc_run(spark, folder, out, run_name="again")
+    again = chains.weekly_soc_run(spark, folder, out, run_name="again")
     assert_same_table(again, run_sql(folder, WEEKLY_SOC_RUN))
     assert spark.read.parquet(f"{out}/soc_history").count() == 4
 
@@ -180,4 +182,4 @@ def test_snapshots_merged_one_by_one_give_the_same_periods(spark, odd_tables, tm
     # As if the last merge had finished without being recorded.
     storage.write_note(spark, f"{out}/pack_periods.merged_until", "20250517")
     periods = fleet.pack_swap_history(spark, folder, out)
-    assert_same_table(periods, run_sql(folder, fleet_sql.PACK_SWAP_HISTORY))
+    assert_same_table(periods, run_sql(folder, PACK_SWAP_HISTORY))

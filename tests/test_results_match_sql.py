@@ -5,6 +5,8 @@ import pytest
 from celldrift.plans import (
     alarms,
     alarms_sql,
+    chains,
+    chains_sql,
     daily,
     daily_sql,
     drift,
@@ -51,6 +53,7 @@ STATEMENTS = {
     fleet.pack_cell_count: fleet_sql.PACK_CELL_COUNT,
     fleet.pack_swap_history: fleet_sql.PACK_SWAP_HISTORY,
     history.soc_history_merge: history_sql.SOC_HISTORY_MERGE,
+    history.temp_history_merge: history_sql.TEMP_HISTORY_MERGE,
     history.retain_last_partitions: history_sql.RETAIN_LAST_PARTITIONS,
     history.cell_csv_export: history_sql.CELL_CSV_EXPORT,
     history.outlier_cells: history_sql.OUTLIER_CELLS,
@@ -83,6 +86,7 @@ STATEMENTS = {
     rests.static_segments: rests_sql.STATIC_SEGMENTS,
     rests.amp_hours_between_rests: rests_sql.AMP_HOURS_BETWEEN_RESTS,
     rests.soc_shift: rests_sql.SOC_SHIFT,
+    rests.cell_capacity: rests_sql.CELL_CAPACITY,
     rests.ocv_curve_fit: rests_sql.OCV_CURVE_FIT,
     voltages.curve_lookup: voltages_sql.CURVE_LOOKUP,
     voltages.soc_range_filter: voltages_sql.SOC_RANGE_FILTER,
@@ -95,7 +99,8 @@ STATEMENTS = {
     weekly.temp_trend: weekly_sql.TEMP_TREND,
     weekly.temp_warnings: weekly_sql.TEMP_WARNINGS,
     weekly.warning_feed: weekly_sql.WARNING_FEED,
-    weekly.weekly_soc_run: weekly_sql.WEEKLY_SOC_RUN,
+    chains.weekly_soc_run: chains_sql.WEEKLY_SOC_RUN,
+    chains.weekly_temp_run: chains_sql.WEEKLY_TEMP_RUN,
     feeds.stream_record_ingest: tables_sql.RECORD_OUTCOMES,
     sessions.stream_rest_sessions: tables_sql.REST_SESSIONS,
     signals.stream_pack_voltage_alarm: tables_sql.LIVE_PACK_ALARMS,
