@@ -113,7 +113,7 @@ def phase_starts(x: np.ndarray, y: np.ndarray, min_points: int, min_gain: float)
 
 
 def isotonic_means(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The non-decreasing least-squares fit to ``totals / counts``, by pooling adjacent violators."""
+    """The best non-decreasing fit to ``totals / counts``, by pooling adjacent violators."""
     pools: list[tuple[float, float, int]] = []
     for total, count in zip(totals.tolist(), counts.tolist()):
         width = 1

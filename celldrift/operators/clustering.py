@@ -23,7 +23,7 @@ def deviation_profiles(peaks: DataFrame) -> DataFrame:
 
 
 def _with_groups(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add ``group``, a k-means division into ``clusters`` non-empty groups if there are that many."""
+    """Add ``group``: ``clusters`` non-empty ones by k-means, or one per point if those are few."""
     point = F.array(*PROFILE)
     distinct = profiles.select(point.alias("point")).distinct().take(clusters + 1)
     if len(distinct) <= clusters:

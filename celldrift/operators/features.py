@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celldrift.functions import arrays
-from celldrift.functions.lines import VALUE_NOISE, denoised
+from celldrift.functions.lines import denoised
 from celldrift.functions.ranges import count_outside, in_any_range
 from celldrift.functions.units import volts
 from celldrift.operators.frames import in_engineering_units
@@ -57,7 +57,8 @@ def soc_features(frames: DataFrame, keys: Sequence[str] = VEHICLE_DAY) -> DataFr
     median = F.col("median_soc")
     centred = frames.withColumn("median_soc", arrays.median("cell_soc"))
     means = block_means("cell_soc", lambda soc: F.abs(soc - median))
-    return daily_feature(centred, "cell_soc", means, keys).withColumnRenamed("cell_soc", "delta_soc")
+    days = daily_feature(centred, "cell_soc", means, keys)
+    return days.withColumnRenamed("cell_soc", "delta_soc")
 
 
 def soc_sign_counts(frames: DataFrame) -> DataFrame:

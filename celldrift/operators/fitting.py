@@ -67,7 +67,8 @@ def robust_trends(series: DataFrame, delta: float, tolerance: float) -> DataFram
         return pa.StructArray.from_arrays(list(fits.T), ["slope", "intercept", "loss"])
 
     point_count = F.size("points").cast("bigint").alias("point_count")
-    return series.withColumn("fit", fit(_days(), "points.value")).select(*CELL, point_count, "fit.*")
+    fitted = series.withColumn("fit", fit(_days(), "points.value"))
+    return fitted.select(*CELL, point_count, "fit.*")
 
 
 def phases(series: DataFrame, min_points: int, min_gain: float) -> DataFrame:

@@ -42,7 +42,7 @@ def forecast_examples(peaks: DataFrame, cut_off: date, period_days: int) -> Data
         (F.col("max_diff") - trailing_median("max_diff", 3)).alias("spike"),
     )
     period = F.floor((F.datediff("stat_date", F.lit(cut_off)) - 1) / period_days)
-    earlier = Window.partitionBy("vin").orderBy("period").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = in_order.orderBy("period").rangeBetween(Window.unboundedPreceding, -1)
     days = (
         peaks.withColumns({"rate": rate, "period": period})
         .withColumn("outlook", outlook)

@@ -92,7 +92,9 @@ def _with_mileage_rises(points: DataFrame, rules: DriftRules) -> DataFrame:
         lowest = F.least(lowest_here, lowest_behind, origin)
         return F.when(F.isnull("odometer"), 0.0).otherwise(F.col("value") - lowest)
 
-    return placed.withColumns({"short_rise": rise(rules.short_km), "long_rise": rise(rules.long_km)})
+    return placed.withColumns(
+        {"short_rise": rise(rules.short_km), "long_rise": rise(rules.long_km)}
+    )
 
 
 def _verdict(holds: Column) -> Column:

@@ -5,18 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celldrift.sources.storage import checkpoint
+from celldrift.sources.storage import checkpoint, estimated_bytes
 
 BROADCAST_BYTES = 16 * 2**20
 BROADCAST_ROWS = 1_000_000
 SALTS = 64
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    """Spark's estimate from the sizes of the files read. It takes no credit for filters."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -31,7 +26,7 @@ def lookup(
     shuffle. Name a column of ``rows`` as ``spread_by`` where one key may hold much of them:
     each key is then split over ``SALTS`` tasks.
     """
-    if _estimated_bytes(table) <= BROADCAST_BYTES:
+    if estimated_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
     table = checkpoint(table)
     if table.count() <= BROADCAST_ROWS:

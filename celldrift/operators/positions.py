@@ -38,9 +38,11 @@ def block_means(block: str, measure: Callable[[Column], Column]) -> Column:
 
 def block_medians(block: str) -> Column:
     """Aggregate: the exact median at each position that some row has. For bounded groups only."""
-    rows = F.collect_list(block)
-    positions = F.sequence(F.lit(0), F.max(F.array_size(block)) - 1)
-    return F.transform(positions, lambda index: median(F.transform(rows, lambda r: F.get(r, index))))
+
+    def median_at(index: Column) -> Column:
+        return median(F.transform(F.collect_list(block), lambda row: F.get(row, index)))
+
+    return F.transform(F.sequence(F.lit(0), F.max(F.array_size(block)) - 1), median_at)
 
 
 def blocks_to_cells(blocks: DataFrame, results: str, *names: str) -> DataFrame:

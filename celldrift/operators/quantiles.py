@@ -20,7 +20,8 @@ def exact_quantiles(
     ranks, and only the distinct values of those are sorted.
     """
     bucket = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BUCKET_RESOLUTION)
-    bucketed = rows.select(group, value, bucket.cast("int").alias("bucket"))
+    # A nullable join key would add a filter to these branches only, and so a second scan.
+    bucketed = rows.select(group, value, F.coalesce(bucket.cast("int"), F.lit(0)).alias("bucket"))
 
     def position(quantile: Column | float) -> Column:
         return (F.col("total") - 1) * quantile

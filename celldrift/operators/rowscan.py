@@ -26,7 +26,7 @@ _FIRST_TIME, _LAST_TIME = "1970-01-01 00:00:00", "2038-12-24 05:45:35"
 
 
 def _slot(key: str) -> Column:
-    """The number spelt by the digits after the key's ``head_length``; it never falls with the key."""
+    """The number spelt by the digits after the key's ``head_length``. It keeps the keys' order."""
     digits = F.substring(key, F.col("head_length") + 1, F.lit(_SLOT_DIGITS))
     number = F.conv(F.rpad(digits, _SLOT_DIGITS, "0"), 36, 10).cast("int")
     return F.when(digits.rlike(r"^[0-9A-Z]*\z"), number).otherwise(_IRREGULAR_SLOT)
@@ -56,7 +56,9 @@ def scan_ranges(records: DataFrame, requests: DataFrame) -> DataFrame:
     # One length, unless some requested vins are too short; there are at most VIN_LENGTH more.
     slots_by_length = dict(ranges.groupBy("head_length").agg(F.sum(F.size("slots"))).collect())
     wanted = ranges.select(
-        "*", F.left("start_key", "head_length").alias("head"), F.explode_outer("slots").alias("slot")
+        "*",
+        F.left("start_key", "head_length").alias("head"),
+        F.explode_outer("slots").alias("slot"),
     ).hint("broadcast" if sum(slots_by_length.values()) <= BROADCAST_ROWS else "merge")
     lengths = F.lit(list(slots_by_length) or [VIN_LENGTH])
     keyed = records.withColumn("head_length", F.explode(lengths)).select(
@@ -92,7 +94,8 @@ def select_records(
     if len(vins) <= _PUSHED_VINS:
         key = F.col("rowkey")
         in_ranges = (
-            (key >= rowkey(F.lit(vin), start_s)) & (key < rowkey(F.lit(vin), stop_s)) for vin in vins
+            (key >= rowkey(F.lit(vin), start_s)) & (key < rowkey(F.lit(vin), stop_s))
+            for vin in vins
         )
         return records.where(functools.reduce(operator.or_, in_ranges, F.lit(False)))
     listed = records.sparkSession.createDataFrame([(vin,) for vin in vins], "vin string")

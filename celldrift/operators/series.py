@@ -30,7 +30,7 @@ def smoothed(value: str, order: WindowSpec) -> Column:
 
 
 def chosen_cell_values(history: DataFrame, choices: DataFrame, cell_list: str) -> DataFrame:
-    """The history's rows once per ``cell`` that ``choices`` lists for the vehicle, with its ``value``."""
+    """Each day once per ``cell`` that ``choices`` lists for its vehicle, with the ``value``."""
     return (
         lookup(history, choices, "vin")
         .withColumn("cell", F.explode(cell_list))

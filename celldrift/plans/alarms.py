@@ -52,7 +52,7 @@ def pack_voltage_alarm(
     rules: RestRules = RestRules(),
     alarm_rule: AlarmRule = AlarmRule(),
 ) -> DataFrame:
-    """Warn of monitored vehicles whose cells all rest under or over voltage for half a day's frames.
+    """Warn of monitored packs whose cells all rest under or over voltage in half a day's frames.
 
     Warnings are appended to their day in ``pack_warnings``. Earlier rows stay, and a rerun does
     not repeat them.

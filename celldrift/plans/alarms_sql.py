@@ -47,6 +47,7 @@ PACK_VOLTAGE_FLAGS = f"""
         GROUP BY ALL)
     SELECT vin, stat_date, vol_flag, count(*) AS frame_count,
            count(*) / sum(count(*)) OVER (PARTITION BY vin, stat_date) AS frame_share
-    FROM (SELECT rowkey, vin, stat_date, string_agg(flag::VARCHAR, ',' ORDER BY first_cell) AS vol_flag
+    FROM (SELECT rowkey, vin, stat_date,
+                 string_agg(flag::VARCHAR, ',' ORDER BY first_cell) AS vol_flag
           FROM flagged GROUP BY ALL)
     GROUP BY vin, stat_date, vol_flag"""

@@ -92,7 +92,7 @@ def lfp_soc_feature_daily(
     )
     days = features.soc_features(with_cell_socs(steep, read_table(spark, data_dir, "ocv_curves")))
     path = f"{output_folder(spark, output_dir)}/lfp_soc_features"
-    return of_load_days(publish_days(_with_partition(days), path, frames), load_days).drop("pt")
+    return publish_days(_with_partition(days), path, frames, load_days).drop("pt")
 
 
 def soc_deviation_signs(
@@ -140,5 +140,5 @@ def temp_feature_daily(
     rules = RestRules(min_cells, min_probes)
     days = new_temp_features(spark, data_dir, load_days, rules, probe_columns)
     path = f"{output_folder(spark, output_dir)}/temp_features"
-    stored = publish_days(days, path, read_table(spark, data_dir, "raw_frames", load_days))
-    return of_load_days(stored, load_days).drop("pt")
+    raw = read_table(spark, data_dir, "raw_frames", load_days)
+    return publish_days(days, path, raw, load_days).drop("pt")

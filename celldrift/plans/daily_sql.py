@@ -30,7 +30,9 @@ def _cell_charges(frames: str) -> str:
 
 _MEAN_DISTANCE = "avg(abs(charge - middle))"
 
-_MONITORED_FRAMES = settled(f"SELECT *, 2500 AS low_mv, 4400 AS high_mv FROM ({resting(MONITORED)})")
+_MONITORED_FRAMES = settled(
+    f"SELECT *, 2500 AS low_mv, 4400 AS high_mv FROM ({resting(MONITORED)})"
+)
 
 _SOC_DAYS = daily_arrays(
     _cell_charges(_MONITORED_FRAMES), _MEAN_DISTANCE, "delta_soc", "vin, stat_date, car_type"
@@ -46,7 +48,8 @@ _STEEP_LFP_FRAMES = f"""
 LFP_SOC_FEATURE_DAILY = daily_arrays(_cell_charges(_STEEP_LFP_FRAMES), _MEAN_DISTANCE, "delta_soc")
 
 SOC_DEVIATION_SIGNS = f"""
-    SELECT vin, cell, count(*) FILTER (d < 0) AS below_count, count(*) FILTER (d = 0) AS equal_count,
+    SELECT vin, cell, count(*) FILTER (d < 0) AS below_count,
+           count(*) FILTER (d = 0) AS equal_count,
            count(*) FILTER (d > 0) AS above_count, {snapped("avg(d)")} AS mean_deviation
     FROM (SELECT *, CASE WHEN middle = 0 THEN 0 ELSE {snapped("charge - middle")} END AS d
           FROM ({_cell_charges(SETTLED_FRAMES)}))

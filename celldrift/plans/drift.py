@@ -20,6 +20,7 @@ from celldrift.rules import DriftRules
 from celldrift.sources.tables import read_history, read_table
 
 __all__ = [
+    "sigma_clipped_cells",
     "bad_cells",
     "pack_inconsistency",
     "soc_levels",
@@ -40,6 +41,17 @@ def _points(
     return drifting_points(history, day, rules), day
 
 
+def sigma_clipped_cells(
+    spark: SparkSession, data_dir: str, sigmas: float = 3.0, margin: float = 0.5
+) -> DataFrame:
+    """Find the cells that stand out from their own pack, well before they reach a fixed limit.
+
+    One bad cell inflates the pack's deviation and hides the next, so clipping is repeated;
+    ``round_no`` tells in which pass a cell went and ``core_mean`` what was left at the end.
+    """
+    return fitting.clipped_cells(read_table(spark, data_dir, "soc_history"), sigmas, margin)
+
+
 def bad_cells(
     spark: SparkSession, data_dir: str, run_day: Day | None = None, rules: DriftRules = DriftRules()
 ) -> DataFrame:

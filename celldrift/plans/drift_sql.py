@@ -13,7 +13,8 @@ from celldrift.plans.shared_sql import (
 
 def slope_of(y: str, x: str, over: str = "") -> str:
     """The least-squares slope, without floating-point noise; null for one point."""
-    return f"(CASE WHEN count(*) {over} > 1 THEN {snapped(f'regr_slope({y}, {x}) {over}', '1e-12')} END)"
+    slope = snapped(f"regr_slope({y}, {x}) {over}", "1e-12")
+    return f"(CASE WHEN count(*) {over} > 1 THEN {slope} END)"
 
 
 def trend_of(y: str, x: str) -> str:
@@ -136,7 +137,8 @@ _DRIVEN = f"""
         SELECT vin, cell, v, {half_up("end_mileage", 1)} AS km,
                row_number() OVER (PARTITION BY vin, cell ORDER BY end_mileage, stat_date) AS place
         FROM points WHERE end_mileage IS NOT NULL)
-    SELECT * FROM ordered UNION ALL SELECT vin, cell, 0, 0, 0 FROM ordered WHERE place = 1 AND v >= 3"""
+    SELECT * FROM ordered
+    UNION ALL SELECT vin, cell, 0, 0, 0 FROM ordered WHERE place = 1 AND v >= 3"""
 
 _RISES = """
     SELECT vin, cell, greatest(max(rise) FILTER (km < 50), 0) AS rise_50,
@@ -144,7 +146,8 @@ _RISES = """
            (rise_50 > 3)::INT AS judge_3, (rise_500 > 10)::INT AS judge_4
     FROM (SELECT DISTINCT vin, cell FROM points)
     LEFT JOIN (SELECT a.vin, a.cell, b.v - a.v AS rise, abs(b.km - a.km) AS km
-               FROM driven a JOIN driven b ON a.vin = b.vin AND a.cell = b.cell AND a.place < b.place
+               FROM driven a JOIN driven b
+                 ON a.vin = b.vin AND a.cell = b.cell AND a.place < b.place
     ) USING (vin, cell)
     GROUP BY vin, cell"""
 
@@ -152,8 +155,8 @@ _JUDGES = """
     SELECT *, judge_1 + judge_2 + judge_3 + judge_4 + judge_5 > 0 AS high_risk FROM (
         SELECT vin, cell, ((peak > 20) IS TRUE)::INT AS judge_1,
                ((peak > 15 AND bad_mileage < 3000) IS TRUE)::INT AS judge_2, judge_3, judge_4,
-               ((bad_mileage < 3000 AND rise > 0 AND (km = 0 OR rise / km * 100 > 0.3)) IS TRUE)::INT
-                   AS judge_5
+               ((bad_mileage < 3000 AND rise > 0 AND (km = 0 OR rise / km * 100 > 0.3))
+                IS TRUE)::INT AS judge_5
         FROM inflections JOIN rises USING (vin, cell)
         LEFT JOIN (SELECT vin, cell, max(v) AS peak FROM points WHERE age <= 8 GROUP BY ALL)
             USING (vin, cell)

@@ -92,7 +92,8 @@ def pack_swap_history(
         .distinct()
     )
     during = F.expr(
-        "vin = measured_vin AND stat_date >= valid_from AND (stat_date < valid_to OR valid_to IS NULL)"
+        "vin = measured_vin AND stat_date >= valid_from"
+        " AND (stat_date < valid_to OR valid_to IS NULL)"
     )
     return (
         periods.join(days, during, "left")

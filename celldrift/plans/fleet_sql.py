@@ -6,14 +6,16 @@ LATEST_SNAPSHOT = f"""
     SELECT vin, car_type, declare_type, pkg_type, pack_code, province, city, located_on
     FROM ({NEWEST_VEHICLES})
     LEFT JOIN (SELECT DISTINCT ON (vin) vin, province, city, {LOAD_DAY} AS located_on
-               FROM vehicle_locations WHERE province IS NOT NULL ORDER BY vin, pt DESC) USING (vin)"""
+               FROM vehicle_locations WHERE province IS NOT NULL
+               ORDER BY vin, pt DESC) USING (vin)"""
 
 PACK_CELL_COUNT = f"""
     WITH coded AS (
         SELECT vin, pkg_type, {CODED_CAPACITY} AS coded_ah,
                string_split_regex(string_split(pkg_type, 'P')[-1], '[Ss]')[1] AS count_text,
                CASE WHEN count_text = '' THEN 0
-                    WHEN regexp_full_match(count_text, '[0-9]{{1,9}}') THEN try_cast(count_text AS INT)
+                    WHEN regexp_full_match(count_text, '[0-9]{{1,9}}')
+                    THEN try_cast(count_text AS INT)
                END AS coded_cells
         FROM ({NEWEST_VEHICLES}))
     SELECT vin, pkg_type, coded_cells, coded_ah, count(cells) AS frame_count,

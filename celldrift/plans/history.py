@@ -150,7 +150,7 @@ def smoothed_cell_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_trend(spark: SparkSession, data_dir: str, rules: DriftRules = DriftRules()) -> DataFrame:
-    """Fit a trend to every cell of the fleet, suspect or not, and project when it turns critical."""
+    """Fit a trend to every cell, suspect or not, and project when it turns critical."""
     return series.all_cell_trends(read_table(spark, data_dir, "soc_history"), rules)
 
 

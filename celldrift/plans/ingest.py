@@ -17,7 +17,7 @@ from celldrift.session import cached
 from celldrift.sources.records import decode_frames, decode_sub_systems
 from celldrift.sources.sinks import ParquetTable, publish_days
 from celldrift.sources.storage import output_folder
-from celldrift.sources.tables import of_load_days, read_table
+from celldrift.sources.tables import read_table
 
 __all__ = ["rowkey_scan", "json_frames", "unnest_packs", "curate_frames", "late_frame_backfill"]
 
@@ -71,13 +71,13 @@ def curate_frames(
     folder = output_folder(spark, output_dir)
     raw = read_table(spark, data_dir, "raw_frames", load_days)
     vehicles = newest_snapshot(read_table(spark, data_dir, "vehicle_info"), *MODEL_COLUMNS)
-    reason = F.when(F.isnull("stat_date"), "invalid_time").when(F.isnull("pkg_type"), "unknown_pack")
-    labelled = lookup(with_times(raw), vehicles, "vin", "left", spread_by="rowkey").withColumn(
-        "reason", reason
-    )
+    reason = F.when(F.isnull("stat_date"), "invalid_time")
+    reason = reason.when(F.isnull("pkg_type"), "unknown_pack")
+    with_models = lookup(with_times(raw), vehicles, "vin", "left", spread_by="rowkey")
+    labelled = with_models.withColumn("reason", reason)
 
     unplaced = labelled.where(F.isnotnull("reason")).select(*raw.columns, "reason")
-    publish_days(distinct_frames(unplaced), f"{folder}/unplaced_frames", raw)
+    publish_days(distinct_frames(unplaced), f"{folder}/unplaced_frames", raw, load_days)
 
     curated = in_engineering_units(distinct_frames(labelled.where(F.isnull("reason")))).select(
         "rowkey",
@@ -96,7 +96,7 @@ def curate_frames(
         *MODEL_COLUMNS,
         "pt",
     )
-    return of_load_days(publish_days(curated, f"{folder}/curated_frames", raw), load_days)
+    return publish_days(curated, f"{folder}/curated_frames", raw, load_days)
 
 
 def late_frame_backfill(
@@ -126,7 +126,7 @@ def late_frame_backfill(
         .when(delay > max_delay_days, "too_late")
     )
     misdated = frames.withColumn("reason", reason).where(F.isnotnull("reason"))
-    publish_days(distinct_frames(misdated), f"{folder}/misdated_frames", frames)
+    publish_days(distinct_frames(misdated), f"{folder}/misdated_frames", frames, load_days)
 
     return (
         target.read()

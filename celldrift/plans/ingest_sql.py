@@ -26,7 +26,8 @@ def _numbers(path: str) -> str:
 
 
 def _sub_system(index: str) -> str:
-    voltages, temperatures = (f"'$.{name}[' || {index} || ']'" for name in ("pbpv_data", "pbpt_data"))
+    voltages = f"'$.pbpv_data[' || {index} || ']'"
+    temperatures = f"'$.pbpt_data[' || {index} || ']'"
     return f"""
         {_integer(voltages + " || '.cells'")} AS cells,
         {_numbers(voltages + " || '.units'")} AS vol_units,

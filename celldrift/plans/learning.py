@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celldrift.operators import clustering, fault_risk, forecasting
-from celldrift.operators.fitting import clipped_cells
 from celldrift.operators.suspects import daily_peaks, with_soc_peak, with_temperature_peak
 from celldrift.sources.storage import OwnFolder, checkpoint, output_folder
 from celldrift.sources.tables import latest_day, read_table
 
-__all__ = ["sigma_clipped_cells", "degradation_clusters", "fault_risk_model", "deviation_forecast"]
+__all__ = ["degradation_clusters", "fault_risk_model", "deviation_forecast"]
 
 
 def _training_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
@@ -29,17 +28,6 @@ def _measured_peaks(history: DataFrame) -> DataFrame:
     return daily_peaks(with_soc_peak(history)).where(F.isnotnull("max_diff"))
 
 
-def sigma_clipped_cells(
-    spark: SparkSession, data_dir: str, sigmas: float = 3.0, margin: float = 0.5
-) -> DataFrame:
-    """Find the cells that stand out from their own pack, well before they reach a fixed limit.
-
-    One bad cell inflates the pack's deviation and hides the next, so clipping is repeated;
-    ``round_no`` tells in which pass a cell went and ``core_mean`` what was left at the end.
-    """
-    return clipped_cells(read_table(spark, data_dir, "soc_history"), sigmas, margin)
-
-
 def degradation_clusters(
     spark: SparkSession,
     data_dir: str,

@@ -15,7 +15,7 @@ from celldrift.operators.runs import summarize_runs
 from celldrift.rules import FRAME_GAP_S, SuspectRule
 from celldrift.sources.sinks import publish_days
 from celldrift.sources.storage import output_folder
-from celldrift.sources.tables import of_load_days, read_table
+from celldrift.sources.tables import read_table
 
 __all__ = [
     "frames_by_day",
@@ -66,10 +66,10 @@ def valid_frames(
 
     accepted = distinct_frames(judged.where(F.isnull("reason")).drop("reason"))
     rejected = distinct_frames(judged.where(F.isnotnull("reason")))
-    stored = publish_days(accepted, f"{folder}/valid_frames", frames).unionByName(
-        publish_days(rejected, f"{folder}/invalid_frames", frames), allowMissingColumns=True
-    )
-    return of_load_days(stored, load_days).select("rowkey", "vin", "pt", "reason")
+    valid = publish_days(accepted, f"{folder}/valid_frames", frames, load_days)
+    invalid = publish_days(rejected, f"{folder}/invalid_frames", frames, load_days)
+    stored = valid.unionByName(invalid, allowMissingColumns=True)
+    return stored.select("rowkey", "vin", "pt", "reason")
 
 
 def dedup_sleeping_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +92,7 @@ def gap_segments(spark: SparkSession, data_dir: str, gap_s: int = FRAME_GAP_S) -
     return summarize_runs(frames, gap_s, gap_before_s).withColumnRenamed("run_no", "segment_no")
 
 
-def approx_active_vehicles(
-    spark: SparkSession, data_dir: str, sketch_bits: int = 15
-) -> DataFrame:
+def approx_active_vehicles(spark: SparkSession, data_dir: str, sketch_bits: int = 15) -> DataFrame:
     """Estimate the vehicles of each car type that reported on a load day and in its look-back.
 
     One HyperLogLog sketch per day and car type is merged over the window, so frames are read

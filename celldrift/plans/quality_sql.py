@@ -25,7 +25,8 @@ VALID_FRAMES = f"""
         WHEN list_unique(vol_units) < 2 THEN 'cells_equal'
         WHEN NOT {PROBES_IN_RANGE} THEN 'probe_range'
         WHEN list_unique(temp_units[2:]) < 2 THEN 'probes_equal' END AS reason
-    FROM (SELECT *, {CELL_LIMITS} FROM ({TIMED_FRAMES}) LEFT JOIN pack_models USING (declare_type))"""
+    FROM (SELECT *, {CELL_LIMITS}
+          FROM ({TIMED_FRAMES}) LEFT JOIN pack_models USING (declare_type))"""
 
 DEDUP_SLEEPING_FRAMES = """
     SELECT min(rowkey) AS rowkey, vin, pt, first(sending_time ORDER BY f.rowkey) AS sending_time,

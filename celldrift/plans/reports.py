@@ -68,7 +68,8 @@ def worst_cells_per_model(
 
     def leading(rows: DataFrame, *tie_breaks: str) -> DataFrame:
         ranking = Window.partitionBy("pkg_type").orderBy(F.desc("peak"), *tie_breaks)
-        return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+        ranked = rows.withColumn("place", F.row_number().over(ranking))
+        return ranked.where(F.col("place") <= places)
 
     history, day = read_history(spark, data_dir, "soc_history", run_day)
     window = suspects.look_back(history, day, rule)
@@ -102,7 +103,10 @@ def car_filter_backtest(
 
 
 def cross_signal_suspects(
-    spark: SparkSession, data_dir: str, run_day: Day | None = None, rule: SuspectRule = SuspectRule()
+    spark: SparkSession,
+    data_dir: str,
+    run_day: Day | None = None,
+    rule: SuspectRule = SuspectRule(),
 ) -> DataFrame:
     """List the vehicles that fail the state-of-charge screen, the temperature screen or both.
 

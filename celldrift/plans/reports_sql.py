@@ -12,8 +12,9 @@ from celldrift.plans.shared_sql import (
 from celldrift.plans.weekly_sql import PLACES, SOC_WARNINGS
 
 DEVIATION_BY_MILEAGE = f"""
-    SELECT car_type, floor(end_mileage / 10000)::BIGINT * 10000 AS band_km, count(*) AS vehicle_days,
-           count(DISTINCT vin) AS vehicles, quantile_cont(max_diff, 0.5) AS p50,
+    SELECT car_type, floor(end_mileage / 10000)::BIGINT * 10000 AS band_km,
+           count(*) AS vehicle_days, count(DISTINCT vin) AS vehicles,
+           quantile_cont(max_diff, 0.5) AS p50,
            quantile_cont(max_diff, 0.95) AS p95, quantile_cont(max_diff, 0.99) AS p99,
            count(*) FILTER (max_diff >= 5) / count(*) AS share_over_5
     FROM ({SOC_DAYS}) WHERE max_diff IS NOT NULL AND end_mileage > 0 GROUP BY ALL"""
@@ -31,8 +32,9 @@ CAR_FILTER_BACKTEST = f"""
     WITH days AS MATERIALIZED ({SOC_DAYS}),
     mondays AS (
         SELECT * FROM (
-            SELECT unnest(generate_series(min(stat_date) + 1, max(stat_date) + 1, INTERVAL 1 DAY))::DATE
-                   AS run_day FROM days)
+            SELECT unnest(generate_series(min(stat_date) + 1, max(stat_date) + 1,
+                                          INTERVAL 1 DAY))::DATE AS run_day
+            FROM days)
         WHERE isodow(run_day) = 1),
     listed AS (
         SELECT run_day, vin, count(*) FILTER (max_diff >= 5) AS warn_days, max(max_diff) AS peak,
@@ -50,7 +52,8 @@ CROSS_SIGNAL_SUSPECTS = f"""
         SELECT vin, count(*) FILTER (s.max_diff >= 5) AS soc_days, max(s.max_diff) AS soc_peak,
                count(*) FILTER (t.max_diff >= 5) AS temp_days, max(t.max_diff) AS temp_peak,
                count(*) FILTER (s.max_diff >= 5 AND t.max_diff >= 5) AS shared_days,
-               soc_days >= 3 OR soc_peak >= 10 AS by_soc, temp_days >= 3 OR temp_peak >= 10 AS by_temp
+               soc_days >= 3 OR soc_peak >= 10 AS by_soc,
+               temp_days >= 3 OR temp_peak >= 10 AS by_temp
         FROM ({SOC_DAYS}) s FULL JOIN ({TEMPERATURE_DAYS}) t USING (vin, stat_date)
         WHERE stat_date >= greatest({SOC_RUN_DAY}, {TEMPERATURE_RUN_DAY}) - 43
         GROUP BY vin)

@@ -95,7 +95,8 @@ def resistance_feature_daily(
     default as many as the largest pack has cells.
     """
     records = read_table(spark, data_dir, "frame_records")
-    measured = _measured(spark, data_dir, rules, select_records(records, vins, start_time, stop_time))
+    selected = select_records(records, vins, start_time, stop_time)
+    measured = _measured(spark, data_dir, rules, selected)
     days = checkpoint(resistance.resistance_features(measured))
     count = cell_columns or cell_column_count(days, "delta_res")
     folder = f"{output_folder(spark, output_dir)}/resistance_features_csv"
@@ -153,7 +154,7 @@ def weak_cell_evidence(
 ) -> DataFrame:
     """Check whether each vehicle's highest-resistance cell also drifts in state of charge.
 
-    Two independent signals on one cell are strong evidence that the cell, not a sensor, is at fault.
+    Two signals that agree are strong evidence that the cell is at fault.
     """
     cells = (
         resistance.resistance_features(_measured(spark, data_dir, rules))

@@ -67,7 +67,8 @@ def _cells(measured: str) -> str:
 
 
 INTERNAL_RESISTANCE = f"""
-    SELECT rowkey, vin, stat_date, resistance, median_res, in_range FROM ({_measured("is_break")})"""
+    SELECT rowkey, vin, stat_date, resistance, median_res, in_range
+    FROM ({_measured("is_break")})"""
 
 CELL_DEVIATIONS = _cells(_measured("is_break"))
 
@@ -102,5 +103,6 @@ WEAK_CELL_EVIDENCE = f"""
            r.cell AS res_cell, r.excess AS res_excess, s.cell AS soc_cell, s.peak AS soc_peak,
            own.peak AS res_cell_soc_peak, coalesce(own.peak > 5, false) AS confirmed
     FROM (SELECT DISTINCT ON (vin) * FROM leaders ORDER BY vin, cell) r
-    LEFT JOIN (SELECT DISTINCT ON (vin) * FROM peaks ORDER BY vin, peak DESC, cell) s ON s.vin = r.vin
+    LEFT JOIN (SELECT DISTINCT ON (vin) * FROM peaks ORDER BY vin, peak DESC, cell) s
+      ON s.vin = r.vin
     LEFT JOIN peaks own ON own.vin = r.vin AND own.cell = r.cell"""

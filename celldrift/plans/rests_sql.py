@@ -101,10 +101,12 @@ OCV_CURVE_FIT = f"""
     stretches AS (
         SELECT a.declare_type, a.median_mv AS start_mv, b.median_mv,
                sum(b.total) OVER growing / sum(b.frame_count) OVER growing AS mean
-        FROM points a JOIN points b ON a.declare_type = b.declare_type AND a.median_mv <= b.median_mv
+        FROM points a JOIN points b
+          ON a.declare_type = b.declare_type AND a.median_mv <= b.median_mv
         WINDOW growing AS (PARTITION BY a.declare_type, a.median_mv ORDER BY b.median_mv)),
     lowest AS (
-        SELECT *, min(mean) OVER (PARTITION BY declare_type, start_mv ORDER BY median_mv DESC) AS low
+        SELECT *,
+               min(mean) OVER (PARTITION BY declare_type, start_mv ORDER BY median_mv DESC) AS low
         FROM stretches)
     SELECT declare_type, median_mv, frame_count, total / frame_count AS mean_soc,
            max(low) AS fitted_soc

@@ -97,7 +97,8 @@ def soc_warning_details(
     day's partition of ``soc_warning_details``.
     """
     history, day = read_history(spark, data_dir, "soc_history", run_day)
-    findings = notices.cell_findings(history, read_table(spark, data_dir, "vehicle_info"), day, rules)
+    vehicle_info = read_table(spark, data_dir, "vehicle_info")
+    findings = notices.cell_findings(history, vehicle_info, day, rules)
     locations = read_table(spark, data_dir, "vehicle_locations")
     places = places_on(locations, as_date(location_day or day - ONE_DAY))
     path = f"{output_folder(spark, output_dir)}/soc_warning_details"

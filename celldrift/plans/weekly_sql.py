@@ -44,7 +44,8 @@ SOC_WARNING_DETAILS = f"""
            CASE WHEN high_risk THEN '单体ΔSOC趋劣' WHEN max_soc >= 5 THEN '单体ΔSOC离群' END
                || ', 最近7天Max(ΔSOC)=' || {half_up("max_soc", 2)}::DOUBLE || '%' AS fault_details,
            province || city AS warn_location, judge_1, judge_2, judge_3, judge_4, judge_5,
-           inflection_type, bad_day, bad_mileage, '18' AS warn_kind, car_type, pkg_type, declare_type
+           inflection_type, bad_day, bad_mileage, '18' AS warn_kind,
+           car_type, pkg_type, declare_type
     FROM levels JOIN judges USING (vin, cell) JOIN inflections USING (vin, cell)
     JOIN ({RECENT_ACTIVITY}) USING (vin)
     LEFT JOIN ({NEWEST_VEHICLES}) USING (vin) LEFT JOIN ({PLACES}) USING (vin)
@@ -103,7 +104,8 @@ TEMP_WARNINGS = f"""
 WARNING_FEED = f"""
     SELECT *, CASE WHEN warn_level IN ('3', '高') THEN 3 WHEN warn_level IN ('2', '中') THEN 2 ELSE 1
               END AS severity
-    FROM (SELECT 'pack' AS source, strftime(start_time, '%Y%m%d') AS pt, * FROM ({PACK_VOLTAGE_ALARM})
+    FROM (SELECT 'pack' AS source, strftime(start_time, '%Y%m%d') AS pt, *
+          FROM ({PACK_VOLTAGE_ALARM})
           UNION ALL SELECT 'soc', {SOC_PT}, * FROM ({SOC_WARNINGS})
           UNION ALL SELECT 'temp', {TEMPERATURE_PT}, * REPLACE (NULL::DOUBLE AS mileage)
                     FROM ({TEMP_WARNINGS}))"""

@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default of 100 classes is less than one job needs, so streams would recompile each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A fleet's streaming state does not fit on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from celldrift.functions.arrays import numbered_columns
+from celldrift.sources.sinks import isolated_writer
 
 CELL_PREFIX = "U"
 
@@ -34,7 +35,7 @@ def with_cell_array(features: DataFrame, values: str, count: int) -> DataFrame:
 
 def append_csv(rows: DataFrame, folder: str) -> None:
     """Add CSV files with a header, one per task. Null is written as nothing, empty text as ""."""
-    rows.write.options(**_CSV_DIALECT).csv(
+    isolated_writer(rows).options(**_CSV_DIALECT).csv(
         folder, mode="append", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
@@ -49,7 +50,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 def append_json_lines(rows: DataFrame, folder: str) -> None:
     """Add files with one JSON object per line. Null array elements keep their places."""
-    rows.write.json(folder, mode="append")
+    isolated_writer(rows).json(folder, mode="append")
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

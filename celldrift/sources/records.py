@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from celldrift.functions.arrays import fenced, has_length
 from celldrift.functions.units import amperes, from_tenths
 from celldrift.sources.schemas import FRAME_RECORD
+from celldrift.sources.storage import estimated_bytes
 
 # ``from_json`` stops at the end of the first value and keeps what it has of a cut-off one.
 # Parsing the text inside an envelope exposes both faults in the same pass: the list then holds
@@ -21,11 +22,14 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# Spark gives a task no less of a file than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def _on_all_cores(records: DataFrame) -> DataFrame:
     """Spread out a few well-compressed files, which would leave most cores idle while parsed."""
     cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.isStreaming or records.rdd.getNumPartitions() > cores // 2:
+    if records.isStreaming or estimated_bytes(records) > cores * _SMALLEST_SPLIT_BYTES // 2:
         return records
     return records.repartition(cores, "rowkey")
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from celldrift.functions.times import Day, as_partition
 from celldrift.session import default_setting
 from celldrift.sources import storage
+from celldrift.sources.tables import of_load_days
 
 # Spark names a folder alike for empty and for null text, and not every file system keeps
 # non-ASCII names. So this partition column is URL-encoded, with a mark for empty text.
@@ -26,14 +28,24 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def isolated_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer with a pending folder of its own, so it commits nothing that a killed job left."""
+    return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 @dataclass(frozen=True)
 class ParquetTable:
-    """A plain Parquet folder that any Spark reader can use."""
+    """A plain Parquet folder that any Spark reader can use. It allows one writer at a time.
+
+    With ``rebalance`` a write gathers a small partition into one file and splits a large one over
+    many tasks. Turn it off to save that shuffle when all rows go to the same partition.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, *partition_by: str) -> ParquetTable:
@@ -138,21 +150,26 @@ class ParquetTable:
             text = F.col(_FREE_TEXT_PARTITION)
             name = F.when(text == "", _EMPTY_TEXT).otherwise(F.url_encode(text))
             rows = rows.withColumn(_FREE_TEXT_PARTITION, name)
-        if self.partition_by:
-            # One file for a small partition, while a large one is split over many tasks.
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = isolated_writer(rows).option("partitionOverwriteMode", "dynamic")
         # Opening files dominates when partitions are small, so even few bytes need all cores.
         smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
         with default_setting(rows.sparkSession, smallest_task, "1k"):
             writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
 
 
-def publish_days(rows: DataFrame, path: str, covering: DataFrame) -> DataFrame:
-    """Replace the ``pt`` partitions found in ``covering`` by the rows; return the whole table."""
-    table = ParquetTable.like(rows, path, "pt")
-    table.replace_partitions(rows, covering)
-    return table.read()
+def publish_days(
+    rows: DataFrame, path: str, source: DataFrame, load_days: Sequence[Day] | None
+) -> DataFrame:
+    """Replace the ``pt`` partitions that ``source`` was read from by the rows derived from it.
+
+    Returns the partitions of ``load_days`` as stored.
+    """
+    several_days = load_days is None or len(load_days) > 1
+    table = ParquetTable(rows.sparkSession, path, rows.schema, ("pt",), rebalance=several_days)
+    table.replace_partitions(rows, covering=source)
+    return of_load_days(table.read(), load_days)
 
 
 def publish_run(rows: DataFrame, path: str, day: Day) -> DataFrame:

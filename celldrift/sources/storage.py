@@ -58,6 +58,11 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, from the sizes of the files read. It takes no credit for filters."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @functools.cache
 def _process_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="celldrift-", ignore_cleanup_errors=True)

@@ -84,7 +84,7 @@ def stream_dedup_sleeping(
     output_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append each distinct reading of a vehicle-day to ``fresh_frames`` once, as it first arrives."""
+    """Append each distinct reading of a vehicle-day to ``fresh_frames`` when it first arrives."""
     path = f"{output_folder(spark, output_dir)}/fresh_frames"
     frames = timely_frames(read_stream(spark, data_dir, "frames", options))
     # The state store compares bytes; adding zero makes -0.0 and 0.0 the same key.
@@ -95,5 +95,6 @@ def stream_dedup_sleeping(
         .dropDuplicates(["vin", "day_end", "numbers", "motor_voltage", "vol_units"])
         .select(*FRESH_FRAME_COLUMNS)
     )
-    run_stream(fresh.writeStream.format("parquet").option("path", path), path, options)
-    return ParquetTable.like(fresh, path).read()
+    writer = fresh.writeStream.format("parquet").partitionBy("pt").option("path", path)
+    run_stream(writer, path, options)
+    return ParquetTable.like(fresh, path, "pt").read()

@@ -39,6 +39,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOp
     if storage.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
+    # By default Spark skips files whose timestamp is a week behind the newest, such as backfills.
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if options.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
@@ -77,4 +78,5 @@ def apply_changes(
             if rows.count():
                 apply(rows.drop("batch_id"))
 
-    run_stream(changes.writeStream.outputMode("update").foreachBatch(apply_batch), table_dir, options)
+    writer = changes.writeStream.outputMode("update").foreachBatch(apply_batch)
+    run_stream(writer, table_dir, options)

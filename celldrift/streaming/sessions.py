@@ -7,6 +7,7 @@ midnight are joined across days, so open sessions show at once and a busy vehicl
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -60,8 +61,17 @@ def _touches_midnight(gap_s: int) -> Column:
     )
 
 
-def _refresh(days: DataFrame, sessions: ParquetTable, edges: ParquetTable, rules: RestRules) -> None:
-    """Bring both tables up to date with the touched vehicle-days.
+def _chains_through(new_edges: DataFrame, all_edges: DataFrame, gap_s: int) -> DataFrame:
+    """The numbered midnight pieces, old and new, of every session that has a new one."""
+    numbered = _numbered(all_edges.join(new_edges, "vin", "left_semi"), ["vin"], gap_s)
+    touched = numbered.join(new_edges, list(SESSION_KEY), "left_semi")
+    return numbered.join(touched, ["vin", "session_no"], "left_semi")
+
+
+def _refresh(
+    days: DataFrame, sessions: ParquetTable, edges: ParquetTable, rules: RestRules
+) -> None:
+    """Bring the sessions and their midnight pieces up to date with the touched vehicle-days.
 
     Sessions only grow, so a superseded one starts at a frame or piece of its successor.
     """
@@ -70,11 +80,9 @@ def _refresh(days: DataFrame, sessions: ParquetTable, edges: ParquetTable, rules
     with cached(_fused(_numbered(frames, VEHICLE_DAY, rules.gap_s), VEHICLE_DAY)) as pieces:
         current, superseded = pieces.where(~at_midnight), frames.select(*SESSION_KEY)
         new_edges = pieces.where(at_midnight)
-        if not new_edges.isEmpty():
+        if new_edges.count():
             edges.upsert(new_edges, VEHICLE_DAY)
-            chained = _numbered(edges.read().join(new_edges, "vin", "left_semi"), ["vin"], rules.gap_s)
-            touched = chained.join(new_edges, list(SESSION_KEY), "left_semi")
-            chains = chained.join(touched, ["vin", "session_no"], "left_semi")
+            chains = _chains_through(new_edges, edges.read(), rules.gap_s)
             current = current.unionByName(_fused(chains, ["vin"]))
             superseded = superseded.unionByName(chains.select(*SESSION_KEY))
         long_enough = F.expr("end_s - start_s") > rules.longer_than_s
@@ -89,7 +97,7 @@ def stream_rest_sessions(
     options: StreamOptions = StreamOptions(),
     rules: RestRules = RestRules(),
 ) -> DataFrame:
-    """Keep the parked periods of over 30 seconds in ``rest_sessions``, by the time frames were sent.
+    """Keep the parked periods of over 30 seconds in ``rest_sessions``, by sending time.
 
     A late frame extends or joins sessions, also across midnight, and their old rows are removed.
     """
@@ -106,7 +114,6 @@ def stream_rest_sessions(
     path = f"{output_folder(spark, output_dir)}/rest_sessions"
     sessions = ParquetTable.like(spans.drop("rowkey"), path, "stat_date")
     edges = ParquetTable.like(spans.drop("rowkey"), f"{path}.midnight_pieces", "stat_date")
-    apply_changes(
-        touched_days(spans, options), lambda days: _refresh(days, sessions, edges, rules), path, options
-    )
+    refresh = functools.partial(_refresh, sessions=sessions, edges=edges, rules=rules)
+    apply_changes(touched_days(spans, options), refresh, path, options)
     return sessions.read().drop("stat_date")

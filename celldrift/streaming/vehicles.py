@@ -82,8 +82,8 @@ def stream_suspect_watchlist(
         high_days.append_missing(arrived.withColumn("pt", partition_of("stat_date")), VEHICLE_DAY)
 
         watchlist.finish_upsert()
-        due = _with_bucket(suspects.screen(suspects.look_back(high_days.read(), run_day, rule), rule))
-        listed = watchlist.read()
+        window = suspects.look_back(high_days.read(), run_day, rule)
+        due, listed = _with_bucket(suspects.screen(window, rule)), watchlist.read()
         changed = storage.checkpoint(due.subtract(listed).union(listed.subtract(due)))
         watchlist.upsert(due.join(changed, "vin", "left_semi"), ["vin"], superseded=changed)
 

@@ -10,13 +10,22 @@ from celldrift.session import build_session
 from tests import odd_fleet
 from tests.rows import write_tables
 
+# On such small inputs, optimising code and starting helper processes cost more than the work.
+SHORT_RUN_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Not UTC, and with daylight saving: no result may depend on the session's zone.

@@ -1,4 +1,4 @@
-"""A small, seeded fleet of awkward rows. Everything, broken JSON included, is made up for the tests.
+"""A small, seeded fleet of awkward rows. All of it, broken JSON too, is made up for the tests.
 
 Values come from tiny sets around the jobs' limits, so that ties, repeats and exact hits are common.
 """
@@ -119,7 +119,8 @@ def _records(rng: Random) -> list[dict]:
             second += rng.choice([10, 11])
             current = 40.0 * (index % 2) + rng.choice([0.0, 10.0, 20.1, 30.0])
             size = rng.choices([5, 4, 119], [60, 1, 1])[0]
-            cells = [round(3800 - current * milliohms[i % 5]) + rng.randint(-6, 6) for i in range(size)]
+            drops = (round(current * milliohms[cell % 5]) for cell in range(size))
+            cells = [3800 - drop + rng.randint(-6, 6) for drop in drops]
             row = rows.frame(vin, second, start, bir=1.0, total_current=current, vol_units=cells)
             if rng.random() < 0.05:
                 row |= rng.choice(FRAME_FAULTS)

@@ -89,7 +89,8 @@ def _protocol_numbers(row: dict) -> dict:
 def as_raw(row: dict) -> dict:
     """A frame as it lands, in protocol units."""
     texts = {name: "FFFF" if n is None else str(n) for name, n in _protocol_numbers(row).items()}
-    return row | texts | {name: _scaled(row[name], 1000) for name in ("max_vofcells", "min_vofcells")}
+    extremes = {name: _scaled(row[name], 1000) for name in ("max_vofcells", "min_vofcells")}
+    return row | texts | extremes
 
 
 def as_record(row: dict, **fields) -> dict:
@@ -117,7 +118,7 @@ def cell_history(
     ages: Sequence[int] | None = None,
     mileages: Sequence[float | None] | None = None,
 ) -> list[dict]:
-    """A history whose first cell has the values; by default daily, 600 km apart, to ``LAST_DAY``."""
+    """Days on which the first cell has the values; by default the last ones, 600 km apart."""
     ages = ages or range(len(values) - 1, -1, -1)
     mileages = mileages or [10000.0 + 600 * index for index in range(len(values))]
     return [

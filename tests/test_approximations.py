@@ -27,7 +27,8 @@ def test_active_vehicles_are_within_five_percent(spark, data_dir):
                     AND b.car_type IS NOT DISTINCT FROM a.car_type) AS vehicles_43d
             FROM seen a GROUP BY pt, day, car_type""",
     )
-    for row, true in paired(quality.approx_active_vehicles(spark, data_dir), exact, "pt", "car_type"):
+    result = quality.approx_active_vehicles(spark, data_dir)
+    for row, true in paired(result, exact, "pt", "car_type"):
         assert row.row_count == true["row_count"]
         for name in ("vehicles_day", "vehicles_43d"):
             assert abs(row[name] - true[name]) <= 0.05 * true[name]

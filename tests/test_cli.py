@@ -21,9 +21,8 @@ def test_without_options_a_job_gets_its_own_defaults(parser, name):
 
 
 def test_options_fill_parameters_and_rules(parser):
-    options = parser.parse_args(
-        "pack_voltage_alarm data --load-days 20250701 20250702 --min-cells 30 --min-share .8".split()
-    )
+    command = "pack_voltage_alarm data --load-days 20250701 20250702 --min-cells 30 --min-share .8"
+    options = parser.parse_args(command.split())
     assert cli.job_arguments(cli.jobs()[options.job], options) == {
         "output_dir": None,
         "load_days": ["20250701", "20250702"],

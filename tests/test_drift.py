@@ -111,7 +111,7 @@ def test_a_cell_that_degraded_young_is_judged_by_its_rate(spark, tmp_path):
 def test_a_recovered_cell_without_recent_values_has_no_figure_to_quote(spark, tmp_path):
     days = cell_history("A", [1.0, 12.0, 1.0], ages=[22, 21, 20], mileages=[900.0] * 3)
     folder = write_tables(tmp_path, soc_history=days, vehicle_info=[], vehicle_locations=[])
-    details = weekly.soc_warning_details(spark, folder)
+    details = weekly.soc_warning_details(spark, folder, run_day=day(1))
     assert rows_of(details, "level", "warn_level", "fault_details") == [(4, messages.HIGH, None)]
 
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from celldrift.functions import solvers
-from celldrift.plans import drift, learning
+from celldrift.plans import drift
 from celldrift.plans.drift_sql import BAD_CELLS
 from celldrift.plans.shared_sql import SOC_DAYS, SOC_VALUES
 from tests.compare import rows_of, run_sql, same_value
@@ -24,7 +24,8 @@ def drifting_series(data_dir):
         points[row["vin"], row["cell"]].append((row["stat_date"], row["v"]))
     for cell, series in sorted(points.items()):
         dates, values = zip(*series)
-        yield cell, dates, np.array([(day - dates[0]).days for day in dates], float), np.array(values)
+        days = np.array([(day - dates[0]).days for day in dates], float)
+        yield cell, dates, days, np.array(values)
 
 
 def huber_loss(residuals):
@@ -115,7 +116,7 @@ def test_clipping_equals_a_loop_over_each_day(spark, data_dir):
             for cell, value in removed.items()
         ]
     assert any(row[4] > 1 for row in expected)
-    assert same_value(rows_of(learning.sigma_clipped_cells(spark, data_dir)), sorted(expected))
+    assert same_value(rows_of(drift.sigma_clipped_cells(spark, data_dir)), sorted(expected))
 
 
 def test_a_value_exactly_three_deviations_out_stays():

@@ -59,7 +59,8 @@ def test_daily_features_average_each_position_over_the_frames_that_have_it(spark
 
 
 def test_both_alarms_are_raised_at_exactly_half_each(spark, tmp_path):
-    frames = [frame(vin, s, vol_units=[4500 if s % 2 else 2500] * 96) for vin in "AB" for s in range(20)]
+    packs = [[2500] * 96, [4500] * 96] * 10
+    frames = [frame(vin, second, vol_units=mv) for vin in "AB" for second, mv in enumerate(packs)]
     warnings = alarms.pack_voltage_alarm(spark, folder_with(tmp_path, [*frames, frame("B", 99)]))
     assert rows_of(warnings, "vin", "fault_details") == [("A", "整包欠压"), ("A", "整包过压")]
 

@@ -39,7 +39,8 @@ def test_clusters_are_tight_stable_and_numbered_by_peak(spark, data_dir, tmp_pat
     assert (distances.argmin(axis=1) + 1 == vehicles.index).all()
     assert distances.min(axis=1).sum() <= ((vehicles - vehicles.mean()) ** 2).to_numpy().sum() / 2
     written = spark.read.parquet(saved(tmp_path, "clusters"))
-    assert rows_of(written, "cluster_no", "vehicles") == list(vehicles.groupby(level=0).size().items())
+    sizes = vehicles.groupby(level=0).size()
+    assert rows_of(written, "cluster_no", "vehicles") == list(sizes.items())
 
 
 def test_few_distinct_points_are_a_cluster_each(spark, tmp_path):
@@ -98,8 +99,10 @@ def test_forecasts_cover_the_days_after_the_cut_off(spark, odd_dir):
     result = learning.deviation_forecast(spark, odd_dir)
     statement = f"""
         WITH days AS (SELECT *, stat_date > {SOC_RUN_DAY} - 15 AS held_out FROM ({MEASURED_DAYS}))
-        SELECT vin, stat_date, (stat_date - origin)::INT AS horizon_days, max_diff AS actual, carried
-        FROM days JOIN (SELECT vin, max(stat_date) AS origin, arg_max(max_diff, stat_date) AS carried
+        SELECT vin, stat_date, (stat_date - origin)::INT AS horizon_days,
+               max_diff AS actual, carried
+        FROM days JOIN (SELECT vin, max(stat_date) AS origin,
+                               arg_max(max_diff, stat_date) AS carried
                         FROM days WHERE NOT held_out GROUP BY vin) USING (vin)
         WHERE held_out"""
     assert assert_same_table(result.drop("forecast"), run_sql(odd_dir, statement)) > 0
@@ -110,7 +113,8 @@ def test_forecasts_beat_carrying_the_last_value(spark, large_sample_dir, tmp_pat
     days = learning.deviation_forecast(spark, large_sample_dir, str(tmp_path)).toPandas()
     errors = [((days[name] - days.actual) ** 2).mean() ** 0.5 for name in ("forecast", "carried")]
     assert errors[0] < errors[1]
-    assert same_value(rows_of(spark.read.parquet(saved(tmp_path, "errors"))), [(len(days), *errors)])
+    report = spark.read.parquet(saved(tmp_path, "errors"))
+    assert same_value(rows_of(report), [(len(days), *errors)])
     assert LinearRegressionModel.load(saved(tmp_path, "model")).numFeatures == 4
 
 

@@ -31,7 +31,8 @@ def decoded(spark, texts, *columns):
 
 
 def test_nothing_is_kept_of_an_unreadable_record(spark):
-    assert decoded(spark, NOT_ONE_OBJECT, "readable", "soc") == [(False, None)] * len(NOT_ONE_OBJECT)
+    frames = decoded(spark, NOT_ONE_OBJECT, "readable", "soc")
+    assert frames == [(False, None)] * len(NOT_ONE_OBJECT)
 
 
 def test_a_wrongly_typed_field_spoils_no_other(spark):

@@ -91,7 +91,8 @@ def test_resistance_csv_holds_the_selected_vehicle_and_days(spark, odd_dir, out)
     [day] = resistance.resistance_feature_daily(
         spark, odd_dir, out, vins=[vin.lower()], stop_time="2025-07-02 00:00:00", cell_columns=3
     ).collect()
-    [line] = [row for file in files_in(out) for row in csv.DictReader(file.read_text().splitlines())]
+    files = [file.read_text().splitlines() for file in files_in(out)]
+    [line] = [row for file in files for row in csv.DictReader(file)]
     assert (line["vin"], line["stat_date"]) == (vin, "2025-07-01")
     assert [float(line[name]) for name in line if name.startswith("U")] == day.delta_res[:3]
 

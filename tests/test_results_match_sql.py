@@ -1,5 +1,7 @@
 """Every job whose result SQL can state agrees with that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from celldrift.plans import (
@@ -111,7 +113,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """The selected comparisons, run side by side: on such small data one job leaves cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir}
+
+    def compare(job, fleet):
+        folder = folders[fleet]
+        return assert_same_table(job(spark, folder), run_sql(folder, STATEMENTS[job]))
+
+    selected = [item for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(5)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_result_matches_statement(spark, data_dir, job):
-    row_count = assert_same_table(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
-    assert row_count > 0
+@pytest.mark.parametrize("fleet", ["sample", "odd"])
+def test_result_matches_statement(request, comparisons, fleet, job):
+    row_count = comparisons[request.node.name].result()
+    assert row_count > 0, f"{job.__name__} finds nothing in the {fleet} fleet"

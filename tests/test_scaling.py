@@ -1,4 +1,4 @@
-"""The properties of the plans that matter on a cluster, and the paths that only large data takes."""
+"""The plan properties that matter on a cluster, and the paths that only large data takes."""
 
 import numpy as np
 import pytest

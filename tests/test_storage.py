@@ -10,7 +10,8 @@ from celldrift.sources.sinks import ParquetTable
 from tests.compare import assert_same_table, files_in, rows_of
 
 # Made up for the test: texts that naive file formats and folder names lose or mangle.
-AWKWARD_TEXTS = [None, "", " ", " a ", "007", "~", "a/b=c", "车型 é", '"', '\\"', "\\N", "a,\r\nb", "#"]
+AWKWARD_TEXTS = [None, "", " ", " a ", "007", "~", "a/b=c", "车型 é"]
+AWKWARD_TEXTS += ['"', '\\"', "\\N", "a,\r\nb", "#"]
 
 
 @pytest.fixture
@@ -41,6 +42,13 @@ def test_appending_adds_only_missing_keys_and_rewrites_nothing(table, make):
     assert before < files_in(table.path)
 
 
+def test_an_append_commits_nothing_that_a_killed_job_left_pending(table, make):
+    row = make(("1", 5, "new"))
+    row.drop("pt").write.parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000/pt=1")
+    table.append_missing(row, ["key"])
+    assert table.read().where("key = 5").count() == 1
+
+
 def test_upsert_updates_inserts_and_deletes(table, make):
     rows = make(("1", 1, "new"), ("4", 5, "new"))
     table.upsert(rows, ["key"], superseded=rows.union(make(("2", 3, ""))))
