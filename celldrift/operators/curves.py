@@ -27,7 +27,7 @@ _SOC_BY_MV = """
 
 
 def tabulate_curves(ocv_curves: DataFrame) -> DataFrame:
-    """Each curve's value at every whole mV from ``first_mv`` to ``last_mv``, as ``soc_by_mv``.
+    """Each curve's value at every whole mV that it spans, as ``soc_by_mv`` from ``first_mv`` on.
 
     Cells report whole millivolts and a curve spans about one volt. Interpolating once per model
     therefore turns a search per cell into an array access.
@@ -36,15 +36,16 @@ def tabulate_curves(ocv_curves: DataFrame) -> DataFrame:
         "*",
         "int(floor(array_min(volts) * 1000) - 1) AS first_mv",
         "int(ceil(array_max(volts) * 1000) + 1) AS last_mv",
-    ).selectExpr("declare_type", "first_mv", "last_mv", f"{_SOC_BY_MV} AS soc_by_mv")
+    ).selectExpr("declare_type", "first_mv", f"{_SOC_BY_MV} AS soc_by_mv")
 
 
 def _cell_socs() -> Column:
-    first_mv, last_mv = F.col("first_mv"), F.col("last_mv")
+    first_mv = F.col("first_mv")
 
     def soc(mv: Column) -> Column:
-        clamped = F.when(mv < first_mv, first_mv).when(mv > last_mv, last_mv).otherwise(mv)
-        return F.get("soc_by_mv", clamped - first_mv)
+        nearer_end = F.when(mv < first_mv, 1).when(mv > first_mv, -1)
+        on_curve = F.get("soc_by_mv", F.try_subtract(mv, first_mv))
+        return F.coalesce(on_curve, F.element_at("soc_by_mv", nearer_end))
 
     return F.transform("vol_units", soc)
 

@@ -1,4 +1,4 @@
-"""Row-key range scans of the row store, as joins and filters."""
+"""Row-key range scans of the row store, as filters and joins."""
 
 from __future__ import annotations
 
@@ -12,60 +12,76 @@ from pyspark.sql import functions as F
 from celldrift.functions.arrays import fenced
 from celldrift.functions.rowkeys import TIME_DIGITS, VIN_LENGTH, rowkey, time_suffix
 from celldrift.functions.times import as_time_text, epoch_seconds
-from celldrift.operators.joins import BROADCAST_ROWS
+from celldrift.operators import joins
 
 # The first three time digits of a key name a slot of 13 hours.
 _SLOT_DIGITS = 3
 _IRREGULAR_SLOT = -1
 
-# Up to this many vehicles are selected by a predicate that Parquet can skip row groups with.
-_PUSHED_VINS = 64
+# Up to this many ranges also become a filter, with which Parquet skips files and row groups.
+_PUSHED_RANGES = 64
 
 # The times with the least and the greatest key.
 _FIRST_TIME, _LAST_TIME = "1970-01-01 00:00:00", "2038-12-24 05:45:35"
 
 
+def _with_key_ranges(requests: DataFrame) -> DataFrame:
+    """The requests that can match, with two bounds that share ``head_length`` characters."""
+    start_s, stop_s = epoch_seconds("start_time"), epoch_seconds("stop_time")
+    bounds = F.struct(
+        rowkey("vin", start_s).alias("start_key"),
+        rowkey("vin", stop_s).alias("stop_key"),
+        (start_s < stop_s).alias("forwards"),
+        F.least(F.length("vin"), F.lit(VIN_LENGTH)).alias("head_length"),
+    )
+    return requests.select("*", fenced(bounds)).where("forwards AND start_key < stop_key")
+
+
+def _head(key: str) -> Column:
+    return F.left(key, "head_length").alias("head")
+
+
 def _slot(key: str) -> Column:
-    """The number spelt by the digits after the key's ``head_length``. It keeps the keys' order."""
+    """The number spelt by the digits after the key's head. It keeps the keys' order."""
     digits = F.substring(key, F.col("head_length") + 1, F.lit(_SLOT_DIGITS))
     number = F.conv(F.rpad(digits, _SLOT_DIGITS, "0"), 36, 10).cast("int")
     return F.when(digits.rlike(r"^[0-9A-Z]*\z"), number).otherwise(_IRREGULAR_SLOT)
 
 
+def _narrowed(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records in any of a few ranges."""
+    key = F.col("rowkey")
+    bounds = ranges.select("start_key", "stop_key").collect()
+    in_ranges = ((key >= start) & (key < stop) for start, stop in bounds)
+    return records.where(functools.reduce(operator.or_, in_ranges, F.lit(False)))
+
+
 def scan_ranges(records: DataFrame, requests: DataFrame) -> DataFrame:
     """Pair requests ``(vin, start_time, stop_time)`` with the records in their key range.
 
     The start is included and the stop excluded. Both sides are keyed by vehicle and time slot,
     so a request meets only the records near its range, and a busy vehicle spreads over many tasks.
     """
-    start_s, stop_s = epoch_seconds("start_time"), epoch_seconds("stop_time")
-    bounds = F.struct(
-        rowkey("vin", start_s).alias("start_key"),
-        rowkey("vin", stop_s).alias("stop_key"),
-        (start_s < stop_s).alias("forwards"),
-        F.least(F.length("vin"), F.lit(VIN_LENGTH)).alias("head_length"),
-    )
-    slots = F.array_union(
-        F.sequence(_slot("start_key"), _slot("stop_key")), F.array(F.lit(_IRREGULAR_SLOT))
+    slots = F.sequence(_slot("start_key"), _slot("stop_key"))
+    ranges = _with_key_ranges(requests).withColumn(
+        "slots", F.array_union(slots, F.lit([_IRREGULAR_SLOT]))
     )
-    ranges = (
-        requests.select("*", fenced(bounds))
-        .where("forwards AND start_key < stop_key")
-        .withColumn("slots", slots)
-    )
-    # One length, unless some requested vins are too short; there are at most VIN_LENGTH more.
-    slots_by_length = dict(ranges.groupBy("head_length").agg(F.sum(F.size("slots"))).collect())
-    wanted = ranges.select(
-        "*",
-        F.left("start_key", "head_length").alias("head"),
-        F.explode_outer("slots").alias("slot"),
-    ).hint("broadcast" if sum(slots_by_length.values()) <= BROADCAST_ROWS else "merge")
-    lengths = F.lit(list(slots_by_length) or [VIN_LENGTH])
-    keyed = records.withColumn("head_length", F.explode(lengths)).select(
-        "*", F.left("rowkey", "head_length").alias("head"), _slot("rowkey").alias("slot")
+    # One row, unless some requested vins are too short; then up to VIN_LENGTH more.
+    sizes = (
+        ranges.groupBy("head_length")
+        .agg(F.count("*").alias("ranges"), F.sum(F.size("slots")).alias("slots"))
+        .collect()
     )
+    if sum(size.ranges for size in sizes) <= _PUSHED_RANGES:
+        records = _narrowed(records, ranges)
+    strategy = "broadcast" if sum(size.slots for size in sizes) <= joins.BROADCAST_ROWS else "merge"
+
+    wanted = ranges.select("*", _head("start_key"), F.explode_outer("slots").alias("slot"))
+    lengths = F.lit([size.head_length for size in sizes]).cast("array<int>")
     return (
-        keyed.join(wanted, ["head_length", "head", "slot"])
+        records.withColumn("head_length", F.explode(lengths))
+        .select("*", _head("rowkey"), _slot("rowkey").alias("slot"))
+        .join(wanted.hint(strategy), ["head_length", "head", "slot"])
         .where("start_key <= rowkey AND rowkey < stop_key")
         .select(*requests.columns, *records.columns)
     )
@@ -87,17 +103,10 @@ def select_records(
         "start_time": F.lit(as_time_text(start_time or _FIRST_TIME)),
         "stop_time": F.lit(as_time_text(stop_time or _LAST_TIME)),
     }
-    start_s, stop_s = map(epoch_seconds, times.values())
     if vins is None:
+        start, stop = (time_suffix(epoch_seconds(time)) for time in times.values())
         suffix = F.right("rowkey", F.lit(TIME_DIGITS))
-        return records.where((suffix >= time_suffix(start_s)) & (suffix < time_suffix(stop_s)))
-    if len(vins) <= _PUSHED_VINS:
-        key = F.col("rowkey")
-        in_ranges = (
-            (key >= rowkey(F.lit(vin), start_s)) & (key < rowkey(F.lit(vin), stop_s))
-            for vin in vins
-        )
-        return records.where(functools.reduce(operator.or_, in_ranges, F.lit(False)))
-    listed = records.sparkSession.createDataFrame([(vin,) for vin in vins], "vin string")
-    requests = listed.select(F.upper("vin").alias("vin")).distinct().withColumns(times)
-    return scan_ranges(records, requests).select(records.columns)
+        return records.where((suffix >= start) & (suffix < stop))
+    listed = F.lit(sorted({vin.upper() for vin in vins})).cast("array<string>")
+    requests = records.sparkSession.range(1).select(F.explode(listed).alias("vin"))
+    return scan_ranges(records, requests.withColumns(times)).select(records.columns)

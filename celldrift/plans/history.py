@@ -14,6 +14,7 @@ from celldrift.operators.temperature import worst_probes
 from celldrift.plans.daily import new_soc_features, new_temp_features
 from celldrift.rules import DriftRules
 from celldrift.sources import exports
+from celldrift.sources.schemas import TABLE_SCHEMAS
 from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.stages import StageLog
 from celldrift.sources.storage import OwnFolder, checkpoint, children, output_folder
@@ -125,19 +126,21 @@ def outlier_cells(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    json_dir: str | None = None,
     limit: float = DriftRules.warn_limit,
 ) -> DataFrame:
     """Pick each vehicle's outlying cells and give their series over date and mileage, for plots.
 
-    Analysts get the history as JSON lines, in a new ``soc_features_json-*`` folder; the cells are
-    picked from those files, so that plots and files always agree.
+    The cells are picked from the JSON lines that analysts hold, so that plots and files agree.
+    Unless ``json_dir`` names such files, the history is first exported to a new
+    ``soc_features_json-*`` folder.
     """
-    history = distinct_days(read_table(spark, data_dir, "soc_history"))
-    export = history.withColumn("stat_date", F.col("stat_date").cast("string"))
-    folder = OwnFolder(spark, output_folder(spark, output_dir), "soc_features_json").path
-    exports.append_json_lines(export, folder)
+    if json_dir is None:
+        history = distinct_days(read_table(spark, data_dir, "soc_history"))
+        json_dir = OwnFolder(spark, output_folder(spark, output_dir), "soc_features_json").path
+        exports.append_json_lines(history, json_dir)
 
-    days = with_typed_date(exports.read_json_lines(spark, folder, export.schema))
+    days = with_typed_date(exports.read_json_lines(spark, json_dir, TABLE_SCHEMAS["soc_history"]))
     values = series.chosen_cell_values(days, series.outlying_cells(days, limit), "cell_list")
     return values.selectExpr(
         "vin", "cell", "stat_date", "start_mileage", "value AS deviation", "reason"

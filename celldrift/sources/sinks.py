@@ -68,7 +68,8 @@ class ParquetTable:
         """
         folders = [] if covering is None else self._stored_folders(covering)
         earlier_files = {folder: storage.children(self.spark, folder) for folder in folders}
-        self._write(rows, "overwrite")
+        # Replacing moves every partition into place one by one, which a new table can do without.
+        self._write(rows, "overwrite" if self.exists() else "append")
         for folder, files in earlier_files.items():
             if storage.children(self.spark, folder) == files:
                 self._read([]).drop(*self.partition_by).write.parquet(folder, mode="overwrite")

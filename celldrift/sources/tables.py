@@ -1,4 +1,8 @@
-"""The input tables. Each is ``<data_dir>/<name>.parquet``: a file, or a folder of any layout."""
+"""The input tables.
+
+Each is ``<data_dir>/<name>.parquet``, a file or a folder of any layout. A ``data_dir`` of the form
+``catalog:<database>`` names a database of the session's catalog instead.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,19 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from celldrift.functions.times import Day, as_date, as_partition
 from celldrift.sources.schemas import TABLE_SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
+
+def catalog_name(data_dir: str, name: str) -> str | None:
+    """A table's name in the catalog, if that is where the tables are."""
+    in_catalog = str(data_dir).startswith(CATALOG_PREFIX)
+    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}" if in_catalog else None
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table is stored."""
@@ -21,7 +34,10 @@ def read_table(
     spark: SparkSession, data_dir: str, name: str, load_days: Sequence[Day] | None = None
 ) -> DataFrame:
     """A table, or only its partitions of ``load_days``. A ``stat_date`` is read as a date."""
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if table := catalog_name(data_dir, name):
+        rows = spark.read.table(table).to(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    else:
+        rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
     return with_typed_date(of_load_days(rows, load_days))
 
 

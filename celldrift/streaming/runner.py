@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from celldrift.functions.times import SECONDS_PER_DAY
 from celldrift.session import cached
 from celldrift.sources import storage
 from celldrift.sources.schemas import TABLE_SCHEMAS
-from celldrift.sources.tables import table_path, with_typed_date
+from celldrift.sources.tables import catalog_name, table_path, with_typed_date
 
 
 @dataclass(frozen=True)
@@ -35,15 +36,17 @@ class StreamOptions:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
     """An input table as a stream of its files, with the table's stated schema."""
+    # By default Spark skips files whose timestamp is a week behind the newest, such as backfills.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if options.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
+    if table := catalog_name(data_dir, name):
+        return with_typed_date(reader.table(table).to(StructType.fromDDL(TABLE_SCHEMAS[name])))
     path = table_path(data_dir, name)
     if storage.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    # By default Spark skips files whose timestamp is a week behind the newest, such as backfills.
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
-    if options.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
-    return with_typed_date(reader.parquet(path))
+    return with_typed_date(reader.schema(TABLE_SCHEMAS[name]).parquet(path))
 
 
 def with_day_watermark(frames: DataFrame, options: StreamOptions) -> DataFrame:

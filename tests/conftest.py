@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Not UTC, and with daylight saving: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",
         },

@@ -38,6 +38,7 @@ def nothing_is_small(spark, monkeypatch):
     [
         daily.lfp_soc_feature_daily,
         rests.soc_shift,
+        ingest.rowkey_scan,
         resistance.internal_resistance,
         drift.soc_levels,
         signals.stream_pack_voltage_alarm,

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from celldrift.plans import drift, history
 from celldrift.sources import exports, storage
 from celldrift.sources.sinks import ParquetTable
+from celldrift.streaming import vehicles
 from tests.compare import assert_same_table, files_in, rows_of
 
 # Made up for the test: texts that naive file formats and folder names lose or mangle.
@@ -89,6 +91,21 @@ def test_csv_and_json_lines_read_back_exactly(spark, tmp_path):
     assert rows_of(exports.read_json_lines(spark, f"{tmp_path}/json", rows.schema)) == rows_of(rows)
 
 
+def test_outliers_can_be_picked_from_an_analysts_own_file(spark, tmp_path):
+    file = tmp_path / "vehicle.json"
+    file.write_text('{"vin": "A", "stat_date": "2025-06-01", "delta_soc": [null, 1.5, 0.5]}\n')
+    cells = history.outlier_cells(spark, str(tmp_path), json_dir=str(file))
+    assert rows_of(cells, "cell", "deviation", "reason") == [(2, 1.5, "largest_mean")]
+
+
+def test_tables_can_come_from_the_catalog(spark, odd_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE fleet LOCATION '{tmp_path}'")
+    days = spark.read.parquet(f"{odd_dir}/soc_history.parquet")
+    days.selectExpr("1 AS unrelated", "*").write.saveAsTable("fleet.soc_history")
+    for job in (drift.bad_cells, vehicles.stream_suspect_watchlist):
+        assert assert_same_table(job(spark, "catalog:fleet"), job(spark, odd_dir)) > 0
+
+
 def test_outputs_and_checkpoints_default_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get(storage.CHECKPOINT_SETTING)
     assert storage.output_folder(spark, None).startswith(shared)
