@@ -1,8 +1,8 @@
-"""Position-wise aggregates and windows over arrays of any length.
+"""Position-wise aggregates over arrays of any length.
 
-Exploding a pack into one row per cell makes grouping or sorting cost a hundred times more, and
-one column per cell needs a fixed pack size and overflows code generation. Blocks of
-``BLOCK`` positions avoid both: a row per block, a column per position within it.
+One row per cell means a hundred hash lookups per frame, and one column per cell needs a fixed
+pack size and overflows code generation. Blocks of ``BLOCK`` positions avoid both: a row per
+block, a column per position within it.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from celldrift.operators.curves import with_cell_socs
 from celldrift.operators.fitting import learned_curves
 from celldrift.rules import RestRules
 from celldrift.sources.sinks import ParquetTable
-from celldrift.sources.storage import output_folder
+from celldrift.sources.storage import checkpoint, output_folder
 from celldrift.sources.tables import read_table
 
 __all__ = [
@@ -136,5 +136,5 @@ def ocv_curve_fit(
     point = F.struct("median_mv", "frame_count", "mean_soc", "fitted_soc")
     curves = points.groupBy("declare_type").agg(F.sort_array(F.collect_list(point)).alias("points"))
     table = ParquetTable.like(curves, f"{output_folder(spark, output_dir)}/learned_curves")
-    table.upsert(curves, ["declare_type"])
+    table.upsert(checkpoint(curves), ["declare_type"])
     return table.read().select("declare_type", F.inline("points"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,13 @@ def isolated_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
 
+def _folder_name(column: str, value: object) -> str:
+    """Spark's name for the partition of a number, a date or URL-encoded text."""
+    if value is None:
+        return f"{column}=__HIVE_DEFAULT_PARTITION__"
+    return f"{column}={quote(str(value), safe='+')}"
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A plain Parquet folder that any Spark reader can use. It allows one writer at a time.
@@ -120,14 +128,15 @@ class ParquetTable:
         storage.write_note(self.spark, self._staging_note, _PUBLISHED)
 
     def _stored_folders(self, rows: DataFrame) -> list[str]:
-        """The existing partition folders that the rows fall in: one per day or bucket at most."""
+        """The existing partition folders that the rows fall in."""
         if not self.exists():
             return []
         if not self.partition_by:
             return [self.path]
+        partitions = self._encoded(rows).select(*self.partition_by).distinct().collect()
         folders = (
-            "/".join([self.path, *(f"{name}={values[name]}" for name in self.partition_by)])
-            for values in rows.select(*self.partition_by).distinct().collect()
+            "/".join([self.path, *map(_folder_name, self.partition_by, values)])
+            for values in partitions
         )
         return [folder for folder in folders if storage.exists(self.spark, folder)]
 
@@ -145,12 +154,15 @@ class ParquetTable:
             rows = rows.withColumn(_FREE_TEXT_PARTITION, text)
         return rows.select(*self.schema.names)
 
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        if _FREE_TEXT_PARTITION not in self.partition_by:
+            return rows
+        text = F.col(_FREE_TEXT_PARTITION)
+        name = F.when(text == "", _EMPTY_TEXT).otherwise(F.url_encode(text))
+        return rows.withColumn(_FREE_TEXT_PARTITION, name)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        rows = rows.select(*self.schema.names)
-        if _FREE_TEXT_PARTITION in self.partition_by:
-            text = F.col(_FREE_TEXT_PARTITION)
-            name = F.when(text == "", _EMPTY_TEXT).otherwise(F.url_encode(text))
-            rows = rows.withColumn(_FREE_TEXT_PARTITION, name)
+        rows = self._encoded(rows.select(*self.schema.names))
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = isolated_writer(rows).option("partitionOverwriteMode", "dynamic")

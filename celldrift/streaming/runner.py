@@ -24,9 +24,10 @@ class StreamOptions:
     ``files_per_batch`` limits a batch. With an ``interval`` such as ``"10 minutes"`` the job
     keeps running and starts a batch that often.
 
-    ``forget_after``, such as ``"10 days"``, drops the state of days that far behind the newest
-    and ignores their stragglers. Set it on a live feed, to bound the state. Leave it out when
-    replaying files in no particular order, where any day may still come.
+    ``forget_after``, such as ``"10 days"``, drops the state of days that far behind the newest and
+    ignores their stragglers, which Spark counts as ``numRowsDroppedByWatermark``. A job that keeps
+    running needs it, to bound its state. Leave it out when working off files in no particular
+    order, where any day may still come.
     """
 
     files_per_batch: int | None = None
@@ -51,6 +52,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOp
 
 def with_day_watermark(frames: DataFrame, options: StreamOptions) -> DataFrame:
     """Add ``day_end``. State that is keyed by it expires as ``forget_after`` says."""
+    if options.interval and not options.forget_after:
+        raise ValueError("A stream that keeps running needs forget_after to bound its state.")
     day_end = F.timestamp_seconds((F.unix_date("stat_date").cast("bigint") + 1) * SECONDS_PER_DAY)
     frames = frames.withColumn("day_end", day_end)
     return frames.withWatermark("day_end", options.forget_after) if options.forget_after else frames

@@ -12,7 +12,7 @@ from celldrift.streaming import vehicles
 from tests.compare import assert_same_table, files_in, rows_of
 
 # Made up for the test: texts that naive file formats and folder names lose or mangle.
-AWKWARD_TEXTS = [None, "", " ", " a ", "007", "~", "a/b=c", "车型 é"]
+AWKWARD_TEXTS = [None, "", " ", " a ", "007", "~", "a/b=c*", "车型 é"]
 AWKWARD_TEXTS += ['"', '\\"', "\\N", "a,\r\nb", "#"]
 
 
@@ -75,6 +75,8 @@ def test_any_car_type_is_a_partition_of_its_own(spark, tmp_path):
     table.replace_partitions(rows)
     table.replace_partitions(rows.where("car_type = ''"))
     assert_same_table(table.read(), rows)
+    table.append_missing(rows, ["key"])
+    assert_same_table(table.read(), rows)
 
 
 def test_csv_and_json_lines_read_back_exactly(spark, tmp_path):

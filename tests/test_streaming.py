@@ -1,5 +1,7 @@
 """The streams give the batch result whatever the order, batching and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import count
 
@@ -10,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from celldrift.plans.shared_sql import TIMED_FRAMES
 from celldrift.streaming import feeds, sessions, signals, tables_sql, vehicles
 from celldrift.streaming.runner import StreamOptions
-from tests.compare import assert_same_table, rows_of, run_sql
+from tests.compare import assert_same_table, files_in, rows_of, run_sql
 from tests.rows import NOON, PACK_MODELS, cell_history, frame, write_tables
 
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
@@ -112,3 +114,27 @@ def test_forgotten_days_ignore_stragglers_and_keep_their_rows(deliver):
     deliver(job, "frames", [*flat, frame("A", 0, NOON + timedelta(days=5))], options=options)
     alarms = deliver(job, "frames", [frame("A", 99)], options=options)
     assert rows_of(alarms, "frame_count", "day_frames") == [(10, 10)]
+
+
+def test_a_stream_that_keeps_running_must_bound_its_state(deliver):
+    with pytest.raises(ValueError, match="forget_after"):
+        deliver(feeds.stream_dedup_sleeping, "frames", [], options=StreamOptions(interval="1 hour"))
+
+
+def test_a_running_stream_takes_up_new_files(spark, deliver, tmp_path):
+    live = StreamOptions(interval="100 milliseconds", forget_after="10 days")
+    later = write_tables(tmp_path / "later", frames=[frame("A", 0), frame("A", 10)])
+    with ThreadPoolExecutor(1) as pool:
+        job = feeds.stream_dedup_sleeping
+        running = pool.submit(deliver, job, "frames", [frame("A", 0)], options=live)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                [file] = files_in(later)
+                (tmp_path / "frames.parquet" / "part-later.parquet").hardlink_to(file)
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert running.result().count() == 2
