@@ -31,6 +31,17 @@ def distinct_days(history: DataFrame) -> DataFrame:
     return keep_first(history, ["vin", "stat_date"], "stat_date")
 
 
+def gathered_days(history: DataFrame) -> DataFrame:
+    """One row per vehicle with its distinct ``days`` in date order: one entry per calendar day."""
+    day = F.struct("stat_date", *history.drop("vin", "stat_date").columns)
+    return history.groupBy("vin").agg(F.sort_array(F.collect_set(day)).alias("days"))
+
+
+def days_by_vehicle(history: DataFrame) -> DataFrame:
+    """Like :func:`distinct_days`, with each vehicle's days together and in order."""
+    return gathered_days(history).select("vin", F.inline_outer("days"))
+
+
 def drop_stale_frames(frames: DataFrame) -> DataFrame:
     """The earliest frame of every distinct reading of a vehicle-day."""
     return keep_first(frames, ["vin", "stat_date", *READING], "rowkey")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from celldrift.functions.lines import SLOPE_NOISE, denoised, first_day_reaching, fitted_line
+from celldrift.operators.dedup import gathered_days
 from celldrift.operators.joins import lookup
 from celldrift.operators.positions import aggregate_by_cell
 from celldrift.operators.suspects import drifting_packs
@@ -73,17 +74,10 @@ def _all_cell_values(history: DataFrame) -> DataFrame:
     A vehicle's days are shuffled as arrays and transposed where they land. Neighbours are then
     found by index, at a fraction of the cost of sorting one row per cell and day for a window.
     """
-    day = F.struct("stat_date", "end_mileage", "delta_soc")
-    vehicles = (
-        history.where("size(delta_soc) > 0")
-        .groupBy("vin")
-        .agg(
-            F.sort_array(F.collect_set(day)).alias("days"),
-            F.max(F.size("delta_soc")).alias("cells"),
-        )
-    )
+    measured = history.where("size(delta_soc) > 0")
+    vehicles = gathered_days(measured.select("vin", "stat_date", "end_mileage", "delta_soc"))
     transposed = """
-        transform(sequence(0, cells - 1), i -> filter(
+        transform(sequence(0, array_max(transform(days, d -> size(d.delta_soc))) - 1), i -> filter(
             transform(days, d -> struct(d.stat_date, d.end_mileage, get(d.delta_soc, i) AS value)),
             point -> point.value IS NOT NULL))"""
     previous, following = _neighbour(-1), _neighbour(1)

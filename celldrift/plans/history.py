@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from celldrift.functions.times import Day
 from celldrift.operators import series
-from celldrift.operators.dedup import distinct_days
+from celldrift.operators.dedup import days_by_vehicle, distinct_days
 from celldrift.operators.temperature import worst_probes
 from celldrift.plans.daily import new_soc_features, new_temp_features
 from celldrift.rules import DriftRules
@@ -115,7 +115,7 @@ def cell_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     history = read_table(spark, data_dir, "soc_history").drop("pt")
     count = exports.cell_column_count(history, "delta_soc")
-    wide = exports.with_cell_columns(distinct_days(history), "delta_soc", count)
+    wide = exports.with_cell_columns(days_by_vehicle(history), "delta_soc", count)
     folder = OwnFolder(spark, output_folder(spark, output_dir), "soc_features_csv").path
     exports.append_csv(wide, folder)
     delivered = exports.read_csv(spark, folder, wide.schema)
@@ -136,7 +136,7 @@ def outlier_cells(
     ``soc_features_json-*`` folder.
     """
     if json_dir is None:
-        history = distinct_days(read_table(spark, data_dir, "soc_history"))
+        history = days_by_vehicle(read_table(spark, data_dir, "soc_history"))
         json_dir = OwnFolder(spark, output_folder(spark, output_dir), "soc_features_json").path
         exports.append_json_lines(history, json_dir)
 

@@ -56,9 +56,11 @@ class ParquetTable:
     rebalance: bool = True
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, *partition_by: str) -> ParquetTable:
+    def like(
+        cls, rows: DataFrame, path: str, *partition_by: str, rebalance: bool = True
+    ) -> ParquetTable:
         """The table at ``path`` for rows of this shape."""
-        return cls(rows.sparkSession, path, rows.schema, partition_by)
+        return cls(rows.sparkSession, path, rows.schema, partition_by, rebalance)
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -101,11 +103,11 @@ class ParquetTable:
         superseded = rows if superseded is None else superseded
         self.finish_upsert()
         folders = self._stored_folders(superseded)
+        merged = self._read(folders).join(superseded, list(keys), "left_anti").unionByName(rows)
         if not folders:
-            self._write(rows, "append")
+            self._write(merged, "append")
             return
-        untouched = self._read(folders).join(superseded, list(keys), "left_anti")
-        untouched.unionByName(rows).write.parquet(self._staging_folder, mode="overwrite")
+        merged.write.parquet(self._staging_folder, mode="overwrite")
         storage.write_note(self.spark, self._staging_note, _STAGED)
         self._publish_staged(superseded)
 
@@ -180,7 +182,7 @@ def publish_days(
     Returns the partitions of ``load_days`` as stored.
     """
     several_days = load_days is None or len(load_days) > 1
-    table = ParquetTable(rows.sparkSession, path, rows.schema, ("pt",), rebalance=several_days)
+    table = ParquetTable.like(rows, path, "pt", rebalance=several_days)
     table.replace_partitions(rows, covering=source)
     return of_load_days(table.read(), load_days)
 
@@ -193,7 +195,7 @@ def publish_run(rows: DataFrame, path: str, day: Day) -> DataFrame:
     spark, pt = rows.sparkSession, as_partition(day)
     dated = rows.withColumn("pt", F.lit(pt))
     covering = spark.range(1).withColumn("pt", F.lit(pt))
-    ParquetTable.like(dated, path, "pt").replace_partitions(dated, covering)
+    ParquetTable.like(dated, path, "pt", rebalance=False).replace_partitions(dated, covering)
     if not storage.exists(spark, f"{path}/pt={pt}"):
         no_rows(spark, dated.schema).drop("pt").write.parquet(f"{path}/pt={pt}")
     return read_run(spark, path, day)

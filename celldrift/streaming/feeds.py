@@ -63,7 +63,9 @@ def stream_record_ingest(
 
     accepted, rejected = split(records, 0)
     frames = ParquetTable.like(accepted, f"{folder}/ingested_frames", "stat_date", "batch_id")
-    quarantine = ParquetTable.like(rejected, f"{folder}/rejected_records", "batch_id")
+    quarantine = ParquetTable.like(
+        rejected, f"{folder}/rejected_records", "batch_id", rebalance=False
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
