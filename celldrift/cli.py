@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -109,6 +110,8 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, object]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("celldrift").setLevel(logging.INFO)
     job = jobs()[options.job]
     result = job(build_session(options.master), options.data_dir, **job_arguments(job, options))
     if options.save:

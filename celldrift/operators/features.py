@@ -9,19 +9,13 @@ from pyspark.sql import functions as F
 
 from celldrift.functions import arrays
 from celldrift.functions.lines import denoised
-from celldrift.functions.ranges import count_outside, in_any_range
-from celldrift.functions.units import volts
-from celldrift.operators.frames import in_engineering_units
-from celldrift.operators.models import with_ranges
 from celldrift.operators.positions import (
     aggregate_by_cell,
     block_means,
     joined_blocks,
     split_into_blocks,
 )
-from celldrift.operators.rests import has_readable_cells, parked_frames, reported_within
 from celldrift.operators.runs import VEHICLE_DAY
-from celldrift.rules import NCM, RestRules
 
 
 def daily_feature(
@@ -90,29 +84,6 @@ def soc_sign_counts(frames: DataFrame) -> DataFrame:
     )
 
 
-def in_soc_window() -> Column:
-    """The reported ``soc`` lies in one of the ``soc_ranges``, or the model has none."""
-    return F.isnull("soc_ranges") | in_any_range(F.col("soc"), "soc_ranges")
-
-
-def off_plateaus(frames: DataFrame, model_ranges: DataFrame) -> DataFrame:
-    """The frames at which the model's curve is steep enough to read, by charge and by voltage."""
-    steep = with_ranges(frames, model_ranges, "soc").where(in_soc_window())
-    banded = with_ranges(steep, model_ranges, "voltage")
-    return banded.where(count_outside("vol_units", "voltage_ranges") == 0).select(frames.columns)
-
-
-def parked_raw_frames(
-    raw_frames: DataFrame, rules: RestRules, max_delay_days: int = 0
-) -> DataFrame:
-    """The temperature jobs' ``parked_frames``. Raw frames name no model, so NCM limits apply."""
-    low_mv, high_mv = F.lit(NCM.low_mv), F.lit(NCM.high_mv)
-    frames = in_engineering_units(raw_frames).where(reported_within(volts(low_mv), volts(high_mv)))
-    return parked_frames(frames, rules, max_delay_days).withColumn(
-        "plausible", F.col("plausible") & has_readable_cells(low_mv, high_mv)
-    )
-
-
 def _with_probe_deviations(frames: DataFrame) -> DataFrame:
     return frames.withColumn("deviations", arrays.deviations_from_median("temp_units"))
 

@@ -1,4 +1,4 @@
-"""Frames of parked vehicles, the rests that they make up, and the charge between rests."""
+"""Frames of parked vehicles, and the rests that they make up."""
 
 from __future__ import annotations
 
@@ -6,16 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celldrift.functions import arrays
-from celldrift.functions.lines import denoised
 from celldrift.functions.units import volts
 from celldrift.operators.dedup import drop_stale_frames
-from celldrift.operators.frames import all_hold, probe_checks, timely_frames, with_times
-from celldrift.operators.joins import lookup
+from celldrift.operators.frames import all_hold, in_engineering_units, probe_checks, timely_frames
 from celldrift.operators.models import with_cell_limits
-from celldrift.operators.runs import VEHICLE_DAY, in_frame_order, in_long_runs, summarize_runs
-from celldrift.rules import NOT_CHARGING, RestRules
-
-SECONDS_PER_HOUR = 3600
+from celldrift.operators.runs import VEHICLE_DAY, in_long_runs, summarize_runs
+from celldrift.rules import NCM, NOT_CHARGING, RestRules
 
 
 def is_parked(rules: RestRules) -> Column:
@@ -58,6 +54,17 @@ def parked_frames(frames: DataFrame, rules: RestRules, max_delay_days: int = 0)
     return timely_frames(parked, max_delay_days).withColumn("plausible", plausible)
 
 
+def parked_raw_frames(
+    raw_frames: DataFrame, rules: RestRules, max_delay_days: int = 0
+) -> DataFrame:
+    """:func:`parked_frames` from raw ones. They name no model, so the NCM limits apply."""
+    low_mv, high_mv = F.lit(NCM.low_mv), F.lit(NCM.high_mv)
+    frames = in_engineering_units(raw_frames).where(reported_within(volts(low_mv), volts(high_mv)))
+    return parked_frames(frames, rules, max_delay_days).withColumn(
+        "plausible", F.col("plausible") & has_readable_cells(low_mv, high_mv)
+    )
+
+
 def fresh_and_plausible(parked: DataFrame) -> DataFrame:
     """Of :func:`parked_frames`, the earliest of every reading, if it is plausible."""
     return drop_stale_frames(parked).where("plausible")
@@ -93,59 +100,3 @@ def rest_periods(readable: DataFrame, rules: RestRules) -> DataFrame:
         .where(F.col("duration_s") > rules.longer_than_s)
         .withColumn("rest_no", F.row_number().over(in_order))
     )
-
-
-def trips_between(rests: DataFrame) -> DataFrame:
-    """One row per rest that has a next one that day, from ``rowkey`` up to ``until_rowkey``."""
-    in_order = Window.partitionBy(*VEHICLE_DAY).orderBy("run_no")
-    return rests.select(
-        *VEHICLE_DAY,
-        "rest_no",
-        "declare_type",
-        F.col("last_rowkey").alias("rowkey"),
-        F.lead("first_rowkey").over(in_order).alias("until_rowkey"),
-        F.col("last_frame").alias("start_frame"),
-        F.lead("first_frame").over(in_order).alias("end_frame"),
-    ).where(F.isnotnull("until_rowkey"))
-
-
-def with_counted_charge(trips: DataFrame, frames: DataFrame, pack_models: DataFrame) -> DataFrame:
-    """Add the ``amp_hours`` that flowed on each trip, also as ``capacity_share``.
-
-    Every frame with a current counts, faulty or late, and holds it until the next frame. Trips
-    are sorted in among the frames of their day rather than joined by range, which would pair
-    every trip with every frame of the day.
-    """
-    currents = (
-        with_times(frames)
-        .select(*VEHICLE_DAY, "rowkey", "epoch_s", "total_current")
-        .dropna(subset=["stat_date", "total_current"])
-        .distinct()
-    )
-    order = in_frame_order().orderBy("rowkey", F.asc_nulls_last("rest_no"))
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A trip's row comes just before its first frame, so the next frame is one or two rows on.
-    next_s = F.coalesce(F.lead("epoch_s").over(order), F.lead("epoch_s", 2).over(order))
-    timeline = trips.unionByName(currents, allowMissingColumns=True).withColumns(
-        {
-            "trip_end": F.last("until_rowkey", ignorenulls=True).over(so_far),
-            "held_s": next_s - F.col("epoch_s"),
-        }
-    )
-    carried = [name for name in trips.columns if name not in VEHICLE_DAY]
-    amp_hours = F.sum(F.col("total_current") * F.col("held_s")) / SECONDS_PER_HOUR
-    counted = (
-        timeline.where("rowkey < trip_end")
-        .groupBy(*VEHICLE_DAY, "trip_end")
-        .agg(
-            *(F.first(name, ignorenulls=True).alias(name) for name in carried),
-            denoised(amp_hours).alias("amp_hours"),
-            F.sum("held_s").alias("span_s"),
-            F.max("held_s").alias("longest_gap_s"),
-        )
-    )
-    capacities = pack_models.select("declare_type", "capacity_ah")
-    share = F.coalesce(F.try_divide("amp_hours", "capacity_ah"), F.lit(0.0))
-    return lookup(counted, capacities, "declare_type", "left", spread_by="rowkey").withColumn(
-        "capacity_share", share
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from celldrift.functions.lines import SLOPE_NOISE, denoised, first_day_reaching, fitted_line
-from celldrift.operators.dedup import gathered_days
+from celldrift.operators.dedup import days_by_vehicle, gathered_days
 from celldrift.operators.joins import lookup
 from celldrift.operators.positions import aggregate_by_cell
 from celldrift.operators.suspects import drifting_packs
@@ -30,11 +30,10 @@ def smoothed(value: str, order: WindowSpec) -> Column:
     return F.avg(value).over(order.rowsBetween(-1, 1))
 
 
-def chosen_cell_values(history: DataFrame, choices: DataFrame, cell_list: str) -> DataFrame:
-    """Each day once per ``cell`` that ``choices`` lists for its vehicle, with the ``value``."""
+def _listed_values(days: DataFrame, cell_list: str) -> DataFrame:
+    """Each day once per ``cell`` of its ``cell_list`` that has a ``value``."""
     return (
-        lookup(history, choices, "vin")
-        .withColumn("cell", F.explode(cell_list))
+        days.withColumn("cell", F.explode(cell_list))
         .withColumn("value", F.try_element_at("delta_soc", F.col("cell")))
         .where(F.isnotnull("value"))
     )
@@ -50,7 +49,8 @@ def drifting_series(
     packs = drifting_packs(history, run_day, rules)
     if not pack_wide:
         packs = packs.where("NOT pack_wide")
-    values = chosen_cell_values(history, packs.select("vin", "bad_cell_list"), "bad_cell_list")
+    days = lookup(history, packs.select("vin", "bad_cell_list"), "vin")
+    values = _listed_values(days, "bad_cell_list")
     points = F.collect_set(F.struct("stat_date", "value", "end_mileage"))
     return values.groupBy(*CELL).agg(F.sort_array(points).alias("points"))
 
@@ -131,11 +131,8 @@ def all_cell_trends(history: DataFrame, rules: DriftRules) -> DataFrame:
     )
 
 
-def outlying_cells(days: DataFrame, limit: float) -> DataFrame:
-    """Per vehicle, the ``cell_list`` worth a look and the ``reason``, from distinct days.
-
-    These are the cells that ever exceeded the limit or else the one that deviates most in all.
-    """
+def _outlying_cells(days: DataFrame, limit: float) -> DataFrame:
+    """Per vehicle, the ``cell_list`` worth a look and the ``reason``."""
     cells = aggregate_by_cell(
         days, ["vin"], "delta_soc", peak=F.max, total=lambda value: F.sum(F.abs(value))
     )
@@ -151,3 +148,15 @@ def outlying_cells(days: DataFrame, limit: float) -> DataFrame:
         F.when(any_over, F.col("over_limit")).otherwise(F.array("largest")).alias("cell_list"),
         F.when(any_over, "over_limit").otherwise("largest_mean").alias("reason"),
     )
+
+
+def outlier_series(history: DataFrame, limit: float) -> DataFrame:
+    """The series of each vehicle's cells that ever exceeded the limit, or else of its worst cell.
+
+    Choosing the cells and fetching their values share one read and one shuffle of the history.
+    """
+    days = days_by_vehicle(history.select("vin", "stat_date", "start_mileage", "delta_soc"))
+    chosen = days.join(_outlying_cells(days, limit).hint("shuffle_hash"), "vin")
+    return _listed_values(chosen, "cell_list").selectExpr(
+        *CELL, "stat_date", "start_mileage", "value AS deviation", "reason"
+    )

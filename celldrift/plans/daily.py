@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from celldrift.functions.times import Day, partition_of
 from celldrift.operators import features, rests
 from celldrift.operators.curves import with_cell_socs
-from celldrift.operators.models import of_chemistry, of_monitored_models
+from celldrift.operators.models import of_chemistry, of_monitored_models, off_plateaus
 from celldrift.operators.runs import VEHICLE_DAY
 from celldrift.rules import NCM, RestRules
 from celldrift.sources.schemas import PROBE_COLUMN_COUNT
@@ -86,7 +86,7 @@ def lfp_soc_feature_daily(
     """
     frames = read_table(spark, data_dir, "frames", load_days)
     readable = rests.readable_frames(frames, read_table(spark, data_dir, "pack_models"), rules)
-    steep = features.off_plateaus(
+    steep = off_plateaus(
         of_chemistry(rests.settled_frames(readable, rules), "LFP"),
         read_table(spark, data_dir, "model_ranges"),
     )
@@ -119,7 +119,7 @@ def new_temp_features(
     probe_columns: int = PROBE_COLUMN_COUNT,
 ) -> DataFrame:
     """The rows of :func:`temp_feature_daily`, with their ``pt``, before they are written."""
-    parked = features.parked_raw_frames(read_table(spark, data_dir, "raw_frames", load_days), rules)
+    parked = rests.parked_raw_frames(read_table(spark, data_dir, "raw_frames", load_days), rules)
     days = features.temperature_features(rests.fresh_and_plausible(parked), probe_columns)
     return _with_partition(days)
 

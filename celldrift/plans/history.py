@@ -141,10 +141,7 @@ def outlier_cells(
         exports.append_json_lines(history, json_dir)
 
     days = with_typed_date(exports.read_json_lines(spark, json_dir, TABLE_SCHEMAS["soc_history"]))
-    values = series.chosen_cell_values(days, series.outlying_cells(days, limit), "cell_list")
-    return values.selectExpr(
-        "vin", "cell", "stat_date", "start_mileage", "value AS deviation", "reason"
-    )
+    return series.outlier_series(days, limit)
 
 
 def smoothed_cell_series(spark: SparkSession, data_dir: str) -> DataFrame:

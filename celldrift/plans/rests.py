@@ -9,6 +9,7 @@ from celldrift.functions import arrays
 from celldrift.operators import rests
 from celldrift.operators.curves import with_cell_socs
 from celldrift.operators.fitting import learned_curves
+from celldrift.operators.trips import trips_between, with_counted_charge
 from celldrift.rules import RestRules
 from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.storage import checkpoint, output_folder
@@ -33,8 +34,8 @@ def _readable_frames(spark: SparkSession, data_dir: str, rules: RestRules) -> Da
 
 
 def _trips(spark: SparkSession, data_dir: str, rules: RestRules) -> DataFrame:
-    trips = rests.trips_between(rests.rest_periods(_readable_frames(spark, data_dir, rules), rules))
-    return rests.with_counted_charge(
+    trips = trips_between(rests.rest_periods(_readable_frames(spark, data_dir, rules), rules))
+    return with_counted_charge(
         trips, read_table(spark, data_dir, "frames"), read_table(spark, data_dir, "pack_models")
     )
 

@@ -10,8 +10,7 @@ from celldrift.functions.packs import current_band
 from celldrift.functions.ranges import count_outside, lowest_range_start
 from celldrift.operators.curves import with_cell_socs_or_unknown
 from celldrift.operators.dedup import distinct_frames
-from celldrift.operators.features import in_soc_window
-from celldrift.operators.models import with_ranges
+from celldrift.operators.models import in_soc_window, with_ranges
 from celldrift.operators.quantiles import histogram_quantiles
 from celldrift.rules import ANY_CELL_RANGE_MV, PROBE_OFFSET, PROBE_RANGE
 from celldrift.sources.tables import read_table

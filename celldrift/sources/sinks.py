@@ -164,13 +164,16 @@ class ParquetTable:
         return rows.withColumn(_FREE_TEXT_PARTITION, name)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        if rows.sparkSession is not self.spark:
+            # A stream's own session lacks the adaptive execution that rebalancing needs.
+            rows = no_rows(self.spark, rows.schema).union(rows)
         rows = self._encoded(rows.select(*self.schema.names))
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = isolated_writer(rows).option("partitionOverwriteMode", "dynamic")
         # Opening files dominates when partitions are small, so even few bytes need all cores.
         smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-        with default_setting(rows.sparkSession, smallest_task, "1k"):
+        with default_setting(self.spark, smallest_task, "1k"):
             writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
 
 

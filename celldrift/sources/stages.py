@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from celldrift.sources import storage
 
 _FINISHED = "finished"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StageLog:
@@ -26,6 +29,9 @@ class StageLog:
         stage reads its output. The work must be safe to repeat.
         """
         note = f"{self.folder}/{stage}"
-        if storage.read_note(self.spark, note) != _FINISHED:
-            work()
-            storage.write_note(self.spark, note, _FINISHED)
+        if storage.read_note(self.spark, note) == _FINISHED:
+            logger.info("Skipping the finished stage %s", note)
+            return
+        logger.info("Running the stage %s", note)
+        work()
+        storage.write_note(self.spark, note, _FINISHED)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import logging
 import tempfile
 import uuid
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -99,6 +102,7 @@ class OwnFolder:
         self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
         file_system, location = _locate(spark, self.path)
         file_system.mkdirs(location)
+        logger.info("Writing to the new folder %s", self.path)
 
     def remove(self, names: set[str]) -> None:
         """Remove the entries of this folder that have one of the names."""

@@ -29,6 +29,11 @@ FRESH_FRAME_COLUMNS = (
 )
 
 
+def _tagged(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add ``batch_id``. In a table partitioned by it, a repeated batch replaces itself."""
+    return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 def stream_record_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -38,8 +43,7 @@ def stream_record_ingest(
     """Decode arriving records into ``ingested_frames``, partitioned by the day they were sent.
 
     Records that are unreadable or lack a vin or a valid time go to ``rejected_records``, with
-    their text. Every batch writes folders of its own, so a repeated batch replaces itself.
-    Returns the ``outcome`` of every record so far.
+    their text. Returns the ``outcome`` of every record so far.
     """
     folder = output_folder(spark, output_dir)
     outcome = (
@@ -56,7 +60,7 @@ def stream_record_ingest(
     )
 
     def split(batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        batch = _tagged(batch, batch_id)
         accepted = batch.where(is_accepted).drop("json_text", "readable", "outcome")
         rejected = batch.where(~is_accepted)
         return accepted, rejected.select("rowkey", "outcome", "vin", "json_text", "batch_id")
@@ -97,6 +101,10 @@ def stream_dedup_sleeping(
         .dropDuplicates(["vin", "day_end", "numbers", "motor_voltage", "vol_units"])
         .select(*FRESH_FRAME_COLUMNS)
     )
-    writer = fresh.writeStream.format("parquet").partitionBy("pt").option("path", path)
-    run_stream(writer, path, options)
-    return ParquetTable.like(fresh, path, "pt").read()
+    table = ParquetTable.like(_tagged(fresh, 0), path, "pt", "batch_id")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.replace_partitions(_tagged(batch, batch_id))
+
+    run_stream(fresh.writeStream.foreachBatch(store), path, options)
+    return table.read().drop("batch_id")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from celldrift.functions import arrays
 from celldrift.functions.packs import coded_capacity_ah
 from celldrift.operators.alarms import alarmed_days, with_alarm
-from celldrift.operators.features import parked_raw_frames, probe_features
+from celldrift.operators.features import probe_features
 from celldrift.operators.frames import MAX_DELAY_DAYS, timely_frames
 from celldrift.operators.models import of_monitored_models
 from celldrift.operators.resistance import current_steps, with_resistance
-from celldrift.operators.rests import fresh_and_plausible, parked_frames
+from celldrift.operators.rests import fresh_and_plausible, parked_frames, parked_raw_frames
 from celldrift.operators.runs import VEHICLE_DAY
 from celldrift.rules import FRAME_GAP_S, NCM, AlarmRule, RestRules
 from celldrift.sources.storage import output_folder

@@ -42,12 +42,9 @@ def deliver(spark, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_shuffled_batches_and_a_repeated_one_change_nothing(
-    job, deliver, odd_tables, tmp_path, monkeypatch
-):
-    table, statement = STREAMS[job]
-    first, second, third = (odd_tables[table][start::3] for start in range(3))
+@pytest.fixture
+def deliver_with_a_stop(deliver, odd_tables, monkeypatch):
+    """Feed a table in three overlapping batches, with a stop before the second is committed."""
     register = DataStreamWriter.foreachBatch
 
     def stop_before_committing_the_second(writer, handle):
@@ -58,17 +55,25 @@ def test_shuffled_batches_and_a_repeated_one_change_nothing(
 
         return register(writer, handle_and_stop)
 
-    with monkeypatch.context() as patch:
-        patch.setattr(DataStreamWriter, "foreachBatch", stop_before_committing_the_second)
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            deliver(job, table, first, second)
-    assert_same_table(deliver(job, table, third + first[:40]), run_sql(tmp_path, statement))
+    def run(job, table):
+        first, second, third = (odd_tables[table][start::3] for start in range(3))
+        with monkeypatch.context() as patch:
+            patch.setattr(DataStreamWriter, "foreachBatch", stop_before_committing_the_second)
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                deliver(job, table, first, second)
+        return deliver(job, table, third + first[:50])
+
+    return run
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_shuffled_batches_and_a_repeated_one_change_nothing(job, deliver_with_a_stop, tmp_path):
+    table, statement = STREAMS[job]
+    assert_same_table(deliver_with_a_stop(job, table), run_sql(tmp_path, statement))
 
 
-def test_every_reading_is_passed_on_once(deliver, odd_tables, tmp_path):
-    frames = odd_tables["frames"]
-    deliver(feeds.stream_dedup_sleeping, "frames", frames[0::3], frames[1::3])
-    fresh = deliver(feeds.stream_dedup_sleeping, "frames", frames[2::3] + frames[:50])
+def test_every_reading_is_passed_on_once(deliver_with_a_stop, tmp_path):
+    fresh = deliver_with_a_stop(feeds.stream_dedup_sleeping, "frames")
     reading = ", ".join(fresh.columns[:-1])
     groups = run_sql(
         tmp_path,
