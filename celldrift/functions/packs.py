@@ -31,7 +31,7 @@ def voltage_flags(cells_mv: Column | str, under_mv: Column | int, over_mv: Colum
         alarmed = F.when(mv <= under_mv, UNDER_FLAG).when(mv >= over_mv, OVER_FLAG)
         return alarmed.otherwise(NORMAL_FLAG)
 
-    return F.array_distinct(F.transform(cells_mv, flag))
+    return F.array_distinct(F.transform(F.array_distinct(cells_mv), flag))
 
 
 def pack_alarm(cells_mv: Column | str, under_mv: int, over_mv: int) -> Column:

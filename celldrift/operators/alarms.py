@@ -12,13 +12,13 @@ from celldrift.operators.runs import VEHICLE_DAY
 from celldrift.rules import AlarmRule, CellLimits
 
 
-def with_alarm(frames: DataFrame, limits: CellLimits) -> DataFrame:
+def with_alarm(parked: DataFrame, limits: CellLimits) -> DataFrame:
     """Add each frame's ``alarm``: ``under``, ``over`` or null."""
-    return frames.withColumn("alarm", pack_alarm("vol_units", limits.under_mv, limits.over_mv))
+    return parked.withColumn("alarm", pack_alarm("vol_units", limits.under_mv, limits.over_mv))
 
 
 def alarmed_days(frames: DataFrame, rule: AlarmRule, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per vehicle-day and alarm that enough of the day's frames show.
+    """One row per vehicle-day and ``alarm`` that enough of the day's frames show.
 
     The columns named in ``carry`` come from the day's last frame in any alarm that is raised.
     """
@@ -51,10 +51,14 @@ def alarmed_days(frames: DataFrame, rule: AlarmRule, carry: Sequence[str] = ())
     )
 
 
-def flag_shares(frames: DataFrame) -> DataFrame:
-    """How the frames, with cell limits, of each vehicle-day divide among voltage flag patterns."""
+def with_flag_pattern(parked: DataFrame) -> DataFrame:
+    """Add ``vol_flag``, the voltage flags of a frame with cell limits, joined by commas."""
     flags = voltage_flags("vol_units", F.col("under_mv"), F.col("over_mv"))
-    pattern = F.array_join(flags.cast("array<string>"), ",").alias("vol_flag")
-    counts = frames.groupBy(*VEHICLE_DAY, pattern).agg(F.count("*").alias("frame_count"))
+    return parked.withColumn("vol_flag", F.array_join(flags.cast("array<string>"), ","))
+
+
+def flag_shares(frames: DataFrame) -> DataFrame:
+    """How the frames of each vehicle-day divide among the values of ``vol_flag``."""
+    counts = frames.groupBy(*VEHICLE_DAY, "vol_flag").agg(F.count("*").alias("frame_count"))
     day_frames = F.sum("frame_count").over(Window.partitionBy(*VEHICLE_DAY))
     return counts.withColumn("frame_share", F.col("frame_count") / day_frames)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # After the controller falls asleep, the telematics box resends these values under new rowkeys.
-READING = ("bir", "total_current", "motor_voltage", "mileage", "vol_units")
+_PACK_READING = ("bir", "total_current", "motor_voltage", "mileage")
+READING = (*_PACK_READING, "vol_units")
+PRINTED_READING = (*_PACK_READING, "cell_print")
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -42,9 +44,19 @@ def days_by_vehicle(history: DataFrame) -> DataFrame:
     return gathered_days(history).select("vin", F.inline_outer("days"))
 
 
+def with_cell_print(frames: DataFrame) -> DataFrame:
+    """Add ``cell_print``, a 128-bit fingerprint of the cell voltages.
+
+    Comparing frames by it lets Spark leave the array behind wherever nothing later needs it, which
+    cuts shuffles and state to a quarter. It does not tell apart where null elements lie.
+    """
+    hashes = (F.xxhash64(F.lit(seed), F.array_size("vol_units"), "vol_units") for seed in (1, 2))
+    return frames.withColumn("cell_print", F.struct(*hashes))
+
+
 def drop_stale_frames(frames: DataFrame) -> DataFrame:
-    """The earliest frame of every distinct reading of a vehicle-day."""
-    return keep_first(frames, ["vin", "stat_date", *READING], "rowkey")
+    """The earliest frame of every distinct ``PRINTED_READING`` of a vehicle-day."""
+    return keep_first(frames, ["vin", "stat_date", *PRINTED_READING], "rowkey")
 
 
 def stale_frame_groups(frames: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from celldrift.functions import arrays
 from celldrift.functions.units import volts
-from celldrift.operators.dedup import drop_stale_frames
+from celldrift.operators.dedup import drop_stale_frames, with_cell_print
 from celldrift.operators.frames import all_hold, in_engineering_units, probe_checks, timely_frames
 from celldrift.operators.models import with_cell_limits
 from celldrift.operators.runs import VEHICLE_DAY, in_long_runs, summarize_runs
@@ -25,15 +25,6 @@ def reported_within(low_v: Column | float, high_v: Column | float) -> Column:
     return (F.col("min_vofcells") >= low_v) & (F.col("max_vofcells") <= high_v)
 
 
-def has_readable_cells(low_mv: Column, high_mv: Column) -> Column:
-    """The cells differ, and they are within limits both in the array and as reported."""
-    return (
-        reported_within(volts(low_mv), volts(high_mv))
-        & arrays.all_between("vol_units", low_mv, high_mv)
-        & arrays.varies("vol_units")
-    )
-
-
 def parked_frames(frames: DataFrame, rules: RestRules, max_delay_days: int = 0) -> DataFrame:
     """The timely frames of parked vehicles, marked ``plausible`` if they show a whole pack.
 
@@ -51,7 +42,18 @@ def parked_frames(frames: DataFrame, rules: RestRules, max_delay_days: int = 0)
         ]
     )
     parked = frames.where(is_parked(rules) & (F.col("total_voltage") != 0))
-    return timely_frames(parked, max_delay_days).withColumn("plausible", plausible)
+    return with_cell_print(timely_frames(parked, max_delay_days)).withColumn("plausible", plausible)
+
+
+def demand_readable_cells(parked: DataFrame, low_mv: Column, high_mv: Column) -> DataFrame:
+    """Leave only those ``plausible`` whose cells differ and are within limits, also as reported."""
+    readable = (
+        reported_within(volts(low_mv), volts(high_mv))
+        & (F.array_min("vol_units") >= low_mv)
+        & (F.array_max("vol_units") <= high_mv)
+        & arrays.varies("vol_units")
+    )
+    return parked.withColumn("plausible", F.col("plausible") & readable)
 
 
 def parked_raw_frames(
@@ -60,25 +62,21 @@ def parked_raw_frames(
     """:func:`parked_frames` from raw ones. They name no model, so the NCM limits apply."""
     low_mv, high_mv = F.lit(NCM.low_mv), F.lit(NCM.high_mv)
     frames = in_engineering_units(raw_frames).where(reported_within(volts(low_mv), volts(high_mv)))
-    return parked_frames(frames, rules, max_delay_days).withColumn(
-        "plausible", F.col("plausible") & has_readable_cells(low_mv, high_mv)
-    )
+    return demand_readable_cells(parked_frames(frames, rules, max_delay_days), low_mv, high_mv)
 
 
 def fresh_and_plausible(parked: DataFrame) -> DataFrame:
-    """Of :func:`parked_frames`, the earliest of every reading, if it is plausible."""
-    return drop_stale_frames(parked).where("plausible")
-
+    """Of :func:`parked_frames`, the earliest of every reading, if it is plausible.
 
-def resting_frames(frames: DataFrame, rules: RestRules) -> DataFrame:
-    """The clean frames of parked vehicles: the input of all rest-voltage analyses."""
-    return fresh_and_plausible(parked_frames(frames, rules))
+    This shuffles. Whatever is derived from the arrays beforehand spares them the trip.
+    """
+    return drop_stale_frames(parked).where("plausible")
 
 
 def readable_frames(frames: DataFrame, pack_models: DataFrame, rules: RestRules) -> DataFrame:
-    """The resting frames whose cells are within the limits of their chemistry."""
-    resting = with_cell_limits(resting_frames(frames, rules), pack_models)
-    return resting.where(has_readable_cells(F.col("low_mv"), F.col("high_mv")))
+    """The clean parked frames whose cells are within the limits of their chemistry."""
+    parked = with_cell_limits(parked_frames(frames, rules), pack_models)
+    return fresh_and_plausible(demand_readable_cells(parked, F.col("low_mv"), F.col("high_mv")))
 
 
 def settled_frames(readable: DataFrame, rules: RestRules) -> DataFrame:

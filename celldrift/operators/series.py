@@ -1,4 +1,4 @@
-"""The daily features as one series per cell.
+"""The daily features as one series per drifting cell.
 
 A series has one point per day, so its length is bounded by the calendar, not by the data.
 """
@@ -10,10 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from celldrift.functions.lines import SLOPE_NOISE, denoised, first_day_reaching, fitted_line
-from celldrift.operators.dedup import days_by_vehicle, gathered_days
 from celldrift.operators.joins import lookup
-from celldrift.operators.positions import aggregate_by_cell
 from celldrift.operators.suspects import drifting_packs
 from celldrift.rules import DriftRules
 
@@ -30,7 +27,7 @@ def smoothed(value: str, order: WindowSpec) -> Column:
     return F.avg(value).over(order.rowsBetween(-1, 1))
 
 
-def _listed_values(days: DataFrame, cell_list: str) -> DataFrame:
+def listed_values(days: DataFrame, cell_list: str) -> DataFrame:
     """Each day once per ``cell`` of its ``cell_list`` that has a ``value``."""
     return (
         days.withColumn("cell", F.explode(cell_list))
@@ -50,7 +47,7 @@ def drifting_series(
     if not pack_wide:
         packs = packs.where("NOT pack_wide")
     days = lookup(history, packs.select("vin", "bad_cell_list"), "vin")
-    values = _listed_values(days, "bad_cell_list")
+    values = listed_values(days, "bad_cell_list")
     points = F.collect_set(F.struct("stat_date", "value", "end_mileage"))
     return values.groupBy(*CELL).agg(F.sort_array(points).alias("points"))
 
@@ -58,7 +55,7 @@ def drifting_series(
 def drifting_points(history: DataFrame, run_day: date, rules: DriftRules) -> DataFrame:
     """The points of single drifting cells as rows; ``day`` counts from the cell's first.
 
-    The rows stay partitioned by cell, so the analyses on them share one shuffle between them.
+    The rows stay partitioned by cell, so the analyses on them share one shuffle.
     """
     return (
         drifting_series(history, run_day, rules)
@@ -66,97 +63,3 @@ def drifting_points(history: DataFrame, run_day: date, rules: DriftRules) -> Dat
         .withColumn("day", F.datediff("stat_date", "origin"))
         .drop("origin")
     )
-
-
-def _all_cell_values(history: DataFrame) -> DataFrame:
-    """Every value of every cell at its ``index`` among the cell's ``points``, and ``smoothed``.
-
-    A vehicle's days are shuffled as arrays and transposed where they land. Neighbours are then
-    found by index, at a fraction of the cost of sorting one row per cell and day for a window.
-    """
-    measured = history.where("size(delta_soc) > 0")
-    vehicles = gathered_days(measured.select("vin", "stat_date", "end_mileage", "delta_soc"))
-    transposed = """
-        transform(sequence(0, array_max(transform(days, d -> size(d.delta_soc))) - 1), i -> filter(
-            transform(days, d -> struct(d.stat_date, d.end_mileage, get(d.delta_soc, i) AS value)),
-            point -> point.value IS NOT NULL))"""
-    previous, following = _neighbour(-1), _neighbour(1)
-    total = F.zeroifnull(previous) + F.col("value") + F.zeroifnull(following)
-    count = F.expr("least(index + 1, size(points) - 1) - greatest(index - 1, 0) + 1")
-    return (
-        vehicles.select("vin", F.posexplode_outer(F.expr(transposed)).alias("cell", "points"))
-        .withColumn("cell", F.col("cell") + 1)
-        .select("*", F.posexplode("points").alias("index", "point"))
-        .select(*CELL, "points", "index", "point.*")
-        .withColumn("smoothed", total / count)
-    )
-
-
-def _neighbour(distance: int) -> Column:
-    return F.get("points", F.col("index") + distance)["value"]
-
-
-def all_cell_points(history: DataFrame) -> DataFrame:
-    """Every value of every cell, smoothed and with its changes over one and two points."""
-    changes = ((F.col("value") - _neighbour(-back)).alias(f"change_{back}") for back in (1, 2))
-    return _all_cell_values(history).select(
-        *CELL, "stat_date", "end_mileage", F.col("value").alias("deviation"), "smoothed", *changes
-    )
-
-
-def all_cell_trends(history: DataFrame, rules: DriftRules) -> DataFrame:
-    """The line through every cell's smoothed values, and when it reaches the critical deviation."""
-    origin = F.expr("points[0].stat_date")
-    day = F.datediff("stat_date", origin)
-    lines = (
-        _all_cell_values(history)
-        .groupBy(*CELL)
-        .agg(
-            F.first(origin).alias("origin"),
-            F.count("*").alias("point_count"),
-            F.max(day).alias("last_day"),
-            fitted_line(day, "smoothed").alias("line"),
-        )
-    )
-    last_day = F.col("last_day")
-    crossing = first_day_reaching(
-        F.col("line"), rules.critical, last_day, last_day + rules.horizon_days
-    )
-    return lines.select(
-        *CELL,
-        "point_count",
-        denoised(F.col("line.slope"), SLOPE_NOISE).alias("slope"),
-        denoised(F.col("line.intercept"), SLOPE_NOISE).alias("intercept"),
-        F.date_add("origin", crossing).alias("date30"),
-    )
-
-
-def _outlying_cells(days: DataFrame, limit: float) -> DataFrame:
-    """Per vehicle, the ``cell_list`` worth a look and the ``reason``."""
-    cells = aggregate_by_cell(
-        days, ["vin"], "delta_soc", peak=F.max, total=lambda value: F.sum(F.abs(value))
-    )
-    # Rounding lets equal totals tie, in whatever order their terms were added.
-    rank = F.struct(-F.round("total", 9), "cell")
-    vehicles = cells.groupBy("vin").agg(
-        F.collect_list(F.when(F.col("peak") > limit, F.col("cell"))).alias("over_limit"),
-        F.min_by("cell", rank).alias("largest"),
-    )
-    any_over = F.size("over_limit") > 0
-    return vehicles.select(
-        "vin",
-        F.when(any_over, F.col("over_limit")).otherwise(F.array("largest")).alias("cell_list"),
-        F.when(any_over, "over_limit").otherwise("largest_mean").alias("reason"),
-    )
-
-
-def outlier_series(history: DataFrame, limit: float) -> DataFrame:
-    """The series of each vehicle's cells that ever exceeded the limit, or else of its worst cell.
-
-    Choosing the cells and fetching their values share one read and one shuffle of the history.
-    """
-    days = days_by_vehicle(history.select("vin", "stat_date", "start_mileage", "delta_soc"))
-    chosen = days.join(_outlying_cells(days, limit).hint("shuffle_hash"), "vin")
-    return _listed_values(chosen, "cell_list").selectExpr(
-        *CELL, "stat_date", "start_mileage", "value AS deviation", "reason"
-    )

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celldrift.functions.times import Day, partition_of
-from celldrift.operators.alarms import alarmed_days, flag_shares, with_alarm
+from celldrift.operators.alarms import alarmed_days, flag_shares, with_alarm, with_flag_pattern
 from celldrift.operators.models import of_chemistry, of_monitored_models, with_cell_limits
 from celldrift.operators.notices import pack_warnings
 from celldrift.operators.register import MODEL_COLUMNS
-from celldrift.operators.rests import resting_frames
+from celldrift.operators.rests import fresh_and_plausible, parked_frames
 from celldrift.rules import LFP, NCM, AlarmRule, RestRules
 from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.storage import checkpoint, output_folder
@@ -40,7 +40,7 @@ def new_pack_warnings(
     frames = of_monitored_models(
         read_table(spark, data_dir, "frames", load_days), read_table(spark, data_dir, "pack_models")
     )
-    judged = with_alarm(resting_frames(frames, rules), NCM)
+    judged = fresh_and_plausible(with_alarm(parked_frames(frames, rules), NCM))
     return pack_warnings(alarmed_days(judged, alarm_rule, carry=["mileage", *MODEL_COLUMNS]))
 
 
@@ -71,11 +71,10 @@ def pack_voltage_alarm_lfp(
     alarm_rule: AlarmRule = AlarmRule(),
 ) -> DataFrame:
     """Raise whole-pack alarms for LFP models by their own limits, into ``lfp_pack_alarms``."""
-    resting = with_cell_limits(
-        resting_frames(read_table(spark, data_dir, "frames", load_days), rules),
-        read_table(spark, data_dir, "pack_models"),
-    )
-    days = alarmed_days(with_alarm(of_chemistry(resting, "LFP"), LFP), alarm_rule, ["mileage"])
+    frames = read_table(spark, data_dir, "frames", load_days)
+    judged = fresh_and_plausible(with_alarm(parked_frames(frames, rules), LFP))
+    lfp = of_chemistry(with_cell_limits(judged, read_table(spark, data_dir, "pack_models")), "LFP")
+    days = alarmed_days(lfp, alarm_rule, carry=["mileage"])
     share = F.expr("frame_count / day_frames AS frame_share")
     alarms = days.select("vin", "stat_date", "alarm", "frame_count", share, "mileage")
     path = f"{output_folder(spark, output_dir)}/lfp_pack_alarms"
@@ -90,5 +89,6 @@ def pack_voltage_flags(
     A pattern lists the flags among a frame's cells: 0 normal, 1 under, 2 over. Mixed patterns
     reveal the partial faults that the whole-pack alarms pass over.
     """
-    resting = resting_frames(read_table(spark, data_dir, "frames"), rules)
-    return flag_shares(with_cell_limits(resting, read_table(spark, data_dir, "pack_models")))
+    parked = parked_frames(read_table(spark, data_dir, "frames"), rules)
+    limited = with_cell_limits(parked, read_table(spark, data_dir, "pack_models"))
+    return flag_shares(fresh_and_plausible(with_flag_pattern(limited)))

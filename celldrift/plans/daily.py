@@ -42,9 +42,10 @@ def new_soc_features(
     frames = of_monitored_models(
         read_table(spark, data_dir, "frames", load_days), read_table(spark, data_dir, "pack_models")
     )
-    readable = rests.resting_frames(frames, rules).where(
-        rests.has_readable_cells(F.lit(NCM.low_mv), F.lit(NCM.high_mv))
+    parked = rests.demand_readable_cells(
+        rests.parked_frames(frames, rules), F.lit(NCM.low_mv), F.lit(NCM.high_mv)
     )
+    readable = rests.fresh_and_plausible(parked)
     charged = with_cell_socs(
         rests.settled_frames(readable, rules), read_table(spark, data_dir, "ocv_curves")
     )
@@ -120,8 +121,8 @@ def new_temp_features(
 ) -> DataFrame:
     """The rows of :func:`temp_feature_daily`, with their ``pt``, before they are written."""
     parked = rests.parked_raw_frames(read_table(spark, data_dir, "raw_frames", load_days), rules)
-    days = features.temperature_features(rests.fresh_and_plausible(parked), probe_columns)
-    return _with_partition(days)
+    resting = rests.fresh_and_plausible(parked)
+    return _with_partition(features.temperature_features(resting, probe_columns))
 
 
 def temp_feature_daily(

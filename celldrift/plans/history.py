@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celldrift.functions.times import Day
-from celldrift.operators import series
+from celldrift.operators import all_cells
 from celldrift.operators.dedup import days_by_vehicle, distinct_days
 from celldrift.operators.temperature import worst_probes
 from celldrift.plans.daily import new_soc_features, new_temp_features
@@ -141,17 +141,17 @@ def outlier_cells(
         exports.append_json_lines(history, json_dir)
 
     days = with_typed_date(exports.read_json_lines(spark, json_dir, TABLE_SCHEMAS["soc_history"]))
-    return series.outlier_series(days, limit)
+    return all_cells.outlier_series(days, limit)
 
 
 def smoothed_cell_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history as one row per cell and day, smoothed and with its recent changes."""
-    return series.all_cell_points(read_table(spark, data_dir, "soc_history"))
+    return all_cells.all_cell_points(read_table(spark, data_dir, "soc_history"))
 
 
 def linear_trend(spark: SparkSession, data_dir: str, rules: DriftRules = DriftRules()) -> DataFrame:
     """Fit a trend to every cell, suspect or not, and project when it turns critical."""
-    return series.all_cell_trends(read_table(spark, data_dir, "soc_history"), rules)
+    return all_cells.all_cell_trends(read_table(spark, data_dir, "soc_history"), rules)
 
 
 def max_deviation_probe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,14 +44,13 @@ def pseudo_static_frames(
     spark: SparkSession, data_dir: str, rules: RestRules = RestRules()
 ) -> DataFrame:
     """List the clean frames of parked vehicles, with their median cell voltage and spread."""
-    return rests.resting_frames(read_table(spark, data_dir, "frames"), rules).select(
-        "rowkey",
-        "vin",
-        "declare_type",
-        "stat_date",
-        "epoch_s",
-        arrays.median("vol_units").alias("median_mv"),
-        arrays.spread("vol_units").try_cast("int").alias("spread_mv"),
+    summary = {
+        "median_mv": arrays.median("vol_units"),
+        "spread_mv": arrays.spread("vol_units").try_cast("int"),
+    }
+    parked = rests.parked_frames(read_table(spark, data_dir, "frames"), rules).withColumns(summary)
+    return rests.fresh_and_plausible(parked).select(
+        "rowkey", "vin", "declare_type", "stat_date", "epoch_s", *summary
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from celldrift.functions import arrays
 from celldrift.functions.packs import coded_capacity_ah
 from celldrift.operators.alarms import alarmed_days, with_alarm
+from celldrift.operators.dedup import PRINTED_READING
 from celldrift.operators.features import probe_features
 from celldrift.operators.frames import MAX_DELAY_DAYS, timely_frames
 from celldrift.operators.models import of_monitored_models
@@ -18,10 +19,13 @@ from celldrift.rules import FRAME_GAP_S, NCM, AlarmRule, RestRules
 from celldrift.sources.storage import output_folder
 from celldrift.sources.tables import read_table
 from celldrift.streaming.runner import StreamOptions, read_stream
-from celldrift.streaming.vehicle_days import compact_readings, keep_current
+from celldrift.streaming.vehicle_days import keep_current
 
 __all__ = ["stream_pack_voltage_alarm", "stream_temp_feature_daily", "stream_current_steps"]
 
+# What must be kept of a parked frame to decide, later, whether it counts.
+_PARKED_STATE = (*VEHICLE_DAY, "rowkey", "plausible", *PRINTED_READING)
+
 
 def stream_pack_voltage_alarm(
     spark: SparkSession,
@@ -39,7 +43,7 @@ def stream_pack_voltage_alarm(
         read_stream(spark, data_dir, "frames", options), read_table(spark, data_dir, "pack_models")
     )
     return keep_current(
-        compact_readings(with_alarm(parked_frames(frames, rules), NCM), "alarm"),
+        with_alarm(parked_frames(frames, rules), NCM).select(*_PARKED_STATE, "alarm"),
         lambda parked: alarmed_days(fresh_and_plausible(parked), alarm_rule),
         f"{output_folder(spark, output_dir)}/live_pack_alarms",
         options,
@@ -57,7 +61,7 @@ def stream_temp_feature_daily(
     """Keep each probe's daily deviation current in ``live_temp_features``, late frames included."""
     raw = read_stream(spark, data_dir, "raw_frames", options)
     return keep_current(
-        compact_readings(parked_raw_frames(raw, rules, max_delay_days), "temp_units"),
+        parked_raw_frames(raw, rules, max_delay_days).select(*_PARKED_STATE, "temp_units"),
         lambda parked: probe_features(fresh_and_plausible(parked)),
         f"{output_folder(spark, output_dir)}/live_temp_features",
         options,

@@ -12,27 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celldrift.functions.arrays import has_no_nulls
-from celldrift.operators.dedup import READING
 from celldrift.operators.runs import VEHICLE_DAY
 from celldrift.sources.sinks import ParquetTable, no_rows
 from celldrift.streaming.runner import StreamOptions, apply_changes, with_day_watermark
 
 
-def compact_readings(parked: DataFrame, *columns: str) -> DataFrame:
-    """Reduce parked frames to what tells stale ones apart, and the named columns.
-
-    The cell array is replaced by a 128-bit fingerprint, which makes the state a fifth the size.
-    Hashes skip nulls, but a reading with a null cell is implausible in all its repeats anyway.
-    """
-    fingerprint = F.struct(*(F.xxhash64(F.lit(seed), "vol_units") for seed in (1, 2)))
-    return (
-        parked.where(has_no_nulls("vol_units"))
-        .select(*VEHICLE_DAY, "rowkey", "plausible", *READING, *columns)
-        .withColumn("vol_units", fingerprint)
-    )
-
-
 def touched_days(frames: DataFrame, options: StreamOptions) -> DataFrame:
     """Per batch, the vehicle-days that received frames, each with all its ``frames`` so far.
 

@@ -44,6 +44,14 @@ def test_an_implausible_reading_takes_its_repeats_with_it(spark, tmp_path):
     assert rows_of(kept, "rowkey") == [(frames[2]["rowkey"],)]
 
 
+def test_frames_are_stale_only_if_every_cell_is_the_same(spark, tmp_path):
+    level = [3700] * 95
+    packs = [[None, 3500, *level], [3500, *level], [*level, 3500], [3500, *level]]
+    frames = [frame("A", second, bir=1.0, vol_units=mv) for second, mv in enumerate(packs)]
+    kept = rests.pseudo_static_frames(spark, folder_with(tmp_path, frames))
+    assert rows_of(kept, "rowkey") == [(frames[1]["rowkey"],), (frames[2]["rowkey"],)]
+
+
 def test_daily_features_average_each_position_over_the_frames_that_have_it(spark, tmp_path):
     frames = [frame("A", second) for second in (10, 20, 30)]
     frames += [frame("A", 0, mileage=None), frame("A", 40, vol_units=[3700] * 96 + [3800])]
@@ -76,6 +84,14 @@ def test_a_current_is_held_until_the_next_frame(spark, tmp_path):
     assert same_value(rows_of(first_cell, "start_soc", "carried_soc"), [(15, -5)])
 
 
+def test_a_cell_that_swings_twice_as_far_has_half_the_capacity(spark, tmp_path):
+    packs = {0: [3800] * 95 + [3900], 900: [3600] + [3700] * 94 + [3775]}
+    frames = [frame("A", t + s, vol_units=packs[t]) for t in packs for s in range(0, 50, 10)]
+    cells = rests.cell_capacity(spark, folder_with(tmp_path, frames))
+    capacity = dict(rows_of(cells, "cell", "relative_capacity"))
+    assert same_value([capacity[1] * 2, capacity[96]], [capacity[2], capacity[2]])
+
+
 def test_resistance_is_voltage_change_over_current_step(spark, tmp_path):
     cells = [[3700, 3711], [3690, 3691], [3695, 3681], [3695, 3690], [3600, 3610]]
     currents = [0.0, 10.0, 0.0, 10.0, 19.9]

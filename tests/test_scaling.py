@@ -69,6 +69,11 @@ def test_daily_features_take_two_shuffles_and_no_python(spark, odd_dir, plan_of)
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_cell_arrays_are_not_shuffled_when_only_their_verdict_is_needed(spark, odd_dir, plan_of):
+    plan = plan_of(rests.static_segments(spark, odd_dir))
+    assert "vol_units" not in plan[: plan.rindex("Exchange hashpartitioning")]
+
+
 def test_records_are_parsed_once(spark, odd_dir, plan_of):
     assert plan_of(resistance.internal_resistance(spark, odd_dir)).count("from_json(") == 1
 
