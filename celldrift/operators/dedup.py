@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# After the controller falls asleep, the telematics box resends these values under new rowkeys.
-_PACK_READING = ("bir", "total_current", "motor_voltage", "mileage")
-READING = (*_PACK_READING, "vol_units")
-PRINTED_READING = (*_PACK_READING, "cell_print")
+from celldrift.functions.arrays import has_no_nulls
+
+# After the controller falls asleep, the telematics box resends these values and the cell voltages
+# under new rowkeys.
+RESENT_VALUES = ("bir", "total_current", "motor_voltage", "mileage")
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -44,25 +45,29 @@ def days_by_vehicle(history: DataFrame) -> DataFrame:
     return gathered_days(history).select("vin", F.inline_outer("days"))
 
 
-def with_cell_print(frames: DataFrame) -> DataFrame:
-    """Add ``cell_print``, a 128-bit fingerprint of the cell voltages.
+def with_reading(frames: DataFrame, values: Sequence[str] = RESENT_VALUES) -> DataFrame:
+    """Add ``reading``, a 128-bit fingerprint of the values and the cell voltages.
 
     Comparing frames by it lets Spark leave the array behind wherever nothing later needs it, which
-    cuts shuffles and state to a quarter. It does not tell apart where null elements lie.
+    makes shuffles and streaming state several times smaller.
     """
-    hashes = (F.xxhash64(F.lit(seed), F.array_size("vol_units"), "vol_units") for seed in (1, 2))
-    return frames.withColumn("cell_print", F.struct(*hashes))
+    # Hashes skip nulls, so where those lie is hashed too.
+    parts = [part for name in values for part in (F.isnull(name), name)]
+    null_layout = F.when(~has_no_nulls("vol_units"), F.col("vol_units").cast("string"))
+    parts += [F.array_size("vol_units"), "vol_units", null_layout]
+    hashes = (F.xxhash64(F.lit(seed), *parts) for seed in (1, 2))
+    return frames.withColumn("reading", F.struct(*hashes))
 
 
 def drop_stale_frames(frames: DataFrame) -> DataFrame:
-    """The earliest frame of every distinct ``PRINTED_READING`` of a vehicle-day."""
-    return keep_first(frames, ["vin", "stat_date", *PRINTED_READING], "rowkey")
+    """The earliest frame of every ``reading`` of a vehicle-day."""
+    return keep_first(frames, ["vin", "stat_date", "reading"], "rowkey")
 
 
 def stale_frame_groups(frames: DataFrame) -> DataFrame:
     """The earliest frame of every reading per vehicle and load day, and how many repeated it."""
-    keys = ["vin", "pt", *READING]
-    groups = frames.select(*keys, "rowkey", "sending_time").distinct().groupBy(*keys)
+    keys = ["vin", "pt", "reading"]
+    groups = with_reading(frames).select(*keys, "rowkey", "sending_time").distinct().groupBy(*keys)
     return groups.agg(
         F.min("rowkey").alias("rowkey"),
         F.min_by("sending_time", "rowkey").alias("sending_time"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from celldrift.functions import arrays, packs
 from celldrift.functions.lines import denoised
 from celldrift.functions.ranges import in_any_range
+from celldrift.operators.dedup import keep_first, with_reading
 from celldrift.operators.features import daily_feature
 from celldrift.operators.frames import all_hold, cell_checks, probe_checks, with_times
 from celldrift.operators.joins import lookup
@@ -23,9 +24,6 @@ from celldrift.operators.register import newest_snapshot
 from celldrift.operators.runs import VEHICLE_DAY, in_frame_order, with_breaks
 from celldrift.rules import StepRules
 
-# A stale frame is recognised across days here, and whatever the odometer says.
-_STALE_KEY = ("vin", "bir", "total_current", "motor_voltage", "vol_units")
-
 
 def clean_frames(frames: DataFrame, vehicle_info: DataFrame) -> DataFrame:
     """The plausible, fresh frames of vehicles with a known ``capacity_ah``, and their model."""
@@ -44,9 +42,9 @@ def clean_frames(frames: DataFrame, vehicle_info: DataFrame) -> DataFrame:
         .where(F.isnotnull("capacity_ah"))
     )
     known = lookup(with_times(frames).where(plausible), vehicles, "vin", spread_by="rowkey")
-    # Spark normalises an array of doubles once as a grouping key, but at every step as a window's.
-    earliest = (F.min_by(name, "rowkey").alias(name) for name in known.drop(*_STALE_KEY).columns)
-    return known.groupBy(*_STALE_KEY).agg(*earliest)
+    # A stale frame is recognised across days here, and whatever the odometer says.
+    readings = with_reading(known, ["bir", "total_current", "motor_voltage"])
+    return keep_first(readings, ["vin", "reading"], "rowkey")
 
 
 def with_next_frame(frames: DataFrame) -> DataFrame:

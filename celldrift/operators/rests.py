@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from celldrift.functions import arrays
 from celldrift.functions.units import volts
-from celldrift.operators.dedup import drop_stale_frames, with_cell_print
+from celldrift.operators.dedup import drop_stale_frames, with_reading
 from celldrift.operators.frames import all_hold, in_engineering_units, probe_checks, timely_frames
 from celldrift.operators.models import with_cell_limits
 from celldrift.operators.runs import VEHICLE_DAY, in_long_runs, summarize_runs
@@ -42,7 +42,7 @@ def parked_frames(frames: DataFrame, rules: RestRules, max_delay_days: int = 0)
         ]
     )
     parked = frames.where(is_parked(rules) & (F.col("total_voltage") != 0))
-    return with_cell_print(timely_frames(parked, max_delay_days)).withColumn("plausible", plausible)
+    return with_reading(timely_frames(parked, max_delay_days)).withColumn("plausible", plausible)
 
 
 def demand_readable_cells(parked: DataFrame, low_mv: Column, high_mv: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celldrift.operators.dedup import READING
+from celldrift.operators.dedup import with_reading
 from celldrift.operators.frames import timely_frames, with_times
 from celldrift.session import cached
 from celldrift.sources.records import decode_frames
@@ -93,12 +93,10 @@ def stream_dedup_sleeping(
     """Append each distinct reading of a vehicle-day to ``fresh_frames`` when it first arrives."""
     path = f"{output_folder(spark, output_dir)}/fresh_frames"
     frames = timely_frames(read_stream(spark, data_dir, "frames", options))
-    # The state store compares bytes; adding zero makes -0.0 and 0.0 the same key.
-    numbers = F.array(*(F.col(name) + 0.0 for name in ("bir", "total_current", "mileage")))
     fresh = (
-        with_day_watermark(frames, options)
-        .select("vin", "pt", *READING, "rowkey", "day_end", numbers.alias("numbers"))
-        .dropDuplicates(["vin", "day_end", "numbers", "motor_voltage", "vol_units"])
+        with_day_watermark(with_reading(frames), options)
+        .select(*FRESH_FRAME_COLUMNS, "day_end", "reading")
+        .dropDuplicates(["vin", "day_end", "reading"])
         .select(*FRESH_FRAME_COLUMNS)
     )
     table = ParquetTable.like(_tagged(fresh, 0), path, "pt", "batch_id")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from celldrift.functions import arrays
 from celldrift.functions.packs import coded_capacity_ah
 from celldrift.operators.alarms import alarmed_days, with_alarm
-from celldrift.operators.dedup import PRINTED_READING
 from celldrift.operators.features import probe_features
 from celldrift.operators.frames import MAX_DELAY_DAYS, timely_frames
 from celldrift.operators.models import of_monitored_models
@@ -24,7 +23,7 @@ from celldrift.streaming.vehicle_days import keep_current
 __all__ = ["stream_pack_voltage_alarm", "stream_temp_feature_daily", "stream_current_steps"]
 
 # What must be kept of a parked frame to decide, later, whether it counts.
-_PARKED_STATE = (*VEHICLE_DAY, "rowkey", "plausible", *PRINTED_READING)
+_PARKED_STATE = (*VEHICLE_DAY, "rowkey", "plausible", "reading")
 
 
 def stream_pack_voltage_alarm(

@@ -44,12 +44,15 @@ def test_an_implausible_reading_takes_its_repeats_with_it(spark, tmp_path):
     assert rows_of(kept, "rowkey") == [(frames[2]["rowkey"],)]
 
 
-def test_frames_are_stale_only_if_every_cell_is_the_same(spark, tmp_path):
-    level = [3700] * 95
-    packs = [[None, 3500, *level], [3500, *level], [*level, 3500], [3500, *level]]
-    frames = [frame("A", second, bir=1.0, vol_units=mv) for second, mv in enumerate(packs)]
-    kept = rests.pseudo_static_frames(spark, folder_with(tmp_path, frames))
-    assert rows_of(kept, "rowkey") == [(frames[1]["rowkey"],), (frames[2]["rowkey"],)]
+def test_readings_differ_by_every_value_and_by_where_nulls_lie(spark, tmp_path):
+    packs = [None, [], [None], [None, None], [1, None], [None, 1], [1], [1, 2], [2, 1], [0], [0, 0]]
+    readings = [{"bir": 1.0, "vol_units": mv} for mv in packs]
+    readings += [{"bir": 5.0, "total_current": None}, {"bir": None, "total_current": 5.0}]
+    readings += [{"bir": 1.0, "motor_voltage": text} for text in (None, "", "0", "0.0")]
+    frames = [frame("A", second, **reading) for second, reading in enumerate(readings * 2)]
+    kept = quality.dedup_sleeping_frames(spark, folder_with(tmp_path, frames))
+    firsts = [(row["rowkey"], 1) for row in frames[: len(readings)]]
+    assert rows_of(kept, "rowkey", "dropped") == firsts
 
 
 def test_daily_features_average_each_position_over_the_frames_that_have_it(spark, tmp_path):
