@@ -46,7 +46,9 @@ def unit_label(number: Column) -> Column:
 
 def two_places(value: Column) -> Column:
     """A number rounded half up to two places and written like 12.0, 12.5 or 12.34."""
-    return F.regexp_replace(value.try_cast("decimal(38,2)").cast("string"), "0$", "")
+    # Nine places first, so that a mean of exactly 12.345 goes up in whatever order it was summed.
+    rounded = F.round(value.try_cast("decimal(38,9)"), 2)
+    return F.regexp_replace(rounded.cast("string"), "0$", "")
 
 
 def filled(template: str, number: Column, *texts: Column) -> Column:

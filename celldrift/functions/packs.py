@@ -56,21 +56,21 @@ def is_large_step(step_a: Column, capacity_ah: Column) -> Column:
     return step_a >= capacity_ah / 10
 
 
-def voltage_changes(cells_mv: Column | str, next_cells_mv: Column | str) -> Column:
-    """Each cell's signed change in mV from one frame to the next."""
-    return F.zip_with(cells_mv, next_cells_mv, lambda mv, next_mv: next_mv.cast("double") - mv)
+def moved_together(cells_mv: Column | str, next_cells_mv: Column | str) -> Column:
+    """True if all cells moved the same way from one frame to the next."""
+    rose = F.zip_with(cells_mv, next_cells_mv, lambda mv, next_mv: next_mv > mv)
+    return F.array_size(F.array_distinct(rose)) == 1
 
 
-def all_changed(changes_mv: Column | str) -> Column:
-    """True if every cell moved. Frames of unequal length leave null changes and fail."""
-    return ~F.array_contains(changes_mv, 0.0)
+def resistances(
+    cells_mv: Column | str, next_cells_mv: Column | str, step_a: Column | str
+) -> Column:
+    """Each cell's internal resistance in milliohm, by Ohm's law across a step in current.
 
+    It is 0 for a cell that stood still, and null for one that only one frame has or without a step.
+    """
 
-def moved_together(changes_mv: Column | str) -> Column:
-    """True if all cells rose or all fell."""
-    return (F.array_min(changes_mv) > 0) | (F.array_max(changes_mv) < 0)
-
+    def resistance(mv: Column, next_mv: Column) -> Column:
+        return F.try_divide(F.abs(next_mv.cast("double") - mv), step_a)
 
-def resistances(changes_mv: Column | str, step_a: Column | str) -> Column:
-    """Each cell's internal resistance in milliohm, by Ohm's law across a current step."""
-    return F.transform(changes_mv, lambda change: F.try_divide(F.abs(change), step_a))
+    return F.zip_with(cells_mv, next_cells_mv, resistance)

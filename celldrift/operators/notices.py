@@ -138,7 +138,7 @@ def temperature_warnings(
 ) -> DataFrame:
     """One warning per registered vehicle that is flagged and still deviates strongly."""
     deviation = F.col("end_temp")
-    reached = F.round("end_temp", 2) >= rules.nearly_critical
+    reached = messages.two_places(deviation).cast("double") >= rules.nearly_critical
     expected = F.col("date30") > run_day
 
     def by_urgency(now: Column | str, by_date: Column | str, soon: Column | str) -> Column:

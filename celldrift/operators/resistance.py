@@ -88,16 +88,18 @@ def day_coverage(steps: DataFrame, rules: StepRules) -> DataFrame:
 
 
 def with_resistance(steps: DataFrame, same_sign: bool = False) -> DataFrame:
-    """Add ``resistance`` and its ``median_res``, dropping steps across which a cell stood still."""
-    changes = packs.voltage_changes("vol_units", "next_vol_units").alias("changes")
-    moved = steps.select("*", arrays.fenced(F.struct(changes))).where(packs.all_changed("changes"))
+    """Add ``resistance`` and its ``median_res``, keeping the steps that measure every cell."""
     if same_sign:
-        moved = moved.where(packs.moved_together("changes"))
-    median = arrays.median("resistance").alias("median_res")
+        steps = steps.where(packs.moved_together("vol_units", "next_vol_units"))
+    summary = F.struct(
+        arrays.median("resistance").alias("median_res"),
+        (~F.array_contains("resistance", 0.0)).alias("complete"),
+    )
     return (
-        moved.withColumn("resistance", packs.resistances("changes", "step_a"))
-        .select("*", arrays.fenced(F.struct(median)))
-        .drop("changes")
+        steps.withColumn("resistance", packs.resistances("vol_units", "next_vol_units", "step_a"))
+        .select("*", arrays.fenced(summary))
+        .where("complete")
+        .drop("complete")
     )
 
 

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celldrift.functions.times import Day, as_partition, partition_of
+from celldrift.functions.times import Day, as_date, as_partition, partition_of
 from celldrift.operators.dedup import keep_first
 from celldrift.operators.runs import VEHICLE_DAY
 from celldrift.operators.suspects import with_soc_peak
@@ -22,8 +22,8 @@ from celldrift.plans.history import history_table, merge_into_history
 from celldrift.rules import DriftRules, TemperatureRules
 from celldrift.sources.sinks import ParquetTable, publish_run, read_run
 from celldrift.sources.stages import StageLog
-from celldrift.sources.storage import output_folder
-from celldrift.sources.tables import history_before, latest_day, of_load_days, read_table
+from celldrift.sources.storage import day_partitions, output_folder
+from celldrift.sources.tables import latest_day, of_load_days, read_table
 
 __all__ = ["weekly_soc_run", "weekly_temp_run"]
 
@@ -65,7 +65,8 @@ class _Chain:
 
         self.log.run_once("features", lambda: features.replace_partitions(new_days))
         self.log.run_once("history", merge)
-        return history_before(history.read(), None)
+        newest = max(day_partitions(self.spark, history.path), default=date.today())
+        return history.read(), as_date(newest) + weekly.ONE_DAY
 
     def publish(self, stage: str, day: date, compute: Callable[[], DataFrame]) -> DataFrame:
         """A stage that writes one day's partition. Returns that partition as stored."""

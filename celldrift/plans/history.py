@@ -17,7 +17,7 @@ from celldrift.sources import exports
 from celldrift.sources.schemas import TABLE_SCHEMAS
 from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.stages import StageLog
-from celldrift.sources.storage import OwnFolder, checkpoint, children, output_folder
+from celldrift.sources.storage import OwnFolder, checkpoint, day_partitions, output_folder
 from celldrift.sources.tables import read_table, with_typed_date
 
 __all__ = [
@@ -81,10 +81,10 @@ def temp_history_merge(
 
 def expire_partitions(copy: OwnFolder, keep: int) -> list[str]:
     """Remove all but the ``keep`` newest ``pt`` partitions of a working copy; name the removed."""
-    partitions = sorted(name for name in children(copy.spark, copy.path) if name.startswith("pt="))
-    expired = partitions[: max(len(partitions) - keep, 0)]
-    copy.remove(set(expired))
-    return [name.removeprefix("pt=") for name in expired]
+    days = day_partitions(copy.spark, copy.path)
+    expired = days[: max(len(days) - keep, 0)]
+    copy.remove({f"pt={day}" for day in expired})
+    return expired
 
 
 def retain_last_partitions(

@@ -117,8 +117,9 @@ def late_frame_backfill(
     delay = F.col("delay_days")
 
     target = ParquetTable.like(frames, f"{folder}/frames_by_sending_day", "stat_date")
-    for arrivals in (delay == 0, delay.between(1, max_delay_days)):
-        target.append_missing(distinct_frames(frames.where(arrivals)), ["rowkey"])
+    on_time, late = frames.where(delay == 0), frames.where(delay.between(1, max_delay_days))
+    target.append_missing(distinct_frames(on_time), ["rowkey"])
+    target.append_missing(distinct_frames(late), ["rowkey"])
 
     reason = (
         F.when(delay.isNull(), "invalid_time")

@@ -55,7 +55,7 @@ def _measured(counted: str, direction: str = "true") -> str:
               FROM (SELECT *, {CHANGES} AS changes FROM ({_STEPS})
                     QUALIFY count(*) FILTER ({counted}) OVER (PARTITION BY vin, stat_date) >= 100)
               WHERE NOT is_break AND cells <= 118 AND len(next_units) = cells
-                AND NOT list_contains(changes, 0) AND ({direction})) m"""
+                AND step_a > 0 AND NOT list_contains(changes, 0) AND ({direction})) m"""
 
 
 def _cells(measured: str) -> str:

@@ -40,6 +40,11 @@ def half_up(value: str, places: int) -> str:
     return f"round({value}::VARCHAR::DECIMAL(38, 18), {places})"
 
 
+def shown(value: str) -> str:
+    """A deviation as warnings quote it: without floating-point noise, half up to two places."""
+    return f"round({half_up(value, 9)}, 2)::DOUBLE"
+
+
 LOAD_DAY = "strptime(pt, '%Y%m%d')::DATE"
 
 CODED_CAPACITY = "try_cast(regexp_extract(pkg_type, '_([0-9]+)Ah', 1) AS DOUBLE)"

@@ -17,6 +17,7 @@ from celldrift.plans.shared_sql import (
     TEMPERATURE_DAYS,
     TEMPERATURE_RUN_DAY,
     half_up,
+    shown,
 )
 
 SOC_PT = f"strftime({SOC_RUN_DAY}, '%Y%m%d')"
@@ -42,7 +43,7 @@ SOC_WARNING_DETAILS = f"""
            END AS suggestion,
            {half_up("end_mileage", 1)}::DOUBLE AS mileage,
            CASE WHEN high_risk THEN '单体ΔSOC趋劣' WHEN max_soc >= 5 THEN '单体ΔSOC离群' END
-               || ', 最近7天Max(ΔSOC)=' || {half_up("max_soc", 2)}::DOUBLE || '%' AS fault_details,
+               || ', 最近7天Max(ΔSOC)=' || {shown("max_soc")} || '%' AS fault_details,
            province || city AS warn_location, judge_1, judge_2, judge_3, judge_4, judge_5,
            inflection_type, bad_day, bad_mileage, '18' AS warn_kind,
            car_type, pkg_type, declare_type
@@ -95,7 +96,7 @@ TEMP_WARNINGS = f"""
                || ['有恶化迹象', '预计于' || date30 || '达到30℃', '近期已达到30℃'][urgency]
                AS fault_details,
            '48' AS warn_kind, car_type, pkg_type, declare_type
-    FROM (SELECT *, {half_up("end_temp", 2)}::DOUBLE AS shown,
+    FROM (SELECT *, {shown("end_temp")} AS shown,
                  CASE WHEN shown >= 29 THEN 3 WHEN date30 > {TEMPERATURE_RUN_DAY} THEN 2 ELSE 1
                  END AS urgency
           FROM ({TEMP_TREND}) WHERE probe != 0 AND end_temp > 10)

@@ -39,6 +39,12 @@ def children(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in file_system.listStatus(location)}
 
 
+def day_partitions(spark: SparkSession, table: str) -> list[str]:
+    """The ``pt`` values of a table that is partitioned by them, oldest first."""
+    names = children(spark, table)
+    return sorted(name.removeprefix("pt=") for name in names if name.startswith("pt="))
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Record a short text, such as how far a job has come."""
     file_system, location = _locate(spark, path)

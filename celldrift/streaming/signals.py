@@ -69,8 +69,7 @@ def stream_temp_feature_daily(
 
 def _step_resistances(frames: DataFrame) -> DataFrame:
     adjacent = F.expr("abs(next_epoch_s - epoch_s)") < FRAME_GAP_S
-    steps = current_steps(frames).where(adjacent & (F.col("step_a") > 0))
-    return with_resistance(steps).select(
+    return with_resistance(current_steps(frames).where(adjacent)).select(
         "rowkey",
         "next_rowkey",
         *VEHICLE_DAY,

@@ -110,7 +110,8 @@ def test_a_line_reaches_its_limit_on_the_first_whole_day_in_range(check):
 
 def test_numbers_in_texts_are_rounded_half_up(check):
     cases = [(12.0, "12.0"), (12.5, "12.5"), (12.125, "12.13"), (1.005, "1.01")]
-    check(messages.two_places, "double", [*cases, (1e7, "10000000.0")])
+    cases += [(1e7, "10000000.0"), (69.32499999999999, "69.33"), (69.324999, "69.32")]
+    check(messages.two_places, "double", cases)
 
 
 def test_curves_hit_their_points_and_are_level_beyond(spark, tmp_path):
