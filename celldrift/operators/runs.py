@@ -1,7 +1,7 @@
 """Unbroken runs of frames within a vehicle-day.
 
-All ordered work on frames is keyed by vehicle and day, after repeats are gone. A rowkey names
-one second, so a group has about 86,400 rows at most, however much of the table a vehicle sends.
+All ordered work on frames is keyed by vehicle and day, after repeats are gone. A rowkey names one
+second, so while a vehicle's clock runs, a group has 86,400 rows at most, however much it sends.
 """
 
 from __future__ import annotations
