@@ -9,9 +9,22 @@ from celldrift.sources.storage import checkpoint, estimated_bytes
 
 BROADCAST_BYTES = 16 * 2**20
 BROADCAST_ROWS = 1_000_000
+BROADCAST_JSON_BYTES = 64 * 2**20
 SALTS = 64
 
 
+def measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, and whether it is small enough to broadcast.
+
+    It is if its files are small or, failing that, if it has few rows and few bytes once computed.
+    """
+    if estimated_bytes(table) <= BROADCAST_BYTES:
+        return table, True
+    table = checkpoint(table)
+    rows, size = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return table, rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_JSON_BYTES
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -19,20 +32,19 @@ def lookup(
     how: str = "inner",
     spread_by: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` with a narrow ``table``; ``how`` is ``inner``, ``left`` or ``left_semi``.
+    """Join ``rows`` with a narrow ``table``; ``how`` is ``inner`` or a kind of ``left`` join.
 
-    The table is broadcast if its files are small or, failing that, if it has few rows once
-    computed; ``rows`` and their arrays then stay where they are. A larger table is joined by
-    shuffle. Name a column of ``rows`` as ``spread_by`` where one key may hold much of them:
-    each key is then split over ``SALTS`` tasks.
+    The table is broadcast if :func:`measured` finds it small; ``rows`` and their arrays then stay
+    where they are. A larger table is joined by shuffle. Name a column of ``rows`` as ``spread_by``
+    where one key may hold much of them: each key is then split over ``SALTS`` tasks.
     """
-    if estimated_bytes(table) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key, how)
-    table = checkpoint(table)
-    if table.count() <= BROADCAST_ROWS:
+    table, is_small = measured(table)
+    if is_small:
         return rows.join(F.broadcast(table), key, how)
     if spread_by is None:
         return rows.join(table, key, how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    # A name longer than any other cannot clash with one.
+    salt = "salt".ljust(1 + max(map(len, rows.columns + table.columns)), "_")
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [key, salt], how).drop(salt)

@@ -84,12 +84,16 @@ class ParquetTable:
             if storage.children(self.spark, folder) == files:
                 self._read([]).drop(*self.partition_by).write.parquet(folder, mode="overwrite")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows. No stored file is rewritten."""
+        self._write(rows, "append")
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys are not stored yet. No stored file is rewritten."""
+        """Append the rows whose keys are not stored yet."""
         folders = self._stored_folders(rows)
         if folders:
             rows = rows.join(self._read(folders), list(keys), "left_anti")
-        self._write(rows, "append")
+        self.append(rows)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], superseded: DataFrame | None = None
@@ -105,7 +109,7 @@ class ParquetTable:
         folders = self._stored_folders(superseded)
         merged = self._read(folders).join(superseded, list(keys), "left_anti").unionByName(rows)
         if not folders:
-            self._write(merged, "append")
+            self.append(merged)
             return
         merged.write.parquet(self._staging_folder, mode="overwrite")
         storage.write_note(self.spark, self._staging_note, _STAGED)
