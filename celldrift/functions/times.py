@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 Day = date | str
 
+# The day of a weekly run: the same for all rows, or each row's own when several runs are replayed.
+RunDay = date | Column
+
 # yyyy-MM-dd HH:mm:ss and nothing else; the casts below then reject days that do not exist.
 TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
@@ -41,6 +44,11 @@ def partition_of(day: Column | str) -> Column:
     return F.date_format(day, "yyyyMMdd")
 
 
+def days_before(day: RunDay, days: int) -> Column:
+    """The date so many days before a fixed day, or before each row's own."""
+    return F.date_sub(F.lit(day), days)
+
+
 def as_date(day: Day) -> date:
     """A day given as a date, as ``yyyy-MM-dd`` or as ``yyyyMMdd``."""
     if isinstance(day, date):

@@ -88,9 +88,29 @@ def _with_probe_deviations(frames: DataFrame) -> DataFrame:
     return frames.withColumn("deviations", arrays.deviations_from_median("temp_units"))
 
 
-def temperature_features(frames: DataFrame, probe_columns: int) -> DataFrame:
-    """``avg1`` and up: each probe's signed mean difference from the median probe."""
-    means = (F.expr(f"avg(get(deviations, {i})) AS avg{i + 1}") for i in range(probe_columns))
+def _later_probe_means(skipped: int) -> Column:
+    """Aggregate: the mean of each probe after the first so many; null if no frame has one."""
+    size = F.array_size("deviations")
+    tails = F.collect_list(F.when(size > skipped, F.slice("deviations", skipped + 1, size)))
+
+    def mean_at(index: Column) -> Column:
+        values = F.array_compact(F.transform(tails, lambda tail: F.get(tail, index)))
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+
+    count = F.max(size) - skipped
+    return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), mean_at))
+
+
+def temperature_features(
+    frames: DataFrame, probe_columns: int, all_probes: bool = False
+) -> DataFrame:
+    """``avg1`` and up: each probe's signed mean difference from the median probe.
+
+    With ``all_probes``, those beyond the columns are kept as well, in the array ``more_probes``.
+    """
+    means = [F.expr(f"avg(get(deviations, {i})) AS avg{i + 1}") for i in range(probe_columns)]
+    if all_probes:
+        means.append(_later_probe_means(probe_columns).alias("more_probes"))
     return (
         _with_probe_deviations(frames)
         .groupBy(*VEHICLE_DAY)

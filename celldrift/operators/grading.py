@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celldrift.functions.lines import first_day_reaching, fitted_line
+from celldrift.functions.times import RunDay, days_before
 from celldrift.operators.inflection import inflections
 from celldrift.operators.series import CELL, by_date, smoothed
 from celldrift.rules import DriftRules
@@ -17,17 +16,17 @@ QUIET, RAISED, HIGH, HEADING_FOR_CRITICAL, CRITICAL, RECOVERED = -1, 0, 1, 2, 3,
 JUDGES = ("judge_1", "judge_2", "judge_3", "judge_4", "judge_5")
 
 
-def _recent_value(run_day: date, rules: DriftRules) -> Column:
-    return F.when(F.col("stat_date") >= run_day - timedelta(rules.recent_days), F.col("value"))
+def _recent_value(run_day: RunDay, rules: DriftRules) -> Column:
+    return F.when(F.col("stat_date") >= days_before(run_day, rules.recent_days), F.col("value"))
 
 
-def levels(points: DataFrame, run_day: date, rules: DriftRules) -> DataFrame:
+def levels(points: DataFrame, run_day: RunDay, rules: DriftRules) -> DataFrame:
     """Each cell's ``level``, its recent peak ``max_soc`` and the day ``date30`` it turns critical.
 
     A sharp drop within the look-back window means that the pack was balanced or repaired, and
     outranks everything else.
     """
-    window_start = F.lit(run_day - timedelta(rules.look_back_days))
+    window_start = days_before(run_day, rules.look_back_days)
     order = by_date()
     earlier = F.greatest(F.lag("value", 1).over(order), F.lag("value", 2).over(order))
     window = points.where(F.col("stat_date") >= window_start).withColumns(
@@ -132,7 +131,7 @@ def _rose_fast_since_onset(rules: DriftRules) -> Column:
     return F.coalesce(rate > rules.young_rise_per_100_km, rise > 0)
 
 
-def risk_judges(points: DataFrame, run_day: date, rules: DriftRules) -> DataFrame:
+def risk_judges(points: DataFrame, run_day: RunDay, rules: DriftRules) -> DataFrame:
     """Each cell's inflection, its five ``JUDGES`` (1 or 0) and whether any makes it ``high_risk``.
 
     They ask for: a very high recent value; a high one in a cell that degraded young; a rise within
@@ -156,7 +155,7 @@ def risk_judges(points: DataFrame, run_day: date, rules: DriftRules) -> DataFram
     )
 
 
-def graded_cells(points: DataFrame, run_day: date, rules: DriftRules) -> DataFrame:
+def graded_cells(points: DataFrame, run_day: RunDay, rules: DriftRules) -> DataFrame:
     """Levels and risk judges together, for the cells that are not quiet."""
     loud = levels(points, run_day, rules).where(F.col("level") != QUIET)
     return loud.join(risk_judges(points, run_day, rules).hint("merge"), list(CELL))

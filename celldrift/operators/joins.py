@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celldrift.sources.storage import checkpoint, estimated_bytes
@@ -13,38 +15,45 @@ BROADCAST_JSON_BYTES = 64 * 2**20
 SALTS = 64
 
 
-def measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table, and whether it is small enough to broadcast.
+def row_bytes(table: DataFrame) -> Column:
+    """A row's size as JSON, which stands in for its size in memory."""
+    return F.octet_length(F.to_json(F.struct(*table.columns))).cast("long")
 
-    It is if its files are small or, failing that, if it has few rows and few bytes once computed.
-    """
-    if estimated_bytes(table) <= BROADCAST_BYTES:
-        return table, True
-    table = checkpoint(table)
-    rows, size = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return table, rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_JSON_BYTES
+
+def can_broadcast(rows: int, size: int | None) -> bool:
+    """Whether so many rows with this sum of :func:`row_bytes` are small enough."""
+    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_JSON_BYTES
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is small enough, found by computing it."""
+    return can_broadcast(*table.agg(F.count("*"), F.sum(row_bytes(table))).first())
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     spread_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a narrow ``table``; ``how`` is ``inner`` or a kind of ``left`` join.
 
-    The table is broadcast if :func:`measured` finds it small; ``rows`` and their arrays then stay
-    where they are. A larger table is joined by shuffle. Name a column of ``rows`` as ``spread_by``
-    where one key may hold much of them: each key is then split over ``SALTS`` tasks.
+    The table is broadcast if its files are small or, failing that, if it has few rows and few
+    bytes once computed; ``rows`` and their arrays then stay where they are. A larger table is
+    joined by shuffle. Name a column of ``rows`` as ``spread_by`` where one key may hold much of
+    them: each key is then split over ``SALTS`` tasks.
     """
-    table, is_small = measured(table)
-    if is_small:
-        return rows.join(F.broadcast(table), key, how)
+    keys = [key] if isinstance(key, str) else list(key)
+    if estimated_bytes(table) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, how)
+    table = checkpoint(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
     if spread_by is None:
-        return rows.join(table, key, how)
+        return rows.join(table, keys, how)
     # A name longer than any other cannot clash with one.
     salt = "salt".ljust(1 + max(map(len, rows.columns + table.columns)), "_")
     salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, salt], how).drop(salt)
+    return salted.join(copies, [*keys, salt], how).drop(salt)

@@ -22,6 +22,17 @@ def of_monitored_models(frames: DataFrame, pack_models: DataFrame) -> DataFrame:
     return lookup_by_model(frames, pack_models.where("monitored"), "left_semi")
 
 
+def of_vehicles_with(chemistry: str, frames: DataFrame, pack_models: DataFrame) -> DataFrame:
+    """All frames of the vehicles that name a model of this chemistry in any of them.
+
+    A frame's label can be wrong and still shape its neighbours' repeats and runs. So this, not
+    :func:`of_chemistry`, is what may be filtered before those are found.
+    """
+    models = pack_models.where(F.col("chemistry") == chemistry)
+    vehicles = lookup_by_model(frames, models, "left_semi").select("vin").distinct()
+    return lookup(frames, vehicles, "vin", "left_semi", spread_by="rowkey")
+
+
 def of_chemistry(frames: DataFrame, chemistry: str) -> DataFrame:
     """The frames of one chemistry, among frames with cell limits."""
     return frames.where(F.col("chemistry") == chemistry)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celldrift.functions import messages
+from celldrift.functions.times import RunDay
 from celldrift.operators.grading import JUDGES, RECOVERED, graded_cells
 from celldrift.operators.register import MODEL_COLUMNS, with_model
 from celldrift.operators.series import drifting_points
@@ -69,7 +68,7 @@ def pack_warnings(alarms: DataFrame) -> DataFrame:
     )
 
 
-def assessed_cells(history: DataFrame, run_day: date, rules: DriftRules) -> DataFrame:
+def assessed_cells(history: DataFrame, run_day: RunDay, rules: DriftRules) -> DataFrame:
     """The graded single cells of the run day's suspects, with their ``warn_level``."""
     peak = F.col("max_soc")
     warn_level = (
@@ -86,14 +85,14 @@ def unrecovered(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("level") != RECOVERED)
 
 
-def warned_vehicles(history: DataFrame, run_day: date, rules: DriftRules) -> DataFrame:
+def warned_vehicles(history: DataFrame, run_day: RunDay, rules: DriftRules) -> DataFrame:
     """Each warned vehicle with the ``severity`` of its worst cell."""
     cells = unrecovered(assessed_cells(history, run_day, rules))
     return cells.groupBy("vin").agg(F.max(messages.severity(F.col("warn_level"))).alias("severity"))
 
 
 def cell_findings(
-    history: DataFrame, vehicle_info: DataFrame, run_day: date, rules: DriftRules
+    history: DataFrame, vehicle_info: DataFrame, run_day: RunDay, rules: DriftRules
 ) -> DataFrame:
     """The assessed cells with their texts and their vehicle's recent days, mileage and model."""
     peak = F.col("max_soc")
@@ -134,7 +133,7 @@ def cell_warning_details(findings: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def temperature_warnings(
-    trends: DataFrame, vehicle_info: DataFrame, run_day: date, rules: TemperatureRules
+    trends: DataFrame, vehicle_info: DataFrame, run_day: RunDay, rules: TemperatureRules
 ) -> DataFrame:
     """One warning per registered vehicle that is flagged and still deviates strongly."""
     deviation = F.col("end_temp")

@@ -5,11 +5,10 @@ A series has one point per day, so its length is bounded by the calendar, not by
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from celldrift.functions.times import RunDay
 from celldrift.operators.joins import lookup
 from celldrift.operators.suspects import drifting_packs
 from celldrift.rules import DriftRules
@@ -37,7 +36,7 @@ def listed_values(days: DataFrame, cell_list: str) -> DataFrame:
 
 
 def drifting_series(
-    history: DataFrame, run_day: date, rules: DriftRules, pack_wide: bool = False
+    history: DataFrame, run_day: RunDay, rules: DriftRules, pack_wide: bool = False
 ) -> DataFrame:
     """One row per drifting cell, with its whole history as ``points`` in date order.
 
@@ -52,7 +51,7 @@ def drifting_series(
     return values.groupBy(*CELL).agg(F.sort_array(points).alias("points"))
 
 
-def drifting_points(history: DataFrame, run_day: date, rules: DriftRules) -> DataFrame:
+def drifting_points(history: DataFrame, run_day: RunDay, rules: DriftRules) -> DataFrame:
     """The points of single drifting cells as rows; ``day`` counts from the cell's first.
 
     The rows stay partitioned by cell, so the analyses on them share one shuffle.

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import re
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celldrift.functions.arrays import largest_magnitude
-from celldrift.functions.times import as_partition
-from celldrift.operators.dedup import distinct_days
+from celldrift.functions.times import RunDay, days_before, partition_of
+from celldrift.operators.dedup import distinct_days, keep_first
 from celldrift.operators.joins import lookup
+from celldrift.operators.runs import VEHICLE_DAY
 from celldrift.rules import DriftRules, SuspectRule
 
 DAYS_PER_WEEK = 7
@@ -23,9 +24,12 @@ def with_soc_peak(history: DataFrame) -> DataFrame:
 
 
 def probe_deviations(history: DataFrame) -> Column:
-    """The columns ``avg1`` and up of a temperature history, as an array."""
+    """The columns ``avg1`` and up of a temperature history, and any ``more_probes``, as one."""
     count = sum(bool(re.fullmatch(r"avg\d+", name)) for name in history.columns)
-    return F.array(*(f"avg{probe}" for probe in range(1, count + 1)))
+    probes = F.array(*(f"avg{probe}" for probe in range(1, count + 1)))
+    if "more_probes" not in history.columns:
+        return probes
+    return F.concat(probes, F.coalesce("more_probes", F.array()))
 
 
 def with_temperature_peak(history: DataFrame) -> DataFrame:
@@ -33,9 +37,14 @@ def with_temperature_peak(history: DataFrame) -> DataFrame:
     return history.withColumn("max_diff", largest_magnitude(probe_deviations(history)))
 
 
-def look_back(history: DataFrame, run_day: date, rule: SuspectRule) -> DataFrame:
+def by_own_day(days: DataFrame) -> DataFrame:
+    """Make each row's ``pt`` that of its ``stat_date``, as it is in a history."""
+    return days.withColumn("pt", partition_of("stat_date"))
+
+
+def look_back(history: DataFrame, run_day: RunDay, rule: SuspectRule) -> DataFrame:
     """The rows of the look-back window, chosen by partition so that no others are read."""
-    return history.where(F.col("pt") >= as_partition(run_day - timedelta(rule.look_back_days)))
+    return history.where(F.col("pt") >= partition_of(days_before(run_day, rule.look_back_days)))
 
 
 def daily_peaks(days: DataFrame) -> DataFrame:
@@ -64,10 +73,19 @@ def screen(high_days: DataFrame, rule: SuspectRule, *keys: str) -> DataFrame:
     return vehicles.where(is_suspect(F.col("warn_days"), F.col("peak"), rule))
 
 
-def suspect_history(days: DataFrame, run_day: date, rule: SuspectRule) -> DataFrame:
-    """All days, once each, of the vehicles that are suspect on the run day."""
-    suspects = screen(evidence(look_back(days, run_day, rule), rule), rule).select("vin")
-    return distinct_days(lookup(days, suspects, "vin"))
+def suspect_history(
+    days: DataFrame, run_day: date, rule: SuspectRule, prefer: Column | None = None
+) -> DataFrame:
+    """All days, once each, of the vehicles that are suspect on the run day.
+
+    Rows of one vehicle-day are copies, unless ``prefer`` gives the order in which they count.
+    Only the window is screened, without its arrays, and only the suspects' arrays are shuffled.
+    """
+    window = look_back(days, run_day, rule)
+    if prefer is not None:
+        window = keep_first(window, VEHICLE_DAY, prefer)
+    own_days = lookup(days, screen(evidence(window, rule), rule).select("vin"), "vin")
+    return distinct_days(own_days) if prefer is None else keep_first(own_days, VEHICLE_DAY, prefer)
 
 
 def weekly_screens(days: DataFrame, last_run_day: date, rule: SuspectRule) -> DataFrame:
@@ -95,7 +113,7 @@ def weekly_screens(days: DataFrame, last_run_day: date, rule: SuspectRule) -> Da
     )
 
 
-def drifting_packs(history: DataFrame, run_day: date, rules: DriftRules) -> DataFrame:
+def drifting_packs(history: DataFrame, run_day: RunDay, rules: DriftRules) -> DataFrame:
     """One row per suspect vehicle with cells above the limit in the look-back window.
 
     ``readings`` holds those values as ``(cell, stat_date, value)``, at most one per cell and day
@@ -139,7 +157,7 @@ def drifting_cells(packs: DataFrame) -> DataFrame:
     )
 
 
-def recent_activity(history: DataFrame, run_day: date, rule: SuspectRule) -> DataFrame:
+def recent_activity(history: DataFrame, run_day: RunDay, rule: SuspectRule) -> DataFrame:
     """Each vehicle's first and last day in the look-back window, and the mileage on the last."""
     return (
         look_back(history, run_day, rule)

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from celldrift.functions.times import Day, partition_of
 from celldrift.operators.alarms import alarmed_days, flag_shares, with_alarm, with_flag_pattern
-from celldrift.operators.models import of_chemistry, of_monitored_models, with_cell_limits
+from celldrift.operators.models import (
+    of_chemistry,
+    of_monitored_models,
+    of_vehicles_with,
+    with_cell_limits,
+)
 from celldrift.operators.notices import pack_warnings
 from celldrift.operators.register import MODEL_COLUMNS
 from celldrift.operators.rests import fresh_and_plausible, parked_frames
@@ -71,9 +76,10 @@ def pack_voltage_alarm_lfp(
     alarm_rule: AlarmRule = AlarmRule(),
 ) -> DataFrame:
     """Raise whole-pack alarms for LFP models by their own limits, into ``lfp_pack_alarms``."""
-    frames = read_table(spark, data_dir, "frames", load_days)
+    models = read_table(spark, data_dir, "pack_models")
+    frames = of_vehicles_with("LFP", read_table(spark, data_dir, "frames", load_days), models)
     judged = fresh_and_plausible(with_alarm(parked_frames(frames, rules), LFP))
-    lfp = of_chemistry(with_cell_limits(judged, read_table(spark, data_dir, "pack_models")), "LFP")
+    lfp = of_chemistry(with_cell_limits(judged, models), "LFP")
     days = alarmed_days(lfp, alarm_rule, carry=["mileage"])
     share = F.expr("frame_count / day_frames AS frame_share")
     alarms = days.select("vin", "stat_date", "alarm", "frame_count", share, "mileage")

@@ -1,8 +1,9 @@
 """Whole chains from frames to published warnings, which resume after a stop.
 
 The stages write ``<signal>_features``, ``_history``, ``_suspects`` and ``_warnings``, each from the
-table before. Starting again with the same ``output_dir`` and ``run_name``, by default the newest
-load day, skips the stages that have finished.
+table before. Starting again with the same ``output_dir`` skips a finished stage unless its load
+days, its rules, the files of its input tables or an earlier stage have changed. A new ``run_name``
+runs all stages again.
 """
 
 from __future__ import annotations
@@ -13,22 +14,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celldrift.functions.times import Day, as_date, as_partition, partition_of
-from celldrift.operators.dedup import keep_first
-from celldrift.operators.runs import VEHICLE_DAY
-from celldrift.operators.suspects import with_soc_peak
+from celldrift.functions.times import Day, as_date, as_partition
+from celldrift.operators.suspects import by_own_day, with_soc_peak
 from celldrift.plans import daily, weekly
 from celldrift.plans.history import history_table, merge_into_history
-from celldrift.rules import DriftRules, TemperatureRules
-from celldrift.sources.sinks import ParquetTable, publish_run, read_run
+from celldrift.rules import DriftRules, SuspectRule, TemperatureRules
+from celldrift.sources.sinks import ParquetTable, publish_run, read_runs
 from celldrift.sources.stages import StageLog
 from celldrift.sources.storage import day_partitions, output_folder
-from celldrift.sources.tables import latest_day, of_load_days, read_table
+from celldrift.sources.tables import NO_DAY, file_state, is_real_day, of_load_days, read_table
 
 __all__ = ["weekly_soc_run", "weekly_temp_run"]
 
-_FRAME_TABLES = {"soc": "frames", "temp": "raw_frames"}
-
 
 class _Chain:
     """The tables and the stage log of one run for one signal."""
@@ -45,17 +42,21 @@ class _Chain:
         self.spark = spark
         self.signal = signal
         self.data_dir = data_dir
-        self.load_days = load_days
+        self.load_days = None if load_days is None else sorted(map(as_partition, load_days))
+        self.run_name = run_name
         self.folder = output_folder(spark, output_dir)
-        if run_name is None:
-            frames = read_table(spark, data_dir, _FRAME_TABLES[signal], load_days)
-            run_name = as_partition(latest_day(frames))
-        self.log = StageLog(spark, f"{self.folder}/{signal}_runs/{run_name}")
+        self.log = StageLog(spark, f"{self.folder}/{signal}_stages")
+
+    def state_of(self, *tables: str, load_days: Sequence[Day] | None = None) -> int | None:
+        """The state of the files of some input tables."""
+        return file_state(*(read_table(self.spark, self.data_dir, t, load_days) for t in tables))
 
-    def update_history(self, new_days: DataFrame) -> tuple[DataFrame, date]:
+    def update_history(
+        self, new_days: DataFrame, frames: str, *more_inputs: object
+    ) -> tuple[DataFrame, date]:
         """The first two stages. Returns the merged history and the day after it."""
         name = f"{self.signal}_history"
-        history = history_table(self.spark, self.data_dir, self.folder, name)
+        history = history_table(new_days, self.folder, name)
         path = f"{self.folder}/{self.signal}_features"
         features = ParquetTable.like(new_days, path, *history.partition_by)
 
@@ -63,16 +64,29 @@ class _Chain:
             stored_days = of_load_days(features.read(), self.load_days)
             merge_into_history(stored_days, self.data_dir, self.folder, name)
 
-        self.log.run_once("features", lambda: features.replace_partitions(new_days))
-        self.log.run_once("history", merge)
-        newest = max(day_partitions(self.spark, history.path), default=date.today())
+        inputs = (self.run_name, self.load_days, self.state_of(frames, load_days=self.load_days))
+        self.log.run_once(
+            "features", lambda: features.replace_partitions(new_days), *inputs, *more_inputs
+        )
+        self.log.run_once("history", merge, self.state_of(name))
+        newest = max(day_partitions(self.spark, history.path), default=NO_DAY)
         return history.read(), as_date(newest) + weekly.ONE_DAY
 
-    def publish(self, stage: str, day: date, compute: Callable[[], DataFrame]) -> DataFrame:
+    def publish(
+        self, stage: str, day: date, compute: Callable[[], DataFrame], *inputs: object
+    ) -> DataFrame:
         """A stage that writes one day's partition. Returns that partition as stored."""
         path = f"{self.folder}/{self.signal}_{stage}"
-        self.log.run_once(stage, lambda: publish_run(compute(), path, day))
-        return read_run(self.spark, path, day)
+        if not is_real_day(day):
+            return publish_run(compute(), path, day)
+        self.log.run_once(stage, lambda: publish_run(compute(), path, day), day, *inputs)
+        return read_runs(self.spark, path, [day])
+
+
+def merged_soc_suspects(history: DataFrame, run_day: date, rule: SuspectRule) -> DataFrame:
+    """The suspects' days. Where a vehicle's frames disagree on its car type, the lowest counts."""
+    lowest_type = F.asc_nulls_last("car_type")
+    return weekly.new_soc_suspects(with_soc_peak(history), run_day, rule, prefer=lowest_type)
 
 
 def weekly_soc_run(
@@ -85,13 +99,15 @@ def weekly_soc_run(
 ) -> DataFrame:
     """Run the state-of-charge chain: daily features, history, vehicle screen and warnings."""
     chain = _Chain(spark, "soc", data_dir, output_dir, load_days, run_name)
-    history, day = chain.update_history(daily.new_soc_features(spark, data_dir, load_days))
-    # A vehicle whose frames disagree on its car type has several rows for one day.
-    days = keep_first(with_soc_peak(history), VEHICLE_DAY, F.asc_nulls_last("car_type"))
-    suspects = chain.publish("suspects", day, lambda: weekly.new_soc_suspects(days, day, rules))
-    by_own_day = suspects.withColumn("pt", partition_of("stat_date"))
+    new_days = daily.new_soc_features(spark, data_dir, load_days)
+    models = chain.state_of("pack_models", "ocv_curves")
+    history, day = chain.update_history(new_days, "frames", models)
+    days = chain.publish("suspects", day, lambda: merged_soc_suspects(history, day, rules), rules)
     return chain.publish(
-        "warnings", day, lambda: weekly.new_soc_warnings(by_own_day, data_dir, day, rules)
+        "warnings",
+        day,
+        lambda: weekly.new_soc_warnings(by_own_day(days), data_dir, day, rules),
+        chain.state_of("vehicle_info"),
     )
 
 
@@ -103,11 +119,17 @@ def weekly_temp_run(
     run_name: str | None = None,
     rules: TemperatureRules = TemperatureRules(),
 ) -> DataFrame:
-    """Run the temperature chain: daily features, history, vehicle screen and warnings."""
+    """Run the temperature chain, on every probe: daily features, history, screen and warnings."""
     chain = _Chain(spark, "temp", data_dir, output_dir, load_days, run_name)
-    history, day = chain.update_history(daily.new_temp_features(spark, data_dir, load_days))
+    new_days = daily.new_temp_features(spark, data_dir, load_days, all_probes=True)
+    history, day = chain.update_history(new_days, "raw_frames")
     eve = day - weekly.ONE_DAY
-    suspects = chain.publish("suspects", eve, lambda: weekly.new_temp_suspects(history, day, rules))
+    suspects = chain.publish(
+        "suspects", eve, lambda: weekly.new_temp_suspects(history, day, rules), rules
+    )
     return chain.publish(
-        "warnings", eve, lambda: weekly.new_temp_warnings(suspects, data_dir, day, rules)
+        "warnings",
+        eve,
+        lambda: weekly.new_temp_warnings(suspects, data_dir, day, rules),
+        chain.state_of("vehicle_info"),
     )

@@ -1,6 +1,7 @@
 """The results of the whole chains, stated for DuckDB."""
 
 from celldrift.plans.history_sql import SOC_HISTORY_MERGE, TEMP_HISTORY_MERGE
+from celldrift.plans.shared_sql import PROBE_LIST
 from celldrift.plans.weekly_sql import SOC_PT, SOC_WARNINGS, TEMP_WARNINGS, TEMPERATURE_PT
 
 WEEKLY_SOC_RUN = f"""
@@ -11,8 +12,10 @@ WEEKLY_SOC_RUN = f"""
         WITH soc_history AS (SELECT * FROM merged)
         SELECT *, {SOC_PT} AS pt FROM ({SOC_WARNINGS}))"""
 
+_ON_EVERY_PROBE = TEMP_WARNINGS.replace(PROBE_LIST, f"list_concat({PROBE_LIST}, more_probes)")
+
 WEEKLY_TEMP_RUN = f"""
     WITH merged AS MATERIALIZED ({TEMP_HISTORY_MERGE})
     SELECT * FROM (
         WITH temp_history AS (SELECT * FROM merged)
-        SELECT *, {TEMPERATURE_PT} AS pt FROM ({TEMP_WARNINGS}))"""
+        SELECT *, {TEMPERATURE_PT} AS pt FROM ({_ON_EVERY_PROBE}))"""

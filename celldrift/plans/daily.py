@@ -7,11 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celldrift.functions.times import Day, partition_of
+from celldrift.functions.times import Day
 from celldrift.operators import features, rests
 from celldrift.operators.curves import with_cell_socs
-from celldrift.operators.models import of_chemistry, of_monitored_models, off_plateaus
+from celldrift.operators.models import (
+    of_chemistry,
+    of_monitored_models,
+    of_vehicles_with,
+    off_plateaus,
+)
 from celldrift.operators.runs import VEHICLE_DAY
+from celldrift.operators.suspects import by_own_day
 from celldrift.rules import NCM, RestRules
 from celldrift.sources.schemas import PROBE_COLUMN_COUNT
 from celldrift.sources.sinks import ParquetTable, publish_days
@@ -28,17 +34,10 @@ __all__ = [
 SOC_FEATURE_COLUMNS = (*VEHICLE_DAY, "start_mileage", "end_mileage", "num", "delta_soc", "car_type")
 
 
-def _with_partition(days: DataFrame) -> DataFrame:
-    return days.withColumn("pt", partition_of("stat_date"))
-
-
-def new_soc_features(
-    spark: SparkSession,
-    data_dir: str,
-    load_days: Sequence[Day] | None = None,
-    rules: RestRules = RestRules(),
+def soc_rest_frames(
+    spark: SparkSession, data_dir: str, load_days: Sequence[Day] | None, rules: RestRules
 ) -> DataFrame:
-    """The rows of :func:`soc_feature_daily`, with their ``pt``, before they are written."""
+    """The frames that :func:`soc_feature_daily` uses, with their ``cell_soc``."""
     frames = of_monitored_models(
         read_table(spark, data_dir, "frames", load_days), read_table(spark, data_dir, "pack_models")
     )
@@ -46,11 +45,21 @@ def new_soc_features(
         rests.parked_frames(frames, rules), F.lit(NCM.low_mv), F.lit(NCM.high_mv)
     )
     readable = rests.fresh_and_plausible(parked)
-    charged = with_cell_socs(
+    return with_cell_socs(
         rests.settled_frames(readable, rules), read_table(spark, data_dir, "ocv_curves")
     )
+
+
+def new_soc_features(
+    spark: SparkSession,
+    data_dir: str,
+    load_days: Sequence[Day] | None = None,
+    rules: RestRules = RestRules(),
+) -> DataFrame:
+    """The rows of :func:`soc_feature_daily`, with their ``pt``, before they are written."""
+    charged = soc_rest_frames(spark, data_dir, load_days, rules)
     days = features.soc_features(charged, (*VEHICLE_DAY, "car_type"))
-    return _with_partition(days.select(*SOC_FEATURE_COLUMNS))
+    return by_own_day(days.select(*SOC_FEATURE_COLUMNS))
 
 
 def soc_feature_daily(
@@ -86,14 +95,15 @@ def lfp_soc_feature_daily(
     off the plateaus are used.
     """
     frames = read_table(spark, data_dir, "frames", load_days)
-    readable = rests.readable_frames(frames, read_table(spark, data_dir, "pack_models"), rules)
+    models = read_table(spark, data_dir, "pack_models")
+    readable = rests.readable_frames(of_vehicles_with("LFP", frames, models), models, rules)
     steep = off_plateaus(
         of_chemistry(rests.settled_frames(readable, rules), "LFP"),
         read_table(spark, data_dir, "model_ranges"),
     )
     days = features.soc_features(with_cell_socs(steep, read_table(spark, data_dir, "ocv_curves")))
     path = f"{output_folder(spark, output_dir)}/lfp_soc_features"
-    return publish_days(_with_partition(days), path, frames, load_days).drop("pt")
+    return publish_days(by_own_day(days), path, frames, load_days).drop("pt")
 
 
 def soc_deviation_signs(
@@ -118,11 +128,12 @@ def new_temp_features(
     load_days: Sequence[Day] | None = None,
     rules: RestRules = RestRules(),
     probe_columns: int = PROBE_COLUMN_COUNT,
+    all_probes: bool = False,
 ) -> DataFrame:
     """The rows of :func:`temp_feature_daily`, with their ``pt``, before they are written."""
     parked = rests.parked_raw_frames(read_table(spark, data_dir, "raw_frames", load_days), rules)
     resting = rests.fresh_and_plausible(parked)
-    return _with_partition(features.temperature_features(resting, probe_columns))
+    return by_own_day(features.temperature_features(resting, probe_columns, all_probes))
 
 
 def temp_feature_daily(

@@ -49,29 +49,44 @@ def pack_cell_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _merge_late_snapshot(table: ParquetTable, snapshot: DataFrame, so_far: DataFrame) -> None:
+    """Build the periods of the snapshot's vehicles anew, from all snapshots ``so_far``."""
+    vehicles = register.pack_sightings(snapshot).select("vin")
+    sightings = register.pack_sightings(so_far).join(vehicles, "vin", "left_semi")
+    periods = checkpoint(register.pack_periods(sightings))
+    former = table.read().join(vehicles, "vin", "left_semi")
+    table.upsert(periods, PERIOD, superseded=checkpoint(former.unionByName(periods)))
+
+
 def update_pack_periods(vehicle_info: DataFrame, path: str) -> DataFrame:
     """Bring a table of pack periods up to date with the snapshots that it has not seen.
 
-    The first run loads all but the newest snapshot at once; from then on each snapshot is merged
-    by itself, rewriting only the partitions of periods that it changes.
+    The first run loads all but the newest snapshot at once; from then on each snapshot is merged by
+    itself, in whatever order they land, rewriting only the partitions of periods that it changes.
     """
     spark = vehicle_info.sparkSession
+
+    def snapshots(days: list[str]) -> DataFrame:
+        return vehicle_info.where(F.col("pt").isin(days))
+
     days = sorted(row.pt for row in vehicle_info.select("pt").distinct().collect())
-    past = vehicle_info.where(F.col("pt").isin(days[:-1]))
-    periods = register.pack_periods(register.pack_sightings(past))
+    periods = register.pack_periods(register.pack_sightings(snapshots(days[:-1])))
     table = ParquetTable.like(periods, path, "valid_from")
-    progress = f"{path}.merged_until"
+    progress = f"{path}.merged_snapshots"
     if read_note(spark, progress) is None:
         table.replace_partitions(periods)
-        write_note(spark, progress, max(days[:-1], default=""))
-
-    table.finish_upsert()
-    merged_until = read_note(spark, progress)
-    for day in days:
-        if day > merged_until:
-            snapshot = vehicle_info.where(F.col("pt") == day)
-            table.upsert(checkpoint(register.changed_pack_periods(table.read(), snapshot)), PERIOD)
-            write_note(spark, progress, day)
+        write_note(spark, progress, " ".join(days[:-1]))
+
+    table.finish_rewrite()
+    merged = read_note(spark, progress).split()
+    for day in sorted(set(days) - set(merged)):
+        merged.append(day)
+        if day == max(merged):
+            changed = register.changed_pack_periods(table.read(), snapshots([day]))
+            table.upsert(checkpoint(changed), PERIOD)
+        else:
+            _merge_late_snapshot(table, snapshots([day]), snapshots(merged))
+        write_note(spark, progress, " ".join(merged))
     return table.read()
 
 

@@ -6,19 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from celldrift.functions.times import Day
 from celldrift.operators import all_cells
-from celldrift.operators.dedup import days_by_vehicle, distinct_days
+from celldrift.operators.dedup import distinct_days
+from celldrift.operators.joins import lookup
 from celldrift.operators.temperature import worst_probes
 from celldrift.plans.daily import new_soc_features, new_temp_features
 from celldrift.rules import DriftRules
 from celldrift.sources import exports
 from celldrift.sources.schemas import TABLE_SCHEMAS
-from celldrift.sources.sinks import ParquetTable
+from celldrift.sources.sinks import ParquetTable, no_rows
 from celldrift.sources.stages import StageLog
 from celldrift.sources.storage import OwnFolder, checkpoint, day_partitions, output_folder
-from celldrift.sources.tables import read_table, with_typed_date
+from celldrift.sources.tables import file_state, read_table, with_typed_date
 
 __all__ = [
     "soc_history_merge",
@@ -34,20 +36,32 @@ __all__ = [
 HISTORY_PARTITIONS = {"soc_history": ("pt", "car_type"), "temp_history": ("pt",)}
 
 
-def history_table(spark: SparkSession, data_dir: str, folder: str, name: str) -> ParquetTable:
-    """The maintained ``soc_history`` or ``temp_history`` in an output folder."""
-    stored = read_table(spark, data_dir, name)
-    return ParquetTable.like(stored, f"{folder}/{name}", *HISTORY_PARTITIONS[name])
+def history_table(days: DataFrame, folder: str, name: str) -> ParquetTable:
+    """The maintained ``soc_history`` or ``temp_history`` for such days, in an output folder."""
+    return ParquetTable.like(days, f"{folder}/{name}", *HISTORY_PARTITIONS[name])
 
 
 def merge_into_history(new_days: DataFrame, data_dir: str, folder: str, name: str) -> ParquetTable:
-    """Seed a history from the stored one, once, and replace the partitions of the new days."""
+    """Seed a history from the stored one and replace the partitions of the new days.
+
+    It is seeded again only if the stored history has changed, and computed partitions then stay.
+    """
     spark = new_days.sparkSession
-    table = history_table(spark, data_dir, folder, name)
-    stored = distinct_days(read_table(spark, data_dir, name))
-    log = StageLog(spark, f"{table.path}.stages")
-    log.run_once("seed", lambda: table.replace_partitions(stored))
+    table = history_table(new_days, folder, name)
+    partition = F.struct(*table.partition_by)
+    replaced = new_days.select(partition.alias("replaced")).distinct()
+    computed = ParquetTable.like(replaced, f"{table.path}.computed")
+    stored = read_table(spark, data_dir, name)
+
+    def seed() -> None:
+        labelled = stored.withColumn("replaced", partition)
+        days = distinct_days(lookup(labelled, computed.read(), "replaced", "left_anti"))
+        shape = no_rows(spark, table.schema)
+        table.replace_partitions(shape.unionByName(days, allowMissingColumns=True))
+
+    StageLog(spark, f"{table.path}.stages").run_once("seed", seed, file_state(stored))
     table.replace_partitions(new_days)
+    computed.append_missing(replaced, ["replaced"])
     return table
 
 
@@ -62,7 +76,7 @@ def soc_history_merge(
     Each pair of day and car type among the new rows is replaced as a whole, so any day can be
     computed again without leaving repeats.
     """
-    new_days = new_soc_features(spark, data_dir, load_days)
+    new_days = checkpoint(new_soc_features(spark, data_dir, load_days))
     folder = output_folder(spark, output_dir)
     return merge_into_history(new_days, data_dir, folder, "soc_history").read()
 
@@ -73,8 +87,11 @@ def temp_history_merge(
     output_dir: str | None = None,
     load_days: Sequence[Day] | None = None,
 ) -> DataFrame:
-    """Merge newly computed temperature features into ``temp_history``, replacing their days."""
-    new_days = new_temp_features(spark, data_dir, load_days)
+    """Merge newly computed temperature features into ``temp_history``, replacing their days.
+
+    The probes of a pack that has more than the history has columns are kept in ``more_probes``.
+    """
+    new_days = checkpoint(new_temp_features(spark, data_dir, load_days, all_probes=True))
     folder = output_folder(spark, output_dir)
     return merge_into_history(new_days, data_dir, folder, "temp_history").read()
 
@@ -92,20 +109,31 @@ def retain_last_partitions(
 ) -> DataFrame:
     """Cut a copy of the history down to its newest day partitions, and report on every partition.
 
-    The copy is a new ``retained_history-*`` folder. The input is never changed.
+    The copy is a ``retained_history-*`` folder, and the report the table ``retention_report``. A
+    second run finds both and removes nothing. Only a changed input or ``keep`` leads to a new copy,
+    as the job never deletes what an earlier run made. The input is never changed.
     """
     history = read_table(spark, data_dir, "soc_history")
-    copy = OwnFolder(spark, output_folder(spark, output_dir), "retained_history")
-    table = ParquetTable.like(history, copy.path, "pt")
-    table.replace_partitions(history)
-    # Counted now, since the rows of the expired partitions are about to go.
-    sizes = checkpoint(
-        table.read()
-        .groupBy("pt")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("vin").alias("vehicles"))
-    )
-    kept = ~F.col("pt").isin(expire_partitions(copy, keep))
-    return sizes.select("pt", kept.alias("kept"), "row_count", "vehicles")
+    folder = output_folder(spark, output_dir)
+    columns = "pt string, kept boolean, row_count long, vehicles long"
+    report = ParquetTable(spark, f"{folder}/retention_report", StructType.fromDDL(columns))
+
+    def copy_and_cut() -> None:
+        copy = OwnFolder(spark, folder, "retained_history")
+        table = ParquetTable.like(history, copy.path, "pt")
+        table.replace_partitions(history)
+        # Counted now, since the rows of the expired partitions are about to go.
+        sizes = checkpoint(
+            table.read()
+            .groupBy("pt")
+            .agg(F.count("*").alias("row_count"), F.count_distinct("vin").alias("vehicles"))
+        )
+        kept = ~F.col("pt").isin(expire_partitions(copy, keep))
+        report.replace_partitions(sizes.withColumn("kept", kept))
+
+    log = StageLog(spark, f"{report.path}.stages")
+    log.run_once("retention", copy_and_cut, file_state(history), keep)
+    return report.read()
 
 
 def cell_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,7 +143,7 @@ def cell_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     history = read_table(spark, data_dir, "soc_history").drop("pt")
     count = exports.cell_column_count(history, "delta_soc")
-    wide = exports.with_cell_columns(days_by_vehicle(history), "delta_soc", count)
+    wide = exports.with_cell_columns(distinct_days(history), "delta_soc", count)
     folder = OwnFolder(spark, output_folder(spark, output_dir), "soc_features_csv").path
     exports.append_csv(wide, folder)
     delivered = exports.read_csv(spark, folder, wide.schema)
@@ -136,7 +164,7 @@ def outlier_cells(
     ``soc_features_json-*`` folder.
     """
     if json_dir is None:
-        history = days_by_vehicle(read_table(spark, data_dir, "soc_history"))
+        history = distinct_days(read_table(spark, data_dir, "soc_history"))
         json_dir = OwnFolder(spark, output_folder(spark, output_dir), "soc_features_json").path
         exports.append_json_lines(history, json_dir)
 

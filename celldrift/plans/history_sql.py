@@ -1,6 +1,6 @@
 """The results of the history jobs, stated for DuckDB."""
 
-from celldrift.plans.daily_sql import SOC_FEATURE_DAILY, TEMP_FEATURE_DAILY
+from celldrift.plans.daily_sql import SOC_FEATURE_DAILY, TEMP_FEATURE_DAILY, resting_raw_frames
 from celldrift.plans.drift_sql import day_reaching_30, trend_of
 from celldrift.plans.shared_sql import PROBE_LIST, SOC_DAYS, SOC_VALUES, TEMPERATURE_DAYS, snapped
 
@@ -14,10 +14,17 @@ SOC_HISTORY_MERGE = f"""
     UNION ALL SELECT * FROM fresh"""
 
 TEMP_HISTORY_MERGE = f"""
-    WITH fresh AS MATERIALIZED (
-        SELECT *, strftime(stat_date, '%Y%m%d') AS pt FROM ({TEMP_FEATURE_DAILY}))
-    SELECT * EXCLUDE (max_diff) FROM ({TEMPERATURE_DAYS}) WHERE pt NOT IN (SELECT pt FROM fresh)
-    UNION ALL SELECT * FROM fresh"""
+    WITH later_probes AS (
+        SELECT vin, stat_date, list(mean ORDER BY probe) AS more_probes
+        FROM (SELECT vin, stat_date, probe, avg(temp_units[probe] - middle) AS mean
+              FROM (SELECT *, unnest(range(33, probes + 1)) AS probe FROM ({resting_raw_frames(0)}))
+              GROUP BY ALL)
+        GROUP BY ALL),
+    fresh AS MATERIALIZED (
+        SELECT *, strftime(stat_date, '%Y%m%d') AS pt
+        FROM ({TEMP_FEATURE_DAILY}) LEFT JOIN later_probes USING (vin, stat_date))
+    SELECT * FROM fresh UNION ALL BY NAME
+    SELECT * EXCLUDE (max_diff) FROM ({TEMPERATURE_DAYS}) WHERE pt NOT IN (SELECT pt FROM fresh)"""
 
 RETAIN_LAST_PARTITIONS = """
     SELECT pt, row_number() OVER (ORDER BY pt DESC) <= 90 AS kept, count(*) AS row_count,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celldrift.functions.messages import severity
@@ -37,12 +37,22 @@ __all__ = [
 
 ONE_DAY = timedelta(days=1)
 
+SOC_SUSPECT_COLUMNS = (
+    *VEHICLE_DAY,
+    "start_mileage",
+    "end_mileage",
+    "num",
+    "delta_soc",
+    "max_diff",
+    "car_type",
+)
 
-def new_soc_suspects(history: DataFrame, run_day: date, rule: SuspectRule) -> DataFrame:
+
+def new_soc_suspects(
+    history: DataFrame, run_day: date, rule: SuspectRule, prefer: Column | None = None
+) -> DataFrame:
     """The rows of :func:`soc_car_filter`, from a history with ``max_diff``."""
-    return suspect_history(history, run_day, rule).select(
-        *VEHICLE_DAY, "start_mileage", "end_mileage", "num", "delta_soc", "max_diff", "car_type"
-    )
+    return suspect_history(history, run_day, rule, prefer).select(*SOC_SUSPECT_COLUMNS)
 
 
 def new_temp_suspects(history: DataFrame, run_day: date, rule: SuspectRule) -> DataFrame:
@@ -133,7 +143,7 @@ def temp_car_filter(
     Replaces the partition of ``temp_suspects`` for the day before the run.
     """
     history, day = read_history(spark, data_dir, "temp_history", run_day)
-    suspects = suspect_history(with_temperature_peak(history), day, rule).drop("pt")
+    suspects = new_temp_suspects(history, day, rule)
     return publish_run(suspects, f"{output_folder(spark, output_dir)}/temp_suspects", day - ONE_DAY)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from celldrift.functions.times import Day, as_partition
 from celldrift.session import default_setting
 from celldrift.sources import storage
-from celldrift.sources.tables import of_load_days
+from celldrift.sources.tables import is_real_day, of_load_days
 
 # Spark names a folder alike for empty and for null text, and not every file system keeps
 # non-ASCII names. So this partition column is URL-encoded, with a mark for empty text.
@@ -70,6 +70,10 @@ class ParquetTable:
         """All rows, with the columns in their written order; none before the first write."""
         return self._read([self.path] if self.exists() else [])
 
+    def read_partitions(self, covering: DataFrame) -> DataFrame:
+        """The partitions that the rows of ``covering`` fall in. No other is even listed."""
+        return self._read(self._stored_folders(covering))
+
     def replace_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
         """Replace the partitions that the rows fall in; all others stay.
 
@@ -101,22 +105,28 @@ class ParquetTable:
         """Drop the stored rows whose keys are in ``superseded``, by default ``rows``; add ``rows``.
 
         ``superseded`` also holds the partition columns and includes the keys of ``rows``. Only
-        its partitions are rewritten. They are staged beside the table first, so that rows which
-        merely share a partition cannot be lost to a stop in mid-write.
+        its partitions are rewritten.
         """
         superseded = rows if superseded is None else superseded
-        self.finish_upsert()
+        self.finish_rewrite()
         folders = self._stored_folders(superseded)
         merged = self._read(folders).join(superseded, list(keys), "left_anti").unionByName(rows)
-        if not folders:
+        if folders:
+            self.rewrite(merged, superseded)
+        else:
             self.append(merged)
-            return
-        merged.write.parquet(self._staging_folder, mode="overwrite")
+
+    def rewrite(self, rows: DataFrame, covering: DataFrame) -> None:
+        """Like :meth:`replace_partitions`, for rows that are computed from those partitions.
+
+        They are staged beside the table first, so that none can be lost to a stop in mid-write.
+        """
+        rows.write.parquet(self._staging_folder, mode="overwrite")
         storage.write_note(self.spark, self._staging_note, _STAGED)
-        self._publish_staged(superseded)
+        self._publish_staged(covering)
 
-    def finish_upsert(self) -> None:
-        """Publish what an interrupted upsert had staged, if anything."""
+    def finish_rewrite(self) -> None:
+        """Publish what an interrupted rewrite had staged, if anything."""
         if storage.read_note(self.spark, self._staging_note) == _STAGED:
             self._publish_staged()
 
@@ -194,21 +204,39 @@ def publish_days(
     return of_load_days(table.read(), load_days)
 
 
-def publish_run(rows: DataFrame, path: str, day: Day) -> DataFrame:
-    """Make the rows the ``pt`` partition of a day, and return it as stored.
+def _partition_rows(spark: SparkSession, days: Sequence[Day]) -> DataFrame:
+    """One row with the ``pt`` of each day."""
+    values = F.lit([as_partition(day) for day in days]).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(values).alias("pt"))
+
+
+def publish_runs(rows: DataFrame, path: str, days: Sequence[Day]) -> DataFrame:
+    """Make the rows the ``pt`` partitions of some days, and return those as stored.
 
     A run without rows leaves an empty partition, which tells it from a run that never happened.
+    A run on an empty input has no day, and writes nothing.
     """
-    spark, pt = rows.sparkSession, as_partition(day)
-    dated = rows.withColumn("pt", F.lit(pt))
-    covering = spark.range(1).withColumn("pt", F.lit(pt))
-    ParquetTable.like(dated, path, "pt", rebalance=False).replace_partitions(dated, covering)
-    if not storage.exists(spark, f"{path}/pt={pt}"):
-        no_rows(spark, dated.schema).drop("pt").write.parquet(f"{path}/pt={pt}")
-    return read_run(spark, path, day)
-
-
-def read_run(spark: SparkSession, path: str, day: Day) -> DataFrame:
-    """The partition written by :func:`publish_run`."""
-    pt = as_partition(day)
-    return spark.read.parquet(f"{path}/pt={pt}").withColumn("pt", F.lit(pt))
+    spark = rows.sparkSession
+    if not (days := list(filter(is_real_day, days))):
+        return no_rows(spark, rows.schema)
+    table = ParquetTable.like(rows, path, "pt", rebalance=len(days) > 1)
+    table.replace_partitions(rows, _partition_rows(spark, days))
+    for pt in map(as_partition, days):
+        if not storage.exists(spark, f"{path}/pt={pt}"):
+            no_rows(spark, rows.schema).drop("pt").write.parquet(f"{path}/pt={pt}")
+    return read_runs(spark, path, days, rows.drop("pt").schema)
+
+
+def publish_run(rows: DataFrame, path: str, day: Day) -> DataFrame:
+    """:func:`publish_runs` for the rows of one day, which need no ``pt``."""
+    return publish_runs(rows.withColumn("pt", F.lit(as_partition(day))), path, [day])
+
+
+def read_runs(
+    spark: SparkSession, path: str, days: Sequence[Day], schema: StructType | None = None
+) -> DataFrame:
+    """Partitions written by :func:`publish_runs`. It is an error if one is missing."""
+    folders = [f"{path}/pt={as_partition(day)}" for day in days]
+    fields = (schema or spark.read.parquet(folders[0]).schema).fields
+    reader = spark.read.schema(StructType([*fields]).add("pt", "string"))
+    return reader.option("basePath", path).parquet(*folders)

@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from celldrift.sources import storage
 
-_FINISHED = "finished"
-
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
 class StageLog:
-    """One note per finished stage, in ``folder``."""
+    """One note per stage in ``folder``, which says what its output was last computed from."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._previous_note = ""
 
-    def run_once(self, stage: str, work: Callable[[], object]) -> None:
-        """Do the work unless it has finished before.
+    def run_once(self, stage: str, work: Callable[[], object], *inputs: object) -> None:
+        """Do the work unless it has finished with the same ``inputs`` since the stage before it.
 
         The note is written last, so interrupted work is done again in full before any later
         stage reads its output. The work must be safe to repeat.
         """
-        note = f"{self.folder}/{stage}"
-        if storage.read_note(self.spark, note) == _FINISHED:
-            logger.info("Skipping the finished stage %s", note)
-            return
-        logger.info("Running the stage %s", note)
-        work()
-        storage.write_note(self.spark, note, _FINISHED)
+        path = f"{self.folder}/{stage}"
+        origin = hashlib.sha256(repr((self._previous_note, inputs)).encode()).hexdigest()
+        note = storage.read_note(self.spark, path) or ""
+        if note.startswith(origin):
+            logger.info("Skipping the finished stage %s", path)
+        else:
+            logger.info("Running the stage %s", path)
+            if note:
+                storage.write_note(self.spark, path, "")
+            work()
+            note = f"{origin} {uuid.uuid4()}"
+            storage.write_note(self.spark, path, note)
+        self._previous_note = note

@@ -6,6 +6,7 @@ Each is ``<data_dir>/<name>.parquet``, a file or a folder of any layout. A ``dat
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -15,9 +16,18 @@ from pyspark.sql.types import StructType
 
 from celldrift.functions.times import Day, as_date, as_partition
 from celldrift.sources.schemas import TABLE_SCHEMAS
+from celldrift.sources.storage import day_partitions
 
 CATALOG_PREFIX = "catalog:"
 
+# The newest day of an empty table. Nothing is published for it.
+NO_DAY = date(1900, 7, 1)
+
+
+def is_real_day(day: Day) -> bool:
+    """False for ``NO_DAY`` and the run days that are derived from it."""
+    return as_date(day).year != NO_DAY.year
+
 
 def catalog_name(data_dir: str, name: str) -> str | None:
     """A table's name in the catalog, if that is where the tables are."""
@@ -55,10 +65,30 @@ def with_typed_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("stat_date", F.to_date("stat_date"))
 
 
+def file_state(*tables: DataFrame) -> int | None:
+    """A number that changes when a file behind the rows is added, removed or rewritten."""
+    files = (rows.metadataColumn("_metadata") for rows in tables)
+    marks = (
+        rows.select(F.xxhash64(file.file_path, file.file_size, file.file_modification_time))
+        for rows, file in zip(tables, files)
+    )
+    distinct = functools.reduce(DataFrame.union, marks).toDF("mark").distinct()
+    return distinct.agg(F.bit_xor("mark")).first()[0]
+
+
 def latest_day(rows: DataFrame) -> date:
-    """The day of a table's newest partition; today for an empty table."""
+    """The day of the rows' newest partition; ``NO_DAY`` without rows."""
     newest = rows.select("pt").orderBy(F.desc("pt")).first()
-    return as_date(newest.pt) if newest else date.today()
+    return as_date(newest.pt) if newest else NO_DAY
+
+
+def newest_load_day(spark: SparkSession, data_dir: str, name: str) -> date:
+    """:func:`latest_day` of a table. Of a folder of day partitions, only the newest is opened."""
+    if not catalog_name(data_dir, name):
+        for pt in reversed(day_partitions(spark, table_path(data_dir, name))):
+            if not read_table(spark, data_dir, name, [pt]).isEmpty():
+                return as_date(pt)
+    return latest_day(read_table(spark, data_dir, name))
 
 
 def history_before(history: DataFrame, run_day: Day | None) -> tuple[DataFrame, date]:
@@ -71,4 +101,5 @@ def read_history(
     spark: SparkSession, data_dir: str, name: str, run_day: Day | None = None
 ) -> tuple[DataFrame, date]:
     """:func:`history_before` on a stored history table."""
+    run_day = run_day or newest_load_day(spark, data_dir, name) + timedelta(days=1)
     return history_before(read_table(spark, data_dir, name), run_day)
