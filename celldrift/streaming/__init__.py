@@ -1,4 +1,4 @@
-"""Structured Streaming jobs. They keep plain Parquet tables current as files arrive.
+"""Structured Streaming jobs. They keep Parquet tables current as files arrive.
 
 By default a job works off the files that are there, stops and returns its table; started again
 with the same ``output_dir`` it takes up only new files. ``StreamOptions`` makes it run on.

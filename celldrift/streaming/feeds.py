@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celldrift.operators.dedup import with_reading
+from celldrift.operators.dedup import keep_first, with_reading
 from celldrift.operators.frames import timely_frames, with_times
+from celldrift.operators.joins import lookup
 from celldrift.session import cached
 from celldrift.sources.records import decode_frames
 from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.storage import output_folder
-from celldrift.streaming.runner import StreamOptions, read_stream, run_stream, with_day_watermark
+from celldrift.streaming.runner import StreamOptions, apply_changes, read_stream, run_stream
 
 __all__ = ["stream_record_ingest", "stream_dedup_sleeping"]
 
@@ -90,19 +91,20 @@ def stream_dedup_sleeping(
     output_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append each distinct reading of a vehicle-day to ``fresh_frames`` when it first arrives."""
+    """Append each distinct reading of a vehicle-day to ``fresh_frames`` when it first arrives.
+
+    The table itself remembers the readings, by their fingerprints, so there is no state to expire.
+    """
     path = f"{output_folder(spark, output_dir)}/fresh_frames"
-    frames = timely_frames(read_stream(spark, data_dir, "frames", options))
-    fresh = (
-        with_day_watermark(with_reading(frames), options)
-        .select(*FRESH_FRAME_COLUMNS, "day_end", "reading")
-        .dropDuplicates(["vin", "day_end", "reading"])
-        .select(*FRESH_FRAME_COLUMNS)
-    )
-    table = ParquetTable.like(_tagged(fresh, 0), path, "pt", "batch_id")
+    frames = with_reading(timely_frames(read_stream(spark, data_dir, "frames", options)))
+    frames = frames.select(*FRESH_FRAME_COLUMNS, "reading")
+    table = ParquetTable.like(frames, path, "pt")
+    keys = ["vin", "pt", "reading"]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(_tagged(batch, batch_id))
+        days = batch.select("vin", "pt").distinct()
+        passed = lookup(table.read_partitions(days), days, days.columns, "left_semi", "reading")
+        table.append(keep_first(batch, keys, "rowkey").join(passed, keys, "left_anti"))
 
-    run_stream(fresh.writeStream.foreachBatch(store), path, options)
-    return table.read().drop("batch_id")
+    apply_changes(frames, store, path, options)
+    return table.read().drop("reading")

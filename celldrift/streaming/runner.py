@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from celldrift.functions.times import SECONDS_PER_DAY
 from celldrift.session import cached
 from celldrift.sources import storage
 from celldrift.sources.schemas import TABLE_SCHEMAS
@@ -19,20 +18,16 @@ from celldrift.sources.tables import catalog_name, table_path, with_typed_date
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a stream is paced, and how long it remembers.
+    """How a stream is paced.
 
     ``files_per_batch`` limits a batch. With an ``interval`` such as ``"10 minutes"`` the job
-    keeps running and starts a batch that often.
-
-    ``forget_after``, such as ``"10 days"``, drops the state of days that far behind the newest and
-    ignores their stragglers, which Spark counts as ``numRowsDroppedByWatermark``. A job that keeps
-    running needs it, to bound its state. Leave it out when working off files in no particular
-    order, where any day may still come.
+    keeps running and starts a batch that often. Every ``compact_every``-th batch clears the
+    partitions that it touches of superseded rows; with 1, no reader ever sees one.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    forget_after: str | None = None
+    compact_every: int = 24
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
@@ -50,15 +45,6 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOp
     return with_typed_date(reader.schema(TABLE_SCHEMAS[name]).parquet(path))
 
 
-def with_day_watermark(frames: DataFrame, options: StreamOptions) -> DataFrame:
-    """Add ``day_end``. State that is keyed by it expires as ``forget_after`` says."""
-    if options.interval and not options.forget_after:
-        raise ValueError("A stream that keeps running needs forget_after to bound its state.")
-    day_end = F.timestamp_seconds((F.unix_date("stat_date").cast("bigint") + 1) * SECONDS_PER_DAY)
-    frames = frames.withColumn("day_end", day_end)
-    return frames.withWatermark("day_end", options.forget_after) if options.forget_after else frames
-
-
 def run_stream(writer: DataStreamWriter, table_dir: str, options: StreamOptions) -> None:
     """Run a stream with its checkpoint beside the table that it feeds."""
     writer = writer.option("checkpointLocation", f"{table_dir}.checkpoint")
@@ -73,16 +59,19 @@ def run_stream(writer: DataStreamWriter, table_dir: str, options: StreamOptions)
 
 
 def apply_changes(
-    changes: DataFrame, apply: Callable[[DataFrame], None], table_dir: str, options: StreamOptions
+    changes: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    table_dir: str,
+    options: StreamOptions,
 ) -> None:
-    """Hand each batch's new or changed rows to ``apply``, which must be safe to repeat."""
+    """Hand each batch's rows and its id to ``apply``, which must be safe to repeat."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 fails to cache a batch that comes out of a sort, unless it is projected first.
         with cached(batch.withColumn("batch_id", F.lit(batch_id))) as rows:
             # Computing all of it commits the stream's state, whichever part ``apply`` reads.
             if rows.count():
-                apply(rows.drop("batch_id"))
+                apply(rows.drop("batch_id"), batch_id)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_batch)
     run_stream(writer, table_dir, options)

@@ -19,10 +19,10 @@ from celldrift.operators.rests import is_parked
 from celldrift.operators.runs import VEHICLE_DAY
 from celldrift.rules import RestRules
 from celldrift.session import cached
-from celldrift.sources.sinks import ParquetTable
-from celldrift.sources.storage import output_folder
-from celldrift.streaming.runner import StreamOptions, apply_changes, read_stream
-from celldrift.streaming.vehicle_days import frames_of, touched_days
+from celldrift.sources.storage import checkpoint, output_folder
+from celldrift.streaming.keyed_table import KeyedTable
+from celldrift.streaming.runner import StreamOptions, read_stream
+from celldrift.streaming.vehicle_days import refresh_touched_days
 
 __all__ = ["stream_rest_sessions"]
 
@@ -61,32 +61,47 @@ def _touches_midnight(gap_s: int) -> Column:
     )
 
 
-def _chains_through(new_edges: DataFrame, all_edges: DataFrame, gap_s: int) -> DataFrame:
-    """The numbered midnight pieces, old and new, of every session that has a new one."""
-    numbered = _numbered(all_edges.join(new_edges, "vin", "left_semi"), ["vin"], gap_s)
-    touched = numbered.join(new_edges, list(SESSION_KEY), "left_semi")
-    return numbered.join(touched, ["vin", "session_no"], "left_semi")
+def _chains_through(new_edges: DataFrame, edges: KeyedTable, gap_s: int) -> DataFrame:
+    """The numbered midnight pieces, old and new, of every session that has a new one.
+
+    Only the days around the new pieces are read, and more while a session may reach beyond them.
+    """
+    reach = 2
+    while True:
+        around = F.sequence(F.lit(-reach), F.lit(reach))
+        days = F.explode(F.transform(around, lambda offset: F.date_add("stat_date", offset)))
+        scope = new_edges.select("vin", days.alias("stat_date")).distinct()
+        numbered = _numbered(edges.read(scope), ["vin"], gap_s)
+        touched = numbered.join(new_edges, list(SESSION_KEY), "left_semi")
+        chains = checkpoint(numbered.join(touched, ["vin", "session_no"], "left_semi"))
+        if chains.groupBy("vin", "session_no").count().where(F.col("count") > reach).isEmpty():
+            return chains
+        reach *= 4
 
 
 def _refresh(
-    days: DataFrame, sessions: ParquetTable, edges: ParquetTable, rules: RestRules
+    days: DataFrame,
+    frames: DataFrame,
+    batch_id: int,
+    sessions: KeyedTable,
+    edges: KeyedTable,
+    rules: RestRules,
 ) -> None:
-    """Bring the sessions and their midnight pieces up to date with the touched vehicle-days.
-
-    Sessions only grow, so a superseded one starts at a frame or piece of its successor.
-    """
-    frames = frames_of(days)
+    """Bring the sessions and their midnight pieces up to date with the touched vehicle-days."""
     at_midnight = _touches_midnight(rules.gap_s)
-    with cached(_fused(_numbered(frames, VEHICLE_DAY, rules.gap_s), VEHICLE_DAY)) as pieces:
-        current, superseded = pieces.where(~at_midnight), frames.select(*SESSION_KEY)
-        new_edges = pieces.where(at_midnight)
+    numbered = _numbered(frames.distinct(), VEHICLE_DAY, rules.gap_s)
+    with cached(_fused(numbered, VEHICLE_DAY)) as pieces:
+        current, new_edges = pieces.where(~at_midnight), pieces.where(at_midnight)
         if new_edges.count():
-            edges.upsert(new_edges, VEHICLE_DAY)
-            chains = _chains_through(new_edges, edges.read(), rules.gap_s)
-            current = current.unionByName(_fused(chains, ["vin"]))
-            superseded = superseded.unionByName(chains.select(*SESSION_KEY))
+            edges.replace(new_edges, batch_id, scope=days)
+            chains = _chains_through(new_edges, edges, rules.gap_s)
+            # On the other days of a chain, the sessions that are no part of it stay as they are.
+            other_days = chains.select(*VEHICLE_DAY).subtract(days)
+            unaffected = sessions.read(other_days).join(chains, list(SESSION_KEY), "left_anti")
+            current = current.unionByName(_fused(chains, ["vin"])).unionByName(unaffected)
+            days = other_days.union(days)
         long_enough = F.expr("end_s - start_s") > rules.longer_than_s
-        sessions.upsert(current.where(long_enough), SESSION_KEY, superseded)
+        sessions.replace(current.where(long_enough), batch_id, scope=days)
 
 
 def stream_rest_sessions(
@@ -99,7 +114,7 @@ def stream_rest_sessions(
 ) -> DataFrame:
     """Keep the parked periods of over 30 seconds in ``rest_sessions``, by sending time.
 
-    A late frame extends or joins sessions, also across midnight, and their old rows are removed.
+    A late frame extends or joins sessions, also across midnight, and their old rows are withdrawn.
     """
     frames = read_stream(spark, data_dir, "frames", options).where(is_parked(rules))
     spans = timely_frames(frames, max_delay_days).selectExpr(
@@ -112,8 +127,10 @@ def stream_rest_sessions(
         "max_vofcells AS highest_cell_v",
     )
     path = f"{output_folder(spark, output_dir)}/rest_sessions"
-    sessions = ParquetTable.like(spans.drop("rowkey"), path, "stat_date")
-    edges = ParquetTable.like(spans.drop("rowkey"), f"{path}.midnight_pieces", "stat_date")
+    sessions, edges = (
+        KeyedTable.like(spans.drop("rowkey"), folder, SESSION_KEY, options.compact_every)
+        for folder in (path, f"{path}.midnight_pieces")
+    )
     refresh = functools.partial(_refresh, sessions=sessions, edges=edges, rules=rules)
-    apply_changes(touched_days(spans, options), refresh, path, options)
+    refresh_touched_days(spans, refresh, path, options)
     return sessions.read().drop("stat_date")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from celldrift.functions import arrays
 from celldrift.functions.packs import coded_capacity_ah
 from celldrift.operators.alarms import alarmed_days, with_alarm
+from celldrift.operators.dedup import distinct_frames
 from celldrift.operators.features import probe_features
 from celldrift.operators.frames import MAX_DELAY_DAYS, timely_frames
 from celldrift.operators.models import of_monitored_models
@@ -23,7 +24,7 @@ from celldrift.streaming.vehicle_days import keep_current
 __all__ = ["stream_pack_voltage_alarm", "stream_temp_feature_daily", "stream_current_steps"]
 
 # What must be kept of a parked frame to decide, later, whether it counts.
-_PARKED_STATE = (*VEHICLE_DAY, "rowkey", "plausible", "reading")
+_PARKED_COLUMNS = (*VEHICLE_DAY, "rowkey", "plausible", "reading")
 
 
 def stream_pack_voltage_alarm(
@@ -42,8 +43,9 @@ def stream_pack_voltage_alarm(
         read_stream(spark, data_dir, "frames", options), read_table(spark, data_dir, "pack_models")
     )
     return keep_current(
-        with_alarm(parked_frames(frames, rules), NCM).select(*_PARKED_STATE, "alarm"),
+        with_alarm(parked_frames(frames, rules), NCM).select(*_PARKED_COLUMNS, "alarm"),
         lambda parked: alarmed_days(fresh_and_plausible(parked), alarm_rule),
+        "alarm",
         f"{output_folder(spark, output_dir)}/live_pack_alarms",
         options,
     )
@@ -60,8 +62,9 @@ def stream_temp_feature_daily(
     """Keep each probe's daily deviation current in ``live_temp_features``, late frames included."""
     raw = read_stream(spark, data_dir, "raw_frames", options)
     return keep_current(
-        parked_raw_frames(raw, rules, max_delay_days).select(*_PARKED_STATE, "temp_units"),
+        parked_raw_frames(raw, rules, max_delay_days).select(*_PARKED_COLUMNS, "temp_units"),
         lambda parked: probe_features(fresh_and_plausible(parked)),
+        "probe",
         f"{output_folder(spark, output_dir)}/live_temp_features",
         options,
     )
@@ -69,7 +72,7 @@ def stream_temp_feature_daily(
 
 def _step_resistances(frames: DataFrame) -> DataFrame:
     adjacent = F.expr("abs(next_epoch_s - epoch_s)") < FRAME_GAP_S
-    return with_resistance(current_steps(frames).where(adjacent)).select(
+    return with_resistance(current_steps(distinct_frames(frames)).where(adjacent)).select(
         "rowkey",
         "next_rowkey",
         *VEHICLE_DAY,
@@ -99,4 +102,4 @@ def stream_current_steps(
         .select(*VEHICLE_DAY, "rowkey", "epoch_s", "total_current", "capacity_ah", "vol_units")
     )
     path = f"{output_folder(spark, output_dir)}/live_current_steps"
-    return keep_current(frames, _step_resistances, path, options).drop("stat_date")
+    return keep_current(frames, _step_resistances, "rowkey", path, options).drop("stat_date")

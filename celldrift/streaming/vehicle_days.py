@@ -1,8 +1,9 @@
 """Incremental upkeep of anything that is computed from the frames of one vehicle-day.
 
 A late frame can change a day in any way: displace a stale repeat, split a pair, join two
-sessions. So the state store keeps the few needed columns of each vehicle-day's frames, and every
-batch recomputes just the vehicle-days that it touched, with the operators of the batch jobs.
+sessions. So each batch appends the few needed columns of its frames to a log that is partitioned by
+day, and recomputes just the vehicle-days that it touched, with the operators of the batch jobs.
+There is no streaming state to expire, and so no watermark that could drop a frame.
 """
 
 from __future__ import annotations
@@ -10,40 +11,51 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from celldrift.operators.joins import lookup
 from celldrift.operators.runs import VEHICLE_DAY
 from celldrift.sources.sinks import ParquetTable, no_rows
-from celldrift.streaming.runner import StreamOptions, apply_changes, with_day_watermark
+from celldrift.streaming.keyed_table import KeyedTable
+from celldrift.streaming.runner import StreamOptions, apply_changes
 
 
-def touched_days(frames: DataFrame, options: StreamOptions) -> DataFrame:
-    """Per batch, the vehicle-days that received frames, each with all its ``frames`` so far.
+def refresh_touched_days(
+    frames: DataFrame,
+    refresh: Callable[[DataFrame, DataFrame, int], None],
+    path: str,
+    options: StreamOptions,
+) -> None:
+    """Per batch, call ``refresh`` with its vehicle-days, all their frames so far, and its id.
 
-    Copies collapse before the shuffle, and a vehicle sends one frame a second at most.
+    The frames may hold copies, as the input may; a repeated batch only adds more of them.
     """
-    frame = F.struct(*(name for name in frames.columns if name not in VEHICLE_DAY))
-    days = with_day_watermark(frames, options).groupBy(*VEHICLE_DAY, "day_end")
-    return days.agg(F.collect_set(frame).alias("frames")).drop("day_end")
+    log = ParquetTable.like(frames, f"{path}.frames", "stat_date")
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch)
+        days = batch.select(*VEHICLE_DAY).distinct()
+        so_far = lookup(log.read_partitions(days), days, VEHICLE_DAY, "left_semi", "rowkey")
+        refresh(days, so_far, batch_id)
 
-def frames_of(days: DataFrame) -> DataFrame:
-    """The distinct frames of a batch of :func:`touched_days`."""
-    return days.select(*VEHICLE_DAY, F.inline("frames"))
+    apply_changes(frames, apply, path, options)
 
 
 def keep_current(
-    frames: DataFrame, compute: Callable[[DataFrame], DataFrame], path: str, options: StreamOptions
+    frames: DataFrame,
+    compute: Callable[[DataFrame], DataFrame],
+    key: str,
+    path: str,
+    options: StreamOptions,
 ) -> DataFrame:
-    """Keep ``compute(frames)`` in a table partitioned by day, and return that table.
+    """Keep ``compute(frames)``, which has one row per vehicle-day and ``key``, in a table.
 
-    All rows of a touched vehicle-day are replaced, so those that no longer hold disappear.
+    Rows of a touched vehicle-day that no longer hold are withdrawn. Returns the table.
     """
-    no_frames = no_rows(frames.sparkSession, frames.schema)
-    table = ParquetTable.like(compute(no_frames), path, "stat_date")
+    shape = compute(no_rows(frames.sparkSession, frames.schema))
+    table = KeyedTable.like(shape, path, (*VEHICLE_DAY, key), options.compact_every)
 
-    def refresh(days: DataFrame) -> None:
-        table.upsert(compute(frames_of(days)), VEHICLE_DAY, superseded=days)
+    def refresh(days: DataFrame, so_far: DataFrame, batch_id: int) -> None:
+        table.replace(compute(so_far), batch_id, scope=days)
 
-    apply_changes(touched_days(frames, options), refresh, path, options)
+    refresh_touched_days(frames, refresh, path, options)
     return table.read()

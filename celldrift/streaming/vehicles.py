@@ -15,17 +15,11 @@ from celldrift.rules import SuspectRule
 from celldrift.sources import storage
 from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.tables import latest_day
+from celldrift.streaming.keyed_table import KeyedTable
 from celldrift.streaming.runner import StreamOptions, apply_changes, read_stream
 
 __all__ = ["stream_latest_vehicle_state", "stream_suspect_watchlist"]
 
-# An upsert rewrites whole partitions, so these tables are divided by a hash of the vin.
-VIN_BUCKETS = 16
-
-
-def _with_bucket(vehicles: DataFrame) -> DataFrame:
-    return vehicles.withColumn("bucket", F.pmod(F.hash("vin"), F.lit(VIN_BUCKETS)))
-
 
 def stream_latest_vehicle_state(
     spark: SparkSession,
@@ -36,7 +30,7 @@ def stream_latest_vehicle_state(
     """Keep every vehicle's newest frame and newest credible mileage in ``vehicle_state``.
 
     Frames dated ahead of their arrival are ignored, as one would outrank all real ones for good.
-    The state holds one row per vehicle.
+    The state holds one small row per vehicle, and a batch writes only the vehicles that it saw.
     """
     frames = with_delay(read_stream(spark, data_dir, "frames", options)).where("delay_days >= 0")
     recency = ("sending_time", "rowkey")
@@ -46,12 +40,12 @@ def stream_latest_vehicle_state(
         F.max(F.when(F.col("mileage") > 0, F.struct(*recency, "mileage"))).alias("odometer"),
     )
     newest = (f"newest.{name}" for name in ("rowkey", "sending_time", *reported))
-    states = _with_bucket(vehicles.select("vin", *newest, "odometer.mileage"))
+    states = vehicles.select("vin", *newest, "odometer.mileage")
 
     path = f"{storage.output_folder(spark, output_dir)}/vehicle_state"
-    table = ParquetTable.like(states, path, "bucket")
-    apply_changes(states, lambda changed: table.upsert(changed, ["vin"]), path, options)
-    return table.read().drop("bucket")
+    table = KeyedTable.like(states, path, ["vin"], options.compact_every)
+    apply_changes(states, table.put, path, options)
+    return table.read()
 
 
 def stream_suspect_watchlist(
@@ -73,19 +67,16 @@ def stream_suspect_watchlist(
     path = f"{storage.output_folder(spark, output_dir)}/watchlist"
     newest_days = f"{path}.newest_days"
     high_days = ParquetTable.like(days, f"{path}.evidence", "pt")
-    watchlist = ParquetTable.like(_with_bucket(suspects.screen(days, rule)), path, "bucket")
+    watchlist = KeyedTable.like(suspects.screen(days, rule), path, ["vin"], options.compact_every)
 
-    def refresh(batch: DataFrame) -> None:
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         storage.write_note(spark, f"{newest_days}/{as_partition(latest_day(batch))}", "seen")
         run_day = as_date(max(storage.children(spark, newest_days))) + timedelta(days=1)
         arrived = suspects.evidence(suspects.look_back(batch, run_day, rule), rule)
         high_days.append_missing(arrived.withColumn("pt", partition_of("stat_date")), VEHICLE_DAY)
 
-        watchlist.finish_upsert()
         window = suspects.look_back(high_days.read(), run_day, rule)
-        due, listed = _with_bucket(suspects.screen(window, rule)), watchlist.read()
-        changed = storage.checkpoint(due.subtract(listed).union(listed.subtract(due)))
-        watchlist.upsert(due.join(changed, "vin", "left_semi"), ["vin"], superseded=changed)
+        watchlist.replace(suspects.screen(window, rule), batch_id)
 
     apply_changes(days, refresh, path, options)
-    return watchlist.read().drop("bucket")
+    return watchlist.read()

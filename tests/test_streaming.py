@@ -1,5 +1,6 @@
 """The streams give the batch result whatever the order, batching and restarts."""
 
+import functools
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -10,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from celldrift.plans.shared_sql import TIMED_FRAMES
+from celldrift.rules import RestRules
 from celldrift.streaming import feeds, sessions, signals, tables_sql, vehicles
 from celldrift.streaming.runner import StreamOptions
 from tests.compare import assert_same_table, files_in, rows_of, run_sql
-from tests.rows import NOON, PACK_MODELS, cell_history, frame, write_tables
+from tests.rows import NOON, PACK_MODELS, as_raw, cell_history, frame, write_tables
 
-FILE_BY_FILE = StreamOptions(files_per_batch=1)
+FILE_BY_FILE = StreamOptions(files_per_batch=1, compact_every=2)
 
 STREAMS = {
     feeds.stream_record_ingest: ("frame_records", tables_sql.RECORD_OUTCOMES),
@@ -113,21 +115,45 @@ def test_a_silent_vehicle_ages_off_the_watchlist(deliver):
     assert deliver(job, "soc_history", cell_history("B", [None])).count() == 0
 
 
-def test_forgotten_days_ignore_stragglers_and_keep_their_rows(deliver):
-    job, options = signals.stream_pack_voltage_alarm, StreamOptions(forget_after="2 days")
-    flat = [frame("A", second, vol_units=[2400] * 96) for second in range(10)]
-    deliver(job, "frames", [*flat, frame("A", 0, NOON + timedelta(days=5))], options=options)
-    alarms = deliver(job, "frames", [frame("A", 99)], options=options)
-    assert rows_of(alarms, "frame_count", "day_frames") == [(10, 10)]
+def test_a_session_that_lasts_for_days_is_joined_from_its_middle(deliver):
+    job = functools.partial(sessions.stream_rest_sessions, rules=RestRules(gap_s=7 * 3600))
+    hours = [hour for hour in range(-120, 121, 6) if hour]
+    apart = [frame("A", 3600 * hour) for hour in [-131, -130, *hours, 130, 131]]
+    assert deliver(job, "frames", apart).count() == 4
+    joined = deliver(job, "frames", [frame("A", 0)])
+    assert [count for _, count in rows_of(joined, "start_s", "frame_count")] == [2, 41, 2]
+
+
+def test_a_straggler_counts_however_far_the_stream_has_moved_on(deliver):
+    job = signals.stream_temp_feature_daily
+    deliver(job, "raw_frames", map(as_raw, [frame("A", 0), frame("B", 0, NOON + timedelta(90))]))
+    features = deliver(job, "raw_frames", [as_raw(frame("A", 99, pt="20250706"))])
+    assert set(rows_of(features, "vin", "num")) == {("A", 2), ("B", 1)}
+
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (signals.stream_pack_voltage_alarm, "live_pack_alarms"),
+        (vehicles.stream_latest_vehicle_state, "vehicle_state"),
+    ],
+    ids=["alarms", "states"],
+)
+def test_a_batch_writes_only_its_changes_until_compaction(spark, deliver, tmp_path, job, table):
+    def flat(vins, seconds):
+        return [frame(vin, second, vol_units=[2400] * 96) for vin in vins for second in seconds]
 
-def test_a_stream_that_keeps_running_must_bound_its_state(deliver):
-    with pytest.raises(ValueError, match="forget_after"):
-        deliver(feeds.stream_dedup_sleeping, "frames", [], options=StreamOptions(interval="1 hour"))
+    path, options = f"{tmp_path}/out/{table}", StreamOptions(compact_every=3)
+    deliver(job, "frames", flat("ABCDE", range(10)), options=options)
+    fleets_files = files_in(path)
+    assert deliver(job, "frames", flat("A", [10]), options=options).count() == 5
+    assert fleets_files < files_in(path) and spark.read.parquet(path).count() == 6
+    assert deliver(job, "frames", flat("B", [10]), options=options).count() == 5
+    assert spark.read.parquet(path).count() == 5
 
 
 def test_a_running_stream_takes_up_new_files(spark, deliver, tmp_path):
-    live = StreamOptions(interval="100 milliseconds", forget_after="10 days")
+    live = StreamOptions(interval="100 milliseconds")
     later = write_tables(tmp_path / "later", frames=[frame("A", 0), frame("A", 10)])
     with ThreadPoolExecutor(1) as pool:
         job = feeds.stream_dedup_sleeping
@@ -143,3 +169,4 @@ def test_a_running_stream_takes_up_new_files(spark, deliver, tmp_path):
             finally:
                 query.stop()
     assert running.result().count() == 2
+    assert not (tmp_path / "out" / "fresh_frames.checkpoint" / "state").exists()
