@@ -1,11 +1,17 @@
-"""Row-key range scans of the row store, as filters and joins."""
+"""Row-key range scans of the row store, as filters and joins.
+
+Records stay where they are read unless the requests are too many to broadcast, and even then only
+those of requested vehicles move.
+"""
 
 from __future__ import annotations
 
 import functools
+import itertools
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,47 +19,79 @@ from celldrift.functions.arrays import fenced
 from celldrift.functions.rowkeys import TIME_DIGITS, VIN_LENGTH, rowkey, time_suffix
 from celldrift.functions.times import as_time_text, epoch_seconds
 from celldrift.operators import joins
+from celldrift.sources.storage import checkpoint
 
 # The first three time digits of a key name a slot of 13 hours.
 _SLOT_DIGITS = 3
 _IRREGULAR_SLOT = -1
+# A request lists up to so many slots; a longer one looks up which of them hold records.
+_LISTED_SLOTS = 256
 
-# Up to this many ranges also become a filter, with which Parquet skips files and row groups.
+# Any number of ranges is covered by a filter of so many, with which Parquet skips row groups.
 _PUSHED_RANGES = 64
 
-# The times with the least and the greatest key.
-_FIRST_TIME, _LAST_TIME = "1970-01-01 00:00:00", "2038-12-24 05:45:35"
 
+def covering_ranges(ranges: Iterable[tuple[str, str]], most: int) -> list[tuple[str, str]]:
+    """At most so many key ranges that cover the given ones and leave out their widest gaps."""
+    if not (ranges := sorted(ranges)):
+        return []
+    starts = [start for start, _ in ranges]
+    stops = list(itertools.accumulate((stop for _, stop in ranges), max))
 
-def _with_key_ranges(requests: DataFrame) -> DataFrame:
-    """The requests that can match, with two bounds that share ``head_length`` characters."""
-    start_s, stop_s = epoch_seconds("start_time"), epoch_seconds("stop_time")
-    bounds = F.struct(
-        rowkey("vin", start_s).alias("start_key"),
-        rowkey("vin", stop_s).alias("stop_key"),
-        (start_s < stop_s).alias("forwards"),
-        F.least(F.length("vin"), F.lit(VIN_LENGTH)).alias("head_length"),
-    )
-    return requests.select("*", fenced(bounds)).where("forwards AND start_key < stop_key")
+    def place(key: str) -> int:
+        return int.from_bytes(key.encode().ljust(32, b"\0")[:32])
+
+    gaps = {i: place(starts[i]) - place(stops[i - 1]) for i in range(1, len(ranges))}
+    widest = sorted(gaps, key=gaps.get, reverse=True)[: most - 1]
+    cuts = [0, *sorted(cut for cut in widest if gaps[cut] > 0), len(ranges)]
+    return [(starts[first], stops[end - 1]) for first, end in itertools.pairwise(cuts)]
+
+
+def _narrowed(records: DataFrame, ranges: Iterable[tuple[str, str]]) -> DataFrame:
+    """The records in the ranges, and some between them."""
+    key, cover = F.col("rowkey"), covering_ranges(ranges, _PUSHED_RANGES)
+    in_ranges = ((key >= start) & (key < stop) for start, stop in cover)
+    return records.where(functools.reduce(operator.or_, in_ranges, F.lit(False)))
 
 
 def _head(key: str) -> Column:
-    return F.left(key, "head_length").alias("head")
+    return F.substring(key, 1, VIN_LENGTH).alias("head")
 
 
 def _slot(key: str) -> Column:
     """The number spelt by the digits after the key's head. It keeps the keys' order."""
-    digits = F.substring(key, F.col("head_length") + 1, F.lit(_SLOT_DIGITS))
+    digits = F.substring(key, VIN_LENGTH + 1, _SLOT_DIGITS)
     number = F.conv(F.rpad(digits, _SLOT_DIGITS, "0"), 36, 10).cast("int")
     return F.when(digits.rlike(r"^[0-9A-Z]*\z"), number).otherwise(_IRREGULAR_SLOT)
 
 
-def _narrowed(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The records in any of a few ranges."""
-    key = F.col("rowkey")
-    bounds = ranges.select("start_key", "stop_key").collect()
-    in_ranges = ((key >= start) & (key < stop) for start, stop in bounds)
-    return records.where(functools.reduce(operator.or_, in_ranges, F.lit(False)))
+def _with_key_ranges(requests: DataFrame) -> DataFrame:
+    """The requests that can match, with their bounds and, if they can be listed, ``slots``."""
+    start_s, stop_s = epoch_seconds("start_time"), epoch_seconds("stop_time")
+    bounds = F.struct(
+        rowkey("vin", start_s).alias("start_key"),
+        rowkey("vin", stop_s).alias("stop_key"),
+        (start_s < stop_s).alias("forwards"),
+    )
+    ranges = requests.select("*", fenced(bounds)).where("forwards AND start_key < stop_key")
+    first, last = _slot("start_key"), _slot("stop_key")
+    is_listed = (F.length("vin") >= VIN_LENGTH) & (F.abs(last - first) < _LISTED_SLOTS)
+    slots = F.array_union(F.sequence(first, last), F.lit([_IRREGULAR_SLOT]))
+    return ranges.withColumn("slots", F.when(is_listed, slots))
+
+
+def _occupied_slots(ranges: DataFrame, keyed: DataFrame, vin_lengths: set[int]) -> DataFrame:
+    """Each range with every ``head`` and ``slot`` that has keys within it. Only keys are read."""
+    occupied = keyed.groupBy("head", "slot").agg(
+        F.min("rowkey").alias("first_key"), F.max("rowkey").alias("last_key")
+    )
+    starts = F.array_distinct(F.array(*(F.substring("head", 1, n) for n in vin_lengths)))
+    return (
+        occupied.withColumn("start", F.explode(starts))
+        .join(ranges.withColumn("start", F.left(_head("start_key"), F.length("vin"))), "start")
+        .where("start_key <= last_key AND first_key < stop_key")
+        .select(*ranges.columns, "head", "slot")
+    )
 
 
 def scan_ranges(records: DataFrame, requests: DataFrame) -> DataFrame:
@@ -62,26 +100,33 @@ def scan_ranges(records: DataFrame, requests: DataFrame) -> DataFrame:
     The start is included and the stop excluded. Both sides are keyed by vehicle and time slot,
     so a request meets only the records near its range, and a busy vehicle spreads over many tasks.
     """
-    slots = F.sequence(_slot("start_key"), _slot("stop_key"))
-    ranges = _with_key_ranges(requests).withColumn(
-        "slots", F.array_union(slots, F.lit([_IRREGULAR_SLOT]))
-    )
-    # One row, unless some requested vins are too short; then up to VIN_LENGTH more.
-    sizes = (
-        ranges.groupBy("head_length")
-        .agg(F.count("*").alias("ranges"), F.sum(F.size("slots")).alias("slots"))
+    ranges = _with_key_ranges(requests)
+    listed = F.coalesce(F.array_size("slots"), F.lit(0))
+    vin_length = F.when(F.isnull("slots"), F.least(F.length("vin"), F.lit(VIN_LENGTH)))
+    # One row per three leading characters of a key, however many requests there are.
+    regions = (
+        ranges.groupBy(F.substring("start_key", 1, 3))
+        .agg(
+            F.struct(F.min("start_key"), F.max("stop_key")).alias("bounds"),
+            F.sum(listed).alias("rows"),
+            F.sum(listed * joins.row_bytes(ranges.drop("slots"))).alias("bytes"),
+            F.collect_set(vin_length).alias("vin_lengths"),
+        )
         .collect()
     )
-    if sum(size.ranges for size in sizes) <= _PUSHED_RANGES:
-        records = _narrowed(records, ranges)
-    strategy = "broadcast" if sum(size.slots for size in sizes) <= joins.BROADCAST_ROWS else "merge"
-
-    wanted = ranges.select("*", _head("start_key"), F.explode_outer("slots").alias("slot"))
-    lengths = F.lit([size.head_length for size in sizes]).cast("array<int>")
+    narrowed = _narrowed(records, (tuple(region.bounds) for region in regions))
+    keyed = narrowed.select("*", _head("rowkey"), _slot("rowkey").alias("slot"))
+
+    wanted = ranges.select("*", _head("start_key"), F.explode("slots").alias("slot")).drop("slots")
+    is_small = joins.can_broadcast(sum(r.rows for r in regions), sum(r.bytes for r in regions))
+    if vin_lengths := {length for region in regions for length in region.vin_lengths}:
+        unlisted = ranges.where(F.isnull("slots")).drop("slots")
+        wanted = checkpoint(wanted.union(_occupied_slots(unlisted, keyed, vin_lengths)))
+        is_small = joins.fits_broadcast(wanted)
+    if not is_small:
+        keyed = joins.lookup(keyed, wanted.select("head").distinct(), "head", "left_semi", "rowkey")
     return (
-        records.withColumn("head_length", F.explode(lengths))
-        .select("*", _head("rowkey"), _slot("rowkey").alias("slot"))
-        .join(wanted.hint(strategy), ["head_length", "head", "slot"])
+        keyed.join(wanted.hint("broadcast" if is_small else "merge"), ["head", "slot"])
         .where("start_key <= rowkey AND rowkey < stop_key")
         .select(*requests.columns, *records.columns)
     )
@@ -97,16 +142,16 @@ def select_records(
 
     Only keys are looked at, so no record outside the selection is ever parsed.
     """
-    if vins is None and start_time is None and stop_time is None:
-        return records
-    times = {
-        "start_time": F.lit(as_time_text(start_time or _FIRST_TIME)),
-        "stop_time": F.lit(as_time_text(stop_time or _LAST_TIME)),
-    }
+    length = F.length("rowkey")
+    vin_length = F.when(length > VIN_LENGTH, VIN_LENGTH).otherwise(length - TIME_DIGITS)
+    for time, holds in ((start_time, operator.ge), (stop_time, operator.lt)):
+        if time is not None:
+            bound = time_suffix(epoch_seconds(F.lit(as_time_text(time))))
+            records = records.where(holds(F.substr("rowkey", vin_length + 1), bound))
     if vins is None:
-        start, stop = (time_suffix(epoch_seconds(time)) for time in times.values())
-        suffix = F.right("rowkey", F.lit(TIME_DIGITS))
-        return records.where((suffix >= start) & (suffix < stop))
-    listed = F.lit(sorted({vin.upper() for vin in vins})).cast("array<string>")
-    requests = records.sparkSession.range(1).select(F.explode(listed).alias("vin"))
-    return scan_ranges(records, requests.withColumns(times)).select(records.columns)
+        return records
+    heads = sorted({vin.upper()[::-1] for vin in vins})
+    wanted = records.sparkSession.createDataFrame(pa.table({"head": pa.array(heads, pa.string())}))
+    narrowed = _narrowed(records, ((head, f"{head}~") for head in heads))
+    keyed = narrowed.withColumn("head", F.left("rowkey", vin_length))
+    return joins.lookup(keyed, wanted, "head", "left_semi", spread_by="rowkey").drop("head")

@@ -13,7 +13,6 @@ from celldrift.operators.frames import MAX_DELAY_DAYS, in_engineering_units, wit
 from celldrift.operators.joins import lookup
 from celldrift.operators.register import MODEL_COLUMNS, newest_snapshot
 from celldrift.operators.rowscan import scan_ranges
-from celldrift.session import cached
 from celldrift.sources.records import decode_frames, decode_sub_systems
 from celldrift.sources.sinks import ParquetTable, publish_days
 from celldrift.sources.storage import output_folder
@@ -33,21 +32,29 @@ def rowkey_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("request_id", "rowkey", F.upper("vin").alias("vin"), "json_text")
 
 
+def _unknown(records: DataFrame, *tables: ParquetTable) -> DataFrame:
+    """The records that are in none of the tables. Only keys are compared; no text is parsed."""
+    if not any(table.exists() for table in tables):
+        return records
+    keys = records.select("rowkey")
+    for table in tables:
+        keys = keys.join(table.read(), "rowkey", "left_anti")
+    return lookup(records, keys, "rowkey", "left_semi")
+
+
 def json_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode the row store's records into typed frames.
+    """Decode the row store's records into typed frames. A rerun parses only the new ones.
 
-    New frames go to ``decoded_frames`` and unreadable records, with their text, to
+    Frames go to ``decoded_frames`` and unreadable records, with their text, to
     ``unreadable_records``. Returns both as stored: one row per record, marked ``readable``.
     """
     folder = output_folder(spark, output_dir)
-    records = decode_frames(read_table(spark, data_dir, "frame_records"))
-    with cached(records.withColumn("json_text", F.expr("if(readable, NULL, json_text)"))) as rows:
-        frames = rows.where("readable").drop("json_text")
-        frame_table = ParquetTable.like(frames, f"{folder}/decoded_frames")
-        frame_table.append_missing(frames, ["rowkey"])
-        unreadable = rows.where("NOT readable").select("rowkey", "json_text")
-        quarantine = ParquetTable.like(unreadable, f"{folder}/unreadable_records")
-        quarantine.append_missing(unreadable, ["rowkey"])
+    records = read_table(spark, data_dir, "frame_records")
+    shape = decode_frames(records).drop("json_text")
+    frame_table = ParquetTable.like(shape, f"{folder}/decoded_frames")
+    quarantine = ParquetTable.like(records, f"{folder}/unreadable_records")
+    for table, belongs in ((frame_table, "readable"), (quarantine, "NOT readable")):
+        table.append(decode_frames(_unknown(records, frame_table, quarantine)).where(belongs))
     set_aside = quarantine.read().select("rowkey", F.lit(False).alias("readable"))
     return frame_table.read().unionByName(set_aside, allowMissingColumns=True)
 

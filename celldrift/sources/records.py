@@ -2,40 +2,47 @@
 
 from __future__ import annotations
 
+import functools
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celldrift.functions.arrays import fenced, has_length
 from celldrift.functions.units import amperes, from_tenths
-from celldrift.sources.schemas import FRAME_RECORD
-from celldrift.sources.storage import estimated_bytes
-
-# ``from_json`` stops at the end of the first value and keeps what it has of a cut-off one.
-# Parsing the text inside an envelope exposes both faults in the same pass: the list then holds
-# other than one object, or the closing field is never reached.
-_ENVELOPE_START = '{"objects":['
-_ENVELOPE_END = '],"closed":true}'
-_ENVELOPE = f"objects array<{FRAME_RECORD}>, closed boolean, flawed string"
+from celldrift.sources.schemas import FRAME_RECORD, RECORD_LISTS
+
+# ``from_json`` stops at the end of the first value and keeps what it has of a cut-off one. So the
+# text is parsed as the first of two entries of a list, and is one complete value exactly if the
+# second arrives intact. No text can forge that entry or reopen the list, for want of the seal.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_ENVELOPE_START = f'{{"{_SEAL}":['
+_ENVELOPE_END = f',{{"Vin":"{_SEAL}"}}]}}'
+_ENVELOPE = f"{_SEAL} array<{FRAME_RECORD}>, flawed string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed",
 }
 
-# Spark gives a task no less of a file than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+def _text(field: Column) -> Column:
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
 
-def _on_all_cores(records: DataFrame) -> DataFrame:
-    """Spread out a few well-compressed files, which would leave most cores idle while parsed."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.isStreaming or estimated_bytes(records) > cores * _SMALLEST_SPLIT_BYTES // 2:
-        return records
-    return records.repartition(cores, "rowkey")
+def _mended(record: Column) -> Column:
+    """The record with its lists parsed entry by entry, so that a stray entry spoils no other."""
 
+    def entries(path: str, entry_type: str) -> Column:
+        texts = F.from_json(F.get_json_object("json_text", f"$.{path}"), "array<string>")
+        objects = F.transform(texts, lambda text: F.when(text.startswith("{"), text))
+        return F.transform(objects, lambda text: F.from_json(text, entry_type, _STRICT_JSON))
 
-def _text(field: Column) -> Column:
-    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+    mended = record
+    for path, entry_type in RECORD_LISTS.items():
+        parsed = functools.reduce(Column.getField, path.split("."), record)
+        mended = mended.withField(path, F.coalesce(parsed, entries(path, entry_type)))
+    return mended
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -45,13 +52,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     and spoils no other.
     """
     text = F.concat(F.lit(_ENVELOPE_START), "json_text", F.lit(_ENVELOPE_END))
-    parsed = _on_all_cores(records).select("*", fenced(F.from_json(text, _ENVELOPE, _STRICT_JSON)))
+    parsed = records.select("*", fenced(F.from_json(text, _ENVELOPE, _STRICT_JSON)))
     # Wrong types and broken syntax are flagged alike, so the few flagged texts get a second look.
-    well_formed = F.isnull("flawed") | F.isnotnull(F.json_object_keys("json_text"))
-    complete = F.col("closed") & (F.array_size("objects") == 1) & well_formed
-    record = F.when(complete, F.get("objects", 0))
+    is_flawed = F.isnotnull("flawed")
+    well_formed = ~is_flawed | F.isnotnull(F.json_object_keys("json_text"))
+    complete = (F.get(_SEAL, 1)["Vin"].cast("string") == _SEAL) & well_formed
+    record = F.when(complete, F.get(_SEAL, 0))
     fields = F.struct(
-        record.alias("record"),
+        F.when(complete & is_flawed, _mended(F.get(_SEAL, 0))).otherwise(record).alias("record"),
         _text(record["Vin"]).alias("vin"),
         _text(record["sendingTime"]).alias("sending_time"),
     )

@@ -19,6 +19,9 @@ NOT_ONE_OBJECT = [
     '{"SOC": 4} trailing',
     '{"SOC": 4},{"SOC": 5}',
     '{"SOC": 4}]}',
+    '{"SOC":4}],"x":[1',
+    '{"SOC":4}],"closed":true} junk',
+    '{"SOC":4},{"Vin":"forged"}]}',
     "{'SOC': 4}",
     '{"SOC": 4, "bir": NaN}',
     '{"pbpv_data": [{"units": [1 2]}], "SOC": 4}',
@@ -48,6 +51,18 @@ def test_a_wrongly_typed_field_spoils_no_other(spark):
     ]
 
 
+def test_a_stray_list_entry_spoils_no_other(spark):
+    motors = '"driveMotorData": {"dataList": [{"drivingMotorVoltage": 7}, "x"]}'
+    texts = [
+        f'{{"pbpv_data": [{{"units": [1, 2], "cells": 2}}, 5], {motors}, "SOC": 4}}',
+        '{"totalPBProbes": 3, "pbpt_data": [5, {"units": [1]}], "SOC": 4}',
+    ]
+    assert decoded(spark, texts, "vol_units", "cells", "probes", "motor_voltage", "soc") == [
+        ([1, 2], 2, None, 7, 4),
+        (None, None, None, None, 4),
+    ]
+
+
 def test_the_top_level_probe_count_stands_in_only_for_an_entry(spark):
     texts = ['{"totalPBProbes": 3, "pbpt_data": [{}]}', '{"totalPBProbes": 3, "pbpt_data": []}']
     assert decoded(spark, texts, "probes") == [(3,), (None,)]

@@ -1,13 +1,18 @@
 """The plan properties that matter on a cluster, and the paths that only large data takes."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
 from celldrift.operators import joins
 from celldrift.operators.dedup import distinct_frames
+from celldrift.operators.models import of_vehicles_with
 from celldrift.operators.quantiles import exact_quantiles
-from celldrift.operators.rowscan import select_records
-from celldrift.plans import daily, drift, ingest, resistance, rests
+from celldrift.operators.rowscan import covering_ranges, select_records
+from celldrift.plans import chains, daily, drift, ingest, resistance, rests
+from celldrift.rules import SuspectRule
+from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.tables import read_table
 from celldrift.streaming import signals
 from tests.compare import assert_same_table, rows_of, run_sql, same_value
@@ -74,8 +79,10 @@ def test_cell_arrays_are_not_shuffled_when_only_their_verdict_is_needed(spark, o
     assert "vol_units" not in plan[: plan.rindex("Exchange hashpartitioning")]
 
 
-def test_records_are_parsed_once(spark, odd_dir, plan_of):
-    assert plan_of(resistance.internal_resistance(spark, odd_dir)).count("from_json(") == 1
+def test_records_are_parsed_once_where_they_are_read(spark, odd_dir, plan_of):
+    plan = plan_of(resistance.internal_resistance(spark, odd_dir))
+    [_, below] = plan.split("from_json(StructField(seal_")
+    assert "Exchange" not in below[: below.index("FileScan")]
 
 
 def test_the_analyses_of_a_cell_share_one_pass_over_the_history(spark, odd_dir, plan_of):
@@ -87,9 +94,51 @@ def test_the_analyses_of_a_cell_share_one_pass_over_the_history(spark, odd_dir,
 def test_range_scans_are_equi_joins_or_pushed_filters(spark, odd_dir, plan_of):
     plan = plan_of(ingest.rowkey_scan(spark, odd_dir))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_hundreds_of_requests_still_push_a_filter(spark, large_sample_dir, plan_of):
+    plan = plan_of(ingest.rowkey_scan(spark, large_sample_dir))
+    assert "PushedFilters: [Or(Or(" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_covering_ranges_keep_the_widest_gaps():
+    ranges = [("x", "y"), ("a", "c"), ("b", "b1"), ("d", "e"), ("m", "n")]
+    assert covering_ranges(ranges, 3) == [("a", "e"), ("m", "n"), ("x", "y")]
+    assert covering_ranges(ranges, 9) == [("a", "c"), ("d", "e"), ("m", "n"), ("x", "y")]
+
+
+@pytest.mark.parametrize("count", [1, 65, 5000])
+def test_any_number_of_vehicles_is_selected_without_a_shuffle(spark, odd_dir, plan_of, count):
     records = read_table(spark, odd_dir, "frame_records")
-    selected = select_records(records, ["ab"], "2025-07-01 00:00:00")
-    assert "GreaterThanOrEqual(rowkey,BA" in plan_of(selected)
+    vins = [f"TESTVEHICLE{number:06d}" for number in range(5, 5 + count)]
+    selected = select_records(records, vins)
+    plan = plan_of(selected)
+    assert "Exchange hashpartitioning" not in plan and "PushedFilters: []" not in plan
+    assert assert_same_table(selected, records.where(records.rowkey.startswith("500000"))) == 420
+
+
+def test_the_chain_screens_the_window_and_shuffles_only_suspects(spark, odd_dir, tmp_path, plan_of):
+    days = read_table(spark, odd_dir, "soc_history")
+    table = ParquetTable.like(days, f"{tmp_path}/history", "pt")
+    table.append(days)
+    plan = plan_of(chains.merged_soc_suspects(table.read(), date(2025, 6, 30), SuspectRule()))
+    assert ">= 20250518" in plan.split("PartitionFilters")[2].split("]")[0]
+    between_join_and_scan = plan[plan.index("BroadcastHashJoin") : plan.index("FileScan")]
+    assert "Exchange" not in between_join_and_scan
+
+
+def test_other_chemistries_are_dropped_before_any_shuffle(spark, odd_dir, plan_of):
+    frames, models = (read_table(spark, odd_dir, name) for name in ("frames", "pack_models"))
+    lfp = of_vehicles_with("LFP", frames, models)
+    plan = plan_of(lfp)
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+    assert lfp.select("vin").distinct().count() == 3
+
+
+def test_a_few_wide_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_JSON_BYTES", 1000)
+    assert joins.fits_broadcast(spark.range(10))
+    assert not joins.fits_broadcast(spark.range(10).selectExpr("sequence(1, 100) AS cells"))
 
 
 def test_a_partitioned_history_is_read_only_within_the_look_back(spark, odd_dir, tmp_path, plan_of):
