@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celldrift.functions.lines import VALUE_NOISE
 from celldrift.operators.models import lookup_by_model
 
 # Stands in for the state of charge where the model has no curve.
@@ -65,3 +66,17 @@ def with_cell_socs_or_unknown(frames: DataFrame, ocv_curves: DataFrame) -> DataF
         has_curve.alias("has_curve"),
         F.when(has_curve, _cell_socs()).otherwise(unknown).alias("cell_soc"),
     )
+
+
+def with_sharp_socs(
+    frames: DataFrame, ocv_curves: DataFrame, min_mv_per_percent: float
+) -> DataFrame:
+    """Like :func:`with_cell_socs`, with null for a cell on a plateau or at an end of the curve."""
+
+    def soc(mv: Column) -> Column:
+        below, at, above = (F.get("soc_by_mv", mv - F.col("first_mv") + n) for n in (-1, 0, 1))
+        is_steep = (above - below) * min_mv_per_percent <= 2 + VALUE_NOISE
+        return F.when((below < at) & (at < above) & is_steep, at)
+
+    with_curve = lookup_by_model(frames, tabulate_curves(ocv_curves), "inner")
+    return with_curve.select(*frames.columns, F.transform("vol_units", soc).alias("cell_soc"))

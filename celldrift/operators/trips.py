@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from celldrift.functions import arrays
 from celldrift.functions.lines import denoised
 from celldrift.operators.frames import with_times
 from celldrift.operators.models import lookup_by_model
 from celldrift.operators.runs import VEHICLE_DAY, in_frame_order
+from celldrift.rules import CapacityRules
 
 SECONDS_PER_HOUR = 3600
 
@@ -65,3 +69,45 @@ def with_counted_charge(trips: DataFrame, frames: DataFrame, pack_models: DataFr
     capacities = pack_models.select("declare_type", "capacity_ah")
     share = F.coalesce(F.try_divide("amp_hours", "capacity_ah"), F.lit(0.0))
     return lookup_by_model(counted, capacities, "left").withColumn("capacity_share", share)
+
+
+def with_end_socs(trips: DataFrame, convert: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``start_socs`` and ``end_socs``: the ``cell_soc`` that ``convert`` gives either frame."""
+    trips = trips.drop("declare_type")
+    for frame, name in (("start_frame", "start_socs"), ("end_frame", "end_socs")):
+        converted = convert(trips.select("*", f"{frame}.*"))
+        trips = converted.select(*trips.columns, F.col("cell_soc").alias(name))
+    return trips
+
+
+def relative_capacities(trips: DataFrame, rules: CapacityRules) -> DataFrame:
+    """Per cell of trips :func:`with_end_socs`: its evidence, ``status`` and ``relative_capacity``.
+
+    The estimate is the inverse of the least-squares ratio of the cell's swings to its pack's
+    median swings. A trip counts if the pack moved far enough and most of its cells could be read.
+    """
+    in_both = F.least(F.size("start_socs"), F.size("end_socs"))
+    swings = F.slice(F.zip_with("start_socs", "end_socs", lambda a, b: a - b), 1, in_both)
+    is_readable = 2 * F.size(F.array_compact("swings")) > F.size("swings")
+    pack = F.struct(F.when(is_readable, arrays.median("swings")).alias("pack_swing"))
+    counts = F.isnotnull("swing") & (F.abs("pack_swing") >= rules.min_swing)
+    cells = (
+        trips.select("vin", swings.alias("swings"))
+        .select("*", arrays.fenced(pack))
+        .select("vin", "pack_swing", F.posexplode("swings").alias("index", "swing"))
+        .withColumn("pack_swing", F.when(counts, F.col("pack_swing")))
+        .groupBy("vin", (F.col("index") + 1).alias("cell"))
+        .agg(
+            F.count("pack_swing").alias("trips"),
+            F.zeroifnull(F.sum(F.abs("pack_swing"))).alias("cycled_percent"),
+            F.expr("try_divide(sum(pack_swing * pack_swing), sum(pack_swing * swing)) AS ratio"),
+        )
+    )
+    is_scant = (F.col("trips") < rules.min_trips) | (F.col("cycled_percent") < rules.min_cycled)
+    status = (
+        F.when(is_scant, "too_little_evidence")
+        .when(F.abs(F.col("ratio") - 1) <= rules.max_gap, "estimated")
+        .otherwise("inconsistent")
+    )
+    estimate = F.when(status == "estimated", F.col("ratio"))
+    return cells.withColumns({"relative_capacity": estimate, "status": status}).drop("ratio")

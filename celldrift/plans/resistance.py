@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celldrift.functions.arrays import position_of_largest
 from celldrift.functions.lines import VALUE_NOISE
-from celldrift.functions.times import Day, partition_of
+from celldrift.functions.times import Day, as_date, as_partition
 from celldrift.operators import resistance
+from celldrift.operators.frames import MAX_DELAY_DAYS
 from celldrift.operators.joins import lookup
 from celldrift.operators.rowscan import select_records
-from celldrift.operators.suspects import suspect_history, with_soc_peak
+from celldrift.operators.suspects import by_own_day, suspect_history, with_soc_peak
 from celldrift.rules import StepRules, SuspectRule
-from celldrift.sources.exports import append_csv, cell_column_count, with_cell_columns
+from celldrift.sources.exports import append_csv, folder_width, with_cell_columns
 from celldrift.sources.records import decode_frames
-from celldrift.sources.sinks import publish_run
-from celldrift.sources.storage import checkpoint, output_folder
-from celldrift.sources.tables import history_before, read_table
+from celldrift.sources.sinks import ParquetTable, publish_run
+from celldrift.sources.storage import checkpoint, output_folder, read_note, write_note
+from celldrift.sources.tables import NO_DAY, read_table
 
 __all__ = [
     "current_step_frames",
@@ -37,6 +41,10 @@ SAME_SIGN_RULES = StepRules(qualify_by="run_frames", same_sign=True)
 # In milliohm: a fifth and two fifths of a typical cell's 0.5.
 RESISTANCE_SUSPECT_RULE = SuspectRule(warn_limit=0.1, peak_limit=0.2)
 
+# The row store's days come from the vehicles' own clocks, so a day is believed only once this share
+# of the vehicles, and two at least, have reached it.
+CONFIRMING_SHARE = 0.01
+
 
 def _steps(spark: SparkSession, data_dir: str, records: DataFrame | None = None) -> DataFrame:
     if records is None:
@@ -91,15 +99,16 @@ def resistance_feature_daily(
     """Compute each cell's median resistance deviation per vehicle and day, and deliver it as CSV.
 
     Records are chosen by row key, from ``start_time`` up to before ``stop_time``. Files are
-    appended to ``resistance_features_csv`` with the columns ``U1`` to ``U<cell_columns>``; by
-    default as many as the largest pack has cells.
+    appended to ``resistance_features_csv`` with the columns ``U1`` to ``U<cell_columns>``, by
+    default as many as a measured pack can have cells. The first run fixes that width for the
+    folder; shorter packs are padded, and one that does not fit is an error.
     """
     records = read_table(spark, data_dir, "frame_records")
     selected = select_records(records, vins, start_time, stop_time)
     measured = _measured(spark, data_dir, rules, selected)
     days = checkpoint(resistance.resistance_features(measured))
-    count = cell_columns or cell_column_count(days, "delta_res")
     folder = f"{output_folder(spark, output_dir)}/resistance_features_csv"
+    count = folder_width(days, "delta_res", folder, cell_columns or rules.max_cells)
     append_csv(with_cell_columns(days, "delta_res", count), folder)
     return days
 
@@ -121,11 +130,43 @@ def approx_resistance_medians(
     return resistance.sketched_cell_medians(_measured(spark, data_dir, rules), accuracy)
 
 
+def confirmed_last_day(days: DataFrame) -> date:
+    """The newest day that enough vehicles have reached, so that no wrong clock can move it."""
+    last_days = days.groupBy("vin").agg(F.max("stat_date").alias("day")).groupBy("day").count()
+    newest_first = sorted(last_days.collect(), reverse=True)
+    vehicles = sum(count for _, count in newest_first)
+    needed = min(vehicles, max(2, math.ceil(CONFIRMING_SHARE * vehicles)))
+    reached = itertools.accumulate(count for _, count in newest_first)
+    return next((day for (day, _), total in zip(newest_first, reached) if total >= needed), NO_DAY)
+
+
+def _updated_history(
+    spark: SparkSession, data_dir: str, path: str, rules: StepRules, refresh_from: Day | None
+) -> tuple[DataFrame, date]:
+    """Bring the stored daily features up to date; return them and their confirmed last day."""
+    note = f"{path}.settled_before"
+    noted_day, _, noted_rules = (read_note(spark, note) or "").partition(" ")
+    if refresh_from is None and noted_rules == repr(rules):
+        refresh_from = noted_day
+    records, is_fresh = read_table(spark, data_dir, "frame_records"), F.lit(True)
+    if refresh_from is not None:
+        records = select_records(records, start_time=f"{as_date(refresh_from)} 00:00:00")
+        is_fresh = F.col("pt") >= as_partition(refresh_from)
+    days = by_own_day(resistance.resistance_features(_measured(spark, data_dir, rules, records)))
+    table = ParquetTable.like(days, path, "pt")
+    table.replace_partitions(days.where(is_fresh), covering=table.read().where(is_fresh))
+    last_day = confirmed_last_day(table.read())
+    if last_day != NO_DAY:
+        write_note(spark, note, f"{last_day - timedelta(MAX_DELAY_DAYS)} {rules!r}")
+    return table.read(), last_day
+
+
 def resistance_car_filter(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     run_day: Day | None = None,
+    refresh_from: Day | None = None,
     rule: SuspectRule = RESISTANCE_SUSPECT_RULE,
     step_rules: StepRules = StepRules(),
 ) -> DataFrame:
@@ -133,17 +174,25 @@ def resistance_car_filter(
 
     ``max_diff`` is the day's largest excess over the pack median and ``max_cell`` the cell that
     has it; a low resistance is no fault. Replaces the run's partition of ``resistance_suspects``.
+
+    The features are kept in ``resistance_history``. A later run decodes only the records of the
+    days that late frames could still change, or those from ``refresh_from`` on.
+
+    The run day defaults to the one after the :func:`confirmed_last_day`. Days up to a look-back
+    beyond it then count too, and later ones are reported in ``misdated_resistance_days``.
     """
-    features = resistance.resistance_features(_measured(spark, data_dir, step_rules)).withColumns(
-        {
-            "max_diff": F.array_max("delta_res"),
-            "max_cell": position_of_largest("delta_res"),
-            "pt": partition_of("stat_date"),
-        }
+    folder = output_folder(spark, output_dir)
+    history, last_day = _updated_history(
+        spark, data_dir, f"{folder}/resistance_history", step_rules, refresh_from
+    )
+    day = as_date(run_day or last_day + timedelta(1))
+    misdated_from = last_day + timedelta(1 + rule.look_back_days)
+    misdated = history.where(F.col("pt") >= as_partition(misdated_from))
+    publish_run(misdated, f"{folder}/misdated_resistance_days", day)
+    days = history.where(F.col("pt") < as_partition(run_day or misdated_from)).withColumns(
+        {"max_diff": F.array_max("delta_res"), "max_cell": position_of_largest("delta_res")}
     )
-    days, day = history_before(checkpoint(features), run_day)
-    path = f"{output_folder(spark, output_dir)}/resistance_suspects"
-    return publish_run(suspect_history(days, day, rule), path, day)
+    return publish_run(suspect_history(days, day, rule), f"{folder}/resistance_suspects", day)
 
 
 def weak_cell_evidence(

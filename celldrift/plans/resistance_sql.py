@@ -81,11 +81,15 @@ RESISTANCE_FEATURE_SAME_SIGN = f"""
     GROUP BY vin, stat_date, cell"""
 
 RESISTANCE_CAR_FILTER = f"""
-    WITH days AS MATERIALIZED (
+    WITH features AS MATERIALIZED (
         SELECT *, list_max(delta_res) AS max_diff,
                list_position(delta_res, max_diff)::INT AS max_cell
         FROM ({RESISTANCE_FEATURE_DAILY})),
-    run AS (SELECT max(stat_date) + 1 AS run_day FROM days)
+    run AS (
+        SELECT least(count(*), greatest(2, ceil(count(*) / 100)))::INT AS needed,
+               list(last_day ORDER BY last_day DESC)[needed] + 1 AS run_day
+        FROM (SELECT max(stat_date) AS last_day FROM features GROUP BY vin)),
+    days AS (SELECT * FROM features WHERE stat_date < (SELECT run_day + 43 FROM run))
     SELECT *, (SELECT strftime(run_day, '%Y%m%d') FROM run) AS pt FROM days
     WHERE vin IN (
         SELECT vin FROM days WHERE stat_date >= (SELECT run_day - 43 FROM run) GROUP BY vin

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celldrift.functions import arrays
 from celldrift.operators import rests
-from celldrift.operators.curves import with_cell_socs
+from celldrift.operators.curves import with_cell_socs, with_sharp_socs
 from celldrift.operators.fitting import learned_curves
-from celldrift.operators.trips import trips_between, with_counted_charge
-from celldrift.rules import RestRules
+from celldrift.operators.trips import (
+    relative_capacities,
+    trips_between,
+    with_counted_charge,
+    with_end_socs,
+)
+from celldrift.rules import CapacityRules, RestRules
 from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.storage import checkpoint, output_folder
 from celldrift.sources.tables import read_table
@@ -34,10 +39,12 @@ def _readable_frames(spark: SparkSession, data_dir: str, rules: RestRules) -> Da
 
 
 def _trips(spark: SparkSession, data_dir: str, rules: RestRules) -> DataFrame:
-    trips = trips_between(rests.rest_periods(_readable_frames(spark, data_dir, rules), rules))
-    return with_counted_charge(
-        trips, read_table(spark, data_dir, "frames"), read_table(spark, data_dir, "pack_models")
-    )
+    return trips_between(rests.rest_periods(_readable_frames(spark, data_dir, rules), rules))
+
+
+def _counted_trips(spark: SparkSession, data_dir: str, rules: RestRules) -> DataFrame:
+    frames, models = (read_table(spark, data_dir, name) for name in ("frames", "pack_models"))
+    return with_counted_charge(_trips(spark, data_dir, rules), frames, models)
 
 
 def pseudo_static_frames(
@@ -69,7 +76,7 @@ def amp_hours_between_rests(
 
     ``longest_gap_s`` tells how far the count can be trusted, since a current is held over gaps.
     """
-    trips = _trips(spark, data_dir, rules)
+    trips = _counted_trips(spark, data_dir, rules)
     return trips.select(*REST, "amp_hours", "span_s", "longest_gap_s", "capacity_share")
 
 
@@ -79,10 +86,8 @@ def soc_shift(spark: SparkSession, data_dir: str, rules: RestRules = RestRules()
     A cell that has lost capacity ends up further from ``carried_soc`` than its neighbours.
     """
     curves = read_table(spark, data_dir, "ocv_curves")
-    trips = _trips(spark, data_dir, rules).drop("declare_type")
-    for frame, name in (("start_frame", "start_socs"), ("end_frame", "end_socs")):
-        converted = with_cell_socs(trips.select("*", f"{frame}.*"), curves)
-        trips = converted.select(*trips.columns, F.col("cell_soc").alias(name))
+    trips = _counted_trips(spark, data_dir, rules)
+    trips = with_end_socs(trips, lambda frames: with_cell_socs(frames, curves))
     return (
         trips.select("*", F.posexplode_outer("start_socs").alias("index", "start_soc"))
         .where("index < size(end_socs)")
@@ -97,29 +102,23 @@ def soc_shift(spark: SparkSession, data_dir: str, rules: RestRules = RestRules()
 
 
 def cell_capacity(
-    spark: SparkSession, data_dir: str, min_swing: float = 2.0, rules: RestRules = RestRules()
+    spark: SparkSession,
+    data_dir: str,
+    capacity_rules: CapacityRules = CapacityRules(),
+    rules: RestRules = RestRules(),
 ) -> DataFrame:
     """Estimate each cell's capacity relative to its pack's, from its swing in charge on trips.
 
-    Cells in series pass the same charge, so one that swings further than the pack's mean has less
+    Cells in series pass the same charge, so one that swings further than its pack has less
     capacity. This tells a worn cell from one that is merely out of balance, and needs no current
-    sensor. Trips on which the pack moved less than ``min_swing`` percent are mostly noise.
+    sensor. Readings on a plateau or at an end of the curve are not used. Every cell of a vehicle
+    with a trip has a row, whose ``status`` is ``estimated``, ``too_little_evidence`` or
+    ``inconsistent``; only the first has a ``relative_capacity``.
     """
-    swing = F.expr("start_soc - measured_soc")
-    pack_swing = F.avg(swing).over(Window.partitionBy(*REST))
-    return (
-        soc_shift(spark, data_dir, rules)
-        .withColumns({"swing": swing, "pack_swing": pack_swing})
-        .where(F.abs("pack_swing") >= min_swing)
-        .groupBy("vin", "cell")
-        .agg(
-            F.count("*").alias("trips"),
-            F.sum(F.abs("pack_swing")).alias("cycled_percent"),
-            F.expr("try_divide(sum(pack_swing * pack_swing), sum(pack_swing * swing))").alias(
-                "relative_capacity"
-            ),
-        )
-    )
+    curves, steepness = read_table(spark, data_dir, "ocv_curves"), capacity_rules.min_mv_per_percent
+    trips = _trips(spark, data_dir, rules)
+    trips = with_end_socs(trips, lambda frames: with_sharp_socs(frames, curves, steepness))
+    return relative_capacities(trips, capacity_rules)
 
 
 def ocv_curve_fit(

@@ -83,12 +83,34 @@ SOC_SHIFT = f"""
                  JOIN charges b ON b.rowkey = to_rowkey AND b.cell = a.cell"""
 
 CELL_CAPACITY = f"""
-    SELECT vin, cell, count(*) AS trips, sum(abs(pack_swing)) AS cycled_percent,
-           sum(pack_swing ** 2) / nullif(sum(pack_swing * swing), 0) AS relative_capacity
-    FROM (SELECT *, start_soc - measured_soc AS swing,
-                 avg(swing) OVER (PARTITION BY vin, stat_date, rest_no) AS pack_swing
-          FROM ({SOC_SHIFT}))
-    WHERE abs(pack_swing) >= 2 GROUP BY vin, cell"""
+    WITH counted AS MATERIALIZED ({_TRIPS}),
+    nudged AS (
+        SELECT DISTINCT rowkey, declare_type, nudge, [mv + nudge FOR mv IN vol_units] AS vol_units
+        FROM frames, range(-1, 2) nudges(nudge)
+        WHERE rowkey IN (SELECT unnest([from_rowkey, to_rowkey]) FROM counted)),
+    charges AS MATERIALIZED (
+        SELECT rowkey, cell,
+               if(count(DISTINCT charge) = 3 AND max(charge) - min(charge) <= 1 + 1e-9,
+                  median(charge), NULL) AS charge
+        FROM (SELECT rowkey, generate_subscripts(vol_units, 1)::INT AS cell,
+                     unnest({CELL_SOC}) AS charge
+              FROM nudged JOIN ocv_curves USING (declare_type))
+        GROUP BY rowkey, cell),
+    swings AS (
+        SELECT vin, a.cell, a.charge - b.charge AS swing, median(swing) OVER trip AS middle,
+               if(2 * count(swing) OVER trip > count(*) OVER trip AND abs(middle) >= 3
+                  AND swing IS NOT NULL, middle, NULL) AS pack_swing
+        FROM counted JOIN charges a ON a.rowkey = from_rowkey
+                     JOIN charges b ON b.rowkey = to_rowkey AND b.cell = a.cell
+        WINDOW trip AS (PARTITION BY vin, stat_date, rest_no))
+    SELECT vin, cell, trips, cycled_percent,
+           if(status = 'estimated', ratio, NULL) AS relative_capacity, status
+    FROM (SELECT vin, cell, count(pack_swing) AS trips,
+                 coalesce(sum(abs(pack_swing)), 0) AS cycled_percent,
+                 sum(pack_swing ** 2) / nullif(sum(pack_swing * swing), 0) AS ratio,
+                 CASE WHEN trips < 2 OR cycled_percent < 15 THEN 'too_little_evidence'
+                      WHEN abs(ratio - 1) <= 0.4 THEN 'estimated' ELSE 'inconsistent' END AS status
+          FROM swings GROUP BY vin, cell)"""
 
 # The isotonic fit at a point is the greatest, over starts at or before it, of the least, over
 # ends at or after it, mean of the stretch from start to end.

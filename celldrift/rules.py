@@ -44,6 +44,21 @@ class RestRules:
     longer_than_s: int = 30
 
 
+@dataclass(frozen=True)
+class CapacityRules:
+    """Which readings and trips say something about a cell's capacity, and how much is enough.
+
+    Swings are in percent of charge. An estimate further than ``max_gap`` from the pack's capacity
+    is taken for a fault of the readings.
+    """
+
+    min_mv_per_percent: float = 2.0
+    min_swing: float = 3.0
+    min_trips: int = 2
+    min_cycled: float = 15.0
+    max_gap: float = 0.4
+
+
 @dataclass(frozen=True)
 class AlarmRule:
     """How much of a vehicle-day must be under or over voltage for an alarm."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from celldrift.functions.arrays import numbered_columns
 from celldrift.sources.sinks import isolated_writer
+from celldrift.sources.storage import read_note, write_note
 
 CELL_PREFIX = "U"
 
@@ -22,6 +23,19 @@ def cell_column_count(features: DataFrame, values: str) -> int:
     return max(longest or 0, 1)
 
 
+def folder_width(features: DataFrame, values: str, folder: str, wanted: int) -> int:
+    """The number of cell columns in all files of a folder, which its first delivery chooses.
+
+    Raises ``ValueError`` if one of the arrays ``values`` would not fit.
+    """
+    spark, note = features.sparkSession, f"{folder}.cell_columns"
+    width = int(read_note(spark, note) or wanted)
+    if (needed := cell_column_count(features, values)) > width:
+        raise ValueError(f"A pack has {needed} cells, but {folder} has columns for {width}.")
+    write_note(spark, note, str(width))
+    return width
+
+
 def with_cell_columns(features: DataFrame, values: str, count: int) -> DataFrame:
     """Replace the array ``values`` by the columns ``U1`` to ``U<count>``."""
     return features.select("*", *numbered_columns(values, CELL_PREFIX, count)).drop(values)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -106,6 +107,19 @@ def as_record(row: dict, **fields) -> dict:
     return {"rowkey": row["rowkey"], "json_text": json.dumps(document | fields)}
 
 
+def driving_records(
+    vin: str, milliohms: Sequence[float], pauses_s: Sequence[int], start: datetime = NOON
+) -> list[dict]:
+    """Records so many seconds apart, whose current swings by 40 A through such cells."""
+    records = []
+    for index, second in enumerate(itertools.accumulate(pauses_s, initial=0)):
+        current = 40.0 * (index % 2)
+        cells = [3800 - round(current * resistance) for resistance in milliohms]
+        cells[0] += start.day
+        records.append(as_record(frame(vin, second, start, total_current=current, vol_units=cells)))
+    return records
+
+
 def history_day(vin: str, age: int, **columns) -> dict:
     """A row of either history, ``age`` days before ``LAST_DAY``."""
     day = LAST_DAY - timedelta(days=age)

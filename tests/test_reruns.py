@@ -1,6 +1,6 @@
 """What the batch jobs write, and what running them again or resuming them does to it."""
 
-import csv
+import functools
 from datetime import timedelta
 
 import pytest
@@ -9,8 +9,9 @@ from celldrift.plans import alarms, chains, daily, fleet, history, ingest, resis
 from celldrift.plans.chains_sql import WEEKLY_SOC_RUN
 from celldrift.plans.fleet_sql import PACK_SWAP_HISTORY
 from celldrift.plans.weekly_sql import WARNING_FEED
+from celldrift.rules import DriftRules
 from celldrift.sources import storage
-from tests import odd_fleet, rows
+from tests import rows
 from tests.compare import assert_same_table, files_in, rows_of, run_sql
 from tests.rows import NOON, cell_history, frame, write_tables
 
@@ -82,19 +83,37 @@ def test_decoding_twice_stores_every_record_once(spark, tmp_path, out):
     records = [rows.as_record(frame("A", 0)), {"rowkey": "B", "json_text": "PING"}]
     folder = write_tables(tmp_path, frame_records=records)
     ingest.json_frames(spark, folder, out)
+    # Known keys are not parsed again, whatever their text has become.
+    write_tables(tmp_path, frame_records=[record | {"json_text": "{}"} for record in records])
     assert rows_of(ingest.json_frames(spark, folder, out), "readable") == [(False,), (True,)]
     assert rows_of(spark.read.parquet(f"{out}/unreadable_records")) == [("B", "PING")]
 
 
-def test_resistance_csv_holds_the_selected_vehicle_and_days(spark, odd_dir, out):
-    vin = odd_fleet.VINS[0]
-    [day] = resistance.resistance_feature_daily(
-        spark, odd_dir, out, vins=[vin.lower()], stop_time="2025-07-02 00:00:00", cell_columns=3
-    ).collect()
-    files = [file.read_text().splitlines() for file in files_in(out)]
-    [line] = [row for file in files for row in csv.DictReader(file)]
-    assert (line["vin"], line["stat_date"]) == (vin, "2025-07-01")
-    assert [float(line[name]) for name in line if name.startswith("U")] == day.delta_res[:3]
+def test_resistance_csv_has_one_width_and_holds_every_cell_of_the_selection(spark, tmp_path, out):
+    packs = {"A": [0.5, 0.75, 0.5], "B": [0.5] * 4 + [0.25], "C": [0.5] * 7}
+    folder = write_tables(
+        tmp_path,
+        frame_records=[
+            record
+            for vin, pack in packs.items()
+            for day in (0, 1)
+            for record in rows.driving_records(vin, pack, [11] * 101, NOON + timedelta(day))
+        ],
+        vehicle_info=[frame(vin, 0) for vin in packs],
+        model_ranges=[{"declare_type": "N1", "kind": "resistance", "lo": 0.3, "hi": 0.9}],
+    )
+    deliver = functools.partial(
+        resistance.resistance_feature_daily, spark, folder, out, stop_time="2025-07-02 00:00:00"
+    )
+    deliver(vins=["a"], cell_columns=6)
+    deliver(vins=["B"])
+    with pytest.raises(ValueError, match="7 cells"):
+        deliver(vins=["C"])
+    files = spark.read.csv(f"{out}/resistance_features_csv", header=True, enforceSchema=False)
+    assert [(*row[:2], *row[5:]) for row in rows_of(files)] == [
+        ("A", "2025-07-01", "0.0", "0.25", "0.0", None, None, None),
+        ("B", "2025-07-01", "0.0", "0.0", "0.0", "0.0", "-0.25", None),
+    ]
 
 
 def test_a_weekly_run_sees_only_earlier_days_and_replaces_only_itself(spark, tmp_path, out):
@@ -154,11 +173,31 @@ def test_the_weekly_chain_resumes_after_a_stop_at_every_stage(spark, tmp_path, o
     assert spark.read.parquet(f"{out}/soc_history").count() == 4
 
 
+def test_the_weekly_chain_follows_its_load_days_rules_and_input(spark, tmp_path, out):
+    frames = rest("A", 0) + rest("B", 1)
+    folder = write_tables(tmp_path, frames=frames, soc_history=[], vehicle_info=[], **MODELS)
+
+    def warned(**options):
+        return "".join(vin for (vin,) in rows_of(run(**options), "vin"))
+
+    run = functools.partial(chains.weekly_soc_run, spark, folder, out)
+    assert warned(load_days=["20250601"]) == "" and not (tmp_path / "out/soc_warnings").exists()
+    assert warned(load_days=["20250702"]) == "B"
+    assert warned() == "AB"
+    assert warned(rules=DriftRules(peak_limit=50.0)) == ""
+    assert warned() == "AB"
+    write_tables(tmp_path, part="more", frames=rest("C", 0))
+    assert warned() == "ABC"
+
+
 def test_retention_cuts_down_its_own_copy_and_not_the_input(spark, tmp_path):
     days = cell_history("A", [1.0, 2.0, 3.0], ages=[200, 100, 0]) * 2
     folder = write_tables(tmp_path / "in", soc_history=days)
     inputs = files_in(folder)
+    history.retain_last_partitions(spark, folder, str(tmp_path), keep=2)
+    written = files_in(tmp_path)
     report = history.retain_last_partitions(spark, folder, str(tmp_path), keep=2)
+    assert files_in(tmp_path) == written
     assert [row[1:] for row in rows_of(report)] == [(False, 2, 1), (True, 2, 1), (True, 2, 1)]
     [copy] = tmp_path.glob("retained_history-*")
     assert rows_of(spark.read.parquet(str(copy)), "pt") == [(20250321,)] * 2 + [(20250629,)] * 2
@@ -174,13 +213,15 @@ def test_expiry_leaves_kept_files_alone_and_removes_nothing_twice(spark, out):
     assert files_in(copy.path) == kept
 
 
-def test_snapshots_merged_one_by_one_give_the_same_periods(spark, odd_tables, tmp_path, out):
+def test_snapshots_merged_in_any_order_give_the_same_periods(spark, odd_tables, tmp_path, out):
     folder = write_tables(tmp_path, soc_history=odd_tables["soc_history"])
     register = odd_tables["vehicle_info"]
-    for pt in sorted({row["pt"] for row in register}):
+    arrivals = ["20250401", "20250620", "20250301", "20250517"]
+    assert set(arrivals) == {row["pt"] for row in register}
+    for pt in arrivals:
         write_tables(tmp_path, part=pt, vehicle_info=[row for row in register if row["pt"] == pt])
         fleet.pack_swap_history(spark, folder, out)
     # As if the last merge had finished without being recorded.
-    storage.write_note(spark, f"{out}/pack_periods.merged_until", "20250517")
+    storage.write_note(spark, f"{out}/pack_periods.merged_snapshots", " ".join(arrivals[:-1]))
     periods = fleet.pack_swap_history(spark, folder, out)
     assert_same_table(periods, run_sql(folder, PACK_SWAP_HISTORY))
