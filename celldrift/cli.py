@@ -6,20 +6,23 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from celldrift.plans import (
     alarms,
     chains,
+    coverage,
     daily,
     drift,
     fleet,
     history,
     ingest,
     learning,
+    publishing,
     quality,
+    replay,
     reports,
     resistance,
     rests,
@@ -43,7 +46,10 @@ _JOB_MODULES = (
     drift,
     weekly,
     chains,
+    publishing,
+    replay,
     fleet,
+    coverage,
     reports,
     learning,
     feeds,
@@ -52,6 +58,8 @@ _JOB_MODULES = (
     vehicles,
 )
 
+_RULES_BY_SIGNAL = ("soc_rules", "temp_rules")
+
 
 def jobs() -> dict[str, Job]:
     """Every job by name: what the job modules list in ``__all__``."""
@@ -63,6 +71,11 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _option_prefix(parameter: inspect.Parameter) -> str:
+    """What tells the fields of ``soc_rules`` from those of ``temp_rules``."""
+    return parameter.name.removesuffix("rules") if parameter.name in _RULES_BY_SIGNAL else ""
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: str, default) -> None:
     settings = {"default": default, "help": "default: %(default)s"}
     if annotation == "bool":
@@ -74,13 +87,13 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: str, def
     parser.add_argument("--" + name.replace("_", "-"), **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """The parser. A parameter that is a set of rules gets an option for each of its fields."""
-    parser = argparse.ArgumentParser("celldrift", description="Battery-cell consistency jobs.")
+    parser = argparse.ArgumentParser("celldrift", description="Run one job on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit supplies it")
     parser.add_argument("--save", help="new folder for the result as Parquet; else it is shown")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -89,7 +102,8 @@ def build_parser() -> argparse.ArgumentParser:
             default = parameter.default
             if dataclasses.is_dataclass(default):
                 for field in dataclasses.fields(default):
-                    _add_option(command, field.name, field.type, getattr(default, field.name))
+                    option = _option_prefix(parameter) + field.name
+                    _add_option(command, option, field.type, getattr(default, field.name))
             else:
                 _add_option(command, parameter.name, parameter.annotation, default)
     return parser
@@ -102,17 +116,19 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, object]:
         if not dataclasses.is_dataclass(parameter.default):
             return getattr(options, parameter.name)
         names = (field.name for field in dataclasses.fields(parameter.default))
-        return type(parameter.default)(**{name: getattr(options, name) for name in names})
+        prefix = _option_prefix(parameter)
+        return type(parameter.default)(**{name: getattr(options, prefix + name) for name in names})
 
     return {parameter.name: argument(parameter) for parameter in _parameters(job)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``available`` jobs, by default of :func:`jobs`."""
+    available = available or jobs()
+    options = build_parser(available).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("celldrift").setLevel(logging.INFO)
-    job = jobs()[options.job]
+    job = available[options.job]
     result = job(build_session(options.master), options.data_dir, **job_arguments(job, options))
     if options.save:
         result.write.parquet(options.save)

@@ -50,6 +50,17 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.unset(key)
 
 
+@contextmanager
+def forced_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value within the block, whatever the session has chosen."""
+    chosen = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, chosen)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes within the block need, and free them afterwards."""

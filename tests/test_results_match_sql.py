@@ -9,6 +9,8 @@ from celldrift.plans import (
     alarms_sql,
     chains,
     chains_sql,
+    coverage,
+    coverage_sql,
     daily,
     daily_sql,
     drift,
@@ -19,8 +21,12 @@ from celldrift.plans import (
     history_sql,
     ingest,
     ingest_sql,
+    publishing,
+    publishing_sql,
     quality,
     quality_sql,
+    replay,
+    replay_sql,
     reports,
     reports_sql,
     resistance,
@@ -103,6 +109,10 @@ STATEMENTS = {
     weekly.warning_feed: weekly_sql.WARNING_FEED,
     chains.weekly_soc_run: chains_sql.WEEKLY_SOC_RUN,
     chains.weekly_temp_run: chains_sql.WEEKLY_TEMP_RUN,
+    publishing.soc_diagnosis_publish: publishing_sql.SOC_DIAGNOSIS_PUBLISH,
+    publishing.catalog_publish: publishing_sql.CATALOG_PUBLISH,
+    replay.warning_changes: replay_sql.WARNING_CHANGES,
+    coverage.unscreened_vehicles: coverage_sql.UNSCREENED_VEHICLES,
     feeds.stream_record_ingest: tables_sql.RECORD_OUTCOMES,
     sessions.stream_rest_sessions: tables_sql.REST_SESSIONS,
     signals.stream_pack_voltage_alarm: tables_sql.LIVE_PACK_ALARMS,
