@@ -38,16 +38,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic fleet of some sixty vehicles."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """A fleet that is large enough to measure the accuracy of learned models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
