@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celldrift.functions.arrays import has_no_nulls
+from celldrift.operators.joins import unused_name
 
 # After the controller falls asleep, the telematics box resends these values and the cell voltages
 # under new rowkeys.
@@ -21,7 +22,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Dat
     task sends one row of it.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return rows.withColumn("place_in_group", place).where("place_in_group = 1").select(rows.columns)
+    name = unused_name("place", rows)
+    return rows.withColumn(name, place).where(F.col(name) == 1).drop(name)
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:

@@ -15,6 +15,14 @@ BROADCAST_JSON_BYTES = 64 * 2**20
 SALTS = 64
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def row_bytes(table: DataFrame) -> Column:
     """A row's size as JSON, which stands in for its size in memory."""
     return F.octet_length(F.to_json(F.struct(*table.columns))).cast("long")
@@ -52,8 +60,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if spread_by is None:
         return rows.join(table, keys, how)
-    # A name longer than any other cannot clash with one.
-    salt = "salt".ljust(1 + max(map(len, rows.columns + table.columns)), "_")
+    salt = unused_name("salt", rows, table)
     salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, salt], how).drop(salt)

@@ -104,7 +104,7 @@ def test_tables_can_come_from_the_catalog(spark, odd_dir, tmp_path):
     spark.sql(f"CREATE DATABASE fleet LOCATION '{tmp_path}'")
     days = spark.read.parquet(f"{odd_dir}/soc_history.parquet")
     days.selectExpr("1 AS unrelated", "*").write.saveAsTable("fleet.soc_history")
-    for job in (drift.bad_cells, vehicles.stream_suspect_watchlist):
+    for job in (drift.bad_cells, history.retain_last_partitions, vehicles.stream_suspect_watchlist):
         assert assert_same_table(job(spark, "catalog:fleet"), job(spark, odd_dir)) > 0
 
 
