@@ -1,8 +1,8 @@
-"""A join and a sample that hold up whatever the size and skew of their input."""
+"""A join, a sample and a top list that hold up whatever the size and skew of their input."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,16 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     # Thinning first keeps the tasks together from sending much more than the sample.
     share = (2 * size + 100) / max(rows.count(), 1)
     return rows.where(draw <= share).orderBy(draw).limit(size)
+
+
+def is_among_most_used(counted: DataFrame, most: int) -> Column:
+    """A test on ``uses`` that at most ``most`` of the rows pass: those with the highest.
+
+    The limit is read off a histogram, where a top list would gather that many rows from every task.
+    """
+    band, taken = F.floor(16 * F.log2("uses")), 0
+    for level, rows in sorted(counted.groupBy(band).count().collect(), reverse=True):
+        taken += rows
+        if taken > most:
+            return band > level
+    return F.lit(True)

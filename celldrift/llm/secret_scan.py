@@ -15,7 +15,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celldrift.llm.relations import is_among_most_used
 from celldrift.llm.spans import SPANS_COLUMN, Pattern, Span, pattern_spans, with_additions
+from celldrift.llm.staging import working_tables
 from celldrift.llm.texts import whole_text, with_text_fields
 
 # An assignment to a telling name, a cloud access key, and a long hexadecimal string.
@@ -112,11 +114,13 @@ class NoveltyScanner:
 
 
 def common_identifiers(docs: DataFrame, most: int = 8192) -> list[str]:
-    """The ``most`` identifiers that the most documents share, counted over all texts."""
+    """Up to ``most`` identifiers that the most documents share, counted over all texts."""
     used = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(_IDENTIFIER), 0))
-    counts = docs.select(F.explode(used).alias("identifier")).groupBy("identifier").count()
-    top = counts.where("count > 1").orderBy(F.desc("count"), "identifier").take(most)
-    return [row.identifier for row in top]
+    identifiers = docs.select(F.explode(used).alias("identifier")).groupBy("identifier")
+    with working_tables(docs.sparkSession) as store:
+        shared = store(identifiers.agg(F.count("*").alias("uses")).where("uses > 1"))
+        top = shared.where(is_among_most_used(shared, most)).collect()
+    return [row.identifier for row in sorted(top, key=lambda row: (-row.uses, row.identifier))]
 
 
 def with_secrets(
