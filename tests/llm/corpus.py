@@ -13,7 +13,7 @@ SYLLABLES = "ba den er fol gi han is ju ka lom mi nor op qua ri sun ta ul ve wo"
 # Names that the operators use for their results and on the way to them.
 CLASHING_COLUMNS = """
 id content salt count spans ids word key length offset piece start host kept n_words n_tokens
-component_id n_links rule verdict row rest
+component_id n_links rule verdict row rest place
 """.split()
 
 
