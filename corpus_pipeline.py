@@ -38,10 +38,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and bring ``n_chars`` up to date. All documents stay."""
+    """Mask every secret and correct ``n_chars``. All documents stay, the clean ones untouched."""
     cleaned = masked(with_secrets(_bundled(docs)))
     recounted = F.col("rest").withField("n_chars", F.length("text").cast("long"))
-    return cleaned.withColumn("rest", recounted).select("text", "rest.*").select(docs.columns)
+    rest = F.when(F.size("spans") > 0, recounted).otherwise(F.col("rest"))
+    return cleaned.withColumn("rest", rest).select("text", "rest.*").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
