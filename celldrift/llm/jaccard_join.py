@@ -70,6 +70,19 @@ def _signatures(similarity: Similarity, boundary: int) -> Column:
     )
 
 
+def _home(similarity: Similarity) -> Column:
+    """A min-hash of the shingles that are about as common as the set's longest list.
+
+    Neither rarer edits nor more common boilerplate count, so the sets of a list have few homes.
+    """
+    longest = F.element_at("uses", _prefix_length(similarity))
+
+    def is_as_common(_: Column, place: Column) -> Column:
+        return F.get("uses", place).between(longest / 2, longest * 2)
+
+    return F.array_min(F.filter("shared", is_as_common))
+
+
 def _blocks_needed(block_sets: int) -> Column:
     return F.ceil(F.sum(F.greatest(F.lit(1 / block_sets), F.col("n_shingles") / BLOCK_SHINGLES)))
 
@@ -195,9 +208,7 @@ def link_documents(
         candidates = store(shingle_sets.screened(classes, similarity))
         sets = store(shingle_sets.whole_sets(texts, candidates, similarity))
         sets = shingle_sets.shared_shingles(sets, similarity, store)
-        # A min-hash of the rarer half brings near copies together, and boilerplate does not.
-        rarer_half = F.slice("shared", 1, F.ceil(F.size("shared") / 2).cast("int"))
-        sets = store(sets.withColumn("home", F.array_min(rarer_half)))
+        sets = store(sets.withColumn("home", _home(similarity)))
         if boundary is None:
             boundary = size_boundary(sets, similarity)
         logger.info("Sets of up to %d shingles enumerate pairs", boundary)

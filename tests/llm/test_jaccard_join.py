@@ -75,7 +75,7 @@ def test_close_near_copies_are_counted_without_being_compared(spark, monkeypatch
         return verify(sets, visits, similarity)
 
     monkeypatch.setattr(jaccard_join, "_verified", spy)
-    rows = [(number, f"{prose(1, 200)} visitor {number}") for number in range(600)]
+    rows = [(n, f"{prose(1, 200)} pair{n // 2} a b own{n}") for n in range(600)]
     linked = link_documents(documents(spark, rows))
     assert set(rows_of(linked, "component_id", "n_links")) == {(0, 599)} and compared == [0]
 
