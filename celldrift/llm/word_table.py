@@ -14,11 +14,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celldrift.llm.relations import is_among_most_used
 from celldrift.llm.staging import stored, working_tables
 from celldrift.llm.texts import whole_text, with_text_fields
 from celldrift.llm.tokenizer import ByteBpeTokenizer, Tokenizer
 
-FREQUENT_WORDS = 2**18
+FREQUENT_WORDS = 2**19
 FREQUENT_WORD_BYTES = 32
 
 # A word takes the blanks before it and ends at the next blank or, if it is all letters, at
@@ -53,13 +54,7 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def _is_frequent(table: DataFrame, most: int) -> Column:
     """A test that at most ``most`` short, repeated words pass: the most used ones."""
     eligible = (F.col("uses") > 1) & (F.octet_length("word") <= FREQUENT_WORD_BYTES)
-    band = F.floor(16 * F.log2("uses"))
-    taken = 0
-    for level, words in sorted(table.where(eligible).groupBy(band).count().collect(), reverse=True):
-        taken += words
-        if taken > most:
-            return eligible & (band > level)
-    return eligible
+    return eligible & is_among_most_used(table.where(eligible), most)
 
 
 def _frequent_word_numbers(words: Column, frequent: pa.Array) -> Column:
@@ -71,7 +66,7 @@ def _frequent_word_numbers(words: Column, frequent: pa.Array) -> Column:
         digits = (found + 1).astype("<u4").view(np.uint8).reshape(-1, 4)
         ends = np.cumsum(pc.list_value_length(lists).to_numpy())
         compress = zstandard.ZstdCompressor(level=1).compress
-        # Bytes of the same significance side by side: the high ones are nearly all zero.
+        # Bytes of the same significance side by side: common words have no high ones.
         return pa.array([compress(part.T.tobytes()) for part in np.split(digits, ends[:-1])])
 
     return numbered(words)
@@ -107,18 +102,19 @@ def encode_documents(
     shares its id with another text. Other columns are ignored, and an empty table gives no rows.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    split = docs.select(key, _words(whole_text()).alias("words"))
+    texts, split = docs.select(key, "text"), _words(whole_text())
     with working_tables(docs.sparkSession) as store:
         table = store(word_table(docs, tokenizer))
         is_frequent = _is_frequent(table, frequent_words)
-        frequent = table.where(is_frequent).select("word", "ids")
-        places = docs.select(key, F.posexplode(_words(whole_text())).alias("position", "word"))
+        frequent = table.where(is_frequent)
+        places = texts.select("key", F.posexplode(split).alias("position", "word"))
         rare_places = places.join(F.broadcast(frequent), "word", "left_anti")
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare = rare_places.join(table.where(~is_frequent), "word").groupBy("key")
         rare = stored(rare.agg(in_order.alias("rare_ids")), "rare-words")
-        words, ids = (column.combine_chunks() for column in frequent.toArrow().columns)
-    numbered = split.select("key", _frequent_word_numbers(F.col("words"), words).alias("numbers"))
+        by_use = frequent.toArrow().sort_by([("uses", "descending")])
+    words, ids = (by_use[name].combine_chunks() for name in ("word", "ids"))
+    numbered = texts.select("key", _frequent_word_numbers(split, words).alias("numbers"))
     return numbered.join(rare, "key", "left").select(
         "key.doc_id", _ids_by_position(F.col("numbers"), F.col("rare_ids"), ids).alias("ids")
     )
