@@ -216,14 +216,16 @@ def publish_runs(rows: DataFrame, path: str, days: Sequence[Day]) -> DataFrame:
     A run without rows leaves an empty partition, which tells it from a run that never happened.
     A run on an empty input has no day, and writes nothing.
     """
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, rows.select(*rows.drop("pt").columns, "pt")
     if not (days := list(filter(is_real_day, days))):
         return no_rows(spark, rows.schema)
     table = ParquetTable.like(rows, path, "pt", rebalance=len(days) > 1)
     table.replace_partitions(rows, _partition_rows(spark, days))
-    for pt in map(as_partition, days):
-        if not storage.exists(spark, f"{path}/pt={pt}"):
-            no_rows(spark, rows.schema).drop("pt").write.parquet(f"{path}/pt={pt}")
+    if unwritten := {*map(as_partition, days)} - {*storage.day_partitions(spark, path)}:
+        first, *others = (f"{path}/pt={pt}" for pt in unwritten)
+        no_rows(spark, rows.schema).drop("pt").write.parquet(first)
+        for folder in others:
+            storage.copy_folder(spark, first, folder)
     return read_runs(spark, path, days, rows.drop("pt").schema)
 
 

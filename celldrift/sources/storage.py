@@ -51,6 +51,13 @@ def day_partitions(spark: SparkSession, table: str) -> list[str]:
     return sorted(name.removeprefix("pt=") for name in names if name.startswith("pt="))
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a path that does not exist yet."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    delete_source, settings = False, spark._jsc.hadoopConfiguration()
+    copy(*_locate(spark, source), *_locate(spark, target), delete_source, settings)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Record a short text, such as how far a job has come."""
     file_system, location = _locate(spark, path)
