@@ -7,6 +7,8 @@ are read; this also takes the hot keys out of the shuffle that joins all the oth
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,19 +20,11 @@ from celldrift.llm.relations import is_among_most_used
 from celldrift.llm.staging import stored, working_tables
 from celldrift.llm.texts import whole_text, with_text_fields
 from celldrift.llm.tokenizer import ByteBpeTokenizer, Tokenizer
+from celldrift.llm.words import split_words
 
 FREQUENT_WORDS = 2**19
 FREQUENT_WORD_BYTES = 32
 
-# A word takes the blanks before it and ends at the next blank or, if it is all letters, at
-# punctuation. The tokenizer cuts there too, whichever version of Unicode it knows.
-_BLANK = r"\p{IsWhite_Space}"
-_WORD = rf"{_BLANK}*+(?:\p{{L}}++(?![^{_BLANK}\p{{P}}])|[^{_BLANK}]++)|{_BLANK}++"
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
 
 def _vocabulary(tokenizer: Tokenizer) -> tuple[dict[bytes, int], dict[str, int]]:
     if not isinstance(tokenizer, ByteBpeTokenizer):
@@ -41,10 +35,17 @@ def _vocabulary(tokenizer: Tokenizer) -> tuple[dict[bytes, int], dict[str, int]]
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each distinct ``word`` of the texts, with its number of ``uses`` and its ``ids``."""
     _, special = _vocabulary(tokenizer)
-    if any(token[0].isalpha() or token.split() != [token] for token in special):
-        raise ValueError("A special token that has blanks or starts with a letter could be split.")
-    words = docs.select(F.explode(_words(whole_text())).alias("text"))
-    distinct = words.groupBy("text").agg(F.count("*").alias("uses"))
+    probes = split_words(pa.array(list(special), pa.string()))
+    if len(probes.flatten()) > len(special) or any(token != token.strip() for token in special):
+        raise ValueError("A special token of this tokenizer would be split into words.")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = split_words(batch["text"]).flatten().value_counts()
+            yield pa.record_batch(counts.flatten(), ["text", "uses"])
+
+    by_batch = docs.select(whole_text().alias("text")).mapInArrow(count, "text string, uses long")
+    distinct = by_batch.groupBy("text").agg(F.sum("uses").alias("uses"))
     encoded = with_text_fields(
         distinct, "ids array<int>", lambda word: (tokenizer.encode(word).tolist(),)
     )
@@ -57,11 +58,25 @@ def _is_frequent(table: DataFrame, most: int) -> Column:
     return eligible & is_among_most_used(table.where(eligible), most)
 
 
-def _frequent_word_numbers(words: Column, frequent: pa.Array) -> Column:
+def _rare_words(frequent: pa.Array) -> Column:
+    """The words of a text that are not among the frequent ones, in order."""
+
+    @F.arrow_udf("array<string>")
+    def rare(texts: pa.Array) -> pa.Array:
+        lists = split_words(texts)
+        places = pc.indices_nonzero(pc.invert(pc.is_in(lists.values, value_set=frequent)))
+        bounds = np.searchsorted(places.cast(pa.int32()), lists.offsets)
+        return pa.ListArray.from_arrays(bounds, lists.values.take(places))
+
+    return rare(whole_text())
+
+
+def _frequent_word_numbers(frequent: pa.Array) -> Column:
     """Each word's number among the frequent ones, or 0, compressed for the shuffle."""
 
     @F.arrow_udf("binary")
-    def numbered(lists: pa.Array) -> pa.Array:
+    def numbered(texts: pa.Array) -> pa.Array:
+        lists = split_words(texts)
         found = pc.index_in(lists.flatten(), value_set=frequent).fill_null(-1).to_numpy()
         digits = (found + 1).astype("<u4").view(np.uint8).reshape(-1, 4)
         ends = np.cumsum(pc.list_value_length(lists).to_numpy())
@@ -69,7 +84,7 @@ def _frequent_word_numbers(words: Column, frequent: pa.Array) -> Column:
         # Bytes of the same significance side by side: common words have no high ones.
         return pa.array([compress(part.T.tobytes()) for part in np.split(digits, ends[:-1])])
 
-    return numbered(words)
+    return numbered(whole_text())
 
 
 def _ids_by_position(numbers: Column, rare_ids: Column, frequent_ids: pa.Array) -> Column:
@@ -102,19 +117,17 @@ def encode_documents(
     shares its id with another text. Other columns are ignored, and an empty table gives no rows.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    texts, split = docs.select(key, "text"), _words(whole_text())
+    texts = docs.select(key, "text")
     with working_tables(docs.sparkSession) as store:
         table = store(word_table(docs, tokenizer))
         is_frequent = _is_frequent(table, frequent_words)
-        frequent = table.where(is_frequent)
-        places = texts.select("key", F.posexplode(split).alias("position", "word"))
-        rare_places = places.join(F.broadcast(frequent), "word", "left_anti")
+        frequent = table.where(is_frequent).toArrow().sort_by([("uses", "descending")])
+        words, ids = (frequent[name].combine_chunks() for name in ("word", "ids"))
+        places = texts.select("key", F.posexplode(_rare_words(words)).alias("position", "word"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare = rare_places.join(table.where(~is_frequent), "word").groupBy("key")
+        rare = places.join(table.where(~is_frequent), "word").groupBy("key")
         rare = stored(rare.agg(in_order.alias("rare_ids")), "rare-words")
-        by_use = frequent.toArrow().sort_by([("uses", "descending")])
-    words, ids = (by_use[name].combine_chunks() for name in ("word", "ids"))
-    numbered = texts.select("key", _frequent_word_numbers(split, words).alias("numbers"))
+    numbered = texts.select("key", _frequent_word_numbers(words).alias("numbers"))
     return numbered.join(rare, "key", "left").select(
         "key.doc_id", _ids_by_position(F.col("numbers"), F.col("rare_ids"), ids).alias("ids")
     )
