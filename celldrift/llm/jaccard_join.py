@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celldrift.functions.arrays import evaluate_once
 from celldrift.llm import links, shingle_sets
 from celldrift.llm.shingle_sets import Similarity
 from celldrift.llm.staging import Store, stored, working_tables
@@ -75,12 +76,14 @@ def _home(similarity: Similarity) -> Column:
 
     Neither rarer edits nor more common boilerplate count, so the sets of a list have few homes.
     """
-    longest = F.element_at("uses", _prefix_length(similarity))
 
-    def is_as_common(_: Column, place: Column) -> Column:
-        return F.get("uses", place).between(longest / 2, longest * 2)
+    def least_as_common_as(longest: Column) -> Column:
+        def if_alike(shingle: Column, uses: Column) -> Column:
+            return F.when(uses.between(longest / 2, longest * 2), shingle)
 
-    return F.array_min(F.filter("shared", is_as_common))
+        return F.array_min(F.zip_with("shared", "uses", if_alike))
+
+    return evaluate_once(F.element_at("uses", _prefix_length(similarity)), least_as_common_as)
 
 
 def _blocks_needed(block_sets: int) -> Column:

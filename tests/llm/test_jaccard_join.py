@@ -59,7 +59,7 @@ def test_links_and_components_equal_brute_force(spark, similarity, boundary):
 
 
 def test_the_smallest_id_of_each_component_stays_with_its_columns(spark):
-    rows = crowded_rows()
+    rows = [*crowded_rows(), (999, edited(prose(1, 40_000), 0, 100))]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs, block_sets=8)
     firsts = {component for _, _, component, _ in by_brute_force(rows, Similarity())}
