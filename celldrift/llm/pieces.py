@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from celldrift.llm.texts import whole_text
+from celldrift.llm.texts import prefer_small_batches, whole_text
 from celldrift.llm.tokenizer import ID_TYPE, Tokenizer
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
@@ -28,6 +28,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
+    prefer_small_batches(docs.sparkSession)
     schema = StructType.fromDDL(PIECE_COLUMNS)
     row_type = to_arrow_type(schema)
 

@@ -5,11 +5,24 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 2**20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit for an Arrow batch, unless it has chosen one.
+
+    Texts fill the default of 64 MB, and both the JVM and Python keep several times that outside the
+    heap. Results are lazy, so the setting has to outlast the call.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def whole_text() -> Column:
     """The column ``text``, with null as empty and U+FFFD for bytes that are not UTF-8."""
@@ -21,6 +34,7 @@ def with_text_fields(docs: DataFrame, fields: str, compute: Callable[[str], tupl
 
     Only the texts go to Python, in Arrow batches; the other columns stay in the JVM.
     """
+    prefer_small_batches(docs.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
