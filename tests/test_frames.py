@@ -3,7 +3,7 @@
 from datetime import date
 
 from celldrift.plans import alarms, daily, quality, resistance, rests
-from celldrift.rules import StepRules
+from celldrift.rules import CapacityRules, StepRules
 from tests import rows
 from tests.compare import rows_of, same_value
 from tests.rows import frame
@@ -90,7 +90,8 @@ def test_a_current_is_held_until_the_next_frame(spark, tmp_path):
 def test_a_cell_that_swings_twice_as_far_has_half_the_capacity(spark, tmp_path):
     packs = {0: [3800] * 95 + [3900], 900: [3600] + [3700] * 94 + [3775]}
     frames = [frame("A", t + s, vol_units=packs[t]) for t in packs for s in range(0, 50, 10)]
-    cells = rests.cell_capacity(spark, folder_with(tmp_path, frames))
+    one_trip = CapacityRules(min_trips=1, max_gap=0.6)
+    cells = rests.cell_capacity(spark, folder_with(tmp_path, frames), one_trip)
     capacity = dict(rows_of(cells, "cell", "relative_capacity"))
     assert same_value([capacity[1] * 2, capacity[96]], [capacity[2], capacity[2]])
 
