@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from celldrift.llm.personal_examples import generated_examples, pattern_labelled_examples
 from celldrift.llm.personal_features import ANCHOR, FEATURES, PATTERNS, Passage, passages
 from celldrift.llm.semi_crf import Segment, SemiCrf
-from celldrift.llm.spans import SPANS_COLUMN, Span, pattern_spans, with_additions
-from celldrift.llm.texts import whole_text, with_text_fields
+from celldrift.llm.spans import Span, pattern_spans, with_additions, with_spans
+from celldrift.llm.texts import whole_text
 
 KINDS = tuple(PATTERNS)
 
@@ -80,19 +80,20 @@ def model_spans(text: str, model: SemiCrf) -> Iterator[Span]:
             yield Span(KINDS[label - 1], *passage.span(first, end))
 
 
-def with_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
+def with_personal_data(docs: DataFrame, model: SemiCrf, mask: str | None = None) -> DataFrame:
     """Add the ``spans`` of the mail addresses, IP addresses, cards and phones in each whole text.
 
     All matches of the patterns stay, and the model adds the entities that none of them covers.
+    Given a ``mask``, it takes the place of each span in ``text``.
 
     A null or empty text has no spans. Every row is returned, repeated ones too, with all its
     columns but an earlier ``spans``. An empty table gives no rows. No text is shuffled.
     """
 
-    def scan(text: str) -> tuple[list[Span]]:
+    def find(text: str) -> list[Span]:
         if not ANCHOR.search(text):
-            return ([],)
+            return []
         spans = with_additions(pattern_spans(text, PATTERNS), model_spans(text, model))
-        return (sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind))),)
+        return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
-    return with_text_fields(docs, SPANS_COLUMN, scan)
+    return with_spans(docs, find, mask)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celldrift.llm.relations import is_among_most_used
-from celldrift.llm.spans import SPANS_COLUMN, Pattern, Span, pattern_spans, with_additions
+from celldrift.llm.spans import Pattern, Span, pattern_spans, with_additions, with_spans
 from celldrift.llm.staging import working_tables
-from celldrift.llm.texts import whole_text, with_text_fields
+from celldrift.llm.texts import whole_text
 
 # An assignment to a telling name, a cloud access key, and a long hexadecimal string.
 PATTERNS = {
@@ -127,11 +127,13 @@ def with_secrets(
     docs: DataFrame,
     identifiers: Sequence[str] | None = None,
     rules: NoveltyRules = NoveltyRules(),
+    mask: str | None = None,
 ) -> DataFrame:
     """Add the ``spans`` of the secrets in each whole text: of the ``PATTERNS``, or ``novel``.
 
     ``identifiers`` prime the compressor, the most common first; by default they are the corpus's
-    own :func:`common_identifiers`. The span of an assignment starts at its name.
+    own :func:`common_identifiers`. The span of an assignment starts at its name. Given a ``mask``,
+    it takes the place of each span in ``text``.
 
     A null or empty text has no spans. Every row is returned, repeated ones too, with all its
     columns but an earlier ``spans``. An empty table gives no rows. No text is shuffled.
@@ -140,7 +142,7 @@ def with_secrets(
         identifiers = common_identifiers(docs)
     scanner = NoveltyScanner(identifiers, rules)
 
-    def scan(text: str) -> tuple[list[Span]]:
-        return (with_additions(pattern_spans(text, PATTERNS), scanner.spans(text)),)
+    def find(text: str) -> list[Span]:
+        return with_additions(pattern_spans(text, PATTERNS), scanner.spans(text))
 
-    return with_text_fields(docs, SPANS_COLUMN, scan)
+    return with_spans(docs, find, mask)

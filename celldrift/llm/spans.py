@@ -11,12 +11,12 @@ import itertools
 from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
-import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celldrift.llm.texts import whole_text
+from celldrift.llm.texts import with_text_fields
+from celldrift.operators.joins import unused_name
 
 SPANS_COLUMN = "spans array<struct<kind string, start long, end long, by_pattern boolean>>"
 
@@ -62,24 +62,26 @@ def listed(spans: Column) -> Column:
     return F.array_join(entries, ",")
 
 
-def masked(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
-    """Put ``mask`` in place of the ``spans`` in each ``text``; overlapping ones share a mask.
+def _masked(text: str, spans: list[Span], mask: str) -> str:
+    parts, done = [], 0
+    for span in spans:
+        if span.start >= done:
+            parts += text[done : span.start], mask
+        done = max(done, span.end)
+    return "".join(parts) + text[done:]
 
-    A text without spans, null or not, stays as it is and is not sent to Python.
+
+def with_spans(docs: DataFrame, find: Callable[[str], list[Span]], mask: str | None) -> DataFrame:
+    """Add the ``spans`` that ``find`` gives each text, and put any ``mask`` in their place.
+
+    Overlapping spans share a mask, and count in the text as it was. A text without spans, null or
+    not, stays as it is and is not sent back from Python.
     """
 
-    def mask_one(text: str, spans: list[dict]) -> str:
-        parts, done = [], 0
-        for span in spans:
-            if span["start"] >= done:
-                parts += text[done : span["start"]], mask
-            done = max(done, span["end"])
-        return "".join(parts) + text[done:]
-
-    @F.arrow_udf("string")
-    def mask_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([text and mask_one(text, found) for text, found in rows], pa.string())
-
-    affected = F.when(F.size("spans") > 0, whole_text())
-    return docs.withColumn("text", F.coalesce(mask_all(affected, "spans"), "text"))
+    def scan(text: str) -> tuple[list[Span], str | None]:
+        spans = find(text)
+        return spans, _masked(text, spans, mask) if spans and mask is not None else None
+
+    masked = unused_name("masked", docs)
+    scanned = with_text_fields(docs, f"{SPANS_COLUMN}, {masked} string", scan)
+    return scanned.withColumn("text", F.coalesce(masked, "text")).drop(masked)

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from celldrift.llm.secret_scan import PATTERNS, NoveltyScanner, common_identifiers, with_secrets
-from celldrift.llm.spans import masked, pattern_spans
+from celldrift.llm.spans import pattern_spans
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -78,12 +78,12 @@ def test_the_dictionary_takes_shared_names_but_no_values(spark):
 
 def test_spans_count_code_points_and_masking_merges_overlaps(spark):
     rows = [(1, f"😀 token = {'ab12' * 6} end"), (2, f"cookie: {KEY}."), (3, None), (4, "clean")]
-    scanned = with_secrets(documents(spark, rows), identifiers=[])
+    scanned = with_secrets(documents(spark, rows), identifiers=[], mask="[REDACTED]")
     spans = {row.doc_id: [tuple(span) for span in row.spans] for row in scanned.collect()}
     assert spans[1] == [("assign", 2, 34, True), ("hex", 10, 34, True)]
     assert (spans[2], spans[3], spans[4]) == ([("novel", 8, 28, False)], [], [])
     expected = [(1, "😀 [REDACTED] end"), (2, "cookie: [REDACTED]."), (3, None), (4, "clean")]
-    assert rows_of(masked(scanned), "doc_id", "text") == expected
+    assert rows_of(scanned, "doc_id", "text") == expected
 
 
 def test_odd_rows_are_all_returned_and_a_long_text_is_read_to_its_end(spark, no_docs):
@@ -93,4 +93,4 @@ def test_odd_rows_are_all_returned_and_a_long_text_is_read_to_its_end(spark, no_
     assert [(row.doc_id, row.spans[-1].end) for row in scanned if row.spans] == [
         (999, len(long_text))
     ]
-    assert masked(with_secrets(no_docs)).collect() == []
+    assert with_secrets(no_docs, mask="").collect() == []
