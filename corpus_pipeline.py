@@ -12,11 +12,11 @@ from celldrift.llm.pieces import cut_pieces
 from celldrift.llm.queries import BYTE_BPE, read_corpus_table
 from celldrift.llm.secret_scan import with_secrets
 from celldrift.llm.shingle_sets import Similarity
-from celldrift.llm.spans import masked
 from celldrift.llm.staging import stored
 from celldrift.llm.tokenizer import load_tokenizer
 
 NEAR_DUPLICATES = Similarity(shingle_words=5, percent=80)
+SECRET_MASK = "[REDACTED]"
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
@@ -39,7 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and correct ``n_chars``. All documents stay, the clean ones untouched."""
-    cleaned = masked(with_secrets(_bundled(docs)))
+    cleaned = with_secrets(_bundled(docs), mask=SECRET_MASK)
     recounted = F.col("rest").withField("n_chars", F.length("text").cast("long"))
     rest = F.when(F.size("spans") > 0, recounted).otherwise(F.col("rest"))
     return cleaned.withColumn("rest", rest).select("text", "rest.*").select(docs.columns)
