@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from celldrift.llm.staging import stored
 
-MIN_STRIPES = 32
-STRIPE_ROWS = 100_000
-
 
 class Slots(NamedTuple):
     """Places for pieces of one length: ``per_sequence`` in each of some consecutive sequences."""
@@ -85,7 +82,8 @@ def assign_slots(pieces: DataFrame, capacity: int) -> DataFrame:
         [slots._asdict() for slots in plan_slots(histogram, capacity)],
         pa.schema(dict.fromkeys(Slots._fields, pa.int64())),
     )
-    stripes = max(MIN_STRIPES, math.ceil(max(histogram.values(), default=0) / STRIPE_ROWS))
+    # Neither a stripe nor the list of a length's stripes is then longer than this square root.
+    stripes = math.isqrt(max(histogram.values(), default=1))
     place = F.col("rank") - F.col("first_rank")
     return (
         _ranked(rows, stripes)
