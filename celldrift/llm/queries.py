@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,8 +118,9 @@ def document_secrets(
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the longest of the ``URL_RULES`` that fits its URL."""
-    rules = pa.table({"rule": list(URL_RULES), "verdict": list(URL_RULES.values())})
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), spark.createDataFrame(rules))
+    verdicts = F.map_from_arrays(F.lit(list(URL_RULES)), F.lit(list(URL_RULES.values())))
+    rules = spark.range(1, numPartitions=1).select(F.explode(verdicts).alias("rule", "verdict"))
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
 
 
 def embedding_duplicates(

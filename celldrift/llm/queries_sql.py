@@ -6,21 +6,21 @@ WITH rules(host, path, verdict) AS (VALUES
     ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')),
 parts AS (SELECT page_id,
     regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages),
-parsed AS (SELECT DISTINCT page_id,
+parsed AS MATERIALIZED (SELECT row_number() OVER () AS place, page_id,
     translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
     part.path AS path FROM parts),
 forms AS (
-    SELECT page_id, true AS written, host, path FROM parsed UNION ALL
-    SELECT page_id, false, rtrim(regexp_replace(split_part(host, '@', -1), ':[0-9]*$', ''), '.'),
+    SELECT place, true AS written, host, path FROM parsed UNION ALL
+    SELECT place, false, rtrim(regexp_replace(split_part(host, '@', -1), ':[0-9]*$', ''), '.'),
         regexp_replace('/' || path, '/+', '/', 'g') FROM parsed),
 best AS (
-    SELECT page_id, written, r.host || r.path AS rule, verdict FROM forms f JOIN rules r
+    SELECT place, written, r.host || r.path AS rule, verdict FROM forms f JOIN rules r
         ON ends_with('.' || f.host, '.' || r.host) AND starts_with(f.path, r.path)
     QUALIFY row_number() OVER (
-        PARTITION BY page_id ORDER BY written DESC, length(rule) DESC, verdict DESC) = 1)
-SELECT parsed.*, if(written, rule, NULL) AS rule, coalesce(verdict, 'allow') AS verdict,
+        PARTITION BY place ORDER BY written DESC, length(rule) DESC, verdict DESC) = 1)
+SELECT page_id, host, path, if(written, rule, NULL) AS rule, coalesce(verdict, 'allow') AS verdict,
     if(written, NULL, best.rule) AS canonical_rule
-FROM parsed LEFT JOIN best USING (page_id)
+FROM parsed LEFT JOIN best USING (place)
 """
 
 DOCUMENT_QUALITY = r"""

@@ -72,9 +72,9 @@ def judge_urls(
     A URL is expanded only to the shapes that rules have, so its length does not matter. The
     expressions are joined on ``prefix_bytes`` of their hash, and hits confirmed by the full digest.
 
-    A null URL, or one without ``://``, has an empty host and path. Repeated rows are judged once, a
-    null id stays null, other columns are ignored, and an empty table gives no rows. Rules without a
-    host or a known verdict are ignored.
+    A null URL, or one without ``://``, has an empty host and path. Every row gives one row,
+    repeated ones too. A null id stays null, other columns are ignored, and an empty table gives no
+    rows. Rules without a host or a known verdict are ignored.
     """
     rules = _usable_rules(rules)
     labels, lengths = rules.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
@@ -87,13 +87,17 @@ def judge_urls(
         "page_id",
         _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+        # Copies of a row are counted by partition, so that no one task has to restore them all.
+        F.spark_partition_id().alias("part"),
     )
     canonical_host = F.regexp_replace("host", _HOST_TRIMMINGS, "")
     canonical_path = F.regexp_replace(F.concat(F.lit("/"), "path"), "/+", "/")
     canonical = _expressions(canonical_host, canonical_path, labels, lengths)
+    # One null expression per row, which meets no rule, counts the row's copies.
+    expressions = F.array_append(F.array_union("written", canonical), F.lit(None).cast("string"))
     probes = (
         parsed.withColumn("written", _expressions(F.col("host"), F.col("path"), labels, lengths))
-        .withColumn("expression", F.explode_outer(F.array_union("written", canonical)))
+        .withColumn("expression", F.explode(expressions))
         .withColumn("written", F.array_contains("written", F.col("expression")))
     )
 
@@ -102,9 +106,13 @@ def judge_urls(
     )
     precedence = F.struct("written", F.length("rule"), "verdict", "rule")
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), precedence)
-    best = hits.groupBy(*parsed.columns).agg(F.max(confirmed).alias("best"))
-    return best.select(
-        *parsed.columns,
+    best = hits.groupBy(*parsed.columns).agg(
+        F.max(confirmed).alias("best"), F.count_if(F.isnull("expression")).alias("copies")
+    )
+    return best.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        "page_id",
+        "host",
+        "path",
         F.when(F.col("best.written"), F.col("best.rule")).alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
         F.when(~F.col("best.written"), F.col("best.rule")).alias("canonical_rule"),

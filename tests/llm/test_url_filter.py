@@ -82,11 +82,20 @@ def test_odd_pages_and_odd_rules(judge):
     pages = [(1, long_url), (2, "x://a.org/"), (2, "x://a.org/"), (None, "x://net/")]
     rules = [("net", "block"), (None, "block"), ("/", "block"), ("org/", None)]
     verdicts = rows_of(judge(pages, rules), "page_id", "verdict")
-    assert verdicts == [(1, "block"), (2, "allow"), (None, "block")]
-    assert rows_of(judge(pages, []), "verdict") == [("allow",)] * 3
+    assert verdicts == [(1, "block"), (2, "allow"), (2, "allow"), (None, "block")]
+    assert rows_of(judge(pages, []), "verdict") == [("allow",)] * 4
     assert judge([]).collect() == []
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_every_copy_of_a_page_gets_its_row(spark, partitions):
+    urls = "if(id < 50, 'x://example.net/en/a', 'x://b.net/') AS url"
+    pages = spark.range(0, 80, 1, partitions).selectExpr("7L AS page_id", urls)
+    rules = spark.createDataFrame([*queries.URL_RULES.items()] * 2, "rule string, verdict string")
+    verdicts = rows_of(judge_urls(pages, rules), "verdict")
+    assert verdicts == [("allow",)] * 50 + [("block",)] * 30
+
+
 def test_the_job_matches_its_sql_without_python_or_reading_pages(spark, sample_dir, capsys):
     judged = queries.page_verdicts(spark, sample_dir)
     assert assert_same_table(judged, run_corpus_sql(sample_dir, queries_sql.PAGE_VERDICTS)) > 0
