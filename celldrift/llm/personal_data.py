@@ -14,12 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celldrift.llm.personal_examples import generated_examples, pattern_labelled_examples
-from celldrift.llm.personal_features import ANCHOR, FEATURES, PATTERNS, Passage, passages
+from celldrift.llm.personal_features import (
+    ANCHOR,
+    FEATURES,
+    MAX_CHARS,
+    PATTERNS,
+    Passage,
+    passages,
+    stretches,
+)
 from celldrift.llm.semi_crf import Segment, SemiCrf
 from celldrift.llm.spans import Span, pattern_spans, with_additions, with_spans
 from celldrift.llm.texts import whole_text
 
 KINDS = tuple(PATTERNS)
+WINDOW_CHARS = 8192
+_WINDOW_MARGIN = 4 * MAX_CHARS
 
 
 def _true_segments(passage: Passage, spans: list[dict]) -> list[Segment]:
@@ -73,11 +83,23 @@ def train_without_labels(
     return train_model(examples, sample_docs + sentences)
 
 
-def model_spans(text: str, model: SemiCrf) -> Iterator[Span]:
-    """The entities of the most probable labelling of a whole text."""
-    for passage in passages(text):
-        for first, end, label in model.entities(passage.lattice()):
-            yield Span(KINDS[label - 1], *passage.span(first, end))
+def _decoded(passage: Passage, model: SemiCrf) -> list[Span]:
+    entities = model.entities(passage.lattice()) if passage.candidates else []
+    return [Span(KINDS[label - 1], *passage.span(first, end)) for first, end, label in entities]
+
+
+def model_spans(text: str, model: SemiCrf, window: int = WINDOW_CHARS) -> Iterator[Span]:
+    """The entities of the most probable labelling of a whole text.
+
+    A line full of numbers has several candidates per character, so it is decoded a ``window`` at a
+    time, with four entities' length of context on either side. A window reports what starts in it.
+    """
+    for start, end in stretches(text):
+        for low in range(start, end, window):
+            high = low + window
+            seen = max(start, low - _WINDOW_MARGIN), min(end, high + _WINDOW_MARGIN)
+            spans = _decoded(Passage(text, *seen), model)
+            yield from (span for span in spans if low <= span.start < high)
 
 
 def with_personal_data(docs: DataFrame, model: SemiCrf, mask: str | None = None) -> DataFrame:

@@ -140,7 +140,7 @@ class Passage:
         return Lattice.of(len(self.words), np.array(self.candidates), features)
 
 
-def _stretches(text: str) -> Iterator[tuple[int, int]]:
+def stretches(text: str) -> Iterator[tuple[int, int]]:
     """The parts of lines that lie within an entity's length, and some context, of an anchor."""
     reach, start, end = MAX_CHARS + _CONTEXT_CHARS, 0, 0
     for anchor in ANCHOR.finditer(text):
@@ -157,5 +157,5 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
 
 def passages(text: str) -> Iterator[Passage]:
     """Every passage of a text that has a candidate. Together they hold all of its candidates."""
-    found = (Passage(text, *stretch) for stretch in _stretches(text))
+    found = (Passage(text, *stretch) for stretch in stretches(text))
     return (passage for passage in found if passage.candidates)

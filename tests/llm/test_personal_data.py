@@ -1,6 +1,7 @@
 """The semi-Markov CRF and the search for personal data. All such data here is made up."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -129,6 +130,27 @@ def test_odd_rows_are_all_returned_and_a_long_text_is_read_to_its_end(spark, mod
     assert found == [(999, "email", len(long_text))]
 
 
+@pytest.mark.parametrize("window", [97, 1000])
+def test_decoding_a_line_in_windows_equals_decoding_it_at_once(model, window):
+    line = " ".join(made_up_sentence(f"long line {number}")[0] for number in range(150))
+    line = line.replace("\n", " ")
+    at_once = list(personal_data.model_spans(line, model, len(line)))
+    assert list(personal_data.model_spans(line, model, window)) == at_once and len(at_once) > 50
+
+
+def test_memory_does_not_grow_with_a_line_of_numbers(model):
+    def peak_bytes(numbers: int) -> int:
+        line = "12, " * numbers + "or call (415) 555-0134"
+        tracemalloc.start()
+        try:
+            assert [span.end for span in personal_data.model_spans(line, model, 256)] == [len(line)]
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(1000) < 1.5 * peak_bytes(250)
+
+
 def test_without_examples_the_model_finds_nothing(no_docs):
     blank = SemiCrf.fit([], 1, 1)
     examples = personal_data.with_personal_data(no_docs, blank)
