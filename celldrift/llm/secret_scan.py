@@ -92,9 +92,10 @@ class NoveltyScanner:
 
     def _is_novel(self, text: str, string: regex.Match) -> bool:
         length = len(string[0])
+        if length < self.rules.min_length:
+            return False
         is_quoted, is_called = text[string.start() - 1] in "\"'", text.startswith("(", string.end())
-        is_code = is_called or (not is_quoted and _NAME.fullmatch(string[0]))
-        if length < self.rules.min_length or is_code:
+        if is_called or (not is_quoted and _NAME.fullmatch(string[0])):
             return False
         return self.marginal_bytes(text, *string.span()) >= self.rules.min_bytes_per_char * length
 
