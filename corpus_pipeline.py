@@ -12,7 +12,7 @@ from celldrift.llm.pieces import cut_pieces
 from celldrift.llm.queries import BYTE_BPE, read_corpus_table
 from celldrift.llm.secret_scan import with_secrets
 from celldrift.llm.shingle_sets import Similarity
-from celldrift.llm.staging import stored
+from celldrift.llm.staging import stored, working_tables
 from celldrift.llm.tokenizer import load_tokenizer
 
 NEAR_DUPLICATES = Similarity(shingle_words=5, percent=80)
@@ -21,32 +21,55 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 
 
+def _columns(docs: DataFrame) -> list[str]:
+    """The column names, quoted so that a dot in one does not name a field."""
+    return ["`" + name.replace("`", "``") + "`" for name in docs.columns]
+
+
 def _bundled(docs: DataFrame, *needed: str) -> DataFrame:
     """``text``, the ``needed`` columns, and the ``rest`` in a struct where no name can clash."""
-    return docs.select("text", *needed, F.struct(*docs.drop("text").columns).alias("rest"))
+    return docs.select("text", *needed, F.struct(*_columns(docs.drop("text"))).alias("rest"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule or come from a rejected source."""
+    """Drop the documents that break a quality rule or come from a rejected source.
+
+    Null and empty texts go, and long ones are measured whole. A row without a source is judged on
+    its text alone, one without an id like any other, and repeated rows stay or go together.
+    """
     kept = with_host_verdicts(with_rule_failures(_bundled(docs, "doc_id", "source"))).where("kept")
-    return kept.select("text", "rest.*").select(docs.columns)
+    return kept.select("text", "rest.*").select(_columns(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    Texts are compared whole. Of rows that share an id, at most the one with the smallest text
+    stays. Rows without an id, and texts that are null or have no word, are copies of nothing.
+    """
     return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and correct ``n_chars``. All documents stay, the clean ones untouched."""
+    """Mask every secret in the whole text, and correct ``n_chars`` if there is such a column.
+
+    Every row stays, repeated ones too. Those without a secret are untouched, so a null text or
+    count stays null.
+    """
     cleaned = with_secrets(_bundled(docs), mask=SECRET_MASK)
-    recounted = F.col("rest").withField("n_chars", F.length("text").cast("long"))
-    rest = F.when(F.size("spans") > 0, recounted).otherwise(F.col("rest"))
-    return cleaned.withColumn("rest", rest).select("text", "rest.*").select(docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(F.size("spans") > 0, length).otherwise(F.col("rest.n_chars"))
+        cleaned = cleaned.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
+    return cleaned.select("text", "rest.*").select(_columns(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its ids, their checksum and its place in a sequence."""
+    """One row per piece of a document: its ids, their checksum and its place in a sequence.
+
+    A null or empty text is one piece with the end id, and a long one is cut without loss. Repeated
+    rows each get their places, a null id stays null, and other columns are left behind.
+    """
     pieces = cut_pieces(docs, load_tokenizer(BYTE_BPE), SEQUENCE_TOKENS, END_ID)
     packed = assign_slots(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
@@ -65,9 +88,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Null and empty texts fail the quality rules, repeated rows go with the near duplicates, and very
     long texts are cut into pieces without loss. Further columns pass through the first three stages
-    whatever their names, and an empty table gives no rows.
+    whatever their names, and an empty table gives no rows. The tables between the stages, each
+    about as large as the corpus, are removed once the last is written.
     """
+    *cleaning, (last_name, last_stage) = STAGES
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    with working_tables(spark) as store:
+        for _, stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last_stage(spark, docs, sf_dir), last_name)
