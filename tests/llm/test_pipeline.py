@@ -1,16 +1,17 @@
 """The pipeline from documents to packed sequences, and the tables that it keeps on the way."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from celldrift.llm.relations import bounded_sample, spread_join
 from celldrift.llm.staging import working_tables
 from tests.compare import assert_same_table
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 
 
 def write_documents(spark, rows, folder) -> str:
@@ -48,8 +49,45 @@ def test_stages_return_the_columns_that_they_were_given(spark, tmp_path, stage):
     assert row.kept == row.spans == row.rest == "extra"
 
 
-def test_an_empty_table_gives_no_sequences(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        ("quality_rules", [row for row in ODD_ROWS if len((row[1] or "").split()) < 50]),
+        (
+            "near_duplicates",
+            [
+                (12, prose(2)),
+                (100, prose(3)),
+                (101, max(prose(4), prose(5))),
+                (2**63 - 1, prose(7)),
+            ],
+        ),
+        ("secret_scan", []),
+    ],
+)
+def test_each_cleaning_stage_takes_odd_rows_and_odd_column_names(spark, odd_docs, stage, dropped):
+    docs = odd_docs.selectExpr("*", "1 AS `meta.url`", "int(null) AS `a``b`")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    assert result.dtypes == docs.dtypes
+    kept = Counter((row.doc_id, row.text) for row in result.collect() if row[-2:] == (1, None))
+    assert kept == Counter(ODD_ROWS) - Counter(dropped)
+
+
+def test_the_packing_stage_loses_no_id_of_odd_rows(spark, odd_docs, true_ids):
+    lengths = Counter()
+    for piece in corpus_pipeline.pack_sequences(spark, odd_docs, "").collect():
+        lengths[piece.doc_id] += piece.length
+    for doc_id, text in ODD_ROWS:
+        lengths[doc_id] -= len(true_ids(text)) + 1
+    assert set(lengths.values()) == {0}
+
+
+def test_an_empty_table_gives_no_sequences_and_leaves_no_copy_of_the_documents(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
     assert corpus_pipeline.run(spark, write_documents(spark, [], tmp_path)).collect() == []
+    left = set(shared.rglob("*.parquet")) - before
+    assert left and not any("text" in pq.read_schema(file).names for file in left)
 
 
 def test_working_tables_lie_in_the_shared_folder_and_go_afterwards(spark):
