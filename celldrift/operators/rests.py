@@ -68,9 +68,12 @@ def parked_raw_frames(
 def fresh_and_plausible(parked: DataFrame) -> DataFrame:
     """Of :func:`parked_frames`, the earliest of every reading, if it is plausible.
 
-    This shuffles. Whatever is derived from the arrays beforehand spares them the trip.
+    This shuffles. Whatever is derived from the arrays beforehand spares them the trip, and an
+    implausible frame, which only has to displace its repeats, travels without them.
     """
-    return drop_stale_frames(parked).where("plausible")
+    carried = [name for name in ("vol_units", "temp_units") if name in parked.columns]
+    lean = parked.withColumns({name: F.when(F.col("plausible"), F.col(name)) for name in carried})
+    return drop_stale_frames(lean).where("plausible")
 
 
 def readable_frames(frames: DataFrame, pack_models: DataFrame, rules: RestRules) -> DataFrame:

@@ -74,6 +74,11 @@ def test_daily_features_take_two_shuffles_and_no_python(spark, odd_dir, plan_of)
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_implausible_frames_leave_their_cells_before_the_first_shuffle(spark, odd_dir, plan_of):
+    plan = plan_of(daily.new_soc_features(spark, odd_dir))
+    assert "END AS vol_units" in plan.split("Exchange hashpartitioning")[-1]
+
+
 def test_cell_arrays_are_not_shuffled_when_only_their_verdict_is_needed(spark, odd_dir, plan_of):
     plan = plan_of(rests.static_segments(spark, odd_dir))
     assert "vol_units" not in plan[: plan.rindex("Exchange hashpartitioning")]
