@@ -118,6 +118,27 @@ def test_forecasts_beat_carrying_the_last_value(spark, large_sample_dir, tmp_pat
     assert LinearRegressionModel.load(saved(tmp_path, "model")).numFeatures == 4
 
 
+def test_forecasts_beat_carrying_on_a_large_fleet_of_another_make(spark, tmp_path):
+    # Every tenth vehicle starts to drift on a day and at a rate of its own; all are noisy.
+    drift = "if(car % 10 = 0, greatest(day - pmod(hash(car), 60), 0) * (1 + car % 7) / 100, 0)"
+    days = spark.range(3000 * 70).selectExpr(
+        "id DIV 70 AS car", "int(id % 70) AS day", "date_add(DATE '2025-01-06', day) AS date"
+    )
+    days.selectExpr(
+        "concat('V', car) AS vin",
+        "string(date) AS stat_date",
+        "50D * day AS start_mileage",
+        "50D * day + 40 AS end_mileage",
+        "30L AS num",
+        f"array(0.5D, 1D + {drift} + pmod(hash(car, day), 100) / 500) AS delta_soc",
+        "'van' AS car_type",
+        "date_format(date, 'yyyyMMdd') AS pt",
+    ).write.parquet(f"{tmp_path}/soc_history.parquet")
+    held_out = learning.deviation_forecast(spark, str(tmp_path)).toPandas()
+    errors = [((held_out[name] - held_out.actual) ** 2).mean() for name in ("forecast", "carried")]
+    assert held_out.vin.nunique() == 3000 and errors[0] < errors[1]
+
+
 def test_values_after_the_cut_off_move_no_forecast(spark, tmp_path):
     def forecasts(future):
         rng = Random(1)
