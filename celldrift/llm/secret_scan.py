@@ -32,12 +32,21 @@ PATTERNS = {
     "hex": Pattern(regex.compile(r"[0-9a-f]{24,}")),
 }
 
-# What makes the text after it sensitive: a telling word, or the user name in a URL.
+_REST_OF_STRING = r"[\w+/!#$%^*~-]*+(?:\.[\w+/-]++)*+"
+# What makes the text after it sensitive: a telling word with the rest of its name, unless that rest
+# could be a key itself, or the user name in a URL.
 _CUE = regex.compile(
-    r"(?ai)passw|passphrase|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie"
-    r"|salt|://[\w.-]{1,40}:"
+    r"(?ai)(?:passw|passphrase|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie"
+    rf"|salt)(?:[_-](?=[a-z0-9]{{20}})|{_REST_OF_STRING})|://[\w.-]{{0,40}}:"
+)
+# The last line of a PEM block may be too short to measure, so it counts with the line before it.
+_STRING = regex.compile(
+    rf"(?a)[\w+/!#$%^*~-]{_REST_OF_STRING}={{0,2}}(?:\r?\n[\w+/=]{{1,63}}(?=\r?\n-----END))?"
+)
+# A quoted value that is assigned to a name. It may hold any punctuation, but is no URL or template.
+_QUOTED_VALUE = regex.compile(
+    r"""["']? *+(?:=>|:=|[:=]) *+(["'])\K(?:(?!\1|://|[${]\{)[!-~])++(?=\1)"""
 )
-_STRING = regex.compile(r"(?a)[\w+/!#$%^*~-]++(?:\.[\w+/-]++)*+={0,2}")
 # Words joined by case or punctuation, perhaps numbered: what people write and generators do not.
 _NAME = regex.compile(r"(?:[\W_]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])))++[0-9]{0,4}[\W_]*")
 # An identifier in code or a word in prose, but neither a quoted string nor an assigned value.
@@ -100,18 +109,26 @@ class NoveltyScanner:
         return self.marginal_bytes(text, *string.span()) >= self.rules.min_bytes_per_char * length
 
     def spans(self, text: str) -> Iterator[Span]:
-        """The incompressible strings that start within reach of a cue, or of one another."""
+        """The incompressible strings that start within reach of a cue, or of one another.
+
+        A quoted value that is assigned to the cue is measured whole before its parts are.
+        """
         position = 0
         while cue := _CUE.search(text, position):
-            # The rest of the name that holds the cue is no candidate.
-            name = _STRING.match(text, cue.end() - 1)
-            position = name.end() if name else cue.end()
+            position = cue.end()
+            value = _QUOTED_VALUE.match(text, position)
+            if value and not _NAME.fullmatch(value[0]) and self._is_novel(text, value):
+                yield Span("novel", *value.span())
+                position = value.end()
             for string in _STRING.finditer(text, position):
                 if string.start() > position + self.rules.reach:
                     break
                 if self._is_novel(text, string):
                     yield Span("novel", *string.span())
                     position = string.end()
+                elif _CUE.search(string[0]):
+                    # That cue reaches further, so what follows is measured once, from there.
+                    break
 
 
 def common_identifiers(docs: DataFrame, most: int = 8192) -> list[str]:

@@ -1,5 +1,6 @@
 """Finding and masking secrets. Every credential here is made up for the test."""
 
+import base64
 import http.client
 import inspect
 import random
@@ -7,8 +8,10 @@ import re
 import smtplib
 import ssl
 import string
+import textwrap
 import urllib.request
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -26,6 +29,11 @@ PLAIN_PATTERNS = {
 FRAGMENTS = ["ToKen", "to\u212aen", "api_key", "apikey", "\u017fecret", " ", "=", ":", '"', "\n"]
 FRAGMENTS += ["AKIA", "ABCD1234", "0123456789ab", "f", "xyz", "😀"]
 KEY = "q7Zr+Vx2LmP9wKd4TnB6"
+PASSWORD = "yL7oa@Gz4?B(q&Rk;2w"
+
+
+def reported(text, identifiers=()):
+    return [text[span.start : span.end] for span in NoveltyScanner(identifiers).spans(text)]
 
 
 @settings(deadline=None, max_examples=500, database=None)
@@ -55,14 +63,10 @@ def test_generated_keys_in_sensitive_places_are_found():
 
 def test_source_code_full_of_sensitive_words_is_left_alone():
     source = "\n".join(map(inspect.getsource, (http.client, smtplib, ssl, urllib.request)))
-    reported = [source[span.start : span.end] for span in NoveltyScanner([]).spans(source)]
-    assert len(re.findall("(?i)auth|passw|key", source)) > 300 and len(reported) <= 5, reported
+    assert len(re.findall("(?i)auth|passw|key", source)) > 300 and len(reported(source)) <= 5
 
 
 def test_novelty_needs_a_cue_and_is_lost_to_the_dictionary_but_not_to_repetition():
-    def reported(text, identifiers=()):
-        return [text[span.start : span.end] for span in NoveltyScanner(identifiers).spans(text)]
-
     assert reported(f"the checksum is {KEY}") == []
     assert reported(f"auth {KEY}, once more {KEY}") == [KEY, KEY]
     assert reported("auth = 'your_access_token_placeholder'") == []
@@ -70,6 +74,45 @@ def test_novelty_needs_a_cue_and_is_lost_to_the_dictionary_but_not_to_repetition
     assert reported("auth = 'xqzvkwjhgfpbmy'", ["xqzvkwjhgfpbmy"]) == []
 
 
+@pytest.mark.parametrize(
+    ("place", "secret"),
+    [
+        ('password: "{}"', PASSWORD),
+        ("{{'db_pwd' => '{}', 'user' => 'app'}}", PASSWORD),
+        ("redis://:{}@cache/0", KEY),
+        ("use secret_{} here", "spUalBb7LZmrHq2pQXY8HE1V"),
+    ],
+)
+def test_a_secret_is_reported_whole(place, secret):
+    assert reported(place.format(secret)) == [secret]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        'author = "jo.doe@example.org"',
+        'auth_url = "https://id.io?v=2&x=9"',
+        'password: "${DB_PW:?x}"',
+        "token_ExpirationIntervalSeconds = 3",
+    ],
+)
+def test_addresses_templates_and_names_are_no_secrets(line):
+    assert reported(line) == []
+
+
+@pytest.mark.parametrize("size", [193, 200, 239, 240])
+def test_no_line_of_a_private_key_is_left_out(size):
+    lines = textwrap.wrap(base64.b64encode(random.Random(size).randbytes(size)).decode(), 64)
+    block = "\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+    assert "\n".join(reported(block)).split() == lines
+
+
+def test_a_string_within_reach_of_many_cues_is_measured_once(monkeypatch):
+    scanner, measured = NoveltyScanner([]), []
+    monkeypatch.setattr(scanner, "marginal_bytes", lambda *span: measured.append(span) or 0)
+    assert list(scanner.spans(f"{'key ' * 10}{KEY}")) == [] and len(measured) == 1
+
+
 def test_the_dictionary_takes_shared_names_but_no_values(spark):
     code = "open_channel(retries, key='xqzvkwjhgfpbmy') x=leakedvalue"
     docs = documents(spark, [(1, code), (2, code), (3, "retries single")])
