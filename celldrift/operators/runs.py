@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from celldrift.functions.rowkeys import TIME_DIGITS
 from celldrift.rules import FRAME_GAP_S
 
 VEHICLE_DAY = ("vin", "stat_date")
 RUN = (*VEHICLE_DAY, "run_no")
 
+# The keys of a slice differ in so many base-36 digits of their time: 46,656 seconds.
+_SLICE_DIGITS = 3
+
 
 def in_frame_order() -> WindowSpec:
     """The frames of a vehicle-day by rowkey."""
@@ -53,6 +57,44 @@ def summarize_runs(frames: DataFrame, gap_s: int, *more: Column) -> DataFrame:
     )
 
 
+def _joined_pieces(pieces: DataFrame, gap_s: int, *keys: str) -> DataFrame:
+    """Join the successive pieces of a group that no pause of ``gap_s`` separates."""
+    order = Window.partitionBy(*keys).orderBy("first_rowkey")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        pieces.withColumn("pause_s", F.col("first_s") - F.lag("last_s").over(order))
+        .withColumn("run_no", F.count_if(F.col("pause_s") >= gap_s).over(so_far).cast("int"))
+        .groupBy(*keys, "run_no")
+        .agg(
+            *(F.min(name).alias(name) for name in ("first_rowkey", "least_s")),
+            *(F.max(name).alias(name) for name in ("last_rowkey", "greatest_s")),
+            *(F.min_by(name, "first_rowkey").alias(name) for name in ("first_s", "pause_s")),
+            F.max_by("last_s", "first_rowkey").alias("last_s"),
+            F.sum("frame_count").alias("frame_count"),
+        )
+    )
+
+
+def run_bounds(frames: DataFrame, gap_s: int) -> DataFrame:
+    """Like :func:`summarize_runs`, with the ``pause_s`` before each run, for unfiltered frames.
+
+    A stuck clock puts months of a vehicle's frames into one day. So frames are ordered only within
+    slices of their keys, and just the slices' runs are brought together and joined at the seams.
+    """
+    single = frames.select(
+        *VEHICLE_DAY,
+        F.left("rowkey", F.length("vin") + TIME_DIGITS - _SLICE_DIGITS).alias("slice"),
+        *(F.col("rowkey").alias(name) for name in ("first_rowkey", "last_rowkey")),
+        *(F.col("epoch_s").alias(name) for name in ("first_s", "last_s", "least_s", "greatest_s")),
+        F.lit(1).alias("frame_count"),
+    )
+    by_slice = _joined_pieces(single, gap_s, *VEHICLE_DAY, "slice")
+    duration_s = (F.col("greatest_s") - F.col("least_s")).alias("duration_s")
+    return _joined_pieces(by_slice, gap_s, *VEHICLE_DAY).select(
+        *RUN, "first_rowkey", "last_rowkey", "frame_count", duration_s, "pause_s"
+    )
+
+
 def in_long_runs(frames: DataFrame, gap_s: int, longer_than_s: int) -> DataFrame:
     """The frames of the runs that last longer than ``longer_than_s``."""
     run = Window.partitionBy(*RUN)

@@ -11,7 +11,7 @@ from celldrift.functions.times import Day, partition_day
 from celldrift.operators.dedup import distinct_frames, stale_frame_groups
 from celldrift.operators.frames import with_delay, with_rejection_reason, with_times
 from celldrift.operators.models import with_cell_limits
-from celldrift.operators.runs import summarize_runs
+from celldrift.operators.runs import run_bounds
 from celldrift.rules import FRAME_GAP_S, SuspectRule
 from celldrift.sources.sinks import publish_days
 from celldrift.sources.storage import output_folder
@@ -88,8 +88,8 @@ def gap_segments(spark: SparkSession, data_dir: str, gap_s: int = FRAME_GAP_S) -
         .where(F.isnotnull("stat_date"))
         .distinct()
     )
-    gap_before_s = F.min_by("pause_s", "frame_no").alias("gap_before_s")
-    return summarize_runs(frames, gap_s, gap_before_s).withColumnRenamed("run_no", "segment_no")
+    names = {"run_no": "segment_no", "pause_s": "gap_before_s"}
+    return run_bounds(frames, gap_s).withColumnsRenamed(names)
 
 
 def approx_active_vehicles(spark: SparkSession, data_dir: str, sketch_bits: int = 15) -> DataFrame:

@@ -29,6 +29,20 @@ def test_eleven_seconds_split_a_run_and_ten_do_not(spark, tmp_path):
     ]
 
 
+def test_a_run_under_a_stuck_clock_is_whole_across_weeks_of_keys(spark, tmp_path):
+    clocks = ["12:00:05"] * 30 + ["12:00:00"] * 30 + ["12:00:11"] * 39 + ["12:00:21"]
+    frames = [
+        frame("A", 20_000 * place, sending_time=f"2025-07-01 {clock}")
+        for place, clock in enumerate(clocks)
+    ]
+    keys = [row["rowkey"] for row in frames]
+    segments = quality.gap_segments(spark, folder_with(tmp_path, frames))
+    assert rows_of(segments, *segments.columns[2:]) == [
+        (0, keys[0], keys[59], 60, 5, None),
+        (1, keys[60], keys[99], 40, 10, 11),
+    ]
+
+
 def test_a_rest_lasts_over_thirty_seconds(spark, tmp_path):
     frames = [frame("A", s) for s in (0, 10, 20, 30)] + [frame("B", s) for s in (0, 10, 20, 30, 31)]
     assert rows_of(rests.static_segments(spark, folder_with(tmp_path, frames)), "vin") == [("B",)]
