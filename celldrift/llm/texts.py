@@ -29,18 +29,23 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
-def with_text_fields(docs: DataFrame, fields: str, compute: Callable[[str], tuple]) -> DataFrame:
+def with_text_fields(
+    docs: DataFrame, fields: str, compute: Callable[..., tuple], *arguments: Column
+) -> DataFrame:
     """Add the ``fields`` that ``compute`` gives for each text, replacing columns of their names.
 
-    Only the texts go to Python, in Arrow batches; the other columns stay in the JVM.
+    Only the texts and any further ``arguments`` go to Python, in Arrow batches; the other columns
+    stay in the JVM.
     """
     prefer_small_batches(docs.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def computed(texts: pa.Array) -> pa.Array:
-        return pa.array([compute(text.as_py()) for text in texts], arrow_type)
+    def computed(*columns: pa.Array) -> pa.Array:
+        rows = ([value.as_py() for value in row] for row in zip(*columns))
+        return pa.array([compute(*row) for row in rows], arrow_type)
 
     # Filters cannot move below a generator, where each would compute the fields once more.
-    return docs.drop(*schema.names).select("*", F.inline(F.array(computed(whole_text()))))
+    added = F.inline(F.array(computed(whole_text(), *arguments)))
+    return docs.drop(*schema.names).select("*", added)
