@@ -8,8 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celldrift.llm import host_quality, personal_data, secret_scan, spans
+from celldrift.llm.content_chunks import Chunking
 from celldrift.llm.histogram_packing import assign_slots
+from celldrift.llm.infill import Infill, restored_text, with_infill
+from celldrift.llm.inverted_lists import Ranking
 from celldrift.llm.jaccard_join import link_documents
+from celldrift.llm.lexical_search import search, write_index
+from celldrift.llm.line_quality import Training, train_line_model, with_quality_scores
 from celldrift.llm.pieces import cut_pieces
 from celldrift.llm.shingle_sets import Similarity
 from celldrift.llm.staging import stored
@@ -33,6 +38,9 @@ __all__ = [
     "similar_documents",
     "bpe_round_trip",
     "packed_pieces",
+    "infilled_documents",
+    "ranked_documents",
+    "document_quality_scores",
 ]
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -49,7 +57,7 @@ URL_RULES = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """``documents``, ``pages`` or ``embeddings``, from a folder or a ``catalog:`` database."""
+    """A table of the corpus, from a folder or a ``catalog:`` database."""
     table = catalog_name(data_dir, name)
     return spark.read.table(table) if table else spark.read.parquet(table_path(data_dir, name))
 
@@ -198,3 +206,57 @@ def packed_pieces(
     docs = read_corpus_table(spark, data_dir)
     pieces = cut_pieces(docs, load_tokenizer(tokenizer_file), capacity, end_id)
     return assign_slots(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def infilled_documents(
+    spark: SparkSession, data_dir: str, infill: Infill = Infill(), chunking: Chunking = Chunking()
+) -> DataFrame:
+    """Move some lines of each document to its end, and report digests of it and its restoration."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return with_infill(docs, infill, chunking).select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text("output", "form", infill), 256).alias("restored_sha256"),
+    )
+
+
+def ranked_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    count: int = 10,
+    ranking: Ranking = Ranking(),
+) -> DataFrame:
+    """Find the documents that best match each benchmark item, for instance to review for leaks.
+
+    The index goes to ``search_index``, where ``SearchIndex.open`` finds it for further searches.
+    """
+    folder = f"{output_folder(spark, output_dir)}/search_index"
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    index = write_index(read_corpus_table(spark, data_dir), items, folder, ranking)
+    return search(index, items, count)
+
+
+def document_quality_scores(
+    spark: SparkSession, data_dir: str, threshold: float = 0.7, training: Training = Training()
+) -> DataFrame:
+    """Learn from ``labels.quality`` which lines are good, and score every document by its lines.
+
+    A quarter of the ids is ``held_out``: their labels are never read, so they can test the model.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = train_line_model(docs, labels.selectExpr("doc_id", "quality AS label"), training)
+    return with_quality_scores(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        "n_lines",
+        F.size("bad_lines").cast("long").alias("n_bad_lines"),
+    )

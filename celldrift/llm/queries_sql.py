@@ -78,3 +78,52 @@ SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_
     min(other) AS component_id, (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
 FROM reached r GROUP BY doc_id
 """
+
+INFILLED_DOCUMENTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        list_transform([1, 9, 17, 25],
+            lambda i: ('0x' || substr(sha256('7:' || doc_id), i, 8))::BIGINT) AS h
+    FROM documents),
+cut AS (
+    SELECT *, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+        coalesce(array_to_string(lines[1:cuts[1]], ''), '') AS prefix,
+        coalesce(array_to_string(lines[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(lines[cuts[2] + 1:], ''), '') AS suffix,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+            WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+RANKED_DOCUMENTS = r"""
+WITH texts AS (
+    SELECT true AS is_doc, doc_id AS id, text FROM documents UNION ALL
+    SELECT false, item_id, text FROM benchmark),
+terms AS (
+    SELECT is_doc, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts),
+counts AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE is_doc GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS size FROM counts),
+impacts AS (
+    SELECT doc_id, term, count(*) OVER (PARTITION BY term) AS df,
+        10 + (90 * sum(tf) OVER (PARTITION BY doc_id) * docs) // size AS m,
+        floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+            * ((1000000000 * tf) // (1000 * tf + 8 * m)) AS impact
+    FROM counts, corpus),
+scores AS (
+    SELECT id AS item_id, doc_id, sum(impact)::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE NOT is_doc) JOIN impacts USING (term)
+    GROUP BY ALL HAVING score > 0)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores QUALIFY rank <= 10
+"""

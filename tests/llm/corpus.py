@@ -84,8 +84,8 @@ def components_of(ids, links) -> dict:
 
 
 def run_corpus_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB on a folder's documents and pages."""
+    """Run a statement in DuckDB on a folder's documents, pages and benchmark."""
     with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "benchmark"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
