@@ -28,6 +28,7 @@ from celldrift.operators.joins import lookup
 
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 2**19
+PAIRS_PER_SHINGLE = 1
 _LISTS_AT_ONCE = 4096
 
 logger = logging.getLogger(__name__)
@@ -42,15 +43,37 @@ def _total(uses: Column) -> Column:
     return F.aggregate(uses, F.lit(0.0), lambda total, count: total + count)
 
 
+def _party() -> Column:
+    """What a list has one entry for: a whole clique, or a block of sets that are in none."""
+    return F.struct("clique", F.when(F.isnull("clique"), F.col("block")).alias("block"))
+
+
 def size_boundary(sets: DataFrame, similarity: Similarity) -> int:
-    """The size up to which enumerating pairs, instead of scanning list entries, saves the most."""
-    length = _prefix_length(similarity)
-    enumerating = length.cast("double") * (length + 1) / 2
-    scanning = _total(F.slice("uses", 1, length))
-    bands = sets.groupBy(F.ceil(4 * F.log2("n_shingles")))
-    bands = sorted(bands.agg(F.max("n_shingles"), F.sum(scanning - enumerating)).collect())
-    sizes = [0, *(size for _, size, _ in bands)]
-    return sizes[np.cumsum([0, *(saving for _, _, saving in bands)]).argmax()]
+    """The size up to which enumerating pairs, instead of scanning list entries, saves the most.
+
+    A scan is priced by the entries that it really meets, however many sets each stands for. Only
+    sizes whose pairs stay within ``PAIRS_PER_SHINGLE`` are considered, so that the signatures grow
+    with the corpus and never with the square of a text's length.
+    """
+
+    def pairs_of(length: Column) -> Column:
+        return length.cast("double") * (length + 1) / 2
+
+    length, size = _prefix_length(similarity), F.col("n_shingles")
+    may_enumerate = pairs_of(size - similarity.least_overlap() + 1) <= PAIRS_PER_SHINGLE * size
+    postings = sets.select(
+        F.when(may_enumerate, size).alias("size"),
+        (pairs_of(length) / length).alias("pairs"),
+        _party().alias("party"),
+        F.explode(F.slice("shared", 1, length)).alias("signature"),
+    )
+    entries = postings.groupBy("signature").agg(F.count_distinct("party").alias("entries"))
+    scans = postings.dropna(subset=["size"]).groupBy("signature", "size")
+    scans = scans.agg(F.count("*").alias("scans"), F.sum("pairs").alias("pairs"))
+    by_size = scans.join(entries, "signature").groupBy("size")
+    savings = sorted(by_size.agg(F.expr("sum(scans * entries - pairs)")).collect())
+    sizes = [0, *(size for size, _ in savings)]
+    return sizes[np.cumsum([0, *(saving for _, saving in savings)]).argmax()]
 
 
 def _signatures(similarity: Similarity, boundary: int) -> Column:
@@ -133,27 +156,37 @@ def _with_blocks(sets: DataFrame, block_sets: int, store: Store) -> DataFrame:
 
 
 def _visits(sets: DataFrame, similarity: Similarity, boundary: int, store: Store) -> DataFrame:
-    """Each set with every ``other`` block that has a possible partner on one of its lists."""
-    postings = sets.select(
-        "class_no",
-        "block",
-        "clique",
-        "n_shingles",
-        F.size("shared").cast("long").alias("n_shared"),
-        F.explode(_signatures(similarity, boundary)).alias("signature"),
+    """Each set with every ``other`` block that has a possible partner on one of its lists.
+
+    A set meets the parties of a list first and their blocks only then, so it passes over its own
+    clique in one step, however many blocks that has.
+    """
+    postings = store(
+        sets.select(
+            "class_no",
+            "block",
+            _party().alias("party"),
+            "n_shingles",
+            F.size("shared").cast("long").alias("n_shared"),
+            F.explode(_signatures(similarity, boundary)).alias("signature"),
+        )
     )
-    lists = postings.groupBy(
-        "signature", F.col("block").alias("other"), F.col("clique").alias("other_clique")
-    ).agg(
-        F.count("*").alias("members"),
-        F.min("n_shingles").alias("least_size"),
-        F.max("n_shared").alias("most_shared"),
+    lists = store(
+        postings.groupBy(
+            "signature", F.col("party").alias("other_party"), F.col("block").alias("other")
+        ).agg(
+            F.count("*").alias("members"),
+            F.min("n_shingles").alias("least_size"),
+            F.max("n_shared").alias("most_shared"),
+        )
     )
+    entry = ["signature", "other_party"]
+    is_settled = F.coalesce(F.col("party.clique") == F.col("other_party.clique"), F.lit(False))
     has_others = (F.col("other") != F.col("block")) | (F.col("members") > 1)
-    is_settled = F.coalesce(F.col("clique") == F.col("other_clique"), F.lit(False))
     most_overlap = F.least("n_shared", "most_shared")
     may_link = similarity.links(most_overlap, F.col("n_shingles"), F.col("least_size"))
-    met = postings.join(store(lists), "signature").where(has_others & ~is_settled & may_link)
+    parties = postings.join(lists.select(entry).distinct(), "signature").where(~is_settled)
+    met = parties.join(lists, entry).where(has_others & may_link)
     return met.select("class_no", "block", "other").distinct()
 
 
@@ -201,8 +234,9 @@ def link_documents(
     large group are compared in tiles; without ``count_links``, only those that miss its pivot are.
 
     A null or wordless text has no shingles and links with nothing; nor does a row without an id,
-    whose component is null. Every row gives one row, and repeated rows link as copies do. Other
-    columns are ignored, and an empty table gives no rows.
+    whose component is null. A very long text is compared whole, through the inverted lists. Every
+    row gives one row, and repeated rows link as copies do. Other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     with working_tables(docs.sparkSession) as store:
@@ -212,11 +246,12 @@ def link_documents(
         sets = store(shingle_sets.whole_sets(texts, candidates, similarity))
         sets = shingle_sets.shared_shingles(sets, similarity, store)
         sets = store(sets.withColumn("home", _home(similarity)))
+        sets = _with_cliques(sets, similarity, count_links, block_sets, store)
+        blocked = _with_blocks(sets, block_sets, store)
         if boundary is None:
-            boundary = size_boundary(sets, similarity)
+            boundary = size_boundary(blocked, similarity)
         logger.info("Sets of up to %d shingles enumerate pairs", boundary)
-        sets = _with_cliques(sets, similarity, count_links, block_sets, store)
-        visits = _visits(_with_blocks(sets, block_sets, store), similarity, boundary, store)
+        visits = _visits(blocked, similarity, boundary, store)
         findings = _verified(sets, visits, similarity).union(links.clique_findings(sets))
         labelled = links.label_rows(rows.drop("shingles"), classes, findings, store)
         columns = ["n_shingles", "component_id"] + ["n_links"] * count_links

@@ -81,10 +81,42 @@ def test_close_near_copies_are_counted_without_being_compared(spark, monkeypatch
 
 
 def test_the_boundary_lies_where_enumerating_stops_paying(spark):
-    sets = spark.createDataFrame([(10, 500), (100, 500), (1000, 2)], "n_shingles int, each long")
-    sets = sets.withColumns(dict.fromkeys(["shared", "uses"], F.array_repeat("each", "n_shingles")))
-    assert size_boundary(sets, Similarity()) == 100
-    assert size_boundary(sets.where("each = 2"), Similarity()) == 0
+    def boundary(blocks: int, clique: str = "bigint(NULL)") -> int:
+        sets = spark.range(200).selectExpr(
+            f"id % {blocks} AS block",
+            f"{clique} AS clique",
+            "explode(array(10, 30, 1000)) AS n_shingles",
+        )
+        shared = F.sequence(F.lit(1), "n_shingles")
+        return size_boundary(sets.withColumn("shared", shared), Similarity())
+
+    assert [boundary(blocks) for blocks in (1, 3, 200)] == [0, 10, 30]
+    assert boundary(200, clique="7L") == 0
+
+
+def test_signatures_grow_in_step_with_the_near_copies_of_a_long_text(spark, monkeypatch):
+    signatures, visits = [], jaccard_join._visits
+
+    def spy(sets, similarity, boundary, store):
+        own = jaccard_join._signatures(similarity, boundary)
+        signatures.append(sets.agg(F.sum(F.size(own))).first()[0])
+        return visits(sets, similarity, boundary, store)
+
+    monkeypatch.setattr(jaccard_join, "_visits", spy)
+    text = prose(1, 2000)
+    for copies in (100, 500):
+        docs = documents(spark, [(n, f"{text} own{n}") for n in range(copies)])
+        assert set(rows_of(link_documents(docs), "component_id", "n_links")) == {(0, copies - 1)}
+    assert signatures[1] == 5 * signatures[0]
+
+
+def test_short_sets_of_common_words_still_enumerate(spark, caplog):
+    rng, words, similarity = random.Random(1), prose(5, 40).split(), Similarity(1, 75)
+    rows = [(n, " ".join(rng.sample(words, rng.randint(4, 8)))) for n in range(900)]
+    with caplog.at_level("INFO", jaccard_join.__name__):
+        linked = link_documents(documents(spark, rows), similarity, block_sets=8)
+    assert "Sets of up to 8 shingles enumerate" in caplog.text
+    assert Counter(map(tuple, linked.collect())) == by_brute_force(rows, similarity)
 
 
 def test_an_empty_table_has_no_duplicates(no_docs):
