@@ -65,3 +65,8 @@ def as_partition(day: Day) -> str:
 def as_time_text(time: str) -> str:
     """A time argument in the frames' own spelling. Raises ``ValueError`` if it is no real time."""
     return str(datetime.strptime(time, "%Y-%m-%d %H:%M:%S"))
+
+
+def as_epoch_second(time: str) -> int:
+    """The epoch second of a time argument."""
+    return int(datetime.fromisoformat(f"{as_time_text(time)}Z").timestamp())

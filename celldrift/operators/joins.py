@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celldrift.sources.metastore import quoted_text
 from celldrift.sources.storage import checkpoint, estimated_bytes
 
 BROADCAST_BYTES = 16 * 2**20
 BROADCAST_ROWS = 1_000_000
 BROADCAST_JSON_BYTES = 64 * 2**20
 SALTS = 64
+LISTED_VINS = 20_000
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:
@@ -64,3 +67,20 @@ def lookup(
     salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
+def vin_table(spark: SparkSession, vins: Sequence[str]) -> DataFrame:
+    """One row per distinct ``vin``."""
+    return spark.createDataFrame(pa.table({"vin": pa.array(sorted(set(vins)), pa.string())}))
+
+
+def of_vehicles(rows: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The rows of the ``vehicles``, a table with one row per ``vin``.
+
+    Up to ``LISTED_VINS`` of them become a filter, which reaches the scan as a join cannot: it skips
+    buckets, and row groups by their statistics, dictionaries and Bloom filters. More are joined.
+    """
+    vins = [row.vin for row in vehicles.select("vin").take(LISTED_VINS + 1)]
+    if len(vins) > LISTED_VINS:
+        return lookup(rows, vehicles.select("vin"), "vin", "left_semi").select(rows.columns)
+    return rows.where(f"vin IN ({', '.join(map(quoted_text, sorted(vins))) or 'NULL'})")

@@ -20,7 +20,7 @@ from celldrift.rules import DriftRules, TemperatureRules
 from celldrift.sources.catalog import CatalogTable, ensure_database
 from celldrift.sources.sinks import publish_run, read_runs
 from celldrift.sources.storage import checkpoint, output_folder
-from celldrift.sources.tables import read_history, read_table
+from celldrift.sources.tables import read_history, read_register, read_table
 
 __all__ = ["soc_diagnosis_publish", "catalog_publish"]
 
@@ -30,7 +30,7 @@ def _diagnose(
 ) -> tuple[DataFrame, DataFrame]:
     """The warning details and the warnings of a stored partition of suspects, diagnosed once."""
     spark = suspects.sparkSession
-    register = read_table(spark, data_dir, "vehicle_info")
+    register = read_register(spark, data_dir)
     findings = checkpoint(notices.cell_findings(by_own_day(suspects), register, day, rules))
     locations = read_table(spark, data_dir, "vehicle_locations")
     places = places_on(locations, as_date(location_day or day - ONE_DAY))
@@ -101,7 +101,7 @@ def catalog_publish(
     tables: dict[str, CatalogTable] = {}
 
     def table(name: str, rows: DataFrame, *also_by: str) -> CatalogTable:
-        tables[name] = CatalogTable.like(rows, f"{database}.{name}", *also_by)
+        tables[name] = CatalogTable.like(rows, database, name, *also_by)
         return tables[name]
 
     def publish(name: str, rows: DataFrame, day: date) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from celldrift.functions.times import Day, as_partition
 from celldrift.session import forced_setting
+from celldrift.sources.metastore import quoted_name
 from celldrift.sources.storage import checkpoint, output_folder
 from celldrift.sources.tables import is_real_day
 
@@ -23,31 +24,35 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 def ensure_database(spark: SparkSession, database: str | None) -> str:
     """Create the database if it is missing; without a name, a new one in the shared folder."""
     if database:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)}")
         return database
     database, location = f"celldrift_{uuid.uuid4().hex}", output_folder(spark, None)
     spark.sql(f"CREATE DATABASE {database} LOCATION {{location}}", location=location)
     return database
 
 
+def table_definition(rows: DataFrame, *partition_by: str) -> str:
+    """What follows the name when a table is created with the rows' columns and ``pt``."""
+    types = dict(rows.dtypes) | {"pt": "string"}
+    return (
+        f"({', '.join(f'`{column}` {kind}' for column, kind in types.items())}) USING parquet"
+        f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(partition_by)})"
+    )
+
+
 @dataclass(frozen=True)
 class CatalogTable:
-    """A table that is partitioned by ``pt`` and perhaps further columns."""
+    """A table that is partitioned by ``pt`` and perhaps further columns. Its name is quoted."""
 
     spark: SparkSession
     name: str
 
     @classmethod
-    def like(cls, rows: DataFrame, name: str, *also_by: str) -> CatalogTable:
+    def like(cls, rows: DataFrame, database: str, name: str, *also_by: str) -> CatalogTable:
         """The table of this name, created with the rows' columns and ``pt`` if it is missing."""
-        types = dict(rows.dtypes) | {"pt": "string"}
-        columns = ", ".join(f"`{column}` {kind}" for column, kind in types.items())
-        rows.sparkSession.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic')"
-            f" PARTITIONED BY ({', '.join(['pt', *also_by])})"
-        )
-        return cls(rows.sparkSession, name)
+        table, definition = quoted_name(database, name), table_definition(rows, "pt", *also_by)
+        rows.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+        return cls(rows.sparkSession, table)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -59,6 +64,10 @@ class CatalogTable:
         with forced_setting(self.spark, _OVERWRITE_MODE, "dynamic"):
             rows.select(self.read().columns).write.insertInto(self.name, overwrite=True)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows. No stored file is rewritten."""
+        rows.select(self.read().columns).write.insertInto(self.name)
+
     def replace_run(self, rows: DataFrame, day: Day) -> None:
         """Make the rows, or the lack of any, the partition of one day."""
         if is_real_day(day):
@@ -71,5 +80,4 @@ class CatalogTable:
         rows = checkpoint(rows)
         days = [row.pt for row in rows.select("pt").distinct().collect()]
         stored = self.read().where(F.col("pt").isin(days))
-        missing = rows.join(stored, ["pt", *keys], "left_anti")
-        missing.select(stored.columns).write.insertInto(self.name)
+        self.append(rows.join(stored, ["pt", *keys], "left_anti"))

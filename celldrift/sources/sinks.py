@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType
 from celldrift.functions.times import Day, as_partition
 from celldrift.session import default_setting
 from celldrift.sources import storage
+from celldrift.sources.layout import FileSizing
 from celldrift.sources.tables import is_real_day, of_load_days
 
 # Spark names a folder alike for empty and for null text, and not every file system keeps
@@ -24,11 +27,29 @@ _EMPTY_TEXT = "~"
 _STAGED, _PUBLISHED = "staged", "published"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty relation that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read_parquet(
+    spark: SparkSession, schema: StructType | str, paths: Sequence[str], **options: str | bool
+) -> DataFrame:
+    """The rows of any number of files or folders. A path is a name and never a pattern."""
+    if not paths:
+        return no_rows(spark, schema)
+    literal = (re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths)
+    # Spark would list the paths with one task each, which takes longer than the listing.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with default_setting(spark, listing_tasks, str(spark.sparkContext.defaultParallelism)):
+        return spark.read.schema(schema).options(**options).parquet(*literal)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Spread even a small write over all cores, since opening its many files is the work."""
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
 def isolated_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer with a pending folder of its own, so it commits nothing that a killed job left."""
     return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
@@ -116,7 +137,15 @@ class ParquetTable:
         else:
             self.append(merged)
 
-    def rewrite(self, rows: DataFrame, covering: DataFrame) -> None:
+    def compact(self, covering: DataFrame, sizing: FileSizing) -> None:
+        """Merge the files of the fragmented ones among the partitions of ``covering``."""
+        counts = {f: sizing.merged_count(self.spark, f) for f in self._stored_folders(covering)}
+        if merged := {folder: files for folder, files in counts.items() if files}:
+            order = *self.partition_by, F.xxhash64(*self.schema.names)
+            rows = self._read(list(merged)).repartitionByRange(sum(merged.values()), *order)
+            replace(self, rebalance=False).rewrite(rows)
+
+    def rewrite(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
         """Like :meth:`replace_partitions`, for rows that are computed from those partitions.
 
         They are staged beside the table first, so that none can be lost to a stop in mid-write.
@@ -157,14 +186,7 @@ class ParquetTable:
         return [folder for folder in folders if storage.exists(self.spark, folder)]
 
     def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        # Spark would list the partitions with one task each, which takes longer than the listing.
-        listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        cores = self.spark.sparkContext.defaultParallelism
-        with default_setting(self.spark, listing_tasks, str(cores)):
-            rows = reader.parquet(*folders)
+        rows = read_parquet(self.spark, self.schema, folders, basePath=self.path)
         if _FREE_TEXT_PARTITION in self.partition_by:
             text = F.url_decode(F.replace(_FREE_TEXT_PARTITION, F.lit(_EMPTY_TEXT)))
             rows = rows.withColumn(_FREE_TEXT_PARTITION, text)
@@ -185,9 +207,7 @@ class ParquetTable:
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = isolated_writer(rows).option("partitionOverwriteMode", "dynamic")
-        # Opening files dominates when partitions are small, so even few bytes need all cores.
-        smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-        with default_setting(self.spark, smallest_task, "1k"):
+        with small_tasks(self.spark):
             writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
 
 

@@ -45,6 +45,13 @@ def children(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in file_system.listStatus(location)}
 
 
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    file_system, location = _locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def day_partitions(spark: SparkSession, table: str) -> list[str]:
     """The ``pt`` values of a table that is partitioned by them, oldest first."""
     names = children(spark, table)

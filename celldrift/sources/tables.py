@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from celldrift.functions.times import Day, as_date, as_partition
+from celldrift.sources import metastore
 from celldrift.sources.schemas import TABLE_SCHEMAS
 from celldrift.sources.storage import day_partitions
 
@@ -31,8 +32,9 @@ def is_real_day(day: Day) -> bool:
 
 def catalog_name(data_dir: str, name: str) -> str | None:
     """A table's name in the catalog, if that is where the tables are."""
-    in_catalog = str(data_dir).startswith(CATALOG_PREFIX)
-    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}" if in_catalog else None
+    if not str(data_dir).startswith(CATALOG_PREFIX):
+        return None
+    return metastore.quoted_name(data_dir.removeprefix(CATALOG_PREFIX), name)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,6 +42,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the files of a Parquet table are, also of one in the catalog."""
+    table = catalog_name(data_dir, name)
+    return metastore.location(spark, table) if table else table_path(data_dir, name)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, load_days: Sequence[Day] | None = None
 ) -> DataFrame:
@@ -82,13 +90,27 @@ def latest_day(rows: DataFrame) -> date:
     return as_date(newest.pt) if newest else NO_DAY
 
 
+def _newest_partition(spark: SparkSession, data_dir: str, name: str) -> date | None:
+    """The newest day with rows of a table that is partitioned by day. No older file is opened."""
+    if table := catalog_name(data_dir, name):
+        days = {values["pt"] for values in metastore.partitions(spark, table) if "pt" in values}
+    else:
+        days = day_partitions(spark, table_path(data_dir, name))
+    for pt in sorted(days, reverse=True):
+        if not read_table(spark, data_dir, name, [pt]).isEmpty():
+            return as_date(pt)
+    return None
+
+
 def newest_load_day(spark: SparkSession, data_dir: str, name: str) -> date:
-    """:func:`latest_day` of a table. Of a folder of day partitions, only the newest is opened."""
-    if not catalog_name(data_dir, name):
-        for pt in reversed(day_partitions(spark, table_path(data_dir, name))):
-            if not read_table(spark, data_dir, name, [pt]).isEmpty():
-                return as_date(pt)
-    return latest_day(read_table(spark, data_dir, name))
+    """:func:`latest_day` of a table, from its partitions if it has any."""
+    return _newest_partition(spark, data_dir, name) or latest_day(read_table(spark, data_dir, name))
+
+
+def read_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As much of ``vehicle_info`` as holds the newest snapshot: its partition, if it has one."""
+    day = _newest_partition(spark, data_dir, "vehicle_info")
+    return read_table(spark, data_dir, "vehicle_info", day and [day])
 
 
 def history_before(history: DataFrame, run_day: Day | None) -> tuple[DataFrame, date]:

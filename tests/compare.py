@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -64,3 +67,18 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 def files_in(folder: str | Path) -> set[Path]:
     """The data files below a folder. Every write names its files anew."""
     return set(Path(folder).rglob("part-*"))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The plan in detail as it has run, where a reused exchange has nothing below it."""
+    rows.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as shown:
+        rows.explain("formatted")
+    tree, *nodes = re.split(r"\n(?=\(\d+\) )", shown.getvalue().split("===== Subqueries")[0])
+    final = set(re.findall(r"\(\d+\)", tree.split("== Initial Plan ==")[0]))
+    return "\n".join(node for node in nodes if node.split(" ")[0] in final)
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    """The columns of each hash shuffle of an :func:`executed_plan`."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", plan)

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from celldrift.operators import joins
 from celldrift.session import build_session
 from tests import odd_fleet
 from tests.rows import write_tables
@@ -70,3 +71,14 @@ def odd_dir(spark, tmp_path_factory, odd_tables) -> str:
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Makes every join take the path of tables that are too large to broadcast or to list."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "LISTED_VINS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
