@@ -108,6 +108,6 @@ def position_of_largest(values: Column | str) -> Column:
     return F.array_position(values, F.array_max(values)).cast("int")
 
 
-def numbered_columns(values: str, prefix: str, count: int) -> list[Column]:
-    """The first ``count`` elements as columns ``<prefix>1`` and up; null beyond the array."""
-    return [F.expr(f"get({values}, {i}) AS {prefix}{i + 1}") for i in range(count)]
+def numbered_columns(values: str, prefix: str, count: int) -> list[str]:
+    """SQL for the first ``count`` elements as ``<prefix>1`` and up; null beyond the array."""
+    return [f"get({values}, {i}) AS {prefix}{i + 1}" for i in range(count)]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celldrift.functions.packs import pack_alarm, voltage_flags
-from celldrift.operators.runs import VEHICLE_DAY
+from celldrift.operators.slices import VEHICLE_DAY
 from celldrift.rules import AlarmRule, CellLimits
 
 

@@ -15,7 +15,7 @@ from celldrift.operators.positions import (
     joined_blocks,
     split_into_blocks,
 )
-from celldrift.operators.runs import VEHICLE_DAY
+from celldrift.operators.slices import VEHICLE_DAY
 
 
 def daily_feature(
@@ -88,37 +88,42 @@ def _with_probe_deviations(frames: DataFrame) -> DataFrame:
     return frames.withColumn("deviations", arrays.deviations_from_median("temp_units"))
 
 
-def _later_probe_means(skipped: int) -> Column:
-    """Aggregate: the mean of each probe after the first so many; null if no frame has one."""
-    size = F.array_size("deviations")
-    tails = F.collect_list(F.when(size > skipped, F.slice("deviations", skipped + 1, size)))
-
-    def mean_at(index: Column) -> Column:
-        values = F.array_compact(F.transform(tails, lambda tail: F.get(tail, index)))
-        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
-
-    count = F.max(size) - skipped
-    return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), mean_at))
-
-
 def temperature_features(
     frames: DataFrame, probe_columns: int, all_probes: bool = False
 ) -> DataFrame:
     """``avg1`` and up: each probe's signed mean difference from the median probe.
 
     With ``all_probes``, those beyond the columns are kept as well, in the array ``more_probes``.
+    They are averaged like the first, as many at a time as there are columns.
     """
-    means = [F.expr(f"avg(get(deviations, {i})) AS avg{i + 1}") for i in range(probe_columns)]
-    if all_probes:
-        means.append(_later_probe_means(probe_columns).alias("more_probes"))
+    deviations = _with_probe_deviations(frames)
+    summary = {
+        "start_mileage": F.min_by("mileage", "rowkey"),
+        "end_mileage": F.max_by("mileage", "rowkey"),
+        "num": F.count("*"),
+    }
+    totals = [column.alias(name) for name, column in summary.items()]
+    if not all_probes:
+        means = (F.expr(f"avg(get(deviations, {i})) AS avg{i + 1}") for i in range(probe_columns))
+        return deviations.groupBy(*VEHICLE_DAY).agg(*totals, *means)
+
+    means = ", ".join(f"avg(get(deviations, offset + {i}))" for i in range(probe_columns))
+    offsets = F.sequence(F.lit(0), F.size("deviations") - 1, F.lit(probe_columns))
+    later = f"slice(means, {probe_columns + 1}, size(means))"
     return (
-        _with_probe_deviations(frames)
+        deviations.withColumn("offset", F.explode(offsets))
+        .groupBy(*VEHICLE_DAY, "offset")
+        .agg(*totals, F.expr(f"slice(array({means}), 1, max(size(deviations)) - offset) AS means"))
         .groupBy(*VEHICLE_DAY)
         .agg(
-            F.min_by("mileage", "rowkey").alias("start_mileage"),
-            F.max_by("mileage", "rowkey").alias("end_mileage"),
-            F.count("*").alias("num"),
-            *means,
+            *(F.min_by(name, "offset").alias(name) for name in summary),
+            joined_blocks("means").alias("means"),
+        )
+        .selectExpr(
+            *VEHICLE_DAY,
+            *summary,
+            *arrays.numbered_columns("means", "avg", probe_columns),
+            f"if(size(means) > {probe_columns}, {later}, NULL) AS more_probes",
         )
     )
 

@@ -12,8 +12,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celldrift.functions.arrays import median
-
 BLOCK = 16
 
 
@@ -36,13 +34,10 @@ def block_means(block: str, measure: Callable[[Column], Column]) -> Column:
     return F.slice(means, 1, F.max(F.array_size(block)))
 
 
-def block_medians(block: str) -> Column:
-    """Aggregate: the exact median at each position that some row has. For bounded groups only."""
-
-    def median_at(index: Column) -> Column:
-        return median(F.transform(F.collect_list(block), lambda row: F.get(row, index)))
-
-    return F.transform(F.sequence(F.lit(0), F.max(F.array_size(block)) - 1), median_at)
+def ordered_by_position(block: str) -> Column:
+    """Aggregate: the sorted values of each position that some row has. For bounded groups only."""
+    values = f"array_compact(transform(collect_list({block}), part -> get(part, i)))"
+    return F.expr(f"transform(sequence(0, max(size({block})) - 1), i -> sort_array({values}))")
 
 
 def blocks_to_cells(blocks: DataFrame, results: str, *names: str) -> DataFrame:

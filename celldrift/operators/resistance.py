@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celldrift.functions import arrays, packs
 from celldrift.functions.lines import denoised
 from celldrift.functions.ranges import in_any_range
 from celldrift.operators.dedup import keep_first, with_reading
-from celldrift.operators.features import daily_feature
 from celldrift.operators.frames import all_hold, cell_checks, probe_checks, with_times
-from celldrift.operators.joins import lookup
+from celldrift.operators.medians import position_medians
 from celldrift.operators.models import with_ranges
-from celldrift.operators.positions import (
-    aggregate_by_cell,
-    block_medians,
-    blocks_to_cells,
-    per_position,
-    split_into_blocks,
-)
+from celldrift.operators.positions import aggregate_by_cell
 from celldrift.operators.register import newest_snapshot
-from celldrift.operators.runs import VEHICLE_DAY, in_frame_order, with_breaks
+from celldrift.operators.slices import FRAME_PLACE, VEHICLE_DAY
 from celldrift.rules import StepRules
 
+# What the resistance jobs need of a frame.
+MEASURED = (*FRAME_PLACE, "total_current", "mileage", "vol_units")
 
-def clean_frames(frames: DataFrame, vehicle_info: DataFrame) -> DataFrame:
-    """The plausible, fresh frames of vehicles with a known ``capacity_ah``, and their model."""
+
+def plausible_readings(decoded: DataFrame) -> DataFrame:
+    """The ``MEASURED`` columns of the plausible frames, and the ``reading`` that a repeat shares.
+
+    A stale frame is recognised across days here, and whatever the odometer says.
+    """
     plausible = all_hold(
         [
+            F.isnotnull("vin"),
             F.isnotnull("stat_date"),
             F.col("total_voltage") != 0,
             arrays.has_no_nulls("vol_units"),
@@ -36,55 +36,35 @@ def clean_frames(frames: DataFrame, vehicle_info: DataFrame) -> DataFrame:
             *probe_checks().values(),
         ]
     )
-    vehicles = (
+    resent = ["bir", "total_current", "motor_voltage"]
+    return with_reading(with_times(decoded).where(plausible), resent).select(*MEASURED, "reading")
+
+
+def rated_vehicles(vehicle_info: DataFrame) -> DataFrame:
+    """The vehicles whose pack type names a ``capacity_ah``, with their model."""
+    return (
         newest_snapshot(vehicle_info, "declare_type", "pkg_type")
         .select("vin", "declare_type", packs.coded_capacity_ah("pkg_type").alias("capacity_ah"))
         .where(F.isnotnull("capacity_ah"))
     )
-    known = lookup(with_times(frames).where(plausible), vehicles, "vin", spread_by="rowkey")
-    # A stale frame is recognised across days here, and whatever the odometer says.
-    readings = with_reading(known, ["bir", "total_current", "motor_voltage"])
-    return keep_first(readings, ["vin", "reading"], "rowkey")
-
-
-def with_next_frame(frames: DataFrame) -> DataFrame:
-    """Add the key, time and cells of the vehicle-day's next frame, and the ``step_a`` to it."""
-
-    def following(name: str) -> Column:
-        return F.lead(name).over(in_frame_order())
-
-    return frames.withColumns(
-        {
-            "next_rowkey": following("rowkey"),
-            "next_epoch_s": following("epoch_s"),
-            "next_vol_units": following("vol_units"),
-            "step_a": packs.current_step_a(F.col("total_current"), following("total_current")),
-        }
-    )
 
 
-def current_steps(frames: DataFrame) -> DataFrame:
-    """The frames after which the current changes by at least a tenth of ``capacity_ah``."""
-    return with_next_frame(frames).where(packs.is_large_step(F.col("step_a"), F.col("capacity_ah")))
-
-
-def _day_counts() -> dict[str, Column]:
-    return {"break_count": F.count_if("is_break"), "run_frames": F.count_if(~F.col("is_break"))}
+def clean_frames(decoded: DataFrame) -> DataFrame:
+    """The ``MEASURED`` columns of the earliest plausible frame of each of a vehicle's readings."""
+    return keep_first(plausible_readings(decoded), ["vin", "reading"], "rowkey").drop("reading")
 
 
 def day_coverage(steps: DataFrame, rules: StepRules) -> DataFrame:
     """Per vehicle-day, both counts that it can qualify by, and whether it does."""
-    counts = _day_counts()
-    return (
-        with_breaks(steps, rules.gap_s)
-        .groupBy(*VEHICLE_DAY)
-        .agg(
-            F.count("*").alias("step_count"),
-            *(count.alias(name) for name, count in counts.items()),
-            (counts["break_count"] >= rules.min_count).alias("qualifies_by_breaks"),
-            (counts["run_frames"] >= rules.min_count).alias("qualifies_by_frames"),
-        )
-    )
+    breaks, others = F.col("break_count"), F.col("run_frames")
+    return steps.select(
+        *VEHICLE_DAY,
+        (breaks + others).alias("step_count"),
+        breaks,
+        others,
+        (breaks >= rules.min_count).alias("qualifies_by_breaks"),
+        (others >= rules.min_count).alias("qualifies_by_frames"),
+    ).distinct()
 
 
 def with_resistance(steps: DataFrame, same_sign: bool = False) -> DataFrame:
@@ -105,13 +85,8 @@ def with_resistance(steps: DataFrame, same_sign: bool = False) -> DataFrame:
 
 def resistance_frames(steps: DataFrame, model_ranges: DataFrame, rules: StepRules) -> DataFrame:
     """Resistances at the usable steps of qualifying days; ``in_range`` judges the pack median."""
-    day_count = _day_counts()[rules.qualify_by].over(Window.partitionBy(*VEHICLE_DAY))
-    usable = (
-        with_breaks(steps, rules.gap_s)
-        .withColumn("qualifies", day_count >= rules.min_count)
-        .where("qualifies AND NOT is_break")
-        .where(F.array_size("vol_units") <= rules.max_cells)
-    )
+    qualifies = F.col(rules.qualify_by) >= rules.min_count
+    usable = steps.where(qualifies & ~F.col("is_break") & (F.size("vol_units") <= rules.max_cells))
     measured = with_ranges(with_resistance(usable, rules.same_sign), model_ranges, "resistance")
     return measured.withColumn("in_range", in_any_range(F.col("median_res"), "resistance_ranges"))
 
@@ -122,22 +97,30 @@ def _deviations(measured: DataFrame) -> DataFrame:
 
 
 def resistance_features(measured: DataFrame) -> DataFrame:
-    """``delta_res``: each cell's exact daily median deviation from the pack median."""
-    return daily_feature(_deviations(measured), "delta_res", block_medians("delta_res"))
+    """``delta_res``: each cell's exact daily median deviation from the pack median.
+
+    Also gives the mileage at the first and last frame (null as 0) and the frame count.
+    """
+    odometer = F.expr("struct(rowkey, coalesce(mileage, 0D) AS mileage)")
+    frames = _deviations(measured).withColumns({"earliest": odometer, "latest": odometer})
+    cells = position_medians(frames, "delta_res", earliest="min", latest="max")
+    return cells.groupBy(*VEHICLE_DAY).agg(
+        F.expr("min(earliest).mileage AS start_mileage"),
+        F.expr("max(latest).mileage AS end_mileage"),
+        F.expr("max(num) AS num"),
+        F.expr("sort_array(collect_list(struct(position, median))).median AS delta_res"),
+    )
 
 
 def daily_cell_medians(measured: DataFrame) -> DataFrame:
     """One row per vehicle-day and cell, with its exact median resistance and deviation."""
-    counts = per_position("resistance", F.count)
-    medians = F.arrays_zip(counts, block_medians("resistance"), block_medians("delta_res"))
-    blocks = (
-        split_into_blocks(_deviations(measured), "resistance", "delta_res")
-        .groupBy(*VEHICLE_DAY, "offset")
-        .agg(medians.alias("medians"))
-    )
+    alternating = F.flatten(F.zip_with("resistance", "delta_res", lambda a, b: F.array(a, b)))
+    medians = position_medians(_deviations(measured).withColumn("both", alternating), "both")
     names = ("median_resistance", "median_deviation")
-    cells = blocks_to_cells(blocks, "medians", "num", *names).where("num > 0")
-    return cells.withColumns({name: denoised(F.col(name)) for name in names})
+    own = (F.max(F.when(F.col("position") % 2 == place, F.col("median"))) for place in (0, 1))
+    return medians.groupBy(*VEHICLE_DAY, F.expr("int(position DIV 2 + 1) AS cell")).agg(
+        F.max("num").alias("num"), *(denoised(value).alias(name) for name, value in zip(names, own))
+    )
 
 
 def sketched_cell_medians(measured: DataFrame, accuracy: int) -> DataFrame:

@@ -10,7 +10,8 @@ from celldrift.functions.units import volts
 from celldrift.operators.dedup import drop_stale_frames, with_reading
 from celldrift.operators.frames import all_hold, in_engineering_units, probe_checks, timely_frames
 from celldrift.operators.models import with_cell_limits
-from celldrift.operators.runs import VEHICLE_DAY, in_long_runs, summarize_runs
+from celldrift.operators.runs import in_long_runs, summarize_runs
+from celldrift.operators.slices import FRAME_PLACE, VEHICLE_DAY
 from celldrift.rules import NCM, NOT_CHARGING, RestRules
 
 
@@ -82,14 +83,21 @@ def readable_frames(frames: DataFrame, pack_models: DataFrame, rules: RestRules)
     return fresh_and_plausible(demand_readable_cells(parked, F.col("low_mv"), F.col("high_mv")))
 
 
-def settled_frames(readable: DataFrame, rules: RestRules) -> DataFrame:
-    """The frames of rests that are long enough to show open-circuit voltages."""
-    return in_long_runs(readable, rules.gap_s, rules.longer_than_s)
+def settled_frames(readable: DataFrame, rules: RestRules, *more: str) -> DataFrame:
+    """The frames of rests that are long enough to show open-circuit voltages.
+
+    They keep their place, model and cells, and any ``more`` columns.
+    """
+    frames = readable.select(*FRAME_PLACE, "declare_type", "vol_units", *more)
+    return in_long_runs(frames, rules.gap_s, rules.longer_than_s)
 
 
-def rest_periods(readable: DataFrame, rules: RestRules) -> DataFrame:
-    """One row per rest, numbered ``rest_no`` within the day, with its first and last frame."""
-    frame = F.struct("declare_type", "vol_units")
+def rest_periods(readable: DataFrame, rules: RestRules, *more: str) -> DataFrame:
+    """One row per rest, numbered ``rest_no`` within the day.
+
+    Its ``first_frame`` and ``last_frame`` have their model and any ``more`` columns.
+    """
+    frame = F.struct("declare_type", *more)
     ends = (
         F.min_by(frame, "frame_no").alias("first_frame"),
         F.max_by(frame, "frame_no").alias("last_frame"),
@@ -97,7 +105,7 @@ def rest_periods(readable: DataFrame, rules: RestRules) -> DataFrame:
     )
     in_order = Window.partitionBy(*VEHICLE_DAY).orderBy("run_no")
     return (
-        summarize_runs(readable, rules.gap_s, *ends)
+        summarize_runs(readable.select(*FRAME_PLACE, "declare_type", *more), rules.gap_s, *ends)
         .where(F.col("duration_s") > rules.longer_than_s)
         .withColumn("rest_no", F.row_number().over(in_order))
     )

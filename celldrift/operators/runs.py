@@ -1,51 +1,89 @@
-"""Unbroken runs of frames within a vehicle-day.
-
-All ordered work on frames is keyed by vehicle and day, after repeats are gone. A rowkey names one
-second, so while a vehicle's clock runs, a group has 86,400 rows at most, however much it sends.
-"""
+"""Unbroken runs of frames within a vehicle-day, found slice by slice and joined at the seams."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celldrift.functions.rowkeys import TIME_DIGITS
-from celldrift.rules import FRAME_GAP_S
+from celldrift.operators.slices import (
+    BEFORE,
+    DAY,
+    IN_DAY,
+    IN_SLICE,
+    KEY_SPAN,
+    SLICE,
+    SO_FAR,
+    VEHICLE_DAY,
+    in_slices,
+    with_seams,
+)
 
-VEHICLE_DAY = ("vin", "stat_date")
 RUN = (*VEHICLE_DAY, "run_no")
 
-# The keys of a slice differ in so many base-36 digits of their time: 46,656 seconds.
-_SLICE_DIGITS = 3
-
-
-def in_frame_order() -> WindowSpec:
-    """The frames of a vehicle-day by rowkey."""
-    return Window.partitionBy(*VEHICLE_DAY).orderBy("rowkey")
 
+def _run_seams(slices: DataFrame, gap_s: int) -> DataFrame:
+    """Per slice, the frames and breaks before it, and how long its first and last run last."""
+    run = f"{DAY}, run_no"
+    return (
+        slices.selectExpr("*", f"head.epoch_s - lag(tail.epoch_s) OVER ({IN_DAY}) AS pause_s")
+        .selectExpr(
+            "*",
+            f"sum(tail.frame_no) OVER ({IN_DAY} {BEFORE}) AS frames_before",
+            f"""count_if(pause_s >= {gap_s}) OVER ({IN_DAY} {SO_FAR})
+                + sum(tail.piece_no) OVER ({IN_DAY} {SO_FAR}) - tail.piece_no AS runs_before""",
+        )
+        .selectExpr("*", "inline(array(head, tail))")
+        .selectExpr("*", "runs_before + piece_no AS run_no")
+        .selectExpr("*", f"max(greatest_s) OVER ({run}) - min(least_s) OVER ({run}) AS run_s")
+        .groupBy(*VEHICLE_DAY, "slice", "frames_before", "runs_before")
+        .agg(
+            F.min_by("run_s", "piece_no").alias("first_run_s"),
+            F.max_by("run_s", "piece_no").alias("last_run_s"),
+            F.max("piece_no").alias("last_piece_no"),
+        )
+        .drop(*VEHICLE_DAY)
+    )
 
-def with_breaks(frames: DataFrame, gap_s: int = FRAME_GAP_S) -> DataFrame:
-    """Add ``frame_no``, the ``pause_s`` since the previous frame and whether that ``is_break``."""
-    order = in_frame_order()
-    return frames.withColumns(
-        {
-            "frame_no": F.row_number().over(order),
-            "pause_s": F.col("epoch_s") - F.lag("epoch_s").over(order),
-        }
-    ).withColumn("is_break", F.coalesce(F.col("pause_s") >= gap_s, F.lit(False)))
 
+def with_runs(frames: DataFrame, gap_s: int) -> DataFrame:
+    """Add ``frame_no`` from 1 and ``run_no`` from 0 within the day, and the run's ``duration_s``.
 
-def with_run_numbers(frames: DataFrame, gap_s: int = FRAME_GAP_S) -> DataFrame:
-    """Like :func:`with_breaks`, and add ``run_no``, counted from 0 within the vehicle-day."""
-    so_far = in_frame_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run_no = F.count_if("is_break").over(so_far).cast("int")
-    return with_breaks(frames, gap_s).withColumn("run_no", run_no)
+    A frame that comes ``gap_s`` or more after the one before it by rowkey starts a run. A *piece*
+    is the part of a run that lies in one slice.
+    """
+    pieces = (
+        in_slices(frames)
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({IN_SLICE}) AS frame_no",
+            f"epoch_s - lag(epoch_s) OVER ({IN_SLICE}) AS pause_s",
+        )
+        .selectExpr("*", f"count_if(pause_s >= {gap_s}) OVER ({IN_SLICE} {SO_FAR}) AS piece_no")
+        .selectExpr(
+            "*",
+            f"min(epoch_s) OVER ({SLICE}, piece_no) AS least_s",
+            f"max(epoch_s) OVER ({SLICE}, piece_no) AS greatest_s",
+        )
+    )
+    edge = "struct(frame_no, piece_no, epoch_s, least_s, greatest_s)"
+    return with_seams(
+        pieces,
+        lambda slices: _run_seams(slices, gap_s),
+        head=f"min_by({edge}, frame_no)",
+        tail=f"max_by({edge}, frame_no)",
+    ).selectExpr(
+        *frames.columns,
+        "frame_no + coalesce(frames_before, 0) AS frame_no",
+        "int(piece_no + coalesce(runs_before, 0)) AS run_no",
+        """coalesce(CASE piece_no WHEN 0 THEN first_run_s WHEN last_piece_no THEN last_run_s END,
+                    greatest_s - least_s) AS duration_s""",
+    )
 
 
 def summarize_runs(frames: DataFrame, gap_s: int, *more: Column) -> DataFrame:
     """One row per run with its bounds, size and duration, and any ``more`` aggregates."""
     return (
-        with_run_numbers(frames, gap_s)
+        with_runs(frames, gap_s)
         .groupBy(*RUN)
         .agg(
             F.min("rowkey").alias("first_rowkey"),
@@ -78,12 +116,12 @@ def _joined_pieces(pieces: DataFrame, gap_s: int, *keys: str) -> DataFrame:
 def run_bounds(frames: DataFrame, gap_s: int) -> DataFrame:
     """Like :func:`summarize_runs`, with the ``pause_s`` before each run, for unfiltered frames.
 
-    A stuck clock puts months of a vehicle's frames into one day. So frames are ordered only within
-    slices of their keys, and just the slices' runs are brought together and joined at the seams.
+    No frame needs to know its run here, so nothing is joined back: frames are ordered within spans
+    of their keys, and just the spans' runs are brought together.
     """
     single = frames.select(
         *VEHICLE_DAY,
-        F.left("rowkey", F.length("vin") + TIME_DIGITS - _SLICE_DIGITS).alias("slice"),
+        F.expr(KEY_SPAN).alias("slice"),
         *(F.col("rowkey").alias(name) for name in ("first_rowkey", "last_rowkey")),
         *(F.col("epoch_s").alias(name) for name in ("first_s", "last_s", "least_s", "greatest_s")),
         F.lit(1).alias("frame_count"),
@@ -97,7 +135,4 @@ def run_bounds(frames: DataFrame, gap_s: int) -> DataFrame:
 
 def in_long_runs(frames: DataFrame, gap_s: int, longer_than_s: int) -> DataFrame:
     """The frames of the runs that last longer than ``longer_than_s``."""
-    run = Window.partitionBy(*RUN)
-    duration_s = F.max("epoch_s").over(run) - F.min("epoch_s").over(run)
-    runs = with_run_numbers(frames, gap_s).withColumn("duration_s", duration_s)
-    return runs.where(F.col("duration_s") > longer_than_s)
+    return with_runs(frames, gap_s).where(F.col("duration_s") > longer_than_s)

@@ -11,7 +11,16 @@ from celldrift.functions import arrays
 from celldrift.functions.lines import denoised
 from celldrift.operators.frames import with_times
 from celldrift.operators.models import lookup_by_model
-from celldrift.operators.runs import VEHICLE_DAY, in_frame_order
+from celldrift.operators.slices import (
+    BEFORE,
+    FRAME_PLACE,
+    IN_DAY,
+    IN_SLICE,
+    SO_FAR,
+    VEHICLE_DAY,
+    in_slices,
+    with_seams,
+)
 from celldrift.rules import CapacityRules
 
 SECONDS_PER_HOUR = 3600
@@ -31,6 +40,37 @@ def trips_between(rests: DataFrame) -> DataFrame:
     ).where(F.isnotnull("until_rowkey"))
 
 
+def _trip_seams(slices: DataFrame) -> DataFrame:
+    """Per slice, the time of the frame after it and the end of the last trip begun before it."""
+    return slices.selectExpr(
+        "slice",
+        f"lead(first_s) OVER ({IN_DAY}) AS later_s",
+        f"max(last_end) OVER ({IN_DAY} {BEFORE}) AS earlier_end",
+    )
+
+
+def _timeline(trips: DataFrame, currents: DataFrame) -> DataFrame:
+    """Both kinds of rows, with the ``trip_end`` of the latest trip and how long a current holds."""
+    order = f"{IN_SLICE}, rest_no NULLS LAST"
+    rows = in_slices(trips.unionByName(currents, allowMissingColumns=True)).selectExpr(
+        "*",
+        f"max(until_rowkey) OVER ({order} {SO_FAR}) AS trip_end",
+        # A trip's row comes just before its first frame, so the next frame is one or two rows on.
+        f"coalesce(lead(epoch_s) OVER ({order}), lead(epoch_s, 2) OVER ({order})) AS next_s",
+    )
+    return with_seams(
+        rows,
+        _trip_seams,
+        first_s="min_by(epoch_s, rowkey) FILTER (WHERE epoch_s IS NOT NULL)",
+        last_end="max(until_rowkey)",
+    ).withColumns(
+        {
+            "trip_end": F.coalesce("trip_end", "earlier_end"),
+            "held_s": F.coalesce("next_s", "later_s") - F.col("epoch_s"),
+        }
+    )
+
+
 def with_counted_charge(trips: DataFrame, frames: DataFrame, pack_models: DataFrame) -> DataFrame:
     """Add the ``amp_hours`` that flowed on each trip, also as ``capacity_share``.
 
@@ -40,24 +80,15 @@ def with_counted_charge(trips: DataFrame, frames: DataFrame, pack_models: DataFr
     """
     currents = (
         with_times(frames)
-        .select(*VEHICLE_DAY, "rowkey", "epoch_s", "total_current")
+        .select(*FRAME_PLACE, "total_current")
         .dropna(subset=["stat_date", "total_current"])
         .distinct()
     )
-    order = in_frame_order().orderBy("rowkey", F.asc_nulls_last("rest_no"))
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A trip's row comes just before its first frame, so the next frame is one or two rows on.
-    next_s = F.coalesce(F.lead("epoch_s").over(order), F.lead("epoch_s", 2).over(order))
-    timeline = trips.unionByName(currents, allowMissingColumns=True).withColumns(
-        {
-            "trip_end": F.last("until_rowkey", ignorenulls=True).over(so_far),
-            "held_s": next_s - F.col("epoch_s"),
-        }
-    )
     carried = [name for name in trips.columns if name not in VEHICLE_DAY]
     amp_hours = F.sum(F.col("total_current") * F.col("held_s")) / SECONDS_PER_HOUR
     counted = (
-        timeline.where("rowkey < trip_end")
+        _timeline(trips, currents)
+        .where("rowkey < trip_end")
         .groupBy(*VEHICLE_DAY, "trip_end")
         .agg(
             *(F.first(name, ignorenulls=True).alias(name) for name in carried),

@@ -16,7 +16,7 @@ from celldrift.operators.models import (
     of_vehicles_with,
     off_plateaus,
 )
-from celldrift.operators.runs import VEHICLE_DAY
+from celldrift.operators.slices import VEHICLE_DAY
 from celldrift.operators.suspects import by_own_day
 from celldrift.rules import NCM, RestRules
 from celldrift.sources.schemas import PROBE_COLUMN_COUNT
@@ -44,10 +44,8 @@ def soc_rest_frames(
     parked = rests.demand_readable_cells(
         rests.parked_frames(frames, rules), F.lit(NCM.low_mv), F.lit(NCM.high_mv)
     )
-    readable = rests.fresh_and_plausible(parked)
-    return with_cell_socs(
-        rests.settled_frames(readable, rules), read_table(spark, data_dir, "ocv_curves")
-    )
+    settled = rests.settled_frames(rests.fresh_and_plausible(parked), rules, "mileage", "car_type")
+    return with_cell_socs(settled, read_table(spark, data_dir, "ocv_curves"))
 
 
 def new_soc_features(
@@ -98,7 +96,7 @@ def lfp_soc_feature_daily(
     models = read_table(spark, data_dir, "pack_models")
     readable = rests.readable_frames(of_vehicles_with("LFP", frames, models), models, rules)
     steep = off_plateaus(
-        of_chemistry(rests.settled_frames(readable, rules), "LFP"),
+        of_chemistry(rests.settled_frames(readable, rules, "mileage", "chemistry", "soc"), "LFP"),
         read_table(spark, data_dir, "model_ranges"),
     )
     days = features.soc_features(with_cell_socs(steep, read_table(spark, data_dir, "ocv_curves")))

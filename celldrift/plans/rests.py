@@ -38,13 +38,13 @@ def _readable_frames(spark: SparkSession, data_dir: str, rules: RestRules) -> Da
     )
 
 
-def _trips(spark: SparkSession, data_dir: str, rules: RestRules) -> DataFrame:
-    return trips_between(rests.rest_periods(_readable_frames(spark, data_dir, rules), rules))
+def _trips(spark: SparkSession, data_dir: str, rules: RestRules, *more: str) -> DataFrame:
+    return trips_between(rests.rest_periods(_readable_frames(spark, data_dir, rules), rules, *more))
 
 
-def _counted_trips(spark: SparkSession, data_dir: str, rules: RestRules) -> DataFrame:
+def _counted_trips(spark: SparkSession, data_dir: str, rules: RestRules, *more: str) -> DataFrame:
     frames, models = (read_table(spark, data_dir, name) for name in ("frames", "pack_models"))
-    return with_counted_charge(_trips(spark, data_dir, rules), frames, models)
+    return with_counted_charge(_trips(spark, data_dir, rules, *more), frames, models)
 
 
 def pseudo_static_frames(
@@ -86,7 +86,7 @@ def soc_shift(spark: SparkSession, data_dir: str, rules: RestRules = RestRules()
     A cell that has lost capacity ends up further from ``carried_soc`` than its neighbours.
     """
     curves = read_table(spark, data_dir, "ocv_curves")
-    trips = _counted_trips(spark, data_dir, rules)
+    trips = _counted_trips(spark, data_dir, rules, "vol_units")
     trips = with_end_socs(trips, lambda frames: with_cell_socs(frames, curves))
     return (
         trips.select("*", F.posexplode_outer("start_socs").alias("index", "start_soc"))
@@ -116,7 +116,7 @@ def cell_capacity(
     ``inconsistent``; only the first has a ``relative_capacity``.
     """
     curves, steepness = read_table(spark, data_dir, "ocv_curves"), capacity_rules.min_mv_per_percent
-    trips = _trips(spark, data_dir, rules)
+    trips = _trips(spark, data_dir, rules, "vol_units")
     trips = with_end_socs(trips, lambda frames: with_sharp_socs(frames, curves, steepness))
     return relative_capacities(trips, capacity_rules)
 
@@ -131,7 +131,8 @@ def ocv_curve_fit(
 
     ``learned_curves`` gets one row per model; the result lists the curves point by point.
     """
-    points = learned_curves(rests.settled_frames(_readable_frames(spark, data_dir, rules), rules))
+    settled = rests.settled_frames(_readable_frames(spark, data_dir, rules), rules, "soc")
+    points = learned_curves(settled)
     point = F.struct("median_mv", "frame_count", "mean_soc", "fitted_soc")
     curves = points.groupBy("declare_type").agg(F.sort_array(F.collect_list(point)).alias("points"))
     table = ParquetTable.like(curves, f"{output_folder(spark, output_dir)}/learned_curves")

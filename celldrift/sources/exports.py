@@ -23,14 +23,17 @@ def cell_column_count(features: DataFrame, values: str) -> int:
     return max(longest or 0, 1)
 
 
-def folder_width(features: DataFrame, values: str, folder: str, wanted: int) -> int:
+def folder_width(
+    features: DataFrame, values: str, folder: str, wanted: int | None, longest: int
+) -> int:
     """The number of cell columns in all files of a folder, which its first delivery chooses.
 
-    Raises ``ValueError`` if one of the arrays ``values`` would not fit.
+    It defaults to the ``longest`` that the arrays ``values`` can be. Raises ``ValueError`` if it is
+    less and one of them would not fit.
     """
     spark, note = features.sparkSession, f"{folder}.cell_columns"
-    width = int(read_note(spark, note) or wanted)
-    if (needed := cell_column_count(features, values)) > width:
+    width = int(read_note(spark, note) or wanted or longest)
+    if width < longest and (needed := cell_column_count(features, values)) > width:
         raise ValueError(f"A pack has {needed} cells, but {folder} has columns for {width}.")
     write_note(spark, note, str(width))
     return width
@@ -38,7 +41,7 @@ def folder_width(features: DataFrame, values: str, folder: str, wanted: int) ->
 
 def with_cell_columns(features: DataFrame, values: str, count: int) -> DataFrame:
     """Replace the array ``values`` by the columns ``U1`` to ``U<count>``."""
-    return features.select("*", *numbered_columns(values, CELL_PREFIX, count)).drop(values)
+    return features.selectExpr("*", *numbered_columns(values, CELL_PREFIX, count)).drop(values)
 
 
 def with_cell_array(features: DataFrame, values: str, count: int) -> DataFrame:

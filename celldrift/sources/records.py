@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -26,22 +25,19 @@ _STRICT_JSON = {
 }
 
 
-def _text(field: Column) -> Column:
-    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+def _text(field: str) -> str:
+    return f"if(schema_of_variant(record.{field}) = 'STRING', string(record.{field}), NULL)"
 
 
-def _mended(record: Column) -> Column:
-    """The record with its lists parsed entry by entry, so that a stray entry spoils no other."""
-
-    def entries(path: str, entry_type: str) -> Column:
-        texts = F.from_json(F.get_json_object("json_text", f"$.{path}"), "array<string>")
-        objects = F.transform(texts, lambda text: F.when(text.startswith("{"), text))
-        return F.transform(objects, lambda text: F.from_json(text, entry_type, _STRICT_JSON))
-
-    mended = record
+def _mended_record() -> Column:
+    """The ``record`` with its lists parsed entry by entry, so that no entry spoils another."""
+    options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT_JSON.items())
+    mended = F.col("record")
     for path, entry_type in RECORD_LISTS.items():
-        parsed = functools.reduce(Column.getField, path.split("."), record)
-        mended = mended.withField(path, F.coalesce(parsed, entries(path, entry_type)))
+        texts = f"from_json(get_json_object(json_text, '$.{path}'), 'array<string>')"
+        entry = f"from_json(if(text LIKE '{{%', text, NULL), '{entry_type}', map({options}))"
+        entries = f"coalesce(record.{path}, transform({texts}, text -> {entry}))"
+        mended = mended.withField(path, F.expr(entries))
     return mended
 
 
@@ -52,46 +48,48 @@ def parse_records(records: DataFrame) -> DataFrame:
     and spoils no other.
     """
     text = F.concat(F.lit(_ENVELOPE_START), "json_text", F.lit(_ENVELOPE_END))
-    parsed = records.select("*", fenced(F.from_json(text, _ENVELOPE, _STRICT_JSON)))
     # Wrong types and broken syntax are flagged alike, so the few flagged texts get a second look.
-    is_flawed = F.isnotnull("flawed")
-    well_formed = ~is_flawed | F.isnotnull(F.json_object_keys("json_text"))
-    complete = (F.get(_SEAL, 1)["Vin"].cast("string") == _SEAL) & well_formed
-    record = F.when(complete, F.get(_SEAL, 0))
-    fields = F.struct(
-        F.when(complete & is_flawed, _mended(F.get(_SEAL, 0))).otherwise(record).alias("record"),
-        _text(record["Vin"]).alias("vin"),
-        _text(record["sendingTime"]).alias("sending_time"),
+    well_formed = "(flawed IS NULL OR json_object_keys(json_text) IS NOT NULL)"
+    complete = f"string(get({_SEAL}, 1).Vin) = '{_SEAL}' AND {well_formed}"
+    # Spark interprets the last fence for its lambdas, so all that every row needs comes before it.
+    record = F.when(F.isnull("flawed"), F.col("record")).otherwise(_mended_record())
+    return (
+        records.select("*", fenced(F.from_json(text, _ENVELOPE, _STRICT_JSON)))
+        .selectExpr(*records.columns, "flawed", f"if({complete}, get({_SEAL}, 0), NULL) AS record")
+        .selectExpr("*", f"{_text('Vin')} AS vin", f"{_text('sendingTime')} AS sending_time")
+        .select(*records.columns, fenced(F.struct(record.alias("record"), "vin", "sending_time")))
     )
-    return parsed.select(*records.columns, fenced(fields))
 
 
-def _sub_system_columns(voltages: Column, temperatures: Column) -> list[Column]:
-    probes = F.coalesce(temperatures["totalPBProbes"], "record.totalPBProbes")
+def _sub_system_columns(voltages: str, temperatures: str) -> list[str]:
+    probes = f"coalesce({temperatures}.totalPBProbes, record.totalPBProbes)"
     return [
-        voltages["cells"].alias("cells"),
-        voltages["units"].alias("vol_units"),
-        F.when(temperatures.isNotNull(), probes).alias("probes"),
-        temperatures["units"].alias("temp_units"),
+        f"{voltages}.cells AS cells",
+        f"{voltages}.units AS vol_units",
+        f"if({temperatures} IS NULL, NULL, {probes}) AS probes",
+        f"{temperatures}.units AS temp_units",
     ]
 
 
 def decode_frames(records: DataFrame) -> DataFrame:
     """Add ``readable`` and the frame's columns, in engineering units, for its first sub-system."""
-    motor = F.get("record.driveMotorData.dataList", 0)
-    return parse_records(records).select(
+    converted = {
+        "total_current": amperes(F.col("record.total_current")),
+        "total_voltage": from_tenths(F.col("record.total_voltage")),
+        "mileage": from_tenths(F.col("record.mileage")),
+    }
+    parsed = parse_records(records).withColumns(converted)
+    return parsed.selectExpr(
         *records.columns,
-        F.isnotnull("record").alias("readable"),
+        "record IS NOT NULL AS readable",
         "vin",
         "sending_time",
         "record.bir",
-        amperes(F.col("record.total_current")).alias("total_current"),
-        from_tenths(F.col("record.total_voltage")).alias("total_voltage"),
-        from_tenths(F.col("record.mileage")).alias("mileage"),
+        *converted,
         "record.charging_status",
-        F.col("record.SOC").alias("soc"),
-        motor["drivingMotorVoltage"].alias("motor_voltage"),
-        *_sub_system_columns(F.get("record.pbpv_data", 0), F.get("record.pbpt_data", 0)),
+        "record.SOC AS soc",
+        "get(record.driveMotorData.dataList, 0).drivingMotorVoltage AS motor_voltage",
+        *_sub_system_columns("get(record.pbpv_data, 0)", "get(record.pbpt_data, 0)"),
     )
 
 
@@ -103,9 +101,9 @@ def decode_sub_systems(records: DataFrame) -> DataFrame:
         .where(F.col("index") < F.array_size("record.pbpt_data"))
     )
     sizes_match = has_length("vol_units", "cells") & has_length("temp_units", "probes")
-    return entries.select(
+    return entries.selectExpr(
         "rowkey",
-        (F.col("index") + 1).alias("sub_system"),
+        "index + 1 AS sub_system",
         "vin",
-        *_sub_system_columns(F.col("voltages"), F.get("record.pbpt_data", "index")),
+        *_sub_system_columns("voltages", "get(record.pbpt_data, index)"),
     ).withColumn("sizes_match", F.coalesce(sizes_match, F.lit(False)))

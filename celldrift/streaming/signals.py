@@ -12,9 +12,10 @@ from celldrift.operators.dedup import distinct_frames
 from celldrift.operators.features import probe_features
 from celldrift.operators.frames import MAX_DELAY_DAYS, timely_frames
 from celldrift.operators.models import of_monitored_models
-from celldrift.operators.resistance import current_steps, with_resistance
+from celldrift.operators.resistance import with_resistance
 from celldrift.operators.rests import fresh_and_plausible, parked_frames, parked_raw_frames
-from celldrift.operators.runs import VEHICLE_DAY
+from celldrift.operators.slices import VEHICLE_DAY
+from celldrift.operators.steps import current_steps
 from celldrift.rules import FRAME_GAP_S, NCM, AlarmRule, RestRules
 from celldrift.sources.storage import output_folder
 from celldrift.sources.tables import read_table
