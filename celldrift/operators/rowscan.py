@@ -65,7 +65,7 @@ def _slot(key: str) -> Column:
     return F.when(digits.rlike(r"^[0-9A-Z]*\z"), number).otherwise(_IRREGULAR_SLOT)
 
 
-def _with_key_ranges(requests: DataFrame) -> DataFrame:
+def with_key_ranges(requests: DataFrame) -> DataFrame:
     """The requests that can match, with their bounds and, if they can be listed, ``slots``."""
     start_s, stop_s = epoch_seconds("start_time"), epoch_seconds("stop_time")
     bounds = F.struct(
@@ -80,18 +80,30 @@ def _with_key_ranges(requests: DataFrame) -> DataFrame:
     return ranges.withColumn("slots", F.when(is_listed, slots))
 
 
+def _overlaps(spans: DataFrame, ranges: DataFrame, vin_lengths: set[int], how: str) -> DataFrame:
+    """Join spans of keys that share their head with the ranges that reach into them."""
+    starts = F.array_distinct(F.array(*(F.substring("first_key", 1, n) for n in vin_lengths)))
+    starting = spans.withColumn("span_start", F.explode(starts.cast("array<string>")))
+    ranges = ranges.withColumn("range_start", F.left(_head("start_key"), F.length("vin")))
+    reaches = "span_start = range_start AND start_key <= last_key AND first_key < stop_key"
+    return starting.join(ranges, F.expr(reaches), how)
+
+
+def spans_in_ranges(spans: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The spans, from ``first_key`` to ``last_key``, that some vin's key range reaches into.
+
+    The keys of a span share their first ``VIN_LENGTH`` characters. A span may be listed repeatedly.
+    """
+    lengths = ranges.select(F.least(F.length("vin"), F.lit(VIN_LENGTH))).distinct().collect()
+    return _overlaps(spans, ranges, {n for (n,) in lengths}, "left_semi").select(spans.columns)
+
+
 def _occupied_slots(ranges: DataFrame, keyed: DataFrame, vin_lengths: set[int]) -> DataFrame:
     """Each range with every ``head`` and ``slot`` that has keys within it. Only keys are read."""
     occupied = keyed.groupBy("head", "slot").agg(
         F.min("rowkey").alias("first_key"), F.max("rowkey").alias("last_key")
     )
-    starts = F.array_distinct(F.array(*(F.substring("head", 1, n) for n in vin_lengths)))
-    return (
-        occupied.withColumn("start", F.explode(starts))
-        .join(ranges.withColumn("start", F.left(_head("start_key"), F.length("vin"))), "start")
-        .where("start_key <= last_key AND first_key < stop_key")
-        .select(*ranges.columns, "head", "slot")
-    )
+    return _overlaps(occupied, ranges, vin_lengths, "inner").select(*ranges.columns, "head", "slot")
 
 
 def scan_ranges(records: DataFrame, requests: DataFrame) -> DataFrame:
@@ -100,7 +112,7 @@ def scan_ranges(records: DataFrame, requests: DataFrame) -> DataFrame:
     The start is included and the stop excluded. Both sides are keyed by vehicle and time slot,
     so a request meets only the records near its range, and a busy vehicle spreads over many tasks.
     """
-    ranges = _with_key_ranges(requests)
+    ranges = with_key_ranges(requests)
     listed = F.coalesce(F.array_size("slots"), F.lit(0))
     vin_length = F.when(F.isnull("slots"), F.least(F.length("vin"), F.lit(VIN_LENGTH)))
     # One row per three leading characters of a key, however many requests there are.

@@ -16,19 +16,23 @@ from celldrift.operators.rowscan import scan_ranges
 from celldrift.sources.records import decode_frames, decode_sub_systems
 from celldrift.sources.sinks import ParquetTable, publish_days
 from celldrift.sources.storage import output_folder
-from celldrift.sources.tables import read_table
+from celldrift.sources.tables import read_register, read_table
+from celldrift.stores.row_store import RowStore
 
 __all__ = ["rowkey_scan", "json_frames", "unnest_packs", "curate_frames", "late_frame_backfill"]
 
 
-def rowkey_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def rowkey_scan(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fetch the raw records that analysts have requested by vehicle and time range.
 
-    One row per request and record, so overlapping requests each get their copy.
+    One row per request and record, so overlapping requests each get their copy. Given the
+    ``store_dir`` that ``row_store_build`` wrote, only its files that can match are opened.
     """
-    matches = scan_ranges(
-        read_table(spark, data_dir, "frame_records"), read_table(spark, data_dir, "scan_requests")
-    )
+    requests = read_table(spark, data_dir, "scan_requests")
+    if store_dir:
+        matches = RowStore.open(spark, store_dir).scan(requests)
+    else:
+        matches = scan_ranges(read_table(spark, data_dir, "frame_records"), requests)
     return matches.select("request_id", "rowkey", F.upper("vin").alias("vin"), "json_text")
 
 
@@ -77,7 +81,7 @@ def curate_frames(
     """
     folder = output_folder(spark, output_dir)
     raw = read_table(spark, data_dir, "raw_frames", load_days)
-    vehicles = newest_snapshot(read_table(spark, data_dir, "vehicle_info"), *MODEL_COLUMNS)
+    vehicles = newest_snapshot(read_register(spark, data_dir), *MODEL_COLUMNS)
     reason = F.when(F.isnull("stat_date"), "invalid_time")
     reason = reason.when(F.isnull("pkg_type"), "unknown_pack")
     with_models = lookup(with_times(raw), vehicles, "vin", "left", spread_by="rowkey")

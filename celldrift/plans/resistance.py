@@ -14,16 +14,20 @@ from celldrift.functions.arrays import position_of_largest
 from celldrift.functions.lines import VALUE_NOISE
 from celldrift.functions.times import Day, as_date, as_partition
 from celldrift.operators import resistance
-from celldrift.operators.frames import MAX_DELAY_DAYS
 from celldrift.operators.joins import lookup
 from celldrift.operators.rowscan import select_records
+from celldrift.operators.slices import VEHICLE_DAY
+from celldrift.operators.steps import current_steps
 from celldrift.operators.suspects import by_own_day, suspect_history, with_soc_peak
 from celldrift.rules import StepRules, SuspectRule
 from celldrift.sources.exports import append_csv, folder_width, with_cell_columns
+from celldrift.sources.layout import VIN_BUCKETS
 from celldrift.sources.records import decode_frames
 from celldrift.sources.sinks import ParquetTable, publish_run
-from celldrift.sources.storage import checkpoint, output_folder, read_note, write_note
-from celldrift.sources.tables import NO_DAY, read_table
+from celldrift.sources.storage import checkpoint, output_folder
+from celldrift.sources.tables import NO_DAY, read_register, read_table, table_folder
+from celldrift.stores.clean_frames import CleanFrames
+from celldrift.stores.row_store import RowStore
 
 __all__ = [
     "current_step_frames",
@@ -46,23 +50,27 @@ RESISTANCE_SUSPECT_RULE = SuspectRule(warn_limit=0.1, peak_limit=0.2)
 CONFIRMING_SHARE = 0.01
 
 
-def _steps(spark: SparkSession, data_dir: str, records: DataFrame | None = None) -> DataFrame:
+def _rated(frames: DataFrame, data_dir: str) -> DataFrame:
+    vehicles = resistance.rated_vehicles(read_register(frames.sparkSession, data_dir))
+    return lookup(frames, vehicles, "vin", spread_by="rowkey")
+
+
+def _frames(spark: SparkSession, data_dir: str, records: DataFrame | None = None) -> DataFrame:
     if records is None:
         records = read_table(spark, data_dir, "frame_records")
-    vehicle_info = read_table(spark, data_dir, "vehicle_info")
-    return resistance.current_steps(resistance.clean_frames(decode_frames(records), vehicle_info))
+    return _rated(resistance.clean_frames(decode_frames(records)), data_dir)
 
 
 def _measured(
-    spark: SparkSession, data_dir: str, rules: StepRules, records: DataFrame | None = None
+    spark: SparkSession, data_dir: str, rules: StepRules, frames: DataFrame | None = None
 ) -> DataFrame:
-    model_ranges = read_table(spark, data_dir, "model_ranges")
-    return resistance.resistance_frames(_steps(spark, data_dir, records), model_ranges, rules)
+    steps = current_steps(_frames(spark, data_dir) if frames is None else frames, rules.gap_s)
+    return resistance.resistance_frames(steps, read_table(spark, data_dir, "model_ranges"), rules)
 
 
 def current_step_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the clean frames after which the current jumps by a tenth of the pack's capacity."""
-    return _steps(spark, data_dir).select(
+    return current_steps(_frames(spark, data_dir).drop("vol_units")).select(
         "rowkey", "vin", "stat_date", "epoch_s", "next_rowkey", "step_a", "capacity_ah"
     )
 
@@ -71,7 +79,8 @@ def resistance_day_coverage(
     spark: SparkSession, data_dir: str, rules: StepRules = StepRules()
 ) -> DataFrame:
     """Show which vehicle-days have enough current steps, counted by breaks and by usable frames."""
-    return resistance.day_coverage(_steps(spark, data_dir), rules)
+    steps = current_steps(_frames(spark, data_dir).drop("vol_units"), rules.gap_s)
+    return resistance.day_coverage(steps, rules)
 
 
 def internal_resistance(
@@ -95,20 +104,25 @@ def resistance_feature_daily(
     stop_time: str | None = None,
     cell_columns: int | None = None,
     rules: StepRules = StepRules(),
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Compute each cell's median resistance deviation per vehicle and day, and deliver it as CSV.
 
-    Records are chosen by row key, from ``start_time`` up to before ``stop_time``. Files are
-    appended to ``resistance_features_csv`` with the columns ``U1`` to ``U<cell_columns>``, by
-    default as many as a measured pack can have cells. The first run fixes that width for the
-    folder; shorter packs are padded, and one that does not fit is an error.
+    Records are chosen by row key, from ``start_time`` up to before ``stop_time``, and are read from
+    the indexed row store in ``store_dir`` if one is given. Files are appended to
+    ``resistance_features_csv`` with the columns ``U1`` to ``U<cell_columns>``, by default as many
+    as a measured pack can have cells. The first run fixes that width for the folder; shorter packs
+    are padded, and one that does not fit is an error.
     """
-    records = read_table(spark, data_dir, "frame_records")
-    selected = select_records(records, vins, start_time, stop_time)
-    measured = _measured(spark, data_dir, rules, selected)
+    if store_dir:
+        selected = RowStore.open(spark, store_dir).read(vins, start_time, stop_time)
+    else:
+        records = read_table(spark, data_dir, "frame_records")
+        selected = select_records(records, vins, start_time, stop_time)
+    measured = _measured(spark, data_dir, rules, _frames(spark, data_dir, selected))
     days = checkpoint(resistance.resistance_features(measured))
     folder = f"{output_folder(spark, output_dir)}/resistance_features_csv"
-    count = folder_width(days, "delta_res", folder, cell_columns or rules.max_cells)
+    count = folder_width(days, "delta_res", folder, cell_columns, rules.max_cells)
     append_csv(with_cell_columns(days, "delta_res", count), folder)
     return days
 
@@ -140,25 +154,35 @@ def confirmed_last_day(days: DataFrame) -> date:
     return next((day for (day, _), total in zip(newest_first, reached) if total >= needed), NO_DAY)
 
 
-def _updated_history(
-    spark: SparkSession, data_dir: str, path: str, rules: StepRules, refresh_from: Day | None
-) -> tuple[DataFrame, date]:
-    """Bring the stored daily features up to date; return them and their confirmed last day."""
-    note = f"{path}.settled_before"
-    noted_day, _, noted_rules = (read_note(spark, note) or "").partition(" ")
-    if refresh_from is None and noted_rules == repr(rules):
-        refresh_from = noted_day
-    records, is_fresh = read_table(spark, data_dir, "frame_records"), F.lit(True)
-    if refresh_from is not None:
-        records = select_records(records, start_time=f"{as_date(refresh_from)} 00:00:00")
-        is_fresh = F.col("pt") >= as_partition(refresh_from)
-    days = by_own_day(resistance.resistance_features(_measured(spark, data_dir, rules, records)))
+def _day_origins(store: CleanFrames, data_dir: str, rules: StepRules) -> DataFrame:
+    """Per vehicle-day, a hash of all that its features follow from, as ``origin``."""
+    vehicles = resistance.rated_vehicles(read_register(store.spark, data_dir))
+    ranges = read_table(store.spark, data_dir, "model_ranges").where("kind = 'resistance'")
+    bounds = F.sort_array(F.collect_set(F.struct("lo", "hi", "lo_incl", "hi_incl")))
+    origin = F.xxhash64("load", "capacity_ah", "bounds", F.lit(repr(rules)))
+    return (
+        store.changed_days()
+        .groupBy(*VEHICLE_DAY)
+        .agg(F.max("load").alias("load"))
+        .join(vehicles, "vin")
+        .join(ranges.groupBy("declare_type").agg(bounds.alias("bounds")), "declare_type", "left")
+        .select(*VEHICLE_DAY, origin.alias("origin"))
+    )
+
+
+def _updated_history(store: CleanFrames, data_dir: str, path: str, rules: StepRules) -> DataFrame:
+    """The stored daily features, after those whose origin has changed are computed again."""
+    origins = checkpoint(_day_origins(store, data_dir, rules))
+    recorded = ParquetTable.like(origins, f"{path}.origins")
+    either = origins.join(recorded.read().toDF(*VEHICLE_DAY, "recorded"), list(VEHICLE_DAY), "full")
+    stale = checkpoint(by_own_day(either.where("NOT origin <=> recorded").select(*VEHICLE_DAY)))
+    frames = _rated(store.of_days(stale).select(*resistance.MEASURED), data_dir)
+    measured = _measured(store.spark, data_dir, rules, frames)
+    days = by_own_day(resistance.resistance_features(measured))
     table = ParquetTable.like(days, path, "pt")
-    table.replace_partitions(days.where(is_fresh), covering=table.read().where(is_fresh))
-    last_day = confirmed_last_day(table.read())
-    if last_day != NO_DAY:
-        write_note(spark, note, f"{last_day - timedelta(MAX_DELAY_DAYS)} {rules!r}")
-    return table.read(), last_day
+    table.upsert(days, VEHICLE_DAY, superseded=stale)
+    recorded.replace_partitions(origins)
+    return table.read()
 
 
 def resistance_car_filter(
@@ -166,7 +190,7 @@ def resistance_car_filter(
     data_dir: str,
     output_dir: str | None = None,
     run_day: Day | None = None,
-    refresh_from: Day | None = None,
+    vin_buckets: int = VIN_BUCKETS,
     rule: SuspectRule = RESISTANCE_SUSPECT_RULE,
     step_rules: StepRules = StepRules(),
 ) -> DataFrame:
@@ -175,16 +199,18 @@ def resistance_car_filter(
     ``max_diff`` is the day's largest excess over the pack median and ``max_cell`` the cell that
     has it; a low resistance is no fault. Replaces the run's partition of ``resistance_suspects``.
 
-    The features are kept in ``resistance_history``. A later run decodes only the records of the
-    days that late frames could still change, or those from ``refresh_from`` on.
+    The frames are kept in ``clean_frames`` and the features in ``resistance_history``. A later run
+    decodes only new record files, however late, and computes only the vehicle-days whose frames,
+    capacity, ranges or rules have changed. Its result is that of a first run on all records so far.
 
     The run day defaults to the one after the :func:`confirmed_last_day`. Days up to a look-back
     beyond it then count too, and later ones are reported in ``misdated_resistance_days``.
     """
     folder = output_folder(spark, output_dir)
-    history, last_day = _updated_history(
-        spark, data_dir, f"{folder}/resistance_history", step_rules, refresh_from
-    )
+    store = CleanFrames(spark, f"{folder}/clean_frames", vin_buckets)
+    store.load(table_folder(spark, data_dir, "frame_records"))
+    history = _updated_history(store, data_dir, f"{folder}/resistance_history", step_rules)
+    last_day = confirmed_last_day(history)
     day = as_date(run_day or last_day + timedelta(1))
     misdated_from = last_day + timedelta(1 + rule.look_back_days)
     misdated = history.where(F.col("pt") >= as_partition(misdated_from))
