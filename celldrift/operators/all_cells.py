@@ -16,8 +16,8 @@ def _neighbour(distance: int) -> Column:
     return F.get("points", F.col("index") + distance)["value"]
 
 
-def _all_cell_values(history: DataFrame) -> DataFrame:
-    """Every value of every cell at its ``index`` among the cell's ``points``, and ``smoothed``.
+def _transposed(history: DataFrame) -> DataFrame:
+    """One row per vehicle and position, with the ``points`` at which it has a value, by date.
 
     A vehicle's days are shuffled as arrays and transposed where they land. Neighbours are then
     found by index, at a fraction of the cost of sorting one row per cell and day for a window.
@@ -28,12 +28,22 @@ def _all_cell_values(history: DataFrame) -> DataFrame:
         transform(sequence(0, array_max(transform(days, d -> size(d.delta_soc))) - 1), i -> filter(
             transform(days, d -> struct(d.stat_date, d.end_mileage, get(d.delta_soc, i) AS value)),
             point -> point.value IS NOT NULL))"""
+    cells = vehicles.select("vin", F.posexplode_outer(F.expr(transposed)).alias("cell", "points"))
+    return cells.withColumn("cell", F.col("cell") + 1)
+
+
+def cell_points(history: DataFrame) -> DataFrame:
+    """One row per cell that has values, with those as ``points`` in date order."""
+    return _transposed(history).where("size(points) > 0")
+
+
+def _all_cell_values(history: DataFrame) -> DataFrame:
+    """Every value of every cell at its ``index`` among the cell's ``points``, and ``smoothed``."""
     previous, following = _neighbour(-1), _neighbour(1)
     total = F.zeroifnull(previous) + F.col("value") + F.zeroifnull(following)
     count = F.expr("least(index + 1, size(points) - 1) - greatest(index - 1, 0) + 1")
     return (
-        vehicles.select("vin", F.posexplode_outer(F.expr(transposed)).alias("cell", "points"))
-        .withColumn("cell", F.col("cell") + 1)
+        _transposed(history)
         .select("*", F.posexplode("points").alias("index", "point"))
         .select(*CELL, "points", "index", "point.*")
         .withColumn("smoothed", total / count)
@@ -62,6 +72,11 @@ def all_cell_trends(history: DataFrame, rules: DriftRules) -> DataFrame:
             fitted_line(day, "smoothed").alias("line"),
         )
     )
+    return projected_trends(lines, rules)
+
+
+def projected_trends(lines: DataFrame, rules: DriftRules) -> DataFrame:
+    """Each cell's ``line`` over the days since its ``origin``, and when it turns critical."""
     last_day = F.col("last_day")
     crossing = first_day_reaching(
         F.col("line"), rules.critical, last_day, last_day + rules.horizon_days
