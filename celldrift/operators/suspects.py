@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from celldrift.functions.arrays import largest_magnitude
 from celldrift.functions.times import RunDay, days_before, partition_of
 from celldrift.operators.dedup import distinct_days, keep_first
-from celldrift.operators.joins import lookup
-from celldrift.operators.runs import VEHICLE_DAY
+from celldrift.operators.joins import of_vehicles
+from celldrift.operators.slices import VEHICLE_DAY
 from celldrift.rules import DriftRules, SuspectRule
 
 DAYS_PER_WEEK = 7
@@ -80,11 +80,12 @@ def suspect_history(
 
     Rows of one vehicle-day are copies, unless ``prefer`` gives the order in which they count.
     Only the window is screened, without its arrays, and only the suspects' arrays are shuffled.
+    Their vins filter the scan, so a history that is sorted by vin is hardly read beyond their rows.
     """
     window = look_back(days, run_day, rule)
     if prefer is not None:
         window = keep_first(window, VEHICLE_DAY, prefer)
-    own_days = lookup(days, screen(evidence(window, rule), rule).select("vin"), "vin")
+    own_days = of_vehicles(days, screen(evidence(window, rule), rule))
     return distinct_days(own_days) if prefer is None else keep_first(own_days, VEHICLE_DAY, prefer)
 
 

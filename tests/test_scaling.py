@@ -5,17 +5,24 @@ from datetime import date
 import numpy as np
 import pytest
 
-from celldrift.operators import joins
+from celldrift.operators import joins, suspects
 from celldrift.operators.dedup import distinct_frames
 from celldrift.operators.models import of_vehicles_with
 from celldrift.operators.quantiles import exact_quantiles
 from celldrift.operators.rowscan import covering_ranges, select_records
-from celldrift.plans import chains, daily, drift, ingest, resistance, rests
+from celldrift.plans import chains, daily, drift, ingest, loading, resistance, rests, review
 from celldrift.rules import SuspectRule
 from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.tables import read_table
 from celldrift.streaming import signals
-from tests.compare import assert_same_table, rows_of, run_sql, same_value
+from tests.compare import (
+    assert_same_table,
+    executed_plan,
+    rows_of,
+    run_sql,
+    same_value,
+    shuffled_columns,
+)
 from tests.test_results_match_sql import STATEMENTS
 
 
@@ -28,15 +35,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     "job",
@@ -45,6 +43,8 @@ def nothing_is_small(spark, monkeypatch):
         rests.soc_shift,
         ingest.rowkey_scan,
         resistance.internal_resistance,
+        loading.row_store_read,
+        review.suspect_case_files,
         drift.soc_levels,
         signals.stream_pack_voltage_alarm,
     ],
@@ -68,26 +68,27 @@ def test_copies_are_dropped_before_the_shuffle(spark, odd_dir, plan_of):
     assert "Partial" in plan.split("Exchange")[1]
 
 
-def test_daily_features_take_two_shuffles_and_no_python(spark, odd_dir, plan_of):
-    plan = plan_of(daily.new_soc_features(spark, odd_dir))
-    assert plan.count("Exchange hashpartitioning") == 2
+def test_daily_features_read_the_frames_once_and_shuffle_them_twice(spark, odd_dir):
+    plan = executed_plan(daily.new_soc_features(spark, odd_dir))
+    assert plan.count("/frames.parquet") == 1
+    assert sum("rowkey" in columns for columns in shuffled_columns(plan)) == 2
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
 def test_implausible_frames_leave_their_cells_before_the_first_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(daily.new_soc_features(spark, odd_dir))
-    assert "END AS vol_units" in plan.split("Exchange hashpartitioning")[-1]
+    assert "END AS vol_units" in plan.split("FileScan")[0].split("Exchange hashpartitioning")[-1]
 
 
-def test_cell_arrays_are_not_shuffled_when_only_their_verdict_is_needed(spark, odd_dir, plan_of):
-    plan = plan_of(rests.static_segments(spark, odd_dir))
-    assert "vol_units" not in plan[: plan.rindex("Exchange hashpartitioning")]
+def test_cell_arrays_are_not_shuffled_when_only_their_verdict_is_needed(spark, odd_dir):
+    shuffles = shuffled_columns(executed_plan(rests.static_segments(spark, odd_dir)))
+    assert shuffles and not any("vol_units" in columns for columns in shuffles)
 
 
-def test_records_are_parsed_once_where_they_are_read(spark, odd_dir, plan_of):
-    plan = plan_of(resistance.internal_resistance(spark, odd_dir))
-    [_, below] = plan.split("from_json(StructField(seal_")
-    assert "Exchange" not in below[: below.index("FileScan")]
+def test_records_are_parsed_once_where_they_are_read(spark, odd_dir):
+    plan = executed_plan(resistance.internal_resistance(spark, odd_dir))
+    [below, _] = plan.split("from_json(StructField(seal_")
+    assert "frame_records.parquet" in below and "Exchange" not in below
 
 
 def test_the_analyses_of_a_cell_share_one_pass_over_the_history(spark, odd_dir, plan_of):
@@ -122,14 +123,19 @@ def test_any_number_of_vehicles_is_selected_without_a_shuffle(spark, odd_dir, pl
     assert assert_same_table(selected, records.where(records.rowkey.startswith("500000"))) == 420
 
 
-def test_the_chain_screens_the_window_and_shuffles_only_suspects(spark, odd_dir, tmp_path, plan_of):
-    days = read_table(spark, odd_dir, "soc_history")
+def test_the_chain_screens_the_window_and_scans_for_suspects(spark, odd_dir, tmp_path, monkeypatch):
+    days, screens = read_table(spark, odd_dir, "soc_history"), []
     table = ParquetTable.like(days, f"{tmp_path}/history", "pt")
     table.append(days)
-    plan = plan_of(chains.merged_soc_suspects(table.read(), date(2025, 6, 30), SuspectRule()))
-    assert ">= 20250518" in plan.split("PartitionFilters")[2].split("]")[0]
-    between_join_and_scan = plan[plan.index("BroadcastHashJoin") : plan.index("FileScan")]
-    assert "Exchange" not in between_join_and_scan
+
+    def spy(rows, vehicles):
+        screens.append(executed_plan(vehicles))
+        return joins.of_vehicles(rows, vehicles)
+
+    monkeypatch.setattr(suspects, "of_vehicles", spy)
+    plan = executed_plan(chains.merged_soc_suspects(table.read(), date(2025, 6, 30), SuspectRule()))
+    assert ">= 20250518" in screens[0].split("PartitionFilters")[1].split("]")[0]
+    assert "PushedFilters: [In(vin" in plan[: plan.index("Exchange")]
 
 
 def test_other_chemistries_are_dropped_before_any_shuffle(spark, odd_dir, plan_of):

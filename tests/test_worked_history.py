@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from celldrift.plans import chains, drift, fleet, history, reports, weekly
+from celldrift.plans import chains, drift, fleet, history, reports, review, weekly
 from tests import rows
 from tests.compare import rows_of, same_value
 from tests.rows import LAST_DAY, NOON, cell_history, frame, history_day, write_tables
@@ -220,3 +220,22 @@ def test_the_current_register_takes_nothing_but_places_from_older_days(spark, tm
         ("A", None, "Q", None, ago(7)),
         ("B", None, None, None, None),
     ]
+
+
+def test_limits_are_weighed_against_the_later_findings(spark, tmp_path):
+    history = cell_history("A", [5.0, 5.9, 7.0]) * 2 + cell_history("B", [10.0])
+    history += cell_history("C", [99.0, 1.0], ages=[43, 42])
+    verdicts = [("A", "06-30", 0), ("A", "07-09", 1), ("B", "06-29", 1), ("B", "06-30", 0)]
+    inspections = [
+        {"inspection_id": n, "vin": vin, "inspected_on": f"2025-{day}", "fault_found": fault}
+        for n, (vin, day, fault) in enumerate([*verdicts, ("D", "07-01", 1)])
+    ]
+    folder = write_tables(tmp_path, soc_history=history, inspections=inspections)
+    outcomes = {row[:3]: row[3:] for row in rows_of(review.screen_limit_tuning(spark, folder))}
+    assert len(outcomes) == 43 * 465
+    assert outcomes[3, 5, 10] == (2, 1, 1, 1, False)
+    assert outcomes[3, 5, 11] == (1, 1, 0, 1, True)
+    assert outcomes[4, 5, 11] == (0, 0, 0, 2, True)
+    assert outcomes[1, 1, 30] == (3, 1, 1, 1, False)
+    write_tables(tmp_path, soc_history=[])
+    assert review.screen_limit_tuning(spark, folder).count() == 0
