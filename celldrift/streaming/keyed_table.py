@@ -8,68 +8,51 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celldrift.operators.dedup import keep_first
 from celldrift.operators.joins import lookup
+from celldrift.sources.layout import VinBuckets
 from celldrift.sources.sinks import ParquetTable
-
-
-def current_rows(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows in force among the stored versions: each key's newest, unless it is withdrawn."""
-    newest = keep_first(versions, keys, F.desc("batch_id"))
-    return newest.where("NOT withdrawn").drop("batch_id", "withdrawn")
-
-
-def _as_versions(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumns({"withdrawn": F.lit(False), "batch_id": F.lit(batch_id).cast("long")})
+from celldrift.sources.storage import checkpoint
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table to which each batch appends only the rows that it changes or withdraws.
+    """A plain Parquet table with one row per key, and no superseded row after any batch.
 
-    Every ``compact_every``-th batch also clears the partitions that it touches of old versions.
-    Repeating a batch after a stop changes nothing.
+    It is partitioned by vin ``bucket``, so a batch rewrites only the buckets in which a row has
+    changed. Repeating a batch after a stop changes nothing.
     """
 
-    versions: ParquetTable
+    stored: ParquetTable
     keys: tuple[str, ...]
-    compact_every: int
+    buckets: VinBuckets
 
     @classmethod
-    def like(
-        cls, rows: DataFrame, path: str, keys: Sequence[str], compact_every: int
-    ) -> KeyedTable:
-        """The table at ``path`` for such rows, partitioned by ``stat_date`` if that is a key."""
-        partitions = [key for key in keys if key == "stat_date"]
-        versions = ParquetTable.like(_as_versions(rows, 0), path, *partitions)
-        versions.finish_rewrite()
-        return cls(versions, tuple(keys), compact_every)
+    def like(cls, rows: DataFrame, path: str, keys: Sequence[str], vin_buckets: int) -> KeyedTable:
+        """The table at ``path`` for such rows, also by ``stat_date`` if that is a key."""
+        buckets = VinBuckets.of_table(rows.sparkSession, path, vin_buckets)
+        by_day = [key for key in keys if key == "stat_date"]
+        stored = ParquetTable.like(buckets.add(rows), path, *by_day, "bucket")
+        stored.finish_rewrite()
+        return cls(stored, tuple(keys), buckets)
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The rows in force: all, or those that agree with a row of ``scope`` in its columns."""
+        """All rows, or those that agree with a row of ``scope`` in its columns."""
         if scope is None:
-            return current_rows(self.versions.read(), self.keys)
-        nearby = self.versions.read_partitions(scope)
-        return current_rows(lookup(nearby, scope, scope.columns, "left_semi"), self.keys)
+            return self.stored.read().drop("bucket")
+        nearby = self.stored.read_partitions(self.buckets.add(scope)).drop("bucket")
+        return lookup(nearby, scope, scope.columns, "left_semi")
 
-    def put(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or update the rows, without looking at the stored ones."""
-        self.versions.append(_as_versions(rows, batch_id))
-        self._compact(rows, batch_id)
+    def put(self, rows: DataFrame) -> None:
+        """Insert or update the rows."""
+        self.stored.upsert(self.buckets.add(rows), self.keys)
 
-    def replace(self, rows: DataFrame, batch_id: int, scope: DataFrame | None = None) -> None:
-        """Make ``read(scope)`` equal to the rows, writing just the difference."""
+    def replace(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """Make ``read(scope)`` equal to the rows."""
         old, new = (
             side.select(*self.keys, F.struct(*rows.columns).alias(name))
             for name, side in (("old", self.read(scope)), ("new", rows))
         )
-        changed = old.join(new, list(self.keys), "full").where("NOT old <=> new")
-        changed = changed.withColumn("latest", F.coalesce("new", "old")).select("latest.*", "new")
-        versions = _as_versions(changed, batch_id).withColumn("withdrawn", F.isnull("new"))
-        self.versions.append(versions)
-        self._compact(rows if scope is None else scope, batch_id)
-
-    def _compact(self, touched: DataFrame, batch_id: int) -> None:
-        if (batch_id + 1) % self.compact_every == 0:
-            rows = current_rows(self.versions.read_partitions(touched), self.keys)
-            self.versions.rewrite(_as_versions(rows, batch_id), touched)
+        differing = old.join(new, list(self.keys), "full").where("NOT old <=> new").drop("old")
+        changed = checkpoint(self.buckets.add(differing))
+        current = changed.where(F.isnotnull("new")).select("new.*", "bucket")
+        self.stored.upsert(current, self.keys, superseded=changed)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from celldrift.session import cached
 from celldrift.sources import storage
+from celldrift.sources.layout import VIN_BUCKETS
 from celldrift.sources.schemas import TABLE_SCHEMAS
 from celldrift.sources.tables import catalog_name, table_path, with_typed_date
 
@@ -21,13 +22,13 @@ class StreamOptions:
     """How a stream is paced.
 
     ``files_per_batch`` limits a batch. With an ``interval`` such as ``"10 minutes"`` the job
-    keeps running and starts a batch that often. Every ``compact_every``-th batch clears the
-    partitions that it touches of superseded rows; with 1, no reader ever sees one.
+    keeps running and starts a batch that often. A batch reads and rewrites only those of its
+    tables' ``vin_buckets`` that it has vehicles of; the first run fixes their number.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    compact_every: int = 24
+    vin_buckets: int = VIN_BUCKETS
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
@@ -59,19 +60,16 @@ def run_stream(writer: DataStreamWriter, table_dir: str, options: StreamOptions)
 
 
 def apply_changes(
-    changes: DataFrame,
-    apply: Callable[[DataFrame, int], None],
-    table_dir: str,
-    options: StreamOptions,
+    changes: DataFrame, apply: Callable[[DataFrame], None], table_dir: str, options: StreamOptions
 ) -> None:
-    """Hand each batch's rows and its id to ``apply``, which must be safe to repeat."""
+    """Hand each batch's rows to ``apply``, which must be safe to repeat."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 fails to cache a batch that comes out of a sort, unless it is projected first.
         with cached(batch.withColumn("batch_id", F.lit(batch_id))) as rows:
             # Computing all of it commits the stream's state, whichever part ``apply`` reads.
             if rows.count():
-                apply(rows.drop("batch_id"), batch_id)
+                apply(rows.drop("batch_id"))
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_batch)
     run_stream(writer, table_dir, options)

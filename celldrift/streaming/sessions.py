@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from celldrift.functions.times import SECONDS_PER_DAY
 from celldrift.operators.frames import MAX_DELAY_DAYS, timely_frames
 from celldrift.operators.rests import is_parked
-from celldrift.operators.runs import VEHICLE_DAY
+from celldrift.operators.slices import VEHICLE_DAY
 from celldrift.rules import RestRules
 from celldrift.session import cached
 from celldrift.sources.storage import checkpoint, output_folder
@@ -80,12 +80,7 @@ def _chains_through(new_edges: DataFrame, edges: KeyedTable, gap_s: int) -> Data
 
 
 def _refresh(
-    days: DataFrame,
-    frames: DataFrame,
-    batch_id: int,
-    sessions: KeyedTable,
-    edges: KeyedTable,
-    rules: RestRules,
+    days: DataFrame, frames: DataFrame, sessions: KeyedTable, edges: KeyedTable, rules: RestRules
 ) -> None:
     """Bring the sessions and their midnight pieces up to date with the touched vehicle-days."""
     at_midnight = _touches_midnight(rules.gap_s)
@@ -93,7 +88,7 @@ def _refresh(
     with cached(_fused(numbered, VEHICLE_DAY)) as pieces:
         current, new_edges = pieces.where(~at_midnight), pieces.where(at_midnight)
         if new_edges.count():
-            edges.replace(new_edges, batch_id, scope=days)
+            edges.replace(new_edges, scope=days)
             chains = _chains_through(new_edges, edges, rules.gap_s)
             # On the other days of a chain, the sessions that are no part of it stay as they are.
             other_days = chains.select(*VEHICLE_DAY).subtract(days)
@@ -101,7 +96,7 @@ def _refresh(
             current = current.unionByName(_fused(chains, ["vin"])).unionByName(unaffected)
             days = other_days.union(days)
         long_enough = F.expr("end_s - start_s") > rules.longer_than_s
-        sessions.replace(current.where(long_enough), batch_id, scope=days)
+        sessions.replace(current.where(long_enough), scope=days)
 
 
 def stream_rest_sessions(
@@ -114,7 +109,7 @@ def stream_rest_sessions(
 ) -> DataFrame:
     """Keep the parked periods of over 30 seconds in ``rest_sessions``, by sending time.
 
-    A late frame extends or joins sessions, also across midnight, and their old rows are withdrawn.
+    A late frame extends or joins sessions, also across midnight, and their old rows are removed.
     """
     frames = read_stream(spark, data_dir, "frames", options).where(is_parked(rules))
     spans = timely_frames(frames, max_delay_days).selectExpr(
@@ -128,7 +123,7 @@ def stream_rest_sessions(
     )
     path = f"{output_folder(spark, output_dir)}/rest_sessions"
     sessions, edges = (
-        KeyedTable.like(spans.drop("rowkey"), folder, SESSION_KEY, options.compact_every)
+        KeyedTable.like(spans.drop("rowkey"), folder, SESSION_KEY, options.vin_buckets)
         for folder in (path, f"{path}.midnight_pieces")
     )
     refresh = functools.partial(_refresh, sessions=sessions, edges=edges, rules=rules)

@@ -2,8 +2,8 @@
 
 A late frame can change a day in any way: displace a stale repeat, split a pair, join two
 sessions. So each batch appends the few needed columns of its frames to a log that is partitioned by
-day, and recomputes just the vehicle-days that it touched, with the operators of the batch jobs.
-There is no streaming state to expire, and so no watermark that could drop a frame.
+day and vin bucket, and recomputes just the vehicle-days that it touched, with the operators of the
+batch jobs. There is no streaming state to expire, and so no watermark that could drop a frame.
 """
 
 from __future__ import annotations
@@ -13,29 +13,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from celldrift.operators.joins import lookup
-from celldrift.operators.runs import VEHICLE_DAY
+from celldrift.operators.slices import VEHICLE_DAY
+from celldrift.sources.layout import FileSizing, VinBuckets
 from celldrift.sources.sinks import ParquetTable, no_rows
 from celldrift.streaming.keyed_table import KeyedTable
 from celldrift.streaming.runner import StreamOptions, apply_changes
 
+# Every batch adds a file to each partition of the log that it touches.
+_LOG_SIZING = FileSizing(spare_files=22)
+
 
 def refresh_touched_days(
     frames: DataFrame,
-    refresh: Callable[[DataFrame, DataFrame, int], None],
+    refresh: Callable[[DataFrame, DataFrame], None],
     path: str,
     options: StreamOptions,
 ) -> None:
-    """Per batch, call ``refresh`` with its vehicle-days, all their frames so far, and its id.
+    """Per batch, call ``refresh`` with its vehicle-days and all their frames so far.
 
     The frames may hold copies, as the input may; a repeated batch only adds more of them.
     """
-    log = ParquetTable.like(frames, f"{path}.frames", "stat_date")
+    buckets = VinBuckets.of_table(frames.sparkSession, path, options.vin_buckets)
+    log = ParquetTable.like(buckets.add(frames), f"{path}.frames", "stat_date", "bucket")
+    log.finish_rewrite()
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch)
-        days = batch.select(*VEHICLE_DAY).distinct()
-        so_far = lookup(log.read_partitions(days), days, VEHICLE_DAY, "left_semi", "rowkey")
-        refresh(days, so_far, batch_id)
+    def apply(batch: DataFrame) -> None:
+        placed, days = buckets.add(batch), batch.select(*VEHICLE_DAY).distinct()
+        log.compact(placed, _LOG_SIZING)
+        log.append(placed)
+        nearby = log.read_partitions(placed).drop("bucket")
+        refresh(days, lookup(nearby, days, VEHICLE_DAY, "left_semi", "rowkey"))
 
     apply_changes(frames, apply, path, options)
 
@@ -52,10 +59,10 @@ def keep_current(
     Rows of a touched vehicle-day that no longer hold are withdrawn. Returns the table.
     """
     shape = compute(no_rows(frames.sparkSession, frames.schema))
-    table = KeyedTable.like(shape, path, (*VEHICLE_DAY, key), options.compact_every)
+    table = KeyedTable.like(shape, path, (*VEHICLE_DAY, key), options.vin_buckets)
 
-    def refresh(days: DataFrame, so_far: DataFrame, batch_id: int) -> None:
-        table.replace(compute(so_far), batch_id, scope=days)
+    def refresh(days: DataFrame, so_far: DataFrame) -> None:
+        table.replace(compute(so_far), scope=days)
 
     refresh_touched_days(frames, refresh, path, options)
     return table.read()

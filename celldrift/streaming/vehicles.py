@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from celldrift.functions.times import as_date, as_partition, partition_of
 from celldrift.operators import suspects
 from celldrift.operators.frames import with_delay
-from celldrift.operators.runs import VEHICLE_DAY
+from celldrift.operators.slices import VEHICLE_DAY
 from celldrift.rules import SuspectRule
 from celldrift.sources import storage
 from celldrift.sources.sinks import ParquetTable
@@ -30,7 +30,7 @@ def stream_latest_vehicle_state(
     """Keep every vehicle's newest frame and newest credible mileage in ``vehicle_state``.
 
     Frames dated ahead of their arrival are ignored, as one would outrank all real ones for good.
-    The state holds one small row per vehicle, and a batch writes only the vehicles that it saw.
+    The state holds one small row per vehicle, and a batch rewrites only its vehicles' buckets.
     """
     frames = with_delay(read_stream(spark, data_dir, "frames", options)).where("delay_days >= 0")
     recency = ("sending_time", "rowkey")
@@ -43,7 +43,7 @@ def stream_latest_vehicle_state(
     states = vehicles.select("vin", *newest, "odometer.mileage")
 
     path = f"{storage.output_folder(spark, output_dir)}/vehicle_state"
-    table = KeyedTable.like(states, path, ["vin"], options.compact_every)
+    table = KeyedTable.like(states, path, ["vin"], options.vin_buckets)
     apply_changes(states, table.put, path, options)
     return table.read()
 
@@ -67,16 +67,16 @@ def stream_suspect_watchlist(
     path = f"{storage.output_folder(spark, output_dir)}/watchlist"
     newest_days = f"{path}.newest_days"
     high_days = ParquetTable.like(days, f"{path}.evidence", "pt")
-    watchlist = KeyedTable.like(suspects.screen(days, rule), path, ["vin"], options.compact_every)
+    watchlist = KeyedTable.like(suspects.screen(days, rule), path, ["vin"], options.vin_buckets)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def refresh(batch: DataFrame) -> None:
         storage.write_note(spark, f"{newest_days}/{as_partition(latest_day(batch))}", "seen")
         run_day = as_date(max(storage.children(spark, newest_days))) + timedelta(days=1)
         arrived = suspects.evidence(suspects.look_back(batch, run_day, rule), rule)
         high_days.append_missing(arrived.withColumn("pt", partition_of("stat_date")), VEHICLE_DAY)
 
         window = suspects.look_back(high_days.read(), run_day, rule)
-        watchlist.replace(suspects.screen(window, rule), batch_id)
+        watchlist.replace(suspects.screen(window, rule))
 
     apply_changes(days, refresh, path, options)
     return watchlist.read()

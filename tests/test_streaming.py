@@ -12,12 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from celldrift.plans.shared_sql import TIMED_FRAMES
 from celldrift.rules import RestRules
+from celldrift.sources import sinks
 from celldrift.streaming import feeds, sessions, signals, tables_sql, vehicles
 from celldrift.streaming.runner import StreamOptions
 from tests.compare import assert_same_table, files_in, rows_of, run_sql
 from tests.rows import NOON, PACK_MODELS, as_raw, cell_history, frame, write_tables
 
-FILE_BY_FILE = StreamOptions(files_per_batch=1, compact_every=2)
+FILE_BY_FILE = StreamOptions(files_per_batch=1)
 
 STREAMS = {
     feeds.stream_record_ingest: ("frame_records", tables_sql.RECORD_OUTCOMES),
@@ -29,6 +30,15 @@ STREAMS = {
     vehicles.stream_suspect_watchlist: ("soc_history", tables_sql.WATCHLIST),
 }
 
+KEYED_TABLES = {
+    sessions.stream_rest_sessions: "rest_sessions",
+    signals.stream_pack_voltage_alarm: "live_pack_alarms",
+    signals.stream_temp_feature_daily: "live_temp_features",
+    signals.stream_current_steps: "live_current_steps",
+    vehicles.stream_latest_vehicle_state: "vehicle_state",
+    vehicles.stream_suspect_watchlist: "watchlist",
+}
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -71,7 +81,11 @@ def deliver_with_a_stop(deliver, odd_tables, monkeypatch):
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_batches_and_a_repeated_one_change_nothing(job, deliver_with_a_stop, tmp_path):
     table, statement = STREAMS[job]
-    assert_same_table(deliver_with_a_stop(job, table), run_sql(tmp_path, statement))
+    result = deliver_with_a_stop(job, table)
+    assert_same_table(result, run_sql(tmp_path, statement))
+    if job in KEYED_TABLES:
+        plain = result.sparkSession.read.parquet(f"{tmp_path}/out/{KEYED_TABLES[job]}")
+        assert_same_table(plain.select(result.columns), result)
 
 
 def test_every_reading_is_passed_on_once(deliver_with_a_stop, tmp_path):
@@ -132,24 +146,27 @@ def test_a_straggler_counts_however_far_the_stream_has_moved_on(deliver):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (signals.stream_pack_voltage_alarm, "live_pack_alarms"),
-        (vehicles.stream_latest_vehicle_state, "vehicle_state"),
-    ],
+    "job",
+    [signals.stream_pack_voltage_alarm, vehicles.stream_latest_vehicle_state],
     ids=["alarms", "states"],
 )
-def test_a_batch_writes_only_its_changes_until_compaction(spark, deliver, tmp_path, job, table):
+def test_a_batch_of_one_vehicle_touches_only_its_bucket(spark, deliver, tmp_path, monkeypatch, job):
     def flat(vins, seconds):
         return [frame(vin, second, vol_units=[2400] * 96) for vin in vins for second in seconds]
 
-    path, options = f"{tmp_path}/out/{table}", StreamOptions(compact_every=3)
-    deliver(job, "frames", flat("ABCDE", range(10)), options=options)
+    path, opened, read = f"{tmp_path}/out/{KEYED_TABLES[job]}", set(), sinks.read_parquet
+
+    def spy(session, schema, folders, **options):
+        opened.update(folder.rsplit("/", 1)[1] for folder in folders)
+        return read(session, schema, folders, **options)
+
+    deliver(job, "frames", flat("ABCDEFGH", range(10)))
     fleets_files = files_in(path)
-    assert deliver(job, "frames", flat("A", [10]), options=options).count() == 5
-    assert fleets_files < files_in(path) and spark.read.parquet(path).count() == 6
-    assert deliver(job, "frames", flat("B", [10]), options=options).count() == 5
-    assert spark.read.parquet(path).count() == 5
+    monkeypatch.setattr(sinks, "read_parquet", spy)
+    result = deliver(job, "frames", flat("A", [10]))
+    assert assert_same_table(spark.read.parquet(path).select(result.columns), result) == 8
+    rewritten = {file.parent.name for file in fleets_files ^ files_in(path)}
+    assert len(rewritten) == 1 < len(fleets_files) and opened - {KEYED_TABLES[job]} == rewritten
 
 
 def test_a_running_stream_takes_up_new_files(spark, deliver, tmp_path):
