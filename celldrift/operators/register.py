@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from celldrift.functions.times import as_partition, partition_day
 from celldrift.operators.dedup import keep_first
@@ -20,8 +21,15 @@ def newest_snapshot(vehicle_info: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_model(rows: DataFrame, vehicle_info: DataFrame, how: str = "left") -> DataFrame:
-    """Add the ``MODEL_COLUMNS`` to results that have a few rows per vehicle."""
-    return rows.join(newest_snapshot(vehicle_info, *MODEL_COLUMNS), "vin", how)
+    """Add the ``MODEL_COLUMNS`` to results that have a few rows per vehicle.
+
+    In a replay, ``vin`` is a pair of the vin and a run day. All runs see the same register.
+    """
+    models = newest_snapshot(vehicle_info, *MODEL_COLUMNS)
+    if isinstance(rows.schema["vin"].dataType, StructType):
+        models = models.withColumnRenamed("vin", "registered")
+        return rows.join(models, F.col("vin.vin") == F.col("registered"), how).drop("registered")
+    return rows.join(models, "vin", how)
 
 
 def places_on(vehicle_locations: DataFrame, day: date) -> DataFrame:

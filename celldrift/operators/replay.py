@@ -45,11 +45,6 @@ def keyed_by_run(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vin", F.struct("vin", "run_day")).drop("run_day")
 
 
-def in_every_run(rows: DataFrame, run_days: Sequence[date]) -> DataFrame:
-    """Rows that all runs see alike, such as the register, :func:`keyed_by_run`."""
-    return keyed_by_run(rows.withColumn("run_day", F.explode(_listed(run_days))))
-
-
 def own_run_day() -> Column:
     """The run day of a row that is :func:`keyed_by_run`."""
     return F.col("vin.run_day")

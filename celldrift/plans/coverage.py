@@ -13,7 +13,7 @@ from celldrift.operators.register import newest_snapshot
 from celldrift.operators.rests import is_parked
 from celldrift.plans.daily import soc_rest_frames
 from celldrift.rules import RestRules, SuspectRule
-from celldrift.sources.tables import newest_load_day, read_table
+from celldrift.sources.tables import newest_load_day, read_register, read_table
 
 __all__ = ["unscreened_vehicles"]
 
@@ -62,7 +62,7 @@ def unscreened_vehicles(
     screened = soc_rest_frames(spark, data_dir, window, rules).select("vin").distinct()
     reason = first_failure({why: F.col(stage) > 0 for stage, why in STAGE_REASONS.items()})
     return (
-        newest_snapshot(read_table(spark, data_dir, "vehicle_info"), "car_type", "declare_type")
+        newest_snapshot(read_register(spark, data_dir), "car_type", "declare_type")
         .join(screened, "vin", "left_anti")
         .join(counts, "vin", "left")
         .fillna(0, list(STAGE_REASONS))

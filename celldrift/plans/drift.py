@@ -17,7 +17,7 @@ from celldrift.operators.register import with_model
 from celldrift.operators.series import CELL, drifting_points, drifting_series
 from celldrift.operators.suspects import drifting_cells, drifting_packs, recent_activity
 from celldrift.rules import DriftRules
-from celldrift.sources.tables import read_history, read_table
+from celldrift.sources.tables import read_history, read_register, read_table
 
 __all__ = [
     "sigma_clipped_cells",
@@ -71,7 +71,7 @@ def pack_inconsistency(
         .select("vin", F.size("bad_cell_list").alias("bad_count"), "bad_cell_list")
         .join(recent_activity(history, day, rules), "vin")
     )
-    return with_model(packs, read_table(spark, data_dir, "vehicle_info"))
+    return with_model(packs, read_register(spark, data_dir))
 
 
 def soc_levels(

@@ -10,7 +10,7 @@ from celldrift.operators import register
 from celldrift.operators.suspects import with_soc_peak
 from celldrift.sources.sinks import ParquetTable
 from celldrift.sources.storage import checkpoint, output_folder, read_note, write_note
-from celldrift.sources.tables import read_table
+from celldrift.sources.tables import read_register, read_table
 
 __all__ = ["latest_snapshot", "pack_cell_count", "pack_swap_history"]
 
@@ -19,7 +19,7 @@ PERIOD = ("vin", "valid_from")
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current register: model, pack and last known place of every listed vehicle."""
-    vehicle_info = read_table(spark, data_dir, "vehicle_info")
+    vehicle_info = read_register(spark, data_dir)
     vehicles = register.newest_snapshot(
         vehicle_info, "car_type", "declare_type", "pkg_type", "pack_code"
     )
@@ -32,7 +32,7 @@ def pack_cell_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Many mismatches mean that the register names the wrong pack, and so the wrong capacity.
     """
-    vehicles = register.newest_snapshot(read_table(spark, data_dir, "vehicle_info"), "pkg_type")
+    vehicles = register.newest_snapshot(read_register(spark, data_dir), "pkg_type")
     coded = vehicles.withColumns(
         {"coded_cells": coded_cell_count("pkg_type"), "coded_ah": coded_capacity_ah("pkg_type")}
     )

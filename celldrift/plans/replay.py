@@ -24,7 +24,7 @@ from celldrift.plans.weekly import ONE_DAY
 from celldrift.rules import DriftRules, SuspectRule, TemperatureRules
 from celldrift.sources.sinks import ParquetTable, no_rows, publish_runs, read_runs
 from celldrift.sources.storage import checkpoint, output_folder
-from celldrift.sources.tables import is_real_day, newest_load_day, read_table
+from celldrift.sources.tables import is_real_day, newest_load_day, read_register, read_table
 
 __all__ = ["warning_replay", "warning_changes", "date30_backtest"]
 
@@ -78,11 +78,10 @@ class _Signal:
         """The signal's daily features, with ``max_diff``."""
         return self.with_peak(read_table(spark, data_dir, f"{self.name}_history"))
 
-    def warnings(self, days: DataFrame, data_dir: str, run_days: Sequence[date]) -> DataFrame:
+    def warnings(self, days: DataFrame, data_dir: str) -> DataFrame:
         """The warnings per ``run_day``, from the suspects' days per ``run_day``."""
-        register = read_table(days.sparkSession, data_dir, "vehicle_info")
-        warnings = self.warn(_keyed(days), replay.in_every_run(register, run_days), self.rules)
-        return replay.with_run_day(warnings)
+        register = read_register(days.sparkSession, data_dir)
+        return replay.with_run_day(self.warn(_keyed(days), register, self.rules))
 
 
 def _keyed(days: DataFrame) -> DataFrame:
@@ -139,7 +138,7 @@ def warning_replay(
         else:
             days = read_runs(spark, f"{folder}/{signal.name}_suspects", partitions)
             days = days.withColumn("run_day", run_day)
-        return publish(signal.warnings(days, data_dir, runs), "warnings").select(*REPLAYED_COLUMNS)
+        return publish(signal.warnings(days, data_dir), "warnings").select(*REPLAYED_COLUMNS)
 
     return _for_both_signals(rebuild, soc_rules, temp_rules)
 
@@ -194,7 +193,7 @@ def warning_changes(
         day = as_date(run_day or newest_load_day(spark, data_dir, table_name) + ONE_DAY)
         runs = [as_date(previous_run_day or day - timedelta(suspects.DAYS_PER_WEEK)), day]
         days = replay.suspects_by_run(signal.history(spark, data_dir), runs, signal.rules)
-        changes = _changes(signal.warnings(checkpoint(days), data_dir, runs), *runs)
+        changes = _changes(signal.warnings(checkpoint(days), data_dir), *runs)
         if not is_real_day(day):
             return no_rows(spark, changes.schema)
         labels = {"pt": F.lit(as_partition(day)), "source": F.lit(signal.name)}

@@ -15,7 +15,7 @@ from celldrift.operators.notices import warned_vehicles
 from celldrift.operators.quantiles import exact_quantiles
 from celldrift.operators.register import newest_snapshot, places_on
 from celldrift.rules import DriftRules, SuspectRule
-from celldrift.sources.tables import history_before, read_history, read_table
+from celldrift.sources.tables import history_before, read_history, read_register, read_table
 
 __all__ = [
     "deviation_by_mileage",
@@ -73,7 +73,7 @@ def worst_cells_per_model(
 
     history, day = read_history(spark, data_dir, "soc_history", run_day)
     window = suspects.look_back(history, day, rule)
-    pack_types = newest_snapshot(read_table(spark, data_dir, "vehicle_info"), "pkg_type")
+    pack_types = newest_snapshot(read_register(spark, data_dir), "pkg_type")
     peaks = suspects.with_soc_peak(window).groupBy("vin").agg(F.max("max_diff").alias("peak"))
     contenders = leading(peaks.join(pack_types, "vin").dropna(), "vin").select("vin", "pkg_type")
 
@@ -154,7 +154,7 @@ def regional_warning_rates(
     history, day = read_history(spark, data_dir, "soc_history", run_day)
     places = places_on(read_table(spark, data_dir, "vehicle_locations"), day - timedelta(days=1))
     fleet = (
-        newest_snapshot(read_table(spark, data_dir, "vehicle_info"), "car_type")
+        newest_snapshot(read_register(spark, data_dir), "car_type")
         .join(places, "vin", "left")
         .join(warned_vehicles(history, day, rules), "vin", "left")
     )

@@ -16,14 +16,14 @@ from celldrift.functions.messages import severity
 from celldrift.functions.times import Day, as_date, as_partition, partition_of
 from celldrift.operators import notices
 from celldrift.operators.register import places_on
-from celldrift.operators.runs import VEHICLE_DAY
+from celldrift.operators.slices import VEHICLE_DAY
 from celldrift.operators.suspects import suspect_history, with_soc_peak, with_temperature_peak
 from celldrift.operators.temperature import temperature_trends
 from celldrift.plans.alarms import new_pack_warnings
 from celldrift.rules import DriftRules, SuspectRule, TemperatureRules
 from celldrift.sources.sinks import ParquetTable, publish_run
 from celldrift.sources.storage import output_folder
-from celldrift.sources.tables import read_history, read_table
+from celldrift.sources.tables import read_history, read_register, read_table
 
 __all__ = [
     "soc_car_filter",
@@ -64,7 +64,7 @@ def new_soc_warnings(
     history: DataFrame, data_dir: str, run_day: date, rules: DriftRules
 ) -> DataFrame:
     """The rows of :func:`soc_warnings`, from the history of the suspects or of all vehicles."""
-    vehicle_info = read_table(history.sparkSession, data_dir, "vehicle_info")
+    vehicle_info = read_register(history.sparkSession, data_dir)
     return notices.cell_warnings(notices.cell_findings(history, vehicle_info, run_day, rules))
 
 
@@ -72,7 +72,7 @@ def new_temp_warnings(
     suspects: DataFrame, data_dir: str, run_day: date, rules: TemperatureRules
 ) -> DataFrame:
     """The rows of :func:`temp_warnings`, from the history of the suspects."""
-    vehicle_info = read_table(suspects.sparkSession, data_dir, "vehicle_info")
+    vehicle_info = read_register(suspects.sparkSession, data_dir)
     trends = temperature_trends(suspects, rules)
     return notices.temperature_warnings(trends, vehicle_info, run_day, rules)
 
@@ -107,7 +107,7 @@ def soc_warning_details(
     day's partition of ``soc_warning_details``.
     """
     history, day = read_history(spark, data_dir, "soc_history", run_day)
-    vehicle_info = read_table(spark, data_dir, "vehicle_info")
+    vehicle_info = read_register(spark, data_dir)
     findings = notices.cell_findings(history, vehicle_info, day, rules)
     locations = read_table(spark, data_dir, "vehicle_locations")
     places = places_on(locations, as_date(location_day or day - ONE_DAY))
