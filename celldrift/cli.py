@@ -20,12 +20,15 @@ from celldrift.plans import (
     history,
     ingest,
     learning,
+    loading,
     publishing,
     quality,
     replay,
     reports,
     resistance,
     rests,
+    review,
+    upkeep,
     voltages,
     weekly,
 )
@@ -36,6 +39,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     ingest,
+    loading,
     quality,
     voltages,
     rests,
@@ -47,10 +51,12 @@ _JOB_MODULES = (
     weekly,
     chains,
     publishing,
+    upkeep,
     replay,
     fleet,
     coverage,
     reports,
+    review,
     learning,
     feeds,
     signals,

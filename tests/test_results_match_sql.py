@@ -21,6 +21,8 @@ from celldrift.plans import (
     history_sql,
     ingest,
     ingest_sql,
+    loading,
+    loading_sql,
     publishing,
     publishing_sql,
     quality,
@@ -33,6 +35,10 @@ from celldrift.plans import (
     resistance_sql,
     rests,
     rests_sql,
+    review,
+    review_sql,
+    upkeep,
+    upkeep_sql,
     voltages,
     voltages_sql,
     weekly,
@@ -113,6 +119,13 @@ STATEMENTS = {
     publishing.catalog_publish: publishing_sql.CATALOG_PUBLISH,
     replay.warning_changes: replay_sql.WARNING_CHANGES,
     coverage.unscreened_vehicles: coverage_sql.UNSCREENED_VEHICLES,
+    loading.incremental_record_load: loading_sql.CLEAN_FRAMES,
+    loading.row_store_build: loading_sql.ROW_STORE_INVENTORY,
+    loading.row_store_read: loading_sql.FAULTY_VEHICLES_RECORDS,
+    upkeep.daily_load_run: upkeep_sql.LIVE_TABLES,
+    upkeep.cell_trend_update: history_sql.LINEAR_TREND,
+    review.suspect_case_files: review_sql.SUSPECT_TIMELINES,
+    review.screen_limit_tuning: review_sql.SCREEN_RULE_OUTCOMES,
     feeds.stream_record_ingest: tables_sql.RECORD_OUTCOMES,
     sessions.stream_rest_sessions: tables_sql.REST_SESSIONS,
     signals.stream_pack_voltage_alarm: tables_sql.LIVE_PACK_ALARMS,
