@@ -6,7 +6,7 @@ addresses, IPv6 addresses and cards that other digits run into.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
 
 import numpy as np
 import pyarrow as pa
@@ -14,30 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celldrift.llm.personal_examples import generated_examples, pattern_labelled_examples
-from celldrift.llm.personal_features import (
-    ANCHOR,
-    FEATURES,
-    MAX_CHARS,
-    PATTERNS,
-    Passage,
-    passages,
-    stretches,
-)
+from celldrift.llm.personal_features import ANCHOR, FEATURES, PATTERNS, Passage, passages
 from celldrift.llm.semi_crf import Segment, SemiCrf
 from celldrift.llm.spans import Span, pattern_spans, with_additions, with_spans
 from celldrift.llm.texts import whole_text
 
 KINDS = tuple(PATTERNS)
-WINDOW_CHARS = 8192
-_WINDOW_MARGIN = 4 * MAX_CHARS
+WINDOW_TOKENS = 2048
 
 
 def _true_segments(passage: Passage, spans: list[dict]) -> list[Segment]:
     """The labelled spans that are candidates of the passage; of overlapping ones, the first."""
     labels = {(span["start"], span["end"]): KINDS.index(span["kind"]) + 1 for span in spans}
     segments, position = [], 0
-    for first, end in passage.candidates:
-        if first >= position and (label := labels.get(passage.span(first, end))):
+    for first, end, span in zip(passage.first, passage.end, passage.spans.tolist()):
+        if first >= position and (label := labels.get(tuple(span))):
             segments.append((first, end, label))
             position = end
     return segments
@@ -55,7 +46,8 @@ def train_model(examples: DataFrame, max_examples: int = 8000, shards: int = 6)
         labelled = [
             (passage.lattice(), _true_segments(passage, row["spans"] or []))
             for row in shard.sort_by("draw").to_pylist()
-            for passage in passages(row["text"])
+            for _, passage in passages(row["text"], WINDOW_TOKENS)
+            if len(passage.spans)
         ]
         model = SemiCrf.fit(labelled, FEATURES, len(KINDS))
         fitted = {"weights": [model.weights.tobytes()], "steps": [model.steps.tobytes()]}
@@ -83,23 +75,17 @@ def train_without_labels(
     return train_model(examples, sample_docs + sentences)
 
 
-def _decoded(passage: Passage, model: SemiCrf) -> list[Span]:
-    entities = model.entities(passage.lattice()) if passage.candidates else []
-    return [Span(KINDS[label - 1], *passage.span(first, end)) for first, end, label in entities]
+def model_spans(text: str, model: SemiCrf, window: int = WINDOW_TOKENS) -> list[Span]:
+    """The entities of the most probable labelling of a whole text. They never overlap.
 
-
-def model_spans(text: str, model: SemiCrf, window: int = WINDOW_CHARS) -> Iterator[Span]:
-    """The entities of the most probable labelling of a whole text.
-
-    A line full of numbers has several candidates per character, so it is decoded a ``window`` at a
-    time, with four entities' length of context on either side. A window reports what starts in it.
+    Features are built for ``window`` tokens at a time. That bounds memory and changes no result,
+    since one search for the best path runs through all windows.
     """
-    for start, end in stretches(text):
-        for low in range(start, end, window):
-            high = low + window
-            seen = max(start, low - _WINDOW_MARGIN), min(end, high + _WINDOW_MARGIN)
-            spans = _decoded(Passage(text, *seen), model)
-            yield from (span for span in spans if low <= span.start < high)
+    contenders = itertools.chain.from_iterable(
+        model.contenders(passage.lattice(), passage.spans, offset)
+        for offset, passage in passages(text, window)
+    )
+    return [Span(KINDS[label - 1], start, end) for start, end, label in model.best_path(contenders)]
 
 
 def with_personal_data(docs: DataFrame, model: SemiCrf, mask: str | None = None) -> DataFrame:
@@ -108,8 +94,9 @@ def with_personal_data(docs: DataFrame, model: SemiCrf, mask: str | None = None)
     All matches of the patterns stay, and the model adds the entities that none of them covers.
     Given a ``mask``, it takes the place of each span in ``text``.
 
-    A null or empty text has no spans. Every row is returned, repeated ones too, with all its
-    columns but an earlier ``spans``. An empty table gives no rows. No text is shuffled.
+    A null or empty text has no spans, and a very long one is labelled as a whole. Every row is
+    returned, repeated ones too, with all its columns but an earlier ``spans``. An empty table gives
+    no rows. No text is shuffled.
     """
 
     def find(text: str) -> list[Span]:

@@ -1,10 +1,18 @@
-"""What personal data looks like: fixed patterns, candidate spans and their whole-span features."""
+"""What personal data looks like: fixed patterns, candidate spans and their whole-span features.
+
+A line of numbers has several candidates per character. So each distinct token is described once,
+and the features of all candidates follow from running sums over those descriptions.
+"""
 
 from __future__ import annotations
 
+import itertools
+import operator
 import re
+import string
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import regex
@@ -18,20 +26,46 @@ MAX_TOKENS, MAX_BLANKS, MAX_CHARS = 16, 6, 64
 # Every entity holds one of these, so the text away from them needs no search.
 ANCHOR = re.compile(r"[0-9@]|dot\b(?<=\bdot)")
 
-_TOKEN = re.compile(r"[^\W_]+|\S")
+_REACH = MAX_CHARS + 32
+_ANCHORED = re.compile(rf"(?:{ANCHOR.pattern})(?:[^\n]{{0,{_REACH}}}(?:{ANCHOR.pattern}))*+")
+
+# The group is a token with any blank before it; of a word too long for an entity, only the start.
+_LONG = MAX_CHARS + 1
+_TOKEN = re.compile(rf"(\s?(?:[^\W_]{{1,{_LONG}}}|\S))(?:(?<=[^\W_])[^\W_]+)?")
+# Matches the empty token between two stretches, which no entity can cross.
+_BREAK = re.compile("()")
 _NUMBER = re.compile(r"[0-9]+")
 _LINK_WORDS = ("at", "dot")
-_CONTEXT_CHARS = 32
+# How many tokens before and after a candidate its features read.
+_BEFORE, _AFTER = 3, 2
+
+_TRAITS = (
+    "chars spaced opens closes anchored shape mark mark_bit cue lead lettered links"
+    " digits groups over_octet luhn luhn_shifted"
+).split()
+_TRAIT_TYPE = np.dtype([(name, "<i8") for name in _TRAITS])
+_TRAIT_FORMAT = f"<{len(_TRAITS)}q"
+_REMEMBERED_TOKENS = 2**15
+
+# An odd multiplier for hashing, and its inverse modulo 2**64.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+# The digit sum of each digit's double.
+_DOUBLED = str.maketrans("0123456789", "0246813579")
 
 
 def _digits(text: str) -> str:
     return "".join(_NUMBER.findall(text))
 
 
+def _luhn_sum(digits: str) -> int:
+    weighed = digits[::-2] + digits[-2::-2].translate(_DOUBLED)
+    return sum(weighed.encode()) - ord("0") * len(digits)
+
+
 def passes_luhn(digits: str) -> bool:
     """Whether the last digit is the check digit of a payment card number."""
-    doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
-    return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
+    return _luhn_sum(digits) % 10 == 0
 
 
 def _is_card_number(digits: str) -> bool:
@@ -71,91 +105,201 @@ def _shape(token: str) -> str:
     return "a" if token.isalpha() else "x"
 
 
+def _code(text: str) -> int:
+    return zlib.crc32(text.encode())
+
+
+def _described(piece: str) -> bytes:
+    """The packed ``_TRAITS`` of a token. Codes are 0 where a token has no such thing."""
+    token = piece.lstrip()
+    word, is_word, numbers = token.lower(), token.isalnum(), _NUMBER.findall(token)
+    shape, digits = _shape(token), "".join(numbers)
+    return struct.pack(
+        _TRAIT_FORMAT,
+        len(token),
+        token != piece,
+        is_word or token in ("+", "("),
+        is_word,
+        bool(ANCHOR.search(word)),
+        _code(shape),
+        0 if is_word else _code(token),
+        0 if is_word else 1 << (string.punctuation.find(token) + 1),
+        _code(word) if word.isalpha() else 0,
+        "0+(".find(token[:1]) + 1,
+        bool(shape.strip("9+().-")),
+        (word == "@") + ((word == "at") << 8) + ((word == "dot") << 16),
+        len(digits),
+        zlib.crc32(bytes(map(len, numbers))),
+        not _are_octets(numbers),
+        _luhn_sum(digits),
+        _luhn_sum(digits + "0"),
+    )
+
+
+class _Descriptions(dict):
+    """Remembers :func:`_described`. Unlike ``functools.cache``, it can be shipped by value."""
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= _REMEMBERED_TOKENS:
+            self.clear()
+        return self.setdefault(piece, _described(piece))
+
+
+_descriptions = _Descriptions()
+
+
+def _running(values: np.ndarray) -> np.ndarray:
+    """The sum of the values before each place, and of all."""
+    sums = np.zeros(len(values) + 1, values.dtype)
+    np.cumsum(values, out=sums[1:])
+    return sums
+
+
+def _totals(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    sums = _running(values)
+    return sums[end] - sums[first]
+
+
+class _Spelling:
+    """Hashes of the nonzero codes of any range, in order, that do not depend on where it lies."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        counts = np.append(False, codes != 0)
+        self.sums = _running(codes.astype(np.uint64) * np.where(counts, _BASE, 1).cumprod()[1:])
+        self.shifts = np.where(counts, _INVERSE, 1).cumprod()
+
+    def of(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[first]) * self.shifts[first]
+
+
+def _hashed(features: Sequence[Sequence[np.ndarray]], candidates: int) -> np.ndarray:
+    """A row of feature numbers per candidate. Each feature joins the values of some arrays."""
+    numbers = np.empty((len(features), candidates), np.uint64)
+    for kind, (mixed, parts) in enumerate(zip(numbers, features), start=1):
+        mixed[:] = kind << 40
+        for part in parts:
+            mixed += part.astype(np.uint64, copy=False)
+            mixed *= _BASE
+            mixed ^= mixed >> 32
+    numbers *= _BASE
+    numbers //= 2**64 // FEATURES
+    return numbers.view(np.int64).T
+
+
 class Passage:
-    """The tokens of a stretch of one line, and the spans of them that could be an entity."""
-
-    def __init__(self, text: str, start: int, end: int) -> None:
-        tokens = list(_TOKEN.finditer(text, start, end))
-        self.text = text
-        self.starts = [token.start() for token in tokens]
-        self.ends = [token.end() for token in tokens]
-        self.words = [token[0].lower() for token in tokens]
-        # A shape starts with a blank if its token does not touch the one before.
-        self.shapes = [
-            " " * (token.start() != previous_end) + _shape(token[0])
-            for token, previous_end in zip(tokens, [None, *self.ends])
-        ]
-        self.candidates = list(self._candidates())
-
-    def _candidates(self) -> Iterator[tuple[int, int]]:
-        anchors = [bool(ANCHOR.search(word)) for word in self.words]
-        for first, word in enumerate(self.words):
-            if not (word.isalnum() or word in "+("):
-                continue
-            blanks, anchored = 0, False
-            for last in range(first, min(first + MAX_TOKENS, len(self.words))):
-                blanks += last > first and self.shapes[last][0] == " "
-                if blanks > MAX_BLANKS or self.ends[last] - self.starts[first] > MAX_CHARS:
-                    break
-                anchored |= anchors[last]
-                if anchored and self.words[last].isalnum():
-                    yield first, last + 1
-
-    def span(self, first: int, end: int) -> tuple[int, int]:
-        """The code points of a range of tokens."""
-        return self.starts[first], self.ends[end - 1]
-
-    def _features(self, first: int, end: int) -> list[int]:
-        value = self.text[slice(*self.span(first, end))]
-        shape = "".join(self.shapes[first:end]).lstrip()
-        outline = "".join(character for character in shape if not character.isalnum())
-        numbers = _NUMBER.findall(value)
-        groups = [len(number) for number in numbers]
-        is_card = _is_card_number("".join(numbers))
-        before = " " if self.shapes[first][0] == " " else self.shapes[first - 1][-1]
-        after = "".join(self.shapes[end : end + 2]).partition(" ")[0]
-        cues = [word for word in self.words[max(0, first - 3) : first] if word.isalpha()]
-        has_letters = bool(shape.strip("9 +().-"))
+    """A row of tokens, and the spans that begin at its ``own`` ones and could be an entity.
+
+    Candidates are in order. Each runs from the token ``first`` to before ``end``, and its row of
+    ``spans`` has the same in code points.
+    """
+
+    def __init__(self, tokens: Sequence[re.Match], own: slice = slice(None)) -> None:
+        self.length = len(tokens)
+        # Breaks end the row, and through negative indices they precede it too.
+        tokens = [*tokens, *[_BREAK.match("")] * MAX_TOKENS]
+        described = b"".join(map(_descriptions.__getitem__, map(operator.itemgetter(1), tokens)))
+        self.traits = traits = np.frombuffer(described, _TRAIT_TYPE)
+        is_break = traits["chars"] == 0
+        self.spaced = traits["spaced"] | is_break | np.append(True, is_break[:-1])
+        ends = np.fromiter(map(re.Match.end, tokens), np.int64, len(tokens))
+        starts = ends - traits["chars"]
+
+        places = np.arange(self.length)[own]
+        first = places[traits["opens"][places] > 0, None]
+        last = first + np.arange(MAX_TOKENS)
+        fits = (
+            (traits["closes"][last] > 0)
+            & (ends[last] - starts[first] <= MAX_CHARS)
+            & (_totals(self.spaced + MAX_BLANKS * is_break, first + 1, last + 1) <= MAX_BLANKS)
+            & (_totals(traits["anchored"], first, last + 1) > 0)
+        )
+        self.first, self.end = np.broadcast_to(first, fits.shape)[fits], last[fits] + 1
+        self.spans = np.column_stack([starts[self.first], ends[self.end - 1]])
+
+    def _passes_luhn(self) -> np.ndarray:
+        """Whether a digit is doubled depends on where its span ends, so both sums are kept."""
+        traits, is_odd = self.traits, self.traits["digits"].cumsum() & 1 == 1
+        odd, even = (
+            _totals(np.where(in_step, traits["luhn"], traits["luhn_shifted"]), self.first, self.end)
+            for in_step in (is_odd, ~is_odd)
+        )
+        return np.where(is_odd[self.end - 1], odd, even) % 10 == 0
+
+    def _surroundings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per candidate: what touches it before and after, and the last word shortly before it."""
+        shapes, cues, places = self.traits["shape"], self.traits["cue"], np.arange(self.length + 1)
+        touches = 1 - self.spaced
+        before = touches[places] * shapes[places - 1]
+        after = touches[places] * (shapes[places] + ((touches * shapes)[places + 1] << 30))
+        cue = np.zeros_like(places)
+        for back in range(_BEFORE, 0, -1):
+            cue = np.where(cues[places - back] > 0, cues[places - back], cue)
+        return before[self.first], after[self.end], cue[self.first]
+
+    def _features(self) -> np.ndarray:
+        traits, first, end = self.traits, self.first, self.end
+        # In these rows each token has two places, the first for the blank before it.
+        shapes, outlines = (
+            _Spelling(np.column_stack([self.spaced, traits[name]]).ravel())
+            for name in ("shape", "mark")
+        )
+        low, high = 2 * first + 1, 2 * end
+        shape, blanks = shapes.of(low, high), _totals(self.spaced, first + 1, end)
+        digits, links, letters, over_octets = (
+            _totals(traits[name], first, end)
+            for name in ("digits", "links", "lettered", "over_octet")
+        )
+        has_letters, is_card = letters > 0, (digits >= 14) & (digits <= 19) & self._passes_luhn()
+        ahead = traits["mark_bit"][np.arange(MAX_TOKENS)[:, None] + np.arange(self.length)]
+        marks = np.bitwise_or.accumulate(ahead)[end - first - 1, first]
+        before, after, cue = self._surroundings()
         features = (
-            "any",
-            f"shape {shape}",
-            f"grouped {shape} {groups}",
-            f"checked {shape} {is_card} {_are_octets(numbers)}",
-            f"outline {outline} {has_letters}",
-            f"marks {sorted(set(outline))} {has_letters}",
-            f"digits {sum(groups)} {is_card} {has_letters}",
-            f"lead {value[0] if value[0] in '0+(' else ''} {sum(groups)} {has_letters}",
-            f"links {value.count('@')} {shape.count('at')} {'dot' in shape} {outline.count(' ')}",
-            f"head {before} {shape[:4]}",
-            f"tail {shape[-6:]} {after}",
-            f"edges {before} {after}",
-            f"cue {cues[-1:]}",
+            (),
+            (shape,),
+            (shape, _Spelling(traits["groups"]).of(first, end)),
+            (shape, is_card, over_octets > 0),
+            (outlines.of(low, high), has_letters),
+            (marks, blanks > 0, has_letters),
+            (digits, is_card, has_letters),
+            (traits["lead"][first], digits, has_letters),
+            (links & 0xFFFF, links > 0xFFFF, blanks),
+            (before, shapes.of(low, np.minimum(low + 5, high))),
+            (shapes.of(np.maximum(high - 9, low), high), after),
+            (before, after),
+            (cue,),
         )
-        return [zlib.crc32(feature.encode()) % FEATURES for feature in features]
+        return _hashed(features, len(first))
 
     def lattice(self) -> Lattice:
         """The candidates with their hashed features."""
-        numbers = (number for tokens in self.candidates for number in self._features(*tokens))
-        features = np.fromiter(numbers, np.int32).reshape(len(self.candidates), -1)
-        return Lattice.of(len(self.words), np.array(self.candidates), features)
+        return Lattice.of(self.length, np.column_stack([self.first, self.end]), self._features())
 
 
 def stretches(text: str) -> Iterator[tuple[int, int]]:
     """The parts of lines that lie within an entity's length, and some context, of an anchor."""
-    reach, start, end = MAX_CHARS + _CONTEXT_CHARS, 0, 0
-    for anchor in ANCHOR.finditer(text):
-        at = anchor.start()
-        earliest = max(0, at - reach)
-        earliest = max(earliest, text.rfind("\n", earliest, at) + 1)
+    start = end = 0
+    for anchored in _ANCHORED.finditer(text):
+        first, last = anchored.start(), anchored.end() - 1
+        earliest = max(0, first - _REACH)
+        earliest = max(earliest, text.rfind("\n", earliest, first) + 1)
         if earliest > end:
             yield start, end
             start = earliest
-        line_end = text.find("\n", at, at + reach)
-        end = at + reach if line_end < 0 else line_end
+        line_end = text.find("\n", last, last + _REACH)
+        end = last + _REACH if line_end < 0 else line_end
     yield start, end
 
 
-def passages(text: str) -> Iterator[Passage]:
-    """Every passage of a text that has a candidate. Together they hold all of its candidates."""
-    found = (Passage(text, *stretch) for stretch in stretches(text))
-    return (passage for passage in found if passage.candidates)
+def passages(text: str, window: int) -> Iterator[tuple[int, Passage]]:
+    """All candidates of a text, ``window`` tokens at a time, with the number of each first token.
+
+    Passages overlap by what features read, so a candidate's do not depend on the window.
+    """
+    gap = [_BREAK.match("")]
+    rows = (itertools.chain(_TOKEN.finditer(text, *part), gap) for part in stretches(text))
+    tokens = itertools.chain(gap * _BEFORE, itertools.chain.from_iterable(rows))
+    held = list(itertools.islice(tokens, _BEFORE + window + MAX_TOKENS + _AFTER))
+    offset = 0
+    while len(held) > _BEFORE:
+        yield offset, Passage(held, slice(_BEFORE, _BEFORE + window))
+        held, offset = [*held[window:], *itertools.islice(tokens, window)], offset + window

@@ -7,8 +7,9 @@ all boundaries and labels together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -16,6 +17,9 @@ OUTSIDE = 0
 
 Segment = tuple[int, int, int]
 
+# An entity's first token, end and label, what it gains over leaving them outside, and its name.
+Contender = tuple[int, int, int, float, list[int]]
+
 
 @dataclass(frozen=True)
 class Lattice:
@@ -38,9 +42,9 @@ class Lattice:
 
 
 def _sweep(
-    starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, steps: np.ndarray, combine: np.ufunc
+    starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, steps: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per position and label, the combined score of the paths that end or go on with that label."""
+    """Per position and label, the log weight of all paths that end or go on with that label."""
     tokens = ends.max()
     ending, entering = np.full((2, tokens + 1, len(steps)), -np.inf)
     ending[0, OUTSIDE], entering[0] = 0, steps[OUTSIDE]
@@ -48,8 +52,8 @@ def _sweep(
     starts, scores = starts[order], scores[order]
     bounds = np.searchsorted(ends[order], np.arange(tokens + 1), side="right").tolist()
     for position, (first, last) in enumerate(zip(bounds, bounds[1:]), start=1):
-        ending[position] = combine.reduce(entering[starts[first:last]] + scores[first:last])
-        entering[position] = combine.reduce(ending[position, :, None] + steps)
+        ending[position] = np.logaddexp.reduce(entering[starts[first:last]] + scores[first:last])
+        entering[position] = np.logaddexp.reduce(ending[position, :, None] + steps)
     return ending, entering
 
 
@@ -60,36 +64,72 @@ class SemiCrf:
     weights: np.ndarray
     steps: np.ndarray
 
+    def _entity_scores(self, lattice: Lattice) -> np.ndarray:
+        return sum(self.weights.take(numbers, axis=0) for numbers in lattice.features.T)
+
     def _scores(self, lattice: Lattice) -> np.ndarray:
         scores = np.full((len(lattice.starts), len(self.steps)), -np.inf)
         scores[: lattice.tokens, OUTSIDE] = 0
-        scores[lattice.tokens :, 1:] = sum(self.weights[numbers] for numbers in lattice.features.T)
+        scores[lattice.tokens :, 1:] = self._entity_scores(lattice)
         return scores
 
-    def entities(self, lattice: Lattice) -> list[Segment]:
-        """Start, end and label of the entities on the best path. Ties leave tokens outside."""
-        scores = self._scores(lattice)
-        ending, entering = _sweep(lattice.starts, lattice.ends, scores, self.steps, np.maximum)
-        order = np.argsort(lattice.ends, kind="stable")
-        bounds = np.searchsorted(lattice.ends[order], np.arange(lattice.tokens + 2))
-        found, end, label = [], lattice.tokens, OUTSIDE
-        while end:
-            label = int((ending[end] + self.steps[:, label]).argmax())
-            start = end - 1
-            if label != OUTSIDE:
-                choices = order[bounds[end] : bounds[end + 1]]
-                starts = lattice.starts[choices]
-                start = int(starts[(entering[starts, label] + scores[choices, label]).argmax()])
-                found.append((start, end, label))
-            end = start
+    @cached_property
+    def _touching(self) -> np.ndarray:
+        """By their labels, what two segments gain if no outside token lies between them."""
+        return self.steps - self.steps[:, :1] - self.steps[:1] + self.steps[OUTSIDE, OUTSIDE]
+
+    def contenders(
+        self, lattice: Lattice, names: np.ndarray, offset: int = 0
+    ) -> Iterator[Contender]:
+        """The labelled candidates that can be on the best path, with their rows of ``names``.
+
+        All others would lose, beside any neighbours, to the same path with their tokens outside.
+        """
+        starts, ends = lattice.starts[lattice.tokens :], lattice.ends[lattice.tokens :]
+        gains = self._entity_scores(lattice) + (self.steps[OUTSIDE, 1:] + self.steps[1:, OUTSIDE])
+        gains -= (ends - starts + 1)[:, None] * self.steps[OUTSIDE, OUTSIDE]
+        most_help = self._touching.max(axis=0) + self._touching.max(axis=1)
+        rows, kinds = np.nonzero(gains > -most_help[1:])
+        segments = starts[rows] + offset, ends[rows] + offset, kinds + 1
+        return zip(*(column.tolist() for column in (*segments, gains[rows, kinds], names[rows])))
+
+    def best_path(self, contenders: Iterable[Contender]) -> list[tuple[int, ...]]:
+        """The name and label of each entity on the best path, given contenders by first token.
+
+        This is Viterbi's algorithm on a stream. Only the paths that end within an entity's length
+        ahead are held, so a row of any length is decoded as one. Ties leave tokens outside.
+        """
+        touching = self._touching.tolist()
+        # A path is its score and a linked list of its entities, the last first.
+        settled, by_end, position = (0.0, None), {}, None
+
+        def best_before(token: float) -> tuple:
+            ended = [by_end.pop(end).values() for end in sorted(by_end) if end < token]
+            return max([settled, *(path for paths in ended for path in paths)], key=lambda p: p[0])
+
+        for first, end, label, gain, name in contenders:
+            if first != position:
+                settled, position = best_before(first), first
+            score, entities = settled
+            for previous, (reached, earlier) in by_end.get(first, {}).items():
+                if reached + touching[previous][label] > score:
+                    score, entities = reached + touching[previous][label], earlier
+            paths = by_end.setdefault(end, {})
+            if label not in paths or score + gain > paths[label][0]:
+                paths[label] = score + gain, ((*name, label), entities)
+
+        found, entities = [], best_before(np.inf)[1]
+        while entities:
+            entity, entities = entities
+            found.append(entity)
         return found[::-1]
 
     def marginals(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each candidate and label, and the expected count of each step."""
         scores = self._scores(lattice)
         starts, ends, last = lattice.starts, lattice.ends, lattice.tokens
-        ending, entering = _sweep(starts, ends, scores, self.steps, np.logaddexp)
-        starting, leaving = _sweep(last - ends, last - starts, scores, self.steps.T, np.logaddexp)
+        ending, entering = _sweep(starts, ends, scores, self.steps)
+        starting, leaving = _sweep(last - ends, last - starts, scores, self.steps.T)
         total = entering[last, OUTSIDE]
         segments = np.exp(entering[starts] + scores + leaving[last - ends] - total)
         steps = np.exp(ending[:, :, None] + self.steps + starting[::-1, None, :] - total)

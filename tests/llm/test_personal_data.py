@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 
 from celldrift.llm import personal_data
 from celldrift.llm.personal_examples import made_up_sentence
-from celldrift.llm.personal_features import PATTERNS
+from celldrift.llm.personal_features import (
+    ANCHOR,
+    MAX_BLANKS,
+    MAX_CHARS,
+    MAX_TOKENS,
+    PATTERNS,
+    passages,
+)
 from celldrift.llm.queries import read_corpus_table
 from celldrift.llm.semi_crf import Lattice, SemiCrf
 from celldrift.llm.spans import pattern_spans
@@ -54,13 +61,13 @@ def test_pattern_spans_equal_the_plain_expressions(text):
     assert pattern_spans(text, PATTERNS) == sorted(expected, key=lambda span: span[1])
 
 
-@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("seed", range(40))
 def test_dynamic_programming_equals_trying_every_labelling(seed):
     rng = np.random.default_rng(seed)
     candidates = [(start, end) for start in range(5) for end in range(start + 1, 6)]
     candidates = [pair for pair in candidates if pair[1] - pair[0] <= 3]
     features = rng.integers(0, 20, (len(candidates), 2))
-    crf = SemiCrf(rng.normal(size=(20, 2)), rng.normal(size=(3, 3)))
+    crf = SemiCrf(rng.normal(-(seed % 3) / 2, size=(20, 2)), rng.normal(size=(3, 3)))
 
     def labellings(position, previous):
         if position == 5:
@@ -75,7 +82,7 @@ def test_dynamic_programming_equals_trying_every_labelling(seed):
                     yield score + own, [(start, end, label), *rest]
 
     paths, lattice = list(labellings(0, 0)), Lattice.of(5, np.array(candidates), features)
-    assert crf.entities(lattice) == max(paths)[1]
+    assert crf.best_path(crf.contenders(lattice, np.array(candidates))) == max(paths)[1]
     weights = [
         [sum(np.exp(score) for score, path in paths if (*pair, label) in path) for label in (1, 2)]
         for pair in candidates
@@ -130,12 +137,48 @@ def test_odd_rows_are_all_returned_and_a_long_text_is_read_to_its_end(spark, mod
     assert found == [(999, "email", len(long_text))]
 
 
-@pytest.mark.parametrize("window", [97, 1000])
-def test_decoding_a_line_in_windows_equals_decoding_it_at_once(model, window):
-    line = " ".join(made_up_sentence(f"long line {number}")[0] for number in range(150))
-    line = line.replace("\n", " ")
-    at_once = list(personal_data.model_spans(line, model, len(line)))
-    assert list(personal_data.model_spans(line, model, window)) == at_once and len(at_once) > 50
+LONG_LINES = {
+    "sentences": " ".join(made_up_sentence(f"long line {number}")[0] for number in range(150)),
+    "two digits": " ".join(map(str, np.random.default_rng(0).integers(10, 100, 6000))),
+    "all tied": "4242 " * 3500,
+}
+
+
+@pytest.mark.parametrize("kind", LONG_LINES)
+def test_spans_neither_depend_on_the_window_nor_overlap(model, kind):
+    line = LONG_LINES[kind].replace("\n", " ")
+    at_once = personal_data.model_spans(line, model, len(line))
+    assert len(at_once) > 50
+    assert all(one.end <= other.start for one, other in zip(at_once, at_once[1:]))
+    for window in (5, 97, 1000):
+        assert personal_data.model_spans(line, model, window) == at_once
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.sampled_from([*FRAGMENTS, "  ", " dot ", "x" * 40]), max_size=14).map("".join))
+def test_candidates_equal_trying_every_range_of_tokens(text):
+    line = f"{text[:90]} 1"
+    tokens = list(re.finditer(r"[^\W_]+|\S", line))
+    expected = [
+        [first.start(), last.end()]
+        for place, first in enumerate(tokens)
+        for last in tokens[place : place + MAX_TOKENS]
+        if (first[0].isalnum() or first[0] in "+(") and last[0].isalnum()
+        if ANCHOR.search(value := line[first.start() : last.end()])
+        if len(value) <= MAX_CHARS and len(value.split()) <= MAX_BLANKS + 1
+    ]
+    assert [span for _, part in passages(line, 4) for span in part.spans.tolist()] == expected
+
+
+def test_the_check_digit_is_tested_across_tokens():
+    line = " ".join(map(str, np.random.default_rng(1).integers(0, 3000, 300)))
+    ((_, passage),) = passages(line, 1000)
+    classes = {}
+    for (start, end), numbers in zip(passage.spans, passage.lattice().features):
+        value = line[start:end]
+        classes.setdefault((len(value.replace(" ", "")), is_card(value)), set()).add(numbers[6])
+    assert {len(numbers) for numbers in classes.values()} == {1}
+    assert classes[16, True] != classes[16, False]
 
 
 def test_memory_does_not_grow_with_a_line_of_numbers(model):
