@@ -14,7 +14,7 @@ import numpy as np
 _KMEANS_PASSES = 12
 _CHUNK_ROWS = 2048
 _CALIBRATION_PAIRS = 4096
-_PIVOT_TRIALS = 256
+MOST_PIVOTS = 256
 _MIN_CLIQUE_ROWS = 16
 
 
@@ -44,10 +44,20 @@ def _kmeans(points: np.ndarray, size: int) -> np.ndarray:
     return centroids
 
 
-def _dense_spots(sample: np.ndarray, closeness: float) -> tuple[np.ndarray, np.ndarray]:
+def _neighbours_adjacent(centroids: np.ndarray) -> np.ndarray:
+    """The centroids as the leaves of a tree that splits them along their widest direction."""
+    if len(centroids) < 3:
+        return centroids
+    centred = centroids - centroids.mean(axis=0)
+    along = centred @ np.linalg.svd(centred, full_matrices=False).Vh[0]
+    halves = np.split(centroids[along.argsort()], [2 ** (len(centroids) - 1).bit_length() // 2])
+    return np.vstack([_neighbours_adjacent(half) for half in halves])
+
+
+def dense_spots(sample: np.ndarray, closeness: float) -> tuple[np.ndarray, np.ndarray]:
     """The centres of the sample's large, tight groups, and the sample without those groups."""
     pivots, is_free = [], np.ones(len(sample), bool)
-    for trial, is_near in enumerate(sample[:_PIVOT_TRIALS] @ sample.T >= closeness):
+    for trial, is_near in enumerate(sample[:MOST_PIVOTS] @ sample.T >= closeness):
         if is_free[trial] and (is_near & is_free).sum() >= _MIN_CLIQUE_ROWS:
             pivots.append(unit_rows(sample[is_near].mean(axis=0, keepdims=True))[0])
             is_free &= sample @ pivots[-1] < closeness
@@ -70,11 +80,11 @@ class MultiIndex:
     def fit(cls, sample: np.ndarray, cells: int, threshold: float, recall: float) -> MultiIndex:
         """Fit about ``cells`` cells to unit vectors of even length, given in random order."""
         closeness = math.cos(math.acos(threshold) / 2) + 1e-9
-        pivots, spread_out = _dense_spots(sample, closeness)
+        pivots, spread_out = dense_spots(sample, closeness)
         # A dense group counts once, or it would draw most centroids and be cut into slivers.
         sample = np.vstack([spread_out, pivots])
-        size = math.ceil(math.sqrt(cells))
-        codebooks = tuple(_kmeans(half, size) for half in np.hsplit(sample, 2))
+        size, halves = math.ceil(math.sqrt(cells)), np.hsplit(sample, 2)
+        codebooks = tuple(_neighbours_adjacent(_kmeans(half, size)) for half in halves)
         index = cls(codebooks, 0.0, pivots, closeness)
         return replace(index, slack=index._slack_for(sample, threshold, recall))
 

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found through an inverted multi-index and verified exactly.
 
 Every distinct vector *resides* in its nearest cell and *queries* the cells that its traversal
-visits. A cell's queries and residents are compared in tiles of bounded size.
+visits. Rounded copies first rule out the visits that cannot find a link. For the others, and in
+*crowded* cells, queries and residents are compared in full, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celldrift.llm import links
-from celldrift.llm.multi_index import MultiIndex, unit_rows
+from celldrift.llm.multi_index import MOST_PIVOTS, MultiIndex, dense_spots, unit_rows
 from celldrift.llm.relations import bounded_sample
 from celldrift.llm.staging import Store, stored, working_tables
+from celldrift.llm.vector_screen import hopeful_visits, plan_zones
 from celldrift.operators.joins import lookup
 
 _MIN_CELLS = 16
 _NO_CLIQUE = -1
 _ROUTED_AT_ONCE = 1024
+_CROWD_SAMPLE = 512
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,8 @@ class IndexSettings:
     """The index is fitted to at most ``sample_rows`` distinct vectors, and then holds them all.
 
     ``recall`` is the target for pairs right at the threshold; closer ones are found more often. The
-    grid has a cell per ``cell_rows`` vectors, as far as the sample has 16 rows per centroid.
+    grid has a cell per ``cell_rows`` vectors, as far as the sample has 16 rows per centroid. A cell
+    is crowded if its residents overfill a tile, or its visitors eight.
     """
 
     recall: float = 0.995
@@ -51,17 +55,14 @@ def _has_direction() -> Column:
     return F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0)
 
 
-def _routed(classes: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """Fit the index, and add the cells that each class ``visits`` and its ``clique``, if any."""
-    count, usual_length = classes.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
-    if not count:
-        return classes.withColumns({"visits": F.array("copies"), "clique": F.col("copies")})
-    # Vectors of another length are cut or padded, but only to find their cells.
-    width = usual_length + usual_length % 2
-    fitted = F.slice(F.concat("embedding", F.array_repeat(F.lit(0.0), width)), 1, width)
-    sample = bounded_sample(classes, "content", settings.sample_rows).select(fitted).toArrow()[0]
-    cells = max(_MIN_CELLS, min(count // settings.cell_rows, (len(sample) // 16) ** 2))
-    index = MultiIndex.fit(_matrix(sample), cells, threshold, settings.recall)
+def _of_even_length(length: int) -> Column:
+    """The embedding as the index takes it. Others than the usual length are cut or padded."""
+    width = length + length % 2
+    return F.slice(F.concat("embedding", F.array_repeat(F.lit(0.0), width)), 1, width)
+
+
+def _routed(classes: DataFrame, index: MultiIndex, length: int) -> DataFrame:
+    """Add the cells that each class ``visits``, whether its length ``is_usual``, and its clique."""
 
     def route(vectors: np.ndarray) -> pa.Array:
         visited, counts = index.visits(vectors)
@@ -73,23 +74,63 @@ def _routed(classes: DataFrame, threshold: float, settings: IndexSettings) -> Da
         parts = np.split(_matrix(vectors), range(_ROUTED_AT_ONCE, len(vectors), _ROUTED_AT_ONCE))
         return pa.concat_arrays([route(part) for part in parts])
 
-    routed = classes.select("*", F.inline(F.array(routes(fitted))))
-    return routed.withColumn("clique", F.when(F.size("embedding") == usual_length, F.col("clique")))
+    is_usual = (F.size("embedding") == length).alias("is_usual")
+    routed = classes.select("*", is_usual, F.inline(F.array(routes(_of_even_length(length)))))
+    return routed.withColumn("clique", F.when(F.col("is_usual"), F.col("clique")))
+
+
+def _with_crowd_cliques(
+    routed: DataFrame, crowded: DataFrame, closeness: float, store: Store
+) -> DataFrame:
+    """Make cliques of the dense groups that the index's sample has missed.
+
+    Each crowded cell seeks pivots in a sample of its own residents. A vector joins a close pivot of
+    the fullest cell that it visits, so a group that straddles cells still becomes one clique.
+    """
+
+    def centres(cell: pa.Table) -> pa.Table:
+        pivots, _ = dense_spots(_matrix(cell.sort_by("first_id")["embedding"]), closeness)
+        numbers = (cell["grid_cell"][0].as_py() + 2) * MOST_PIVOTS - np.arange(len(pivots))
+        found = cell.select(["grid_cell", "residents"])[: len(pivots)]
+        pivots = pa.array(list(pivots), pa.list_(pa.float64()))
+        return found.append_column("no", [numbers]).append_column("pivot", pivots)
+
+    @F.arrow_udf("boolean")
+    def is_close(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        return pa.array((_matrix(vectors) * _matrix(pivots)).sum(axis=1) >= closeness)
+
+    free = routed.where("is_usual AND clique IS NULL")
+    free = free.select("*", F.posexplode("visits").alias("step", "grid_cell"))
+    pivots = store(
+        lookup(free.where("step = 0"), crowded, "grid_cell", spread_by="class_no")
+        .where(F.pmod(F.xxhash64("content"), "residents") < _CROWD_SAMPLE)
+        .select("grid_cell", "residents", "first_id", "embedding")
+        .groupBy("grid_cell")
+        .applyInArrow(centres, "grid_cell long, residents long, no long, pivot array<double>")
+    )
+    if pivots.isEmpty():
+        return routed
+    met = lookup(free, pivots, "grid_cell", spread_by="class_no")
+    members = met.where(is_close("embedding", "pivot")).groupBy("class_no")
+    chosen = store(members.agg(F.max(F.struct("residents", "no"))["no"].alias("no")))
+    joined = lookup(routed, chosen, "class_no", "left")
+    return store(joined.withColumn("clique", F.coalesce("clique", "no")).drop("no"))
 
 
-def _tiles(routed: DataFrame, settings: IndexSettings, store: Store) -> DataFrame:
-    """Each class once per ``tile`` in which it is a query, and once per tile where it resides.
+def _tiles(shortlisted: DataFrame, settings: IndexSettings, store: Store) -> DataFrame:
+    """Each class once per ``tile`` of its ``cells`` in which it is a query, and where it resides.
 
     A cell has a *bucket* per clique. Every bucket meets every other, in blocks, but a clique does
     not meet itself.
     """
-    entries = routed.select("*", F.posexplode("visits").alias("step", "grid_cell"))
+    entries = shortlisted.withColumn("grid_cell", F.explode("cells"))
+    is_home = F.col("grid_cell") == F.col("visits")[0]
     cell = F.struct(F.size("embedding").alias("length"), "grid_cell").alias("cell")
     bucket = F.struct(cell, F.coalesce("clique", F.lit(_NO_CLIQUE)).alias("clique"))
     entries = entries.withColumn("bucket", bucket)
     sizes = entries.groupBy("bucket").agg(
         F.ceil(F.count("*") / settings.tile_queries).alias("query_blocks"),
-        F.ceil(F.count_if(F.col("step") == 0) / settings.tile_residents).alias("resident_blocks"),
+        F.ceil(F.count_if(is_home) / settings.tile_residents).alias("resident_blocks"),
     )
     queries, residents = (
         sizes.select("bucket.cell", F.col("bucket").alias(f"{role}_bucket"), f"{role}_blocks")
@@ -112,7 +153,7 @@ def _tiles(routed: DataFrame, settings: IndexSettings, store: Store) -> DataFram
             .select("tile", "resides", *links.CLASS, "embedding", "visits")
         )
 
-    at_home = entries.where("step = 0")
+    at_home = entries.where(is_home)
     return dealt(entries, "query", "resident").union(dealt(at_home, "resident", "query"))
 
 
@@ -134,15 +175,50 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     )
 
 
+def _findings(
+    classes: DataFrame, threshold: float, settings: IndexSettings, store: Store
+) -> DataFrame:
+    """Fit the index, screen the visits of all classes, and verify those that are left.
+
+    The driver holds the sample, and a count for each cell of a grid that the sample bounds.
+    """
+    count, length = classes.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
+    if not count:
+        return classes.sparkSession.createDataFrame([], links.FINDING_COLUMNS)
+    sample = bounded_sample(classes, "content", settings.sample_rows)
+    sample = _matrix(sample.select(_of_even_length(length)).toArrow()[0])
+    cells = max(_MIN_CELLS, min(count // settings.cell_rows, (len(sample) // 16) ** 2))
+    index = MultiIndex.fit(sample, cells, threshold, settings.recall)
+    routed = store(_routed(classes, index, length))
+
+    visits = routed.selectExpr("class_no", "is_usual", "posexplode(visits) AS (step, grid_cell)")
+    loads = F.count("*").alias("visitors"), F.count_if(F.col("step") == 0).alias("residents")
+    loads = store(visits.groupBy("grid_cell").agg(*loads))
+    is_crowded = f"residents > {settings.tile_residents} OR visitors > {8 * settings.tile_queries}"
+    crowded, calm = loads.where(is_crowded), loads.where(f"NOT ({is_crowded})").toArrow()
+    visitors = np.zeros([len(codebook) for codebook in index.codebooks], np.int64)
+    visitors.put(calm["grid_cell"].to_numpy(), calm["visitors"].to_numpy())
+    routed = _with_crowd_cliques(routed, crowded, index.closeness, store)
+
+    hopeful = hopeful_visits(routed.where("is_usual"), plan_zones(visitors, length), threshold)
+    in_crowds = lookup(visits, crowded, "grid_cell", "left_semi", spread_by="class_no")
+    unscreened = in_crowds.unionByName(visits.where("NOT is_usual")).select(hopeful.columns)
+    shortlist = hopeful.union(unscreened).groupBy("class_no")
+    shortlist = store(shortlist.agg(F.collect_set("grid_cell").alias("cells")))
+    tiles = _tiles(store(lookup(routed, shortlist, "class_no")), settings, store).groupBy("tile")
+    verified = tiles.applyInArrow(lambda tile: _verify(tile, threshold), links.FINDING_COLUMNS)
+    return verified.union(links.clique_findings(routed))
+
+
 def link_vectors(
     vectors: DataFrame, threshold: float = 0.95, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
-    Two vectors link if their cosine, in double precision, is at least ``threshold``. The index may
-    miss a link, as :func:`measured_recall` tells, but never makes one up. ``component_id`` is the
-    smallest id that links lead to, and that vector is kept. Copies, and the tight core of a large
-    group of near copies, are counted without being compared.
+    Two vectors link if their cosine, in double precision, is at least ``threshold``, so a tie does.
+    The index may miss a link, as :func:`measured_recall` tells, but never makes one up.
+    ``component_id`` is the smallest id that links lead to, and that vector is kept. Copies, and the
+    tight core of a large group of near copies, are counted without being compared.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor does a row without an id, whose component is null and which is kept. Vectors of different
@@ -157,10 +233,7 @@ def link_vectors(
     )
     with working_tables(vectors.sparkSession) as store:
         classes = store(links.classes_of(rows, "embedding"))
-        routed = store(_routed(classes, threshold, settings))
-        tiles = _tiles(routed, settings, store).groupBy("tile")
-        findings = tiles.applyInArrow(lambda tile: _verify(tile, threshold), links.FINDING_COLUMNS)
-        findings = findings.union(links.clique_findings(routed))
+        findings = _findings(classes, threshold, settings, store)
         labelled = links.label_rows(store(rows.drop("embedding")), classes, findings, store)
         kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
         result = labelled.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept)

@@ -4,8 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from celldrift.llm import vector_dedup
 from celldrift.llm.multi_index import MultiIndex, unit_rows
 from celldrift.llm.vector_dedup import IndexSettings, link_vectors, measured_recall
+from celldrift.llm.vector_screen import LEAST_ZONES, NO_ZONE, byte_codes, may_link, plan_zones
 from tests.compare import rows_of
 from tests.llm.corpus import components_of, with_clashes
 
@@ -74,6 +76,54 @@ def test_visiting_every_cell_equals_brute_force(spark, cloud, true_links):
     assert rows_of(linked) == [(i, degrees[i], c, i == c) for i, c in sorted(component.items())]
 
 
+@pytest.mark.parametrize("length", [2, 64, 3000])
+def test_rounding_hides_no_pair_at_the_threshold(length):
+    rng = np.random.default_rng(length)
+    vectors = unit_rows(rng.standard_cauchy((300, length)))
+    partners = turned(vectors, np.full(300, 0.95), rng)
+    assert may_link(byte_codes(np.vstack([vectors, partners])), 300, 0.95).diagonal().all()
+
+
+def test_zones_are_equally_loaded_and_leave_out_cells_without_visitors():
+    visitors = np.random.default_rng(0).integers(0, 50, (37, 50))
+    zones, loads = plan_zones(visitors, 64), visitors.ravel()
+    assert ((zones == NO_ZONE) == (loads == 0)).all()
+    assert np.bincount(zones[loads > 0], loads[loads > 0]).max() < loads.sum() / LEAST_ZONES + 50
+
+
+@pytest.fixture
+def compared_pairs(monkeypatch) -> list[int]:
+    """Gets the number of pairs that each search compares in full."""
+    counts, tiles_of = [], vector_dedup._tiles
+
+    def counted(*arguments):
+        tiles = tiles_of(*arguments)
+        sizes = tiles.groupBy("tile").pivot("resides", [True, False]).count()
+        counts.append(sum(residents * queries for _, residents, queries in sizes.collect()))
+        return tiles
+
+    monkeypatch.setattr(vector_dedup, "_tiles", counted)
+    return counts
+
+
+def test_only_vectors_with_a_partner_are_compared_in_full_and_a_tie_links(spark, compared_pairs):
+    tied = np.pad([[1, 0, 0, 0, 0], [19, 5, 3, 2, 1]], ((0, 0), (0, 27)))
+    vectors = np.vstack([tied, np.random.default_rng(1).standard_normal((2000, 32))])
+    linked = link_vectors(embeddings(spark, range(2002), vectors), settings=IndexSettings(recall=1))
+    assert rows_of(linked.where("n_links > 0")) == [(0, 1, 0, True), (1, 1, 0, False)]
+    assert compared_pairs == [4]
+
+
+def test_a_dense_group_that_the_sample_misses_is_not_compared_pair_by_pair(spark, compared_pairs):
+    rng = np.random.default_rng(2)
+    apart = unit_rows(rng.standard_normal((100, 32)))
+    group = turned(np.tile(apart[0], (4000, 1)), rng.uniform(0.995, 1, 4000), rng)
+    vectors = embeddings(spark, range(4100), np.vstack([apart, group]))
+    linked = link_vectors(vectors, settings=IndexSettings(sample_rows=15, tile_residents=200))
+    assert rows_of(linked.groupBy("n_links").count()) == [(0, 99), (4000, 4001)]
+    assert compared_pairs[0] <= 2 * 100 * 4100
+
+
 def test_odd_vectors(spark):
     lonely = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [np.nan, 1.0, 1.0], [-np.inf, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [1e300, 1e299, 0.0])]
