@@ -49,6 +49,12 @@ _QUOTED_VALUE = regex.compile(
 )
 # Words joined by case or punctuation, perhaps numbered: what people write and generators do not.
 _NAME = regex.compile(r"(?:[\W_]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])))++[0-9]{0,4}[\W_]*")
+# The same with short numbers and versions anywhere between the words, as in links and file names.
+_WORDED = regex.compile(
+    r"(?:[\W_]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|v?[0-9]{1,8}+(?![A-Za-z])))++[\W_]*"
+)
+# So many consonants in a row are rare in words and usual in random letters.
+_UNSPEAKABLE = regex.compile(r"[b-df-hj-np-tv-xz]{6}|[B-DF-HJ-NP-TV-XZ]{7}")
 # An identifier in code or a word in prose, but neither a quoted string nor an assigned value.
 _IDENTIFIER = r"""(?<![\w"'=:/+-])[A-Za-z_]{4,40}+(?![\w"'/+])"""
 
@@ -67,12 +73,17 @@ session settings signature source storage string token type update user validate
 
 @dataclass(frozen=True)
 class NoveltyRules:
-    """Which strings are measured, against how much of the text, and which are reported."""
+    """Which strings are measured, against how much of the text, and which are reported.
+
+    Any new string costs a few bytes, which weigh most in a short one. So a string that reads like
+    words must cost ``worded_bytes`` more than its length alone demands.
+    """
 
     min_length: int = 12
     reach: int = 48
     context: int = 512
     min_bytes_per_char: float = 0.7
+    worded_bytes: int = 7
 
 
 class NoveltyScanner:
@@ -106,7 +117,10 @@ class NoveltyScanner:
         is_quoted, is_called = text[string.start() - 1] in "\"'", text.startswith("(", string.end())
         if is_called or (not is_quoted and _NAME.fullmatch(string[0])):
             return False
-        return self.marginal_bytes(text, *string.span()) >= self.rules.min_bytes_per_char * length
+        limit = self.rules.min_bytes_per_char * length
+        if _WORDED.fullmatch(string[0]) and not _UNSPEAKABLE.search(string[0]):
+            limit += self.rules.worded_bytes
+        return self.marginal_bytes(text, *string.span()) >= limit
 
     def spans(self, text: str) -> Iterator[Span]:
         """The incompressible strings that start within reach of a cue, or of one another.

@@ -94,6 +94,9 @@ def test_a_secret_is_reported_whole(place, secret):
         'auth_url = "https://id.io?v=2&x=9"',
         'password: "${DB_PW:?x}"',
         "token_ExpirationIntervalSeconds = 3",
+        "auth_header = 'Authorization'",
+        "__all__ = ['HTTPPasswordMgr', 'HTTPBasicAuthHandler', 'BaseHTTPServer']",
+        "# keys: see https://bugs.example.org/issue25942",
     ],
 )
 def test_addresses_templates_and_names_are_no_secrets(line):
@@ -113,6 +116,20 @@ def test_a_string_within_reach_of_many_cues_is_measured_once(monkeypatch):
     assert list(scanner.spans(f"{'key ' * 10}{KEY}")) == [] and len(measured) == 1
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.sampled_from(["auth", "my_key", "an", "a" * 20, " " * 20, KEY, KEY[::-1]])))
+def test_the_scan_equals_measuring_every_word(words):
+    text, scanner = " ".join(words), NoveltyScanner([])
+    expected, sensitive_until = [], -1
+    for word in re.finditer(r"\S+", text):
+        cost = scanner.marginal_bytes(text, *word.span())
+        is_secret = word.start() <= sensitive_until and 12 <= len(word[0]) <= cost / 0.7
+        expected += [word.span()] * is_secret
+        if is_secret or word[0] in ("auth", "my_key"):
+            sensitive_until = word.end() + 48
+    assert [(span.start, span.end) for span in scanner.spans(text)] == expected
+
+
 def test_the_dictionary_takes_shared_names_but_no_values(spark):
     code = "open_channel(retries, key='xqzvkwjhgfpbmy') x=leakedvalue"
     docs = documents(spark, [(1, code), (2, code), (3, "retries single")])
