@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from celldrift.sources.storage import OwnFolder, shared_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+_result_store: ContextVar[Store | None] = ContextVar("result_store", default=None)
+
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
@@ -23,6 +26,8 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into a new table that stays for as long as its readers need it."""
+    if store := _result_store.get():
+        return store(rows)
     spark = rows.sparkSession
     return _written(rows, f"{OwnFolder(spark, shared_folder(spark), label).path}/rows")
 
@@ -41,3 +46,16 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield store
     finally:
         folder.remove(names)
+
+
+@contextmanager
+def results_in(store: Store) -> Iterator[None]:
+    """Within the block, operators put the tables that their results read into ``store``.
+
+    A caller that saves those results can so have the tables removed with its own working tables.
+    """
+    before = _result_store.set(store)
+    try:
+        yield
+    finally:
+        _result_store.reset(before)

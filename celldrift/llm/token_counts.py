@@ -33,8 +33,9 @@ def count_tokens(
     lossless tokenizer tells all other texts apart. If training will see cleaned texts, pass that
     cleaning as ``normalise``: variants of a text then share one entry.
 
-    Every row gives one row, repeated ones and those without an id too. Other columns are ignored,
-    and an empty table gives no rows. An entry that two runs have both appended does no harm.
+    A very long text is counted whole, without truncation. Every row gives one row, repeated ones
+    and those without an id too. Other columns are ignored, and an empty table gives no rows. An
+    entry that two runs have both appended does no harm.
     """
     spark, version = docs.sparkSession, tokenizer.version
     schema = StructType.fromDDL(CACHE_COLUMNS)

@@ -139,6 +139,16 @@ def _packed(pieces: list[dict], layout: MatrixLayout) -> tuple[dict[str, np.ndar
     return arrays, index
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """A folder's URI as ``pyarrow.fs`` spells it. A file system that it lacks is an error."""
+    scheme, _, rest = hadoop_uri.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if scheme not in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss"):
+        raise ValueError(f"Matrix files cannot be written to {scheme} folders.")
+    return hadoop_uri
+
+
 def _save(arrays: dict[str, np.ndarray], shard_uri: str) -> None:
     """Write each file under a name of its own first, so that twin attempts cannot mix."""
     file_system, folder = FileSystem.from_uri(shard_uri)
@@ -162,7 +172,7 @@ def write_matrices(pieces: DataFrame, folder: str, layout: MatrixLayout) -> Data
     table gives an empty index. A folder that already has an index is refused.
     """
     spark = pieces.sparkSession
-    folder_uri = storage.as_uri(spark, folder)
+    folder_uri = arrow_uri(storage.as_uri(spark, folder))
     schema = StructType.fromDDL(INDEX_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 

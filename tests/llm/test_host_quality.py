@@ -1,5 +1,7 @@
 """Quality rules and the verdicts on hosts."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -67,6 +69,41 @@ def test_only_a_host_with_enough_evidence_takes_its_good_pages_along(
     assert 0.1 < next(row.host_rate for row in judged if row.host == "new.org") < 0.5
 
 
+def plain_signals(text: str) -> tuple:
+    words = re.findall(r"[^ \t-\r]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
+    windows = [words[start : start + 3] for start in range(len(words) - 2)]
+    starts = [start for start, window in enumerate(windows) if windows.count(window) > 1]
+    repeated = {start + step for start in starts for step in range(3)}
+    copies = sum(line in lines[:place] for place, line in enumerate(lines))
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    return len(words), len("".join(words)), symbols, copies, len(repeated), len(lines)
+
+
+def test_signals_and_verdicts_equal_brute_force(spark):
+    rng, hosts = np.random.default_rng(4), np.repeat(np.arange(25), np.arange(1, 50, 2))
+
+    def page(host: int) -> str:
+        words = [*prose(host, 4 + 6 * (host % 4)).split(), "é\u00a0", "\nx\n", "\x0b"]
+        return " ".join(rng.choice(words, rng.integers(40, 260))) + "<" * rng.integers(12)
+
+    rows = [(number, page(int(host)), f"host{host}.org") for number, host in enumerate(hosts)]
+    signals = [plain_signals(text) for _, text, _ in rows]
+    words, _, symbols, copies, repeated, lines = np.array(signals).T
+    failed = (words < 50) | (2 * repeated > words) | (10 * symbols > words) | (2 * copies > lines)
+    sizes, failures = np.bincount(hosts), np.bincount(hosts, failed)
+    mean, noise = np.mean(failures / sizes), np.mean(1 / sizes)
+    strength = max(2, (1 - noise) / (np.var(failures / sizes) / mean / (1 - mean) - noise) - 1)
+    bad, good = failures + mean * strength, sizes - failures + (1 - mean) * strength
+    deviation = np.sqrt(bad * good / (bad + good + 1)) / (bad + good)
+    rejected = (bad / (bad + good) - 2 * deviation > 0.5)[hosts]
+    assert (rejected & ~failed).any() and not rejected.all()
+
+    judged = with_host_verdicts(with_rule_failures(documents(spark, rows)))
+    expected = [(n, *signals[n], not failed[n] and not rejected[n]) for n in range(len(rows))]
+    assert rows_of(judged, "doc_id", *SIGNALS, "kept") == expected
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     judged = with_host_verdicts(with_rule_failures(odd_docs)).collect()
     assert len(judged) == len(ODD_ROWS)

@@ -12,6 +12,7 @@ from celldrift.llm.histogram_packing import assign_slots, plan_slots
 from celldrift.llm.pieces import cut_pieces
 from celldrift.llm.token_matrices import (
     MatrixLayout,
+    arrow_uri,
     best_fit_decreasing,
     load_shard,
     write_matrices,
@@ -132,3 +133,10 @@ def test_an_empty_table_gives_no_sequences(no_docs, byte_bpe, tmp_path):
     pieces = cut_pieces(no_docs, byte_bpe, CAPACITY, END)
     assert assign_slots(pieces, CAPACITY).collect() == []
     assert write_matrices(pieces, str(tmp_path), MatrixLayout(CAPACITY, 0)).collect() == []
+
+
+def test_folders_are_named_as_arrow_knows_them_or_refused():
+    assert arrow_uri("s3a://bucket/matrices") == "s3://bucket/matrices"
+    assert arrow_uri("hdfs://node:8020/matrices") == "hdfs://node:8020/matrices"
+    with pytest.raises(ValueError, match="ftp"):
+        arrow_uri("ftp://host/matrices")

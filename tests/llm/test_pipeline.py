@@ -82,12 +82,13 @@ def test_the_packing_stage_loses_no_id_of_odd_rows(spark, odd_docs, true_ids):
     assert set(lengths.values()) == {0}
 
 
-def test_an_empty_table_gives_no_sequences_and_leaves_no_copy_of_the_documents(spark, tmp_path):
+def test_an_empty_table_gives_no_sequences_and_only_the_result_is_left(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("*.parquet"))
-    assert corpus_pipeline.run(spark, write_documents(spark, [], tmp_path)).collect() == []
-    left = set(shared.rglob("*.parquet")) - before
-    assert left and not any("text" in pq.read_schema(file).names for file in left)
+    sequences = corpus_pipeline.run(spark, write_documents(spark, [], tmp_path))
+    assert sequences.collect() == []
+    left = {file.as_uri() for file in set(shared.rglob("*.parquet")) - before}
+    assert left and left == set(sequences.inputFiles())
 
 
 def test_working_tables_lie_in_the_shared_folder_and_go_afterwards(spark):
