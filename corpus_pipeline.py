@@ -12,7 +12,7 @@ from celldrift.llm.pieces import cut_pieces
 from celldrift.llm.queries import BYTE_BPE, read_corpus_table
 from celldrift.llm.secret_scan import with_secrets
 from celldrift.llm.shingle_sets import Similarity
-from celldrift.llm.staging import stored, working_tables
+from celldrift.llm.staging import results_in, stored, working_tables
 from celldrift.llm.tokenizer import load_tokenizer
 
 NEAR_DUPLICATES = Similarity(shingle_words=5, percent=80)
@@ -36,6 +36,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts go, and long ones are measured whole. A row without a source is judged on
     its text alone, one without an id like any other, and repeated rows stay or go together.
+    Further columns pass through whatever their names, and an empty table gives no rows.
     """
     kept = with_host_verdicts(with_rule_failures(_bundled(docs, "doc_id", "source"))).where("kept")
     return kept.select("text", "rest.*").select(_columns(docs))
@@ -46,6 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts are compared whole. Of rows that share an id, at most the one with the smallest text
     stays. Rows without an id, and texts that are null or have no word, are copies of nothing.
+    Further columns pass through whatever their names, and an empty table gives no rows.
     """
     return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
@@ -54,7 +56,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Mask every secret in the whole text, and correct ``n_chars`` if there is such a column.
 
     Every row stays, repeated ones too. Those without a secret are untouched, so a null text or
-    count stays null.
+    count stays null. Further columns pass through whatever their names, and an empty table gives
+    no rows.
     """
     cleaned = with_secrets(_bundled(docs), mask=SECRET_MASK)
     if "n_chars" in docs.columns:
@@ -68,7 +71,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row per piece of a document: its ids, their checksum and its place in a sequence.
 
     A null or empty text is one piece with the end id, and a long one is cut without loss. Repeated
-    rows each get their places, a null id stays null, and other columns are left behind.
+    rows each get their places, a null id stays null, and other columns are left behind. An empty
+    table gives no rows.
     """
     pieces = cut_pieces(docs, load_tokenizer(BYTE_BPE), SEQUENCE_TOKENS, END_ID)
     packed = assign_slots(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
@@ -88,12 +92,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Null and empty texts fail the quality rules, repeated rows go with the near duplicates, and very
     long texts are cut into pieces without loss. Further columns pass through the first three stages
-    whatever their names, and an empty table gives no rows. The tables between the stages, each
-    about as large as the corpus, are removed once the last is written.
+    whatever their names, and an empty table gives no rows. Only the last stage's result is left in
+    the shared folder; the tables between and within the stages are removed once it is written.
     """
     *cleaning, (last_name, last_stage) = STAGES
     docs = read_corpus_table(spark, sf_dir)
     with working_tables(spark) as store:
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+        with results_in(store):
+            for _, stage in cleaning:
+                docs = store(stage(spark, docs, sf_dir))
+            sequences = last_stage(spark, docs, sf_dir)
+        return stored(sequences, last_name)
