@@ -101,7 +101,7 @@ def stream_dedup_sleeping(
     table = ParquetTable.like(frames, path, "pt")
     keys = ["vin", "pt", "reading"]
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame) -> None:
         days = batch.select("vin", "pt").distinct()
         passed = lookup(table.read_partitions(days), days, days.columns, "left_semi", "reading")
         table.append(keep_first(batch, keys, "rowkey").join(passed, keys, "left_anti"))

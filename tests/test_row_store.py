@@ -11,6 +11,7 @@ from celldrift.plans.ingest_sql import ROWKEY_SCAN
 from celldrift.plans.loading_sql import ROW_STORE_INVENTORY
 from celldrift.plans.resistance_sql import RESISTANCE_FEATURE_DAILY
 from celldrift.sources.landing import LoadLog
+from celldrift.sources.schemas import TABLE_SCHEMAS
 from celldrift.stores.row_store import RowStore
 from tests.compare import assert_same_table, files_in, rows_of, run_sql
 from tests.rows import NOON, key_of, write_tables
@@ -96,7 +97,7 @@ def test_a_range_between_two_frames_finds_neither(store):
 
 def test_a_load_shows_only_once_it_is_complete(spark, tmp_path, monkeypatch):
     def records(keys):
-        return spark.createDataFrame([(key, "{}") for key in keys], ["rowkey", "json_text"])
+        return spark.createDataFrame([(key, "{}") for key in keys], TABLE_SCHEMAS["frame_records"])
 
     keys, store = list(SENT), RowStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
