@@ -47,9 +47,10 @@ class _Chain:
         self.folder = output_folder(spark, output_dir)
         self.log = StageLog(spark, f"{self.folder}/{signal}_stages")
 
-    def state_of(self, *tables: str, load_days: Sequence[Day] | None = None) -> int | None:
+    def state_of(self, *tables: str, load_days: Sequence[Day] | None = None) -> str:
         """The state of the files of some input tables."""
-        return file_state(*(read_table(self.spark, self.data_dir, t, load_days) for t in tables))
+        inputs = (read_table(self.spark, self.data_dir, name, load_days) for name in tables)
+        return file_state(*inputs, load_days=load_days)
 
     def update_history(
         self, new_days: DataFrame, frames: str, *more_inputs: object

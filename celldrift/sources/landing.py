@@ -13,19 +13,20 @@ from celldrift.sources import storage
 FILE_COLUMNS = "path string, bytes long, modified_ms long"
 
 
-def listed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``FILE_COLUMNS`` of the files below a folder. None is opened.
+def listed_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``FILE_COLUMNS`` of the files at or below some paths. None is opened.
 
     As everywhere in Spark, names that start with a dot or an underscore are passed over, so a file
     can be uploaded under such a name and renamed when it is whole.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = storage.load_paths(spark, reader, paths)
     return files.selectExpr("path", "length bytes", "unix_millis(modificationTime) modified_ms")
 
 
-def listing_state(spark: SparkSession, folder: str) -> str:
-    """A text that changes when a file below the folder is added, removed or rewritten."""
-    files, mark = listed_files(spark, folder).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+def listing_state(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when a file at or below the paths is added, removed or rewritten."""
+    files, mark = listed_files(spark, *paths).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
     return f"{files}:{mark}"
 
 

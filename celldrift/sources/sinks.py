@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import secrets
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
@@ -38,11 +37,8 @@ def read_parquet(
     """The rows of any number of files or folders. A path is a name and never a pattern."""
     if not paths:
         return no_rows(spark, schema)
-    literal = (re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths)
-    # Spark would list the paths with one task each, which takes longer than the listing.
-    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with default_setting(spark, listing_tasks, str(spark.sparkContext.defaultParallelism)):
-        return spark.read.schema(schema).options(**options).parquet(*literal)
+    reader = spark.read.format("parquet").schema(schema).options(**options)
+    return storage.load_paths(spark, reader, paths)
 
 
 def small_tasks(spark: SparkSession) -> AbstractContextManager:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import functools
 import logging
+import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from celldrift.session import default_setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -87,6 +91,15 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
+    """What a reader finds in some files or folders. A path is a name and never a pattern."""
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    # Spark would list the paths with one task each, which takes longer than the listing.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with default_setting(spark, listing_tasks, str(spark.sparkContext.defaultParallelism)):
+        return reader.load(literal)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, from the sizes of the files read. It takes no credit for filters."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

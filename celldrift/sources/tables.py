@@ -6,9 +6,9 @@ Each is ``<data_dir>/<name>.parquet``, a file or a folder of any layout. A ``dat
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 from datetime import date, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from celldrift.functions.times import Day, as_date, as_partition
 from celldrift.sources import metastore
+from celldrift.sources.landing import listing_state
 from celldrift.sources.schemas import TABLE_SCHEMAS
 from celldrift.sources.storage import day_partitions
 
@@ -73,15 +74,16 @@ def with_typed_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("stat_date", F.to_date("stat_date"))
 
 
-def file_state(*tables: DataFrame) -> int | None:
-    """A number that changes when a file behind the rows is added, removed or rewritten."""
-    files = (rows.metadataColumn("_metadata") for rows in tables)
-    marks = (
-        rows.select(F.xxhash64(file.file_path, file.file_size, file.file_modification_time))
-        for rows, file in zip(tables, files)
-    )
-    distinct = functools.reduce(DataFrame.union, marks).toDF("mark").distinct()
-    return distinct.agg(F.bit_xor("mark")).first()[0]
+def file_state(*tables: DataFrame, load_days: Sequence[Day] | None = None) -> str:
+    """A text that changes when a file of the tables is added, removed or rewritten. None is opened.
+
+    Given ``load_days``, the partitions of other days do not count.
+    """
+    files = [unquote(uri) for rows in tables for uri in rows.inputFiles()]
+    if load_days is not None:
+        wanted = {"", *map(as_partition, load_days)}
+        files = [file for file in files if file.partition("/pt=")[2].partition("/")[0] in wanted]
+    return listing_state(tables[0].sparkSession, *files)
 
 
 def latest_day(rows: DataFrame) -> date:
