@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celldrift.functions.times import Day, as_date
 from celldrift.sources.layout import VIN_BUCKETS
 from celldrift.sources.storage import output_folder
 from celldrift.sources.tables import read_table, table_folder
@@ -46,15 +47,24 @@ def row_store_build(
     data_dir: str,
     output_dir: str | None = None,
     records_per_file: int = RECORDS_PER_FILE,
+    first_kept: Day | None = None,
 ) -> DataFrame:
     """Add the raw records to the indexed ``row_store``, and list what it holds by vehicle and day.
 
     Vehicle and day are those of the rowkey; malformed keys are one group without either. Records
     that are stored already are not stored again. ``row_store_read`` reads the store, and so do
     ``rowkey_scan`` and ``resistance_feature_daily`` if it is given as their ``store_dir``.
+
+    Days that many loads have fragmented are merged, and days before any ``first_kept`` expire.
     """
     store = _row_store(spark, output_dir)
-    store.load(read_table(spark, data_dir, "frame_records"), records_per_file)
+    records = read_table(spark, data_dir, "frame_records")
+    if first_kept:
+        store.expire(first_kept)
+        is_kept = f"key_day < DATE '{as_date(first_kept)}' IS NOT TRUE"
+        records = with_key_parts(records).where(is_kept).select(records.columns)
+    store.load(records, records_per_file)
+    store.compact(records_per_file)
     days = with_key_parts(store.read()).groupBy("key_vin", "key_day")
     return days.agg(
         F.count("*").alias("record_count"),

@@ -4,17 +4,20 @@ A rowkey begins with the vehicle, so a filter on time cannot be pushed into a ke
 Here each file holds one day and one range of keys, in key order. An index has a row per file with
 its key range, its time range and the key span of each vehicle in it; a read joins its ranges with
 that index and opens the files that are left.
+
+The index is also the store's manifest. Merging and expiry *retire* files by an entry there, so they
+take effect at once and break no running read. Retired files are left for their owner to delete.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celldrift.functions.rowkeys import TIME_DIGITS, VIN_LENGTH, time_suffix, vehicle_prefix
-from celldrift.functions.times import SECONDS_PER_DAY, as_epoch_second
+from celldrift.functions.times import SECONDS_PER_DAY, Day, as_date, as_epoch_second
 from celldrift.operators import rowscan
 from celldrift.operators.joins import lookup, vin_table
 from celldrift.sources.landing import LoadLog
@@ -22,7 +25,9 @@ from celldrift.sources.schemas import TABLE_SCHEMAS
 from celldrift.sources.sinks import isolated_writer, read_parquet
 
 RECORDS_PER_FILE = 1_000_000
+LOADS_PER_DAY = 3
 
+# An entry with nothing but a ``file`` retires it.
 _INDEX_COLUMNS = """
     file string, key_day date, record_count long, first_key string, last_key string,
     first_s long, last_s long, spans array<struct<first_key: string, last_key: string>>"""
@@ -83,27 +88,56 @@ class RowStore:
 
     def index(self) -> DataFrame:
         """One row per file, with its key range, its time range and its vehicles' key ``spans``."""
-        return read_parquet(self.spark, _INDEX_COLUMNS, self._load_folders("index"))
+        return self._entries().join(self.retired_files(), "file", "left_anti")
+
+    def retired_files(self) -> DataFrame:
+        """Each ``file`` below ``records`` that no read which starts now will open."""
+        return self._entries().where(F.isnull("record_count")).select("file")
 
     def load(self, records: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> None:
         """Add the records whose rowkeys the store lacks, each once."""
-        dated = with_key_parts(records).select("rowkey", "json_text", "key_day")
-        if load := self.log.last():
-            days = dated.select(F.col("key_day").alias("day")).distinct()
+        if self.log.last():
+            days = with_key_parts(records).select(F.col("key_day").alias("day")).distinct()
             files = self.index().join(days, F.expr("key_day <=> day"), "left_semi")
             new_keys = records.select("rowkey").subtract(self._read(files).select("rowkey"))
             if new_keys.isEmpty():
                 return
-            dated = lookup(dated, new_keys, "rowkey", "left_semi")
-        order, folder = ["key_day", "rowkey"], f"{self.path}/records/load={load + 1}"
+            records = lookup(records, new_keys, "rowkey", "left_semi")
+        self._commit(records, self.index().limit(0), records_per_file)
+
+    def compact(self, records_per_file: int = RECORDS_PER_FILE) -> None:
+        """Merge the files of each day that more than ``LOADS_PER_DAY`` loads have added to.
+
+        A load's files have disjoint key ranges, but overlap those of other loads, so a vehicle's
+        day may lie in a file per load. A load with most of a day's records is not rewritten.
+        """
+        day = Window.partitionBy("key_day")
+        load, size = F.substring_index("file", "/", 1), F.sum("record_count")
+        is_fragmented = F.size(F.collect_set(load).over(day)) > LOADS_PER_DAY
+        is_minor = 2 * size.over(Window.partitionBy("key_day", load)) <= size.over(day)
+        fragments = self.index().withColumn("merges", is_fragmented & is_minor).where("merges")
+        if not fragments.isEmpty():
+            self._commit(self._read(fragments), fragments, records_per_file)
+
+    def expire(self, first_kept: Day) -> None:
+        """Give up the records of earlier days, without opening a file. Malformed keys stay."""
+        if not (expired := self.index().where(F.col("key_day") < as_date(first_kept))).isEmpty():
+            self._commit(self._scan([]), expired, RECORDS_PER_FILE)
+
+    def _commit(self, records: DataFrame, retired: DataFrame, records_per_file: int) -> None:
+        """Add the records and retire some files, as one load."""
+        load = self.log.last() + 1
+        dated = with_key_parts(records).select("rowkey", "json_text", "key_day")
+        order, folder = ["key_day", "rowkey"], f"{self.path}/records/load={load}"
         ordered = dated.repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(order)
         writer = isolated_writer(ordered).options(
             maxRecordsPerFile=records_per_file, partitionOverwriteMode="static"
         )
         writer.parquet(folder, mode="overwrite", partitionBy="key_day")
-        index = _file_index(self._scan([folder]))
-        index.write.parquet(f"{self.path}/index/load={load + 1}", mode="overwrite")
-        self.log.record(load + 1)
+        added = _file_index(self._scan([folder]))
+        entries = added.unionByName(retired.select("file"), allowMissingColumns=True)
+        entries.write.parquet(f"{self.path}/index/load={load}", mode="overwrite")
+        self.log.record(load)
 
     def read(
         self,
@@ -117,7 +151,7 @@ class RowStore:
         keys name no vehicle and no time, so only a read without any condition returns them.
         """
         if vins is None and start_time is None and stop_time is None:
-            return self._scan(self._load_folders("records"))
+            return self._read(self.index())
         start_s = max(as_epoch_second(start_time), 0) if start_time else 0
         stop_s = as_epoch_second(stop_time) if stop_time else _END_OF_KEYS_S
         files = self.index().where(f"first_s < {stop_s} AND last_s >= {start_s}")
@@ -154,5 +188,6 @@ class RowStore:
         schema = TABLE_SCHEMAS["frame_records"]
         return read_parquet(self.spark, schema, paths, recursiveFileLookup=True)
 
-    def _load_folders(self, part: str) -> list[str]:
-        return [f"{self.path}/{part}/load={load + 1}" for load in range(self.log.last())]
+    def _entries(self) -> DataFrame:
+        loads = [f"{self.path}/index/load={load + 1}" for load in range(self.log.last())]
+        return read_parquet(self.spark, _INDEX_COLUMNS, loads)

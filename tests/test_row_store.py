@@ -112,6 +112,36 @@ def test_a_load_shows_only_once_it_is_complete(spark, tmp_path, monkeypatch):
     assert rows_of(store.read(), "rowkey") == [(key,) for key in sorted(keys[:40])]
 
 
+def test_a_fragmented_day_is_merged_into_disjoint_files_under_a_running_read(spark, tmp_path):
+    keys = sorted(key for key, (_, hour) in SENT.items() if hour < 12)
+    whole_day = [key for key, (_, hour) in SENT.items() if hour == 12]
+    store = RowStore(spark, str(tmp_path))
+    for part in [keys[0::4] + whole_day, keys[1::4], keys[2::4], keys[3::4]]:
+        store.load(spark.createDataFrame(zip(part, part), TABLE_SCHEMAS["frame_records"]), 500)
+    begun_before, one_car = store.read(), [FLEET[9]]
+    assert len(store.read(one_car, stop_time=time_of(12)).inputFiles()) == 3
+
+    store.compact(records_per_file=500)
+    assert store.retired_files().count() == 4
+    assert len(store.read(one_car, stop_time=time_of(12)).inputFiles()) == 1
+    ranges = rows_of(store.index().where(f"key_day = '{NOON:%F}'"), "first_key", "last_key")
+    assert all(one[1] < other[0] for one, other in zip(ranges, ranges[1:]))
+    expected = [(key, key) for key in sorted(keys + whole_day)]
+    assert rows_of(store.read()) == rows_of(begun_before) == expected
+
+
+def test_days_expire_without_a_rewrite_and_are_not_loaded_again(spark, folder, tmp_path):
+    def build(**options):
+        inventory = loading.row_store_build(spark, folder, str(tmp_path), **options)
+        return {row.key_day for row in inventory.collect()}
+
+    days, first_kept = build(), NOON.date() + timedelta(1)
+    written = set(tmp_path.rglob("key_day=*/*.parquet"))
+    kept = {day for day in days if day is None or day >= first_kept}
+    assert build(first_kept=first_kept) == build(first_kept=first_kept) == kept < days
+    assert set(tmp_path.rglob("key_day=*/*.parquet")) == written
+
+
 def test_the_jobs_find_the_same_records_in_the_store(spark, odd_dir, tmp_path):
     loading.row_store_build(spark, odd_dir, str(tmp_path), records_per_file=50)
     store_dir = f"{tmp_path}/row_store"
