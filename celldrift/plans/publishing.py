@@ -25,7 +25,7 @@ from celldrift.sources.tables import read_history, read_register, read_table
 __all__ = ["soc_diagnosis_publish", "catalog_publish"]
 
 
-def _diagnose(
+def diagnose_suspects(
     suspects: DataFrame, data_dir: str, day: date, location_day: Day | None, rules: DriftRules
 ) -> tuple[DataFrame, DataFrame]:
     """The warning details and the warnings of a stored partition of suspects, diagnosed once."""
@@ -59,7 +59,7 @@ def soc_diagnosis_publish(
         suspects = publish_run(found, f"{folder}/soc_suspects", day)
     else:
         suspects = read_runs(spark, f"{folder}/soc_suspects", [day])
-    details, warnings = _diagnose(suspects, data_dir, day, location_day, rules)
+    details, warnings = diagnose_suspects(suspects, data_dir, day, location_day, rules)
     details = publish_run(details, f"{folder}/soc_warning_details", day)
     warnings = publish_run(warnings, f"{folder}/soc_warnings", day)
     both = details.withColumn("target", F.lit("details")).unionByName(
@@ -119,7 +119,7 @@ def catalog_publish(
     history, day = read_history(spark, data_dir, "soc_history", run_day)
     suspects = weekly.new_soc_suspects(with_soc_peak(history), day, soc_rules)
     suspects = publish("soc_car_filter", suspects, day)
-    details, warnings = _diagnose(suspects, data_dir, day, None, soc_rules)
+    details, warnings = diagnose_suspects(suspects, data_dir, day, None, soc_rules)
     publish("soc_warning_details", details, day)
     publish("soc_warnings", warnings, day)
 

@@ -1,32 +1,60 @@
-"""Daily upkeep, at a cost that follows the new day and not the length of the history."""
+"""Regular upkeep, at a cost that follows the new day and not the length of the history."""
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celldrift.functions.times import Day, partition_of
+from celldrift.functions.times import Day, as_date, partition_of
 from celldrift.operators import trend_sums
 from celldrift.operators.dedup import distinct_days
 from celldrift.operators.joins import of_vehicles
+from celldrift.operators.notices import WARNING_COLUMNS
 from celldrift.operators.suspects import probe_deviations
 from celldrift.plans.alarms import new_pack_warnings
+from celldrift.plans.chains import merged_soc_suspects
 from celldrift.plans.daily import new_soc_features, new_temp_features
-from celldrift.rules import DriftRules
+from celldrift.plans.publishing import diagnose_suspects
+from celldrift.plans.weekly import ONE_DAY, new_temp_suspects, new_temp_warnings
+from celldrift.rules import DriftRules, TemperatureRules
 from celldrift.sources.catalog import ensure_database
 from celldrift.sources.landing import FILE_COLUMNS, LoadLog, listed_files
 from celldrift.sources.schemas import TABLE_SCHEMAS
 from celldrift.sources.sinks import read_parquet
 from celldrift.sources.storage import checkpoint, output_folder
-from celldrift.sources.tables import read_table, table_folder, with_typed_date
+from celldrift.sources.tables import (
+    NO_DAY,
+    history_before,
+    read_table,
+    table_folder,
+    with_typed_date,
+)
 from celldrift.stores.live_tables import LiveTable, Upkeep
 
-__all__ = ["daily_load_run", "cell_trend_update"]
+__all__ = ["daily_load_run", "weekly_load_run", "cell_trend_update"]
 
 DAILY_JOBS = ("soc", "temp", "alarm")
+WEEKLY_JOBS = ("soc", "temp")
+KEEP_DAYS = 90
+
+
+def _check_choice(chosen: Sequence[str], known: Sequence[str]) -> None:
+    if not chosen or set(chosen) - set(known):
+        raise ValueError(f"Choose one or more of the jobs {known}, not {list(chosen)}.")
+
+
+def _feature_table(
+    spark: SparkSession, data_dir: str, database: str, name: str, keep_days: int, upkeep: Upkeep
+) -> LiveTable:
+    """The live table of a signal's daily features, which starts from its stored history."""
+    history = read_table(spark, data_dir, f"{name}_history")
+    table = LiveTable(history, database, name, keep_days, upkeep)
+    table.fill_once(distinct_days(history))
+    return table
 
 
 def _side_by_side(soc: DataFrame, temp: DataFrame, alarm: DataFrame) -> DataFrame:
@@ -50,7 +78,7 @@ def daily_load_run(
     database: str | None = None,
     load_days: Sequence[Day] | None = None,
     daily_jobs: Sequence[str] = DAILY_JOBS,
-    keep_days: int = 90,
+    keep_days: int = KEEP_DAYS,
     upkeep: Upkeep = Upkeep(),
 ) -> DataFrame:
     """Load days into the catalog tables ``soc``, ``temp`` and ``alarm`` while others read them.
@@ -62,14 +90,11 @@ def daily_load_run(
     ``daily_jobs`` names the tables to load, and no weekly job runs. Without ``database`` the tables
     go to a new one. Days may be loaded in any order and again. Returns all three tables.
     """
-    if unknown := set(daily_jobs) - set(DAILY_JOBS):
-        raise ValueError(f"There are no daily jobs {sorted(unknown)}; choose from {DAILY_JOBS}.")
+    _check_choice(daily_jobs, DAILY_JOBS)
     database = ensure_database(spark, database)
 
     def features(name: str, compute, *within: str) -> DataFrame:
-        history = read_table(spark, data_dir, f"{name}_history")
-        table = LiveTable(history, database, name, keep_days, upkeep)
-        table.fill_once(distinct_days(history))
+        table = _feature_table(spark, data_dir, database, name, keep_days, upkeep)
         if name in daily_jobs:
             table.replace(checkpoint(compute(spark, data_dir, load_days)), *within)
         return table.read()
@@ -83,6 +108,61 @@ def daily_load_run(
     return _side_by_side(soc, temp, alarms.read())
 
 
+def weekly_load_run(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    run_day: Day | None = None,
+    location_day: Day | None = None,
+    weekly_jobs: Sequence[str] = WEEKLY_JOBS,
+    keep_days: int = KEEP_DAYS,
+    soc_rules: DriftRules = DriftRules(),
+    temp_rules: TemperatureRules = TemperatureRules(),
+    upkeep: Upkeep = Upkeep(),
+) -> DataFrame:
+    """Screen the live feature tables, and publish suspects and warnings while others read them.
+
+    It works on the days that ``daily_load_run`` keeps in ``database``, and reads no frames. A
+    missing feature table starts from its history's newest ``keep_days`` days. ``weekly_jobs`` names
+    the signals to screen; each one's run day defaults to the day after its newest features.
+
+    A run replaces its day of ``soc_suspects``, ``soc_details`` and ``soc_notices``, and the day
+    before of ``temp_suspects`` and ``temp_notices``, also with no rows. A reader sees each table's
+    run all old or all new, and a rerun can be rolled back. Returns the run's notices by ``source``.
+    """
+    _check_choice(weekly_jobs, WEEKLY_JOBS)
+    database = ensure_database(spark, database)
+
+    def features(name: str) -> tuple[DataFrame, date]:
+        table = _feature_table(spark, data_dir, database, name, keep_days, upkeep)
+        newest = as_date(max(table.days(), default=NO_DAY))
+        return history_before(table.read(), run_day or newest + ONE_DAY)
+
+    def publish(name: str, rows: DataFrame, day: date) -> DataFrame:
+        return LiveTable(rows, database, name, upkeep=upkeep).replace_run(rows, day)
+
+    notices = {}
+    if "soc" in weekly_jobs:
+        history, day = features("soc")
+        suspects = publish("soc_suspects", merged_soc_suspects(history, day, soc_rules), day)
+        details, warnings = diagnose_suspects(suspects, data_dir, day, location_day, soc_rules)
+        publish("soc_details", details, day)
+        notices["soc"] = publish("soc_notices", warnings, day)
+    if "temp" in weekly_jobs:
+        history, day = features("temp")
+        eve = day - ONE_DAY
+        suspects = publish("temp_suspects", new_temp_suspects(history, day, temp_rules), eve)
+        warnings = new_temp_warnings(suspects, data_dir, day, temp_rules)
+        notices["temp"] = publish("temp_notices", warnings, eve)
+    alike = (
+        rows.select(F.lit(source).alias("source"), "pt", *WARNING_COLUMNS).withColumn(
+            "mileage", F.col("mileage").try_cast("double")
+        )
+        for source, rows in notices.items()
+    )
+    return functools.reduce(DataFrame.union, alike)
+
+
 def cell_trend_update(
     spark: SparkSession,
     data_dir: str,

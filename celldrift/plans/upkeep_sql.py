@@ -1,8 +1,9 @@
-"""The live tables after all days are loaded, stated for DuckDB."""
+"""The live tables after all days are loaded, and a first weekly run, stated for DuckDB."""
 
 from celldrift.plans.alarms_sql import PACK_VOLTAGE_ALARM
 from celldrift.plans.history_sql import SOC_HISTORY_MERGE, TEMP_HISTORY_MERGE
 from celldrift.plans.shared_sql import PROBE_LIST
+from celldrift.plans.weekly_sql import SOC_PT, SOC_WARNINGS, TEMP_WARNINGS, TEMPERATURE_PT
 
 _NEWEST_DAYS = "QUALIFY dense_rank() OVER (ORDER BY pt DESC) <= 90"
 
@@ -17,3 +18,12 @@ LIVE_TABLES = f"""
     SELECT 'alarm', strftime(start_time, '%Y%m%d'), vin, car_type, fault_details, NULL,
            mileage, NULL
     FROM ({PACK_VOLTAGE_ALARM})"""
+
+NOTICES_OF_KEPT_DAYS = f"""
+    WITH kept_soc AS (FROM soc_history {_NEWEST_DAYS}),
+         kept_temp AS (FROM temp_history {_NEWEST_DAYS})
+    FROM (
+        WITH soc_history AS (FROM kept_soc), temp_history AS (FROM kept_temp)
+        SELECT 'soc' AS source, {SOC_PT} AS pt, * FROM ({SOC_WARNINGS})
+        UNION ALL
+        SELECT 'temp', {TEMPERATURE_PT}, * REPLACE (NULL AS mileage) FROM ({TEMP_WARNINGS}))"""

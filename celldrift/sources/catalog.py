@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from celldrift.functions.times import Day, as_partition
 from celldrift.session import forced_setting
-from celldrift.sources.metastore import quoted_name
+from celldrift.sources.metastore import partition_clause, quoted_name
 from celldrift.sources.storage import checkpoint, output_folder
 from celldrift.sources.tables import is_real_day
 
@@ -68,11 +68,11 @@ class CatalogTable:
         """Add the rows. No stored file is rewritten."""
         rows.select(self.read().columns).write.insertInto(self.name)
 
-    def replace_run(self, rows: DataFrame, day: Day) -> None:
-        """Make the rows, or the lack of any, the partition of one day."""
+    def replace_run(self, rows: DataFrame, day: Day, **within: object) -> None:
+        """Make the rows, or the lack of any, the partition of one day and any further values."""
         if is_real_day(day):
-            target = f"{self.name} PARTITION (pt = '{as_partition(day)}')"
-            ordered = rows.select(self.read().drop("pt").columns)
+            target = f"{self.name} {partition_clause(**within, pt=as_partition(day))}"
+            ordered = rows.select(self.read().drop("pt", *within).columns)
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=ordered)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:

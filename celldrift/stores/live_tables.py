@@ -11,17 +11,20 @@ Files go only when the catalog drops a partition of these two tables; no path is
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celldrift.functions.times import Day, as_partition
 from celldrift.sources import metastore
 from celldrift.sources.catalog import CatalogTable, table_definition
 from celldrift.sources.layout import FileSizing
 from celldrift.sources.sinks import small_tasks
 from celldrift.sources.storage import checkpoint
+from celldrift.sources.tables import is_real_day
 
 _STATE, _FILLED = "celldrift.live", "filled"
 
@@ -99,6 +102,26 @@ class LiveTable:
         self._publish(_of_days(rows, days).hint("rebalance", "pt"), days)
         self.expire()
 
+    def replace_run(self, rows: DataFrame, day: Day) -> DataFrame:
+        """Make the rows, or the lack of any, all of one day. Returns that day as stored."""
+        pt = as_partition(day)
+        if is_real_day(day):
+            with self._new_versions({pt}) as new:
+                CatalogTable(self.spark, self.versions_name).replace_run(rows, day, version=new[pt])
+            self.expire()
+        return _of_days(self.read(), [pt])
+
+    def roll_back(self, day: Day) -> None:
+        """Switch a day back to its version before the live one, without moving any row.
+
+        The version that is given up stays for its readers until the day is next written.
+        """
+        pt = as_partition(day)
+        live = self._live_version(pt)
+        if not (earlier := [version for version in self._versions()[pt] if version < live]):
+            raise ValueError(f"{self.name} has no earlier version of {pt}.")
+        self._switch({pt: max(earlier)}, {pt: live})
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys their day lacks, and merge the files of fragmented days."""
         live, days = self.days(), _days_of(rows)
@@ -140,12 +163,17 @@ class LiveTable:
 
     def _publish(self, rows: DataFrame, days: set[str]) -> None:
         """Write the rows as new versions of their days, and switch readers over to those."""
-        if not days:
-            return
+        if days:
+            with self._new_versions(days) as new:
+                self._insert(rows, new, overwrite=True)
+
+    @contextmanager
+    def _new_versions(self, days: set[str]) -> Iterator[dict[str, int]]:
+        """The versions for the block to write. They go live unless it fails."""
         stored = self._versions()
         former = {pt: self._live_version(pt) for pt in days & self.days()}
         new = {pt: max(stored[pt], default=0) + 1 for pt in days}
-        self._insert(rows, new, overwrite=True)
+        yield new
         self._switch(new, former)
         # A version above the one that was live is what a stopped run left.
         seen = {pt: sorted((v for v in stored[pt] if v <= former.get(pt, 0))) for pt in days}

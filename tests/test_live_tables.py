@@ -7,14 +7,15 @@ from pathlib import Path
 
 import pytest
 
-from celldrift.plans.upkeep import daily_load_run
+from celldrift.plans.upkeep import daily_load_run, weekly_load_run
 from celldrift.plans.upkeep_sql import LIVE_TABLES
+from celldrift.rules import DriftRules
 from celldrift.sources import metastore
 from celldrift.sources.catalog import ensure_database
 from celldrift.stores.live_tables import LiveTable, Upkeep
 from tests import rows
 from tests.compare import assert_same_table, files_in, rows_of, run_sql
-from tests.rows import NOON, frame, history_day, write_tables
+from tests.rows import NOON, cell_history, frame, history_day, write_tables
 
 
 @pytest.fixture
@@ -136,3 +137,43 @@ def test_days_loaded_singly_twice_and_backwards_give_the_same_tables(spark, tmp_
     assert assert_same_table(tables, run_sql(folder, LIVE_TABLES.replace("<= 90", "<= 3"))) == 14
     with pytest.raises(ValueError, match="weekly"):
         load(None, daily_jobs=["weekly"])
+
+
+def test_a_run_is_replaced_even_by_nothing_and_can_be_rolled_back(database, day):
+    table = LiveTable(day(1, 0), database, "t")
+    table.replace_run(day(1, 5), "2025-06-23")
+    table.replace_run(day(1, 6), "2025-06-30")
+    assert table.replace_run(day(1, 7).limit(0), "2025-06-30").count() == 0
+    table.roll_back("2025-06-30")
+    assert rows_of(table.read(), "value", "pt") == [(5, "20250623"), (6, "20250630")]
+    with pytest.raises(ValueError, match="no earlier version"):
+        table.roll_back("2025-06-30")
+    assert rows_of(table.replace_run(day(1, 8), "2025-06-30"), "value") == [(8,)]
+    table.roll_back("2025-06-30")
+    assert rows_of(table.read(), "value") == [(5,), (6,)]
+
+
+def test_a_weekly_run_screens_the_live_days_and_leaves_other_runs(spark, database, tmp_path):
+    folder = write_tables(
+        tmp_path, soc_history=cell_history("A", [12.0] * 3), vehicle_info=[], vehicle_locations=[]
+    )
+
+    def run(**options):
+        notices = weekly_load_run(spark, folder, database, weekly_jobs=["soc"], **options)
+        return rows_of(notices, "pt", "vin")
+
+    assert run() == [("20250630", "A")]
+    features = spark.table(f"{database}.soc")
+    later = "'B' AS vin", "DATE '2025-06-30' AS stat_date", "'20250630' AS pt"
+    new_day = features.where("pt = '20250629'").drop("vin", "stat_date", "pt")
+    LiveTable(features, database, "soc").replace(new_day.selectExpr("*", *later))
+    assert run() == [("20250701", "A"), ("20250701", "B")]
+    assert run(soc_rules=DriftRules(warn_limit=50, peak_limit=50)) == []
+    assert rows_of(spark.table(f"{database}.soc_details"), "pt", "vin") == [("20250630", "A")]
+    assert not spark.catalog.tableExists(f"{database}.temp")
+
+
+def test_a_weekly_run_on_empty_histories_publishes_nothing(spark, database, tmp_path):
+    tables = dict.fromkeys(["soc_history", "temp_history", "vehicle_info", "vehicle_locations"], [])
+    assert weekly_load_run(spark, write_tables(tmp_path, **tables), database).count() == 0
+    assert metastore.partitions(spark, f"{database}.soc_notices") == []

@@ -123,6 +123,7 @@ STATEMENTS = {
     loading.row_store_build: loading_sql.ROW_STORE_INVENTORY,
     loading.row_store_read: loading_sql.FAULTY_VEHICLES_RECORDS,
     upkeep.daily_load_run: upkeep_sql.LIVE_TABLES,
+    upkeep.weekly_load_run: upkeep_sql.NOTICES_OF_KEPT_DAYS,
     upkeep.cell_trend_update: history_sql.LINEAR_TREND,
     review.suspect_case_files: review_sql.SUSPECT_TIMELINES,
     review.screen_limit_tuning: review_sql.SCREEN_RULE_OUTCOMES,
