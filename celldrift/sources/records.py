@@ -4,60 +4,60 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celldrift.functions.arrays import fenced, has_length
 from celldrift.functions.units import amperes, from_tenths
-from celldrift.sources.schemas import FRAME_RECORD, RECORD_LISTS
+from celldrift.sources.schemas import RECORD_FIELDS, RECORD_LISTS
 
 # ``from_json`` stops at the end of the first value and keeps what it has of a cut-off one. So the
 # text is parsed as the first of two entries of a list, and is one complete value exactly if the
 # second arrives intact. No text can forge that entry or reopen the list, for want of the seal.
 _SEAL = f"seal_{uuid.uuid4().hex}"
 _ENVELOPE_START = f'{{"{_SEAL}":['
-_ENVELOPE_END = f',{{"Vin":"{_SEAL}"}}]}}'
-_ENVELOPE = f"{_SEAL} array<{FRAME_RECORD}>, flawed string"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flawed",
-}
+_ENVELOPE_END = f',{{"{_SEAL}":true}}]}}'
+_ENVELOPE = f"{_SEAL} array<struct<{RECORD_FIELDS}, {_SEAL}: boolean>>, flawed string"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'flawed')"""
 
 
 def _text(field: str) -> str:
     return f"if(schema_of_variant(record.{field}) = 'STRING', string(record.{field}), NULL)"
 
 
-def _mended_record() -> Column:
-    """The ``record`` with its lists parsed entry by entry, so that no entry spoils another."""
-    options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT_JSON.items())
-    mended = F.col("record")
-    for path, entry_type in RECORD_LISTS.items():
-        texts = f"from_json(get_json_object(json_text, '$.{path}'), 'array<string>')"
-        entry = f"from_json(if(text LIKE '{{%', text, NULL), '{entry_type}', map({options}))"
-        entries = f"coalesce(record.{path}, transform({texts}, text -> {entry}))"
-        mended = mended.withField(path, F.expr(entries))
-    return mended
+def _mended_list(path: str, entry_type: str) -> str:
+    """SQL for a list of the ``record``; if an entry spoilt it, it is parsed entry by entry."""
+    texts = f"from_json(get_json_object(flawed_text, '$.{path}'), 'array<string>')"
+    entry = f"from_json(if(text LIKE '{{%', text, NULL), '{entry_type}', {_STRICT_JSON})"
+    return f"coalesce(record.{path}, transform({texts}, text -> {entry}))"
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add ``record``, the parsed ``json_text``, and its two texts ``vin`` and ``sending_time``.
+    """Add ``record``, the parsed ``json_text``, with its ``vin``, ``sending_time`` and lists.
 
-    The record is null unless the text is one complete JSON object. A wrongly typed field is null
-    and spoils no other.
+    The lists are named in ``RECORD_LISTS``. The record is null unless the text is one complete JSON
+    object. A wrongly typed field is null and spoils no other.
     """
-    text = F.concat(F.lit(_ENVELOPE_START), "json_text", F.lit(_ENVELOPE_END))
+    text = f"concat('{_ENVELOPE_START}', json_text, '{_ENVELOPE_END}')"
+    envelope = F.expr(f"from_json({text}, '{_ENVELOPE}', {_STRICT_JSON})")
     # Wrong types and broken syntax are flagged alike, so the few flagged texts get a second look.
     well_formed = "(flawed IS NULL OR json_object_keys(json_text) IS NOT NULL)"
-    complete = f"string(get({_SEAL}, 1).Vin) = '{_SEAL}' AND {well_formed}"
+    complete = f"get({_SEAL}, 1).{_SEAL} AND {well_formed}"
     # Spark interprets the last fence for its lambdas, so all that every row needs comes before it.
-    record = F.when(F.isnull("flawed"), F.col("record")).otherwise(_mended_record())
+    lists = ", ".join(f"{_mended_list(*where)} AS {name}" for name, where in RECORD_LISTS.items())
     return (
-        records.select("*", fenced(F.from_json(text, _ENVELOPE, _STRICT_JSON)))
+        records.select("*", fenced(envelope))
         .selectExpr(*records.columns, "flawed", f"if({complete}, get({_SEAL}, 0), NULL) AS record")
-        .selectExpr("*", f"{_text('Vin')} AS vin", f"{_text('sendingTime')} AS sending_time")
-        .select(*records.columns, fenced(F.struct(record.alias("record"), "vin", "sending_time")))
+        .selectExpr(
+            "*",
+            f"{_text('Vin')} AS vin",
+            f"{_text('sendingTime')} AS sending_time",
+            "if(flawed IS NULL OR record IS NULL, NULL, json_text) AS flawed_text",
+        )
+        .select(*records.columns, fenced(F.expr(f"struct(record, vin, sending_time, {lists})")))
     )
 
 
@@ -88,8 +88,8 @@ def decode_frames(records: DataFrame) -> DataFrame:
         *converted,
         "record.charging_status",
         "record.SOC AS soc",
-        "get(record.driveMotorData.dataList, 0).drivingMotorVoltage AS motor_voltage",
-        *_sub_system_columns("get(record.pbpv_data, 0)", "get(record.pbpt_data, 0)"),
+        "get(motor_entries, 0).drivingMotorVoltage AS motor_voltage",
+        *_sub_system_columns("get(voltage_entries, 0)", "get(probe_entries, 0)"),
     )
 
 
@@ -97,13 +97,13 @@ def decode_sub_systems(records: DataFrame) -> DataFrame:
     """One row per battery sub-system, pairing its voltage and temperature entries by position."""
     entries = (
         parse_records(records)
-        .select("*", F.posexplode("record.pbpv_data").alias("index", "voltages"))
-        .where(F.col("index") < F.array_size("record.pbpt_data"))
+        .select("*", F.posexplode("voltage_entries").alias("index", "voltages"))
+        .where(F.col("index") < F.array_size("probe_entries"))
     )
     sizes_match = has_length("vol_units", "cells") & has_length("temp_units", "probes")
     return entries.selectExpr(
         "rowkey",
         "index + 1 AS sub_system",
         "vin",
-        *_sub_system_columns("voltages", "get(record.pbpt_data, index)"),
+        *_sub_system_columns("voltages", "get(probe_entries, index)"),
     ).withColumn("sizes_match", F.coalesce(sizes_match, F.lit(False)))

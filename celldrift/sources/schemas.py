@@ -44,19 +44,17 @@ _VOLTAGES = "struct<units: array<double>, cells: int>"
 _TEMPERATURES = "struct<units: array<double>, totalPBProbes: int>"
 _MOTOR = "struct<drivingMotorVoltage: double>"
 
-# The JSON object of a row-store record, in protocol units. Text fields are declared as variants
-# because a string field would accept any JSON value and hide that it is wrongly typed.
-FRAME_RECORD = f"""struct<
-    Vin: variant, sendingTime: variant, timeStamp: bigint,
-    bir: double, total_current: double, total_voltage: double, longitude: double, latitude: double,
-    max_vofcells: int, min_vofcells: int, mileage: int, charging_status: int,
-    totalPBProbes: int, cells: int, SOC: int,
+# What the jobs use of a row-store record's JSON object, in protocol units. Text fields are declared
+# as variants because a string field would accept any JSON value and hide that it is wrongly typed.
+RECORD_FIELDS = f"""
+    Vin: variant, sendingTime: variant, bir: double, total_current: double, total_voltage: double,
+    mileage: int, charging_status: int, totalPBProbes: int, SOC: int,
     pbpv_data: array<{_VOLTAGES}>, pbpt_data: array<{_TEMPERATURES}>,
-    driveMotorData: struct<dataList: array<{_MOTOR}>>>"""
+    driveMotorData: struct<dataList: array<{_MOTOR}>>"""
 
-# The lists of objects in a record, with the type of their entries.
+# The lists of objects in a record: their paths, and the type of their entries.
 RECORD_LISTS = {
-    "pbpv_data": _VOLTAGES,
-    "pbpt_data": _TEMPERATURES,
-    "driveMotorData.dataList": _MOTOR,
+    "voltage_entries": ("pbpv_data", _VOLTAGES),
+    "probe_entries": ("pbpt_data", _TEMPERATURES),
+    "motor_entries": ("driveMotorData.dataList", _MOTOR),
 }
