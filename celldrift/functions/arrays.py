@@ -2,6 +2,9 @@
 
 Spark interprets a lambda element by element but compiles ``array_min`` and its kin. So the checks
 use those for whole passes, and a lambda only where it stops early on typical frames.
+
+The checks take column names and are written as SQL, which reaches the JVM in one call rather than
+in several per node.
 """
 
 from __future__ import annotations
@@ -26,33 +29,38 @@ def fenced(fields: Column) -> Column:
     return F.inline_outer(F.array(fields))
 
 
-def has_no_nulls(values: Column | str) -> Column:
-    """True for a non-null numeric array without null elements."""
+def no_nulls_sql(values: str) -> str:
+    """SQL for :func:`has_no_nulls`."""
     # A search gives false only if it meets neither the value nor a null, and zeros are rare.
-    element_by_element = F.coalesce(F.forall(values, F.isnotnull), F.lit(False))
-    return F.when(~F.array_contains(values, 0), True).otherwise(element_by_element)
+    element_by_element = f"forall({values}, element -> element IS NOT NULL) IS TRUE"
+    return f"if(NOT array_contains({values}, 0), true, {element_by_element})"
+
+
+def has_no_nulls(values: str) -> Column:
+    """True for a non-null numeric array without null elements."""
+    return F.expr(no_nulls_sql(values))
 
 
-def all_between(values: Column | str, low: Column | float, high: Column | float) -> Column:
+def all_between(values: str, low: Column | float, high: Column | float) -> Column:
     """True if every element lies in [low, high]. An empty array passes and any null fails."""
     within = (F.array_min(values) >= low) & (F.array_max(values) <= high)
     return F.coalesce(within, F.lit(True)) & has_no_nulls(values)
 
 
-def has_length(values: Column | str, count: str) -> Column:
+def has_length(values: str, count: str) -> Column:
     """True if the array is as long as the column ``count`` declares."""
-    return F.array_size(values) == F.col(count)
+    return F.expr(f"array_size({values}) = {count}")
 
 
-def varies(values: Column | str) -> Column:
+def varies(values: str) -> Column:
     """True if some element differs from the first."""
-    return F.exists(values, lambda value: value != F.get(values, 0))
+    return F.expr(f"exists({values}, element -> element != get({values}, 0))")
 
 
-def varies_after_first(values: Column | str) -> Column:
+def varies_after_first(values: str) -> Column:
     """Like :func:`varies`, leaving out the first element."""
-    rest = F.slice(values, 2, F.array_size(values))
-    return F.exists(rest, lambda value: value != F.get(values, 1))
+    rest = f"slice({values}, 2, array_size({values}))"
+    return F.expr(f"exists({rest}, element -> element != get({values}, 1))")
 
 
 def spread(values: Column | str) -> Column:

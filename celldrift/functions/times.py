@@ -33,10 +33,10 @@ def epoch_seconds(time_text: Column | str) -> Column:
     return _if_well_formed(time_text, F.unix_seconds(instant))
 
 
-def partition_day(pt: Column | str) -> Column:
+def partition_day(pt: str) -> Column:
     """The date that a ``yyyyMMdd`` partition value stands for."""
-    parts = (F.substring(pt, 1, 4), F.substring(pt, 5, 2), F.substring(pt, 7, 2))
-    return F.concat_ws("-", *parts).try_cast("date")
+    parts = f"substr({pt}, 1, 4), substr({pt}, 5, 2), substr({pt}, 7, 2)"
+    return F.expr(f"try_cast(concat_ws('-', {parts}) AS DATE)")
 
 
 def partition_of(day: Column | str) -> Column:

@@ -92,9 +92,7 @@ def projected_trends(lines: DataFrame, rules: DriftRules) -> DataFrame:
 
 def _outlying_cells(days: DataFrame, limit: float) -> DataFrame:
     """Per vehicle, the ``cell_list`` worth a look and the ``reason``."""
-    cells = aggregate_by_cell(
-        days, ["vin"], "delta_soc", peak=F.max, total=lambda value: F.sum(F.abs(value))
-    )
+    cells = aggregate_by_cell(days, ["vin"], "delta_soc", peak="max({0})", total="sum(abs({0}))")
     # Rounding lets equal totals tie, in whatever order their terms were added.
     rank = F.struct(-F.round("total", 9), "cell")
     vehicles = cells.groupBy("vin").agg(

@@ -41,14 +41,10 @@ def tabulate_curves(ocv_curves: DataFrame) -> DataFrame:
 
 
 def _cell_socs() -> Column:
-    first_mv = F.col("first_mv")
-
-    def soc(mv: Column) -> Column:
-        nearer_end = F.when(mv < first_mv, 1).when(mv > first_mv, -1)
-        on_curve = F.get("soc_by_mv", F.try_subtract(mv, first_mv))
-        return F.coalesce(on_curve, F.element_at("soc_by_mv", nearer_end))
-
-    return F.transform("vol_units", soc)
+    nearer_end = "CASE WHEN mv < first_mv THEN 1 WHEN mv > first_mv THEN -1 END"
+    on_curve = "get(soc_by_mv, try_subtract(mv, first_mv))"
+    soc = f"coalesce({on_curve}, element_at(soc_by_mv, {nearer_end}))"
+    return F.expr(f"transform(vol_units, mv -> {soc})")
 
 
 def with_cell_socs(frames: DataFrame, ocv_curves: DataFrame) -> DataFrame:

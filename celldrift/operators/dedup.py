@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celldrift.functions.arrays import has_no_nulls
+from celldrift.functions.arrays import no_nulls_sql
 from celldrift.operators.joins import unused_name
 
 # After the controller falls asleep, the telematics box resends these values and the cell voltages
@@ -54,11 +54,11 @@ def with_reading(frames: DataFrame, values: Sequence[str] = RESENT_VALUES) -> Da
     makes shuffles and streaming state several times smaller.
     """
     # Hashes skip nulls, so where those lie is hashed too.
-    parts = [part for name in values for part in (F.isnull(name), name)]
-    null_layout = F.when(~has_no_nulls("vol_units"), F.col("vol_units").cast("string"))
-    parts += [F.array_size("vol_units"), "vol_units", null_layout]
-    hashes = (F.xxhash64(F.lit(seed), *parts) for seed in (1, 2))
-    return frames.withColumn("reading", F.struct(*hashes))
+    scalars = ", ".join(f"isnull({name}), {name}" for name in values)
+    null_layout = f"if({no_nulls_sql('vol_units')}, NULL, string(vol_units))"
+    parts = f"{scalars}, array_size(vol_units), vol_units, {null_layout}"
+    hashes = f"struct(xxhash64(1, {parts}), xxhash64(2, {parts}))"
+    return frames.withColumn("reading", F.expr(hashes))
 
 
 def drop_stale_frames(frames: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from celldrift.functions import arrays
 from celldrift.functions.lines import denoised
 from celldrift.operators.positions import (
     aggregate_by_cell,
-    block_means,
+    block_aggregates,
     joined_blocks,
     split_into_blocks,
 )
@@ -25,32 +25,30 @@ def daily_feature(
 
     Also gives the mileage at the first and last ``frame_no`` (null as 0) and the frame count.
     """
-    mileage = F.coalesce("mileage", F.lit(0.0))
     summary = {
-        "start_mileage": F.min_by(mileage, "frame_no"),
-        "end_mileage": F.max_by(mileage, "frame_no"),
-        "num": F.count("*"),
+        "start_mileage": "min_by(coalesce(mileage, 0D), frame_no)",
+        "end_mileage": "max_by(coalesce(mileage, 0D), frame_no)",
+        "num": "count(*)",
     }
     blocks = (
         split_into_blocks(frames, values)
         .groupBy(*keys, "offset")
         .agg(
-            *(column.alias(name) for name, column in summary.items()),
+            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in summary.items()),
             block_aggregate.alias(values),
         )
     )
     # Every frame has a first block, so that block's summary is the day's.
     return blocks.groupBy(*keys).agg(
-        *(F.min_by(name, "offset").alias(name) for name in summary),
+        *(F.expr(f"min_by({name}, offset) AS {name}") for name in summary),
         joined_blocks(values).alias(values),
     )
 
 
 def soc_features(frames: DataFrame, keys: Sequence[str] = VEHICLE_DAY) -> DataFrame:
     """``delta_soc``: each cell's mean absolute difference from the median ``cell_soc``."""
-    median = F.col("median_soc")
     centred = frames.withColumn("median_soc", arrays.median("cell_soc"))
-    means = block_means("cell_soc", lambda soc: F.abs(soc - median))
+    means = block_aggregates("cell_soc", "avg(abs({0} - median_soc))")
     days = daily_feature(centred, "cell_soc", means, keys)
     return days.withColumnRenamed("cell_soc", "delta_soc")
 
@@ -70,9 +68,9 @@ def soc_sign_counts(frames: DataFrame) -> DataFrame:
         frames.withColumn("signed", arrays.evaluate_once(arrays.median("cell_soc"), deviations)),
         ["vin"],
         "signed",
-        net_sign=lambda value: F.sum(F.signum(value)),
-        unequal=lambda value: F.sum(F.abs(F.signum(value))),
-        total=F.sum,
+        net_sign="sum(signum({0}))",
+        unequal="sum(abs(signum({0})))",
+        total="sum({0})",
     )
     return cells.select(
         "vin",
@@ -131,5 +129,5 @@ def temperature_features(
 def probe_features(frames: DataFrame) -> DataFrame:
     """The means of :func:`temperature_features` as one row per probe, for any number of probes."""
     deviations = _with_probe_deviations(frames)
-    probes = aggregate_by_cell(deviations, VEHICLE_DAY, "deviations", mean_deviation=F.avg)
+    probes = aggregate_by_cell(deviations, VEHICLE_DAY, "deviations", mean_deviation="avg({0})")
     return probes.withColumnRenamed("cell", "probe")

@@ -3,11 +3,14 @@
 One row per cell means a hundred hash lookups per frame, and one column per cell needs a fixed
 pack size and overflows code generation. Blocks of ``BLOCK`` positions avoid both: a row per
 block, a column per position within it.
+
+An aggregate is given as SQL in which ``{0}`` stands for the element, such as ``avg(abs({0}))``. All
+its copies for a block then reach the JVM as one text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +18,23 @@ from pyspark.sql import functions as F
 BLOCK = 16
 
 
-def split_into_blocks(rows: DataFrame, *array_columns: str) -> DataFrame:
-    """One row per block, with its ``offset`` and its part of the equally long arrays."""
-    size = F.array_size(array_columns[0])
-    offsets = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(BLOCK)))
-    parts = {name: F.slice(name, F.col("offset") + 1, BLOCK) for name in array_columns}
-    return rows.withColumn("offset", F.explode(offsets)).withColumns(parts)
+def split_into_blocks(rows: DataFrame, values: str) -> DataFrame:
+    """One row per block, with its ``offset`` and its part of the array ``values``."""
+    size = f"array_size({values})"
+    offsets = f"explode(if({size} > 0, sequence(0, {size} - 1, {BLOCK}), NULL)) AS offset"
+    part = F.expr(f"slice({values}, offset + 1, {BLOCK})")
+    return rows.selectExpr("*", offsets).withColumn(values, part)
 
 
-def per_position(block: str, compute: Callable[[Column], Column]) -> Column:
-    """The array of ``compute(element)`` over a block's positions, also those beyond its end."""
-    return F.array(*(compute(F.get(block, index)) for index in range(BLOCK)))
+def _per_position(block: str, aggregate: str) -> str:
+    """SQL for the array of an aggregate at a block's positions, also those beyond its end."""
+    copies = (aggregate.format(f"get({block}, {index})") for index in range(BLOCK))
+    return f"array({', '.join(copies)})"
 
 
-def block_means(block: str, measure: Callable[[Column], Column]) -> Column:
-    """Aggregate: the mean ``measure`` at each position that some row of the block has."""
-    means = per_position(block, lambda value: F.avg(measure(value)))
-    return F.slice(means, 1, F.max(F.array_size(block)))
+def block_aggregates(block: str, aggregate: str) -> Column:
+    """The array of an aggregate at each position that some row of the block has."""
+    return F.expr(f"slice({_per_position(block, aggregate)}, 1, max(array_size({block})))")
 
 
 def ordered_by_position(block: str) -> Column:
@@ -51,21 +54,18 @@ def blocks_to_cells(blocks: DataFrame, results: str, *names: str) -> DataFrame:
 
 
 def aggregate_by_cell(
-    rows: DataFrame, keys: Sequence[str], values: str, **aggregates: Callable[[Column], Column]
+    rows: DataFrame, keys: Sequence[str], values: str, **aggregates: str
 ) -> DataFrame:
     """One row per group and ``cell`` that has values: their ``num`` and the named aggregates."""
-
-    def summary(value: Column) -> Column:
-        return F.struct(F.count(value), *(aggregate(value) for aggregate in aggregates.values()))
-
+    summary = f"struct(count({{0}}), {', '.join(aggregates.values())})"
     blocks = (
         split_into_blocks(rows, values)
         .groupBy(*keys, "offset")
-        .agg(per_position(values, summary).alias("summaries"))
+        .agg(F.expr(f"{_per_position(values, summary)} AS summaries"))
     )
     return blocks_to_cells(blocks, "summaries", "num", *aggregates).where("num > 0")
 
 
 def joined_blocks(results: str) -> Column:
     """Aggregate: the whole array, from the ``results`` of its blocks."""
-    return F.flatten(F.sort_array(F.collect_list(F.struct("offset", results)))[results])
+    return F.expr(f"flatten(sort_array(collect_list(struct(offset, {results}))).{results})")

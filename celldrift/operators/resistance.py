@@ -92,7 +92,7 @@ def resistance_frames(steps: DataFrame, model_ranges: DataFrame, rules: StepRule
 
 
 def _deviations(measured: DataFrame) -> DataFrame:
-    deviations = arrays.minus("resistance", F.col("median_res"))
+    deviations = F.expr("transform(resistance, milliohm -> milliohm - median_res)")
     return measured.where("in_range").withColumn("delta_res", deviations)
 
 
@@ -132,5 +132,5 @@ def sketched_cell_medians(measured: DataFrame, accuracy: int) -> DataFrame:
         _deviations(measured),
         ["vin"],
         "delta_res",
-        median_deviation=lambda value: F.percentile_approx(value, 0.5, accuracy),
+        median_deviation=f"percentile_approx({{0}}, 0.5D, {accuracy:d})",
     )

@@ -14,11 +14,12 @@ from tests.compare import rows_of, same_value
 
 @pytest.fixture
 def check(spark):
-    """Assert that a function of one column maps each ``(input, expected)`` pair."""
+    """Assert that a function of the column ``x``, or its result, maps each input as expected."""
 
     def run(function, kind: str, cases: list[tuple]) -> None:
         inputs = spark.createDataFrame([(given,) for given, _ in cases], f"x {kind}")
-        found = [row[0] for row in inputs.select(function(F.col("x"))).collect()]
+        result = function(F.col("x")) if callable(function) else function
+        found = [row[0] for row in inputs.select(result).collect()]
         assert same_value(found, [expected for _, expected in cases]), found
 
     return run
@@ -27,16 +28,16 @@ def check(spark):
 def test_bounds_are_inclusive_and_any_null_fails(check):
     cases = [([2500, 4400], True), ([2499, 3000], False), ([], True)]
     cases += [([3000, None], False), ([None], False), (None, False)]
-    check(lambda x: arrays.all_between(x, 2500, 4400), "array<int>", cases)
+    check(arrays.all_between("x", 2500, 4400), "array<int>", cases)
 
 
 def test_a_null_is_found_beside_zeros(check):
-    check(arrays.has_no_nulls, "array<double>", [([0.0, None], False), ([0.0, 1.0], True)])
+    check(arrays.has_no_nulls("x"), "array<double>", [([0.0, None], False), ([0.0, 1.0], True)])
 
 
 def test_the_first_probe_does_not_count_as_variation(check):
     cases = [([9, 5, 5], False), ([9, 5, 6], True), ([9], False), ([], False)]
-    check(arrays.varies_after_first, "array<smallint>", cases)
+    check(arrays.varies_after_first("x"), "array<smallint>", cases)
 
 
 def test_median_skips_nulls_and_does_not_overflow(check):
