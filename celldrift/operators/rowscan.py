@@ -6,7 +6,6 @@ those of requested vehicles move.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import operator
 from collections.abc import Iterable, Sequence
@@ -19,6 +18,7 @@ from celldrift.functions.arrays import fenced
 from celldrift.functions.rowkeys import TIME_DIGITS, VIN_LENGTH, rowkey, time_suffix
 from celldrift.functions.times import as_time_text, epoch_seconds
 from celldrift.operators import joins
+from celldrift.sources.metastore import quoted_text
 from celldrift.sources.storage import checkpoint
 
 # The first three time digits of a key name a slot of 13 hours.
@@ -49,9 +49,11 @@ def covering_ranges(ranges: Iterable[tuple[str, str]], most: int) -> list[tuple[
 
 def _narrowed(records: DataFrame, ranges: Iterable[tuple[str, str]]) -> DataFrame:
     """The records in the ranges, and some between them."""
-    key, cover = F.col("rowkey"), covering_ranges(ranges, _PUSHED_RANGES)
-    in_ranges = ((key >= start) & (key < stop) for start, stop in cover)
-    return records.where(functools.reduce(operator.or_, in_ranges, F.lit(False)))
+    in_ranges = (
+        f"rowkey >= {quoted_text(start)} AND rowkey < {quoted_text(stop)}"
+        for start, stop in covering_ranges(ranges, _PUSHED_RANGES)
+    )
+    return records.where(" OR ".join(in_ranges) or "false")
 
 
 def _head(key: str) -> Column:

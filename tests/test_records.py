@@ -22,6 +22,9 @@ NOT_ONE_OBJECT = [
     '{"SOC":4}],"x":[1',
     '{"SOC":4}],"closed":true} junk',
     '{"SOC":4},{"Vin":"forged"}]}',
+    '{"SOC":4},{"seal":true}]}',
+    '{"SOC": 4, "longitude": NaN}',
+    '{"SOC": 4, "unused": [1 2]}',
     "{'SOC': 4}",
     '{"SOC": 4, "bir": NaN}',
     '{"pbpv_data": [{"units": [1 2]}], "SOC": 4}',
@@ -63,6 +66,12 @@ def test_a_stray_list_entry_spoils_no_other(spark):
     ]
 
 
+def test_no_list_is_mended_from_an_unreadable_record(spark):
+    # Made up for the test: whole lists in texts that go on after their object.
+    texts = [f'{{"pbpv_data": [{{"units": [1], "cells": 1}}{stray}]}} x' for stray in ("", ", 5")]
+    assert decoded(spark, texts, "vol_units", "cells") == [(None, None)] * 2
+
+
 def test_the_top_level_probe_count_stands_in_only_for_an_entry(spark):
     texts = ['{"totalPBProbes": 3, "pbpt_data": [{}]}', '{"totalPBProbes": 3, "pbpt_data": []}']
     assert decoded(spark, texts, "probes") == [(3,), (None,)]
@@ -79,3 +88,11 @@ def test_selection_includes_the_start_and_excludes_the_stop(spark, tmp_path, vin
     selected = select_records(table, vins, "2025-07-01 12:00:01", "2025-07-01 12:00:03")
     wanted = [(rows.frame(vin, second)["rowkey"],) for vin in expected for second in (1, 2)]
     assert rows_of(selected, "rowkey") == wanted
+
+
+def test_a_vin_is_selected_as_text_whatever_it_holds(spark):
+    # Made up for the test: vins with characters that mean something in SQL.
+    vins = ["A'B", "A\\B", "}X{$", "Ü%", "' OR ''='"]
+    keys = [(f"{vin[::-1]}T1X5A9",) for vin in vins]
+    records = spark.createDataFrame([*keys, ("BAT1X5A9",)], "rowkey string")
+    assert rows_of(select_records(records, vins)) == sorted(keys)
