@@ -51,6 +51,11 @@ def isolated_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
 
+def _arranged(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Just these columns, in this order. Selecting them anew would cost JVM calls for each."""
+    return rows if rows.columns == names else rows.select(*names)
+
+
 def _folder_name(column: str, value: object) -> str:
     """Spark's name for the partition of a number, a date or URL-encoded text."""
     if value is None:
@@ -186,7 +191,7 @@ class ParquetTable:
         if _FREE_TEXT_PARTITION in self.partition_by:
             text = F.url_decode(F.replace(_FREE_TEXT_PARTITION, F.lit(_EMPTY_TEXT)))
             rows = rows.withColumn(_FREE_TEXT_PARTITION, text)
-        return rows.select(*self.schema.names)
+        return _arranged(rows, self.schema.names)
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
         if _FREE_TEXT_PARTITION not in self.partition_by:
@@ -199,7 +204,7 @@ class ParquetTable:
         if rows.sparkSession is not self.spark:
             # A stream's own session lacks the adaptive execution that rebalancing needs.
             rows = no_rows(self.spark, rows.schema).union(rows)
-        rows = self._encoded(rows.select(*self.schema.names))
+        rows = self._encoded(_arranged(rows, self.schema.names))
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = isolated_writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -232,7 +237,7 @@ def publish_runs(rows: DataFrame, path: str, days: Sequence[Day]) -> DataFrame:
     A run without rows leaves an empty partition, which tells it from a run that never happened.
     A run on an empty input has no day, and writes nothing.
     """
-    spark, rows = rows.sparkSession, rows.select(*rows.drop("pt").columns, "pt")
+    spark, rows = rows.sparkSession, _arranged(rows, [*rows.drop("pt").columns, "pt"])
     if not (days := list(filter(is_real_day, days))):
         return no_rows(spark, rows.schema)
     table = ParquetTable.like(rows, path, "pt", rebalance=len(days) > 1)
