@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celldrift.operators.slices import (
@@ -97,18 +97,17 @@ def summarize_runs(frames: DataFrame, gap_s: int, *more: Column) -> DataFrame:
 
 def _joined_pieces(pieces: DataFrame, gap_s: int, *keys: str) -> DataFrame:
     """Join the successive pieces of a group that no pause of ``gap_s`` separates."""
-    order = Window.partitionBy(*keys).orderBy("first_rowkey")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = f"PARTITION BY {', '.join(keys)} ORDER BY first_rowkey"
     return (
-        pieces.withColumn("pause_s", F.col("first_s") - F.lag("last_s").over(order))
-        .withColumn("run_no", F.count_if(F.col("pause_s") >= gap_s).over(so_far).cast("int"))
+        pieces.withColumn("pause_s", F.expr(f"first_s - lag(last_s) OVER ({order})"))
+        .withColumn("run_no", F.expr(f"int(count_if(pause_s >= {gap_s}) OVER ({order} {SO_FAR}))"))
         .groupBy(*keys, "run_no")
         .agg(
-            *(F.min(name).alias(name) for name in ("first_rowkey", "least_s")),
-            *(F.max(name).alias(name) for name in ("last_rowkey", "greatest_s")),
-            *(F.min_by(name, "first_rowkey").alias(name) for name in ("first_s", "pause_s")),
-            F.max_by("last_s", "first_rowkey").alias("last_s"),
-            F.sum("frame_count").alias("frame_count"),
+            *(F.expr(f"min({name}) AS {name}") for name in ("first_rowkey", "least_s")),
+            *(F.expr(f"max({name}) AS {name}") for name in ("last_rowkey", "greatest_s")),
+            *(F.expr(f"min_by({name}, first_rowkey) AS {name}") for name in ("first_s", "pause_s")),
+            F.expr("max_by(last_s, first_rowkey) AS last_s"),
+            F.expr("sum(frame_count) AS frame_count"),
         )
     )
 
@@ -119,12 +118,12 @@ def run_bounds(frames: DataFrame, gap_s: int) -> DataFrame:
     No frame needs to know its run here, so nothing is joined back: frames are ordered within spans
     of their keys, and just the spans' runs are brought together.
     """
-    single = frames.select(
+    single = frames.selectExpr(
         *VEHICLE_DAY,
-        F.expr(KEY_SPAN).alias("slice"),
-        *(F.col("rowkey").alias(name) for name in ("first_rowkey", "last_rowkey")),
-        *(F.col("epoch_s").alias(name) for name in ("first_s", "last_s", "least_s", "greatest_s")),
-        F.lit(1).alias("frame_count"),
+        f"{KEY_SPAN} AS slice",
+        *(f"rowkey AS {name}" for name in ("first_rowkey", "last_rowkey")),
+        *(f"epoch_s AS {name}" for name in ("first_s", "last_s", "least_s", "greatest_s")),
+        "1 AS frame_count",
     )
     by_slice = _joined_pieces(single, gap_s, *VEHICLE_DAY, "slice")
     duration_s = (F.col("greatest_s") - F.col("least_s")).alias("duration_s")

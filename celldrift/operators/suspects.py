@@ -26,7 +26,8 @@ def with_soc_peak(history: DataFrame) -> DataFrame:
 def probe_deviations(history: DataFrame) -> Column:
     """The columns ``avg1`` and up of a temperature history, and any ``more_probes``, as one."""
     count = sum(bool(re.fullmatch(r"avg\d+", name)) for name in history.columns)
-    probes = F.array(*(f"avg{probe}" for probe in range(1, count + 1)))
+    names = ", ".join(f"avg{probe}" for probe in range(1, count + 1))
+    probes = F.expr(f"array({names})")
     if "more_probes" not in history.columns:
         return probes
     return F.concat(probes, F.coalesce("more_probes", F.array()))
