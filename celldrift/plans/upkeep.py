@@ -23,16 +23,9 @@ from celldrift.plans.weekly import ONE_DAY, new_temp_suspects, new_temp_warnings
 from celldrift.rules import DriftRules, TemperatureRules
 from celldrift.sources.catalog import ensure_database
 from celldrift.sources.landing import FILE_COLUMNS, LoadLog, listed_files
-from celldrift.sources.schemas import TABLE_SCHEMAS
 from celldrift.sources.sinks import read_parquet
 from celldrift.sources.storage import checkpoint, output_folder
-from celldrift.sources.tables import (
-    NO_DAY,
-    history_before,
-    read_table,
-    table_folder,
-    with_typed_date,
-)
+from celldrift.sources.tables import NO_DAY, history_before, read_files, read_table, table_folder
 from celldrift.stores.live_tables import LiveTable, Upkeep
 
 __all__ = ["daily_load_run", "weekly_load_run", "cell_trend_update"]
@@ -187,7 +180,7 @@ def cell_trend_update(
     if not summed.subtract(files).isEmpty():
         summed, states = summed.limit(0), states.limit(0)
     if paths := [file.path for file in files.subtract(summed).collect()]:
-        days = with_typed_date(read_parquet(spark, TABLE_SCHEMAS["soc_history"], paths))
+        days = read_files(spark, data_dir, "soc_history", paths)
         late = days.join(trend_sums.last_days(states), "vin").where("stat_date <= last_day")
         if not (afresh := checkpoint(late.select("vin").distinct())).isEmpty():
             own_days = of_vehicles(read_table(spark, data_dir, "soc_history"), afresh)

@@ -18,7 +18,7 @@ from celldrift.functions.times import Day, as_date, as_partition
 from celldrift.sources import metastore
 from celldrift.sources.landing import listing_state
 from celldrift.sources.schemas import TABLE_SCHEMAS
-from celldrift.sources.storage import day_partitions
+from celldrift.sources.storage import day_partitions, is_file, load_paths
 
 CATALOG_PREFIX = "catalog:"
 
@@ -60,6 +60,15 @@ def read_table(
     return with_typed_date(of_load_days(rows, load_days))
 
 
+def read_files(spark: SparkSession, data_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """The rows in some files of a table, with the values of their partition folders."""
+    folder = table_folder(spark, data_dir, name)
+    reader = spark.read.format("parquet").schema(TABLE_SCHEMAS[name])
+    if not is_file(spark, folder):
+        reader = reader.option("basePath", folder)
+    return with_typed_date(load_paths(spark, reader, paths))
+
+
 def of_load_days(rows: DataFrame, load_days: Sequence[Day] | None) -> DataFrame:
     """The rows whose ``pt`` is one of the days; all rows if none are given."""
     if load_days is None:

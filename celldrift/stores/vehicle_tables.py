@@ -4,23 +4,30 @@ Each is bucketed and sorted by vin. Joins and groups on the vin then need no shu
 on vins skips first whole buckets, and then the small row groups that their statistics and Bloom
 filters rule out. The copies have the names and columns of the input, so every job can read them
 as ``catalog:<database>``.
+
+Beside a copy, the table ``<name>_files`` lists the files that it was made from. So an input that
+has only grown, as a history does every day, costs just the reading of its new files.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from celldrift.sources import metastore
-from celldrift.sources.landing import listing_state
+from celldrift.sources.landing import FILE_COLUMNS, listed_files, listing_state
 from celldrift.sources.schemas import TABLE_SCHEMAS
-from celldrift.sources.tables import latest_day, read_table, table_folder
+from celldrift.sources.storage import checkpoint
+from celldrift.sources.tables import latest_day, read_files, read_table, table_folder
 
 BUCKETS = 16
 ROW_GROUP_BYTES = 4 * 2**20
 
-_SOURCE = "celldrift.source"
+# Each append adds a file to every bucket, and so a row group to every lookup.
+APPENDS_PER_COPY = 30
+
+_SOURCE, _APPENDS = "celldrift.source", "celldrift.appends"
 
 # Parquet writes no Bloom filter beside a dictionary, which it gives up only where vins are many.
 # A row group holds far fewer vins than the filter is sized for, so that it still rules the group
@@ -32,6 +39,20 @@ _VIN_FILTER = {
 }
 
 
+def _added_paths(files: DataFrame, copied: DataFrame) -> list[str]:
+    """The files that have not been copied; none if a copied one has changed or gone."""
+    if not copied.subtract(files).isEmpty():
+        return []
+    return [file.path for file in files.subtract(copied).collect()]
+
+
+def _insert(rows: DataFrame, table: str, buckets: int, overwrite: bool) -> None:
+    """Columns are matched by name, since a partitioned input has its own order of them."""
+    arranged = rows.select(rows.sparkSession.read.table(table).columns)
+    # Spark buckets by the hash that it shuffles by, so each task writes one bucket as one file.
+    arranged.repartition(buckets, "vin").write.insertInto(table, overwrite)
+
+
 def store_by_vehicle(
     spark: SparkSession,
     data_dir: str,
@@ -39,8 +60,12 @@ def store_by_vehicle(
     database: str,
     buckets: int = BUCKETS,
     row_group_bytes: int = ROW_GROUP_BYTES,
+    appends_per_copy: int = APPENDS_PER_COPY,
 ) -> date:
-    """Copy an input table into the database, unless its files are the same as at the last copy.
+    """Bring the database's copy of an input table up to date.
+
+    New files are appended. The table is copied whole if a copied file has changed or gone, if the
+    last run was stopped, and after ``appends_per_copy`` appends, which leaves one file per bucket.
 
     Returns the table's newest day, which is recorded with it, since no partition tells it. The
     first copy fixes the layout. Tables join without a shuffle if they have as many ``buckets``.
@@ -54,11 +79,22 @@ def store_by_vehicle(
     copied, _, newest = metastore.create_own_table(spark, table, definition, _SOURCE).partition(" ")
     source = table_folder(spark, data_dir, name)
     state = copied if source == metastore.location(spark, table) else listing_state(spark, source)
-    if state != copied:
-        metastore.set_property(spark, table, _SOURCE, "")
-        # Spark buckets by the hash that it shuffles by, so each task writes one bucket as one file.
-        rows = read_table(spark, data_dir, name).repartition(buckets, "vin")
-        rows.write.insertInto(table, overwrite=True)
-        newest = str(latest_day(spark.read.table(table)))
-        metastore.set_property(spark, table, _SOURCE, f"{state} {newest}")
-    return date.fromisoformat(newest)
+    if state == copied:
+        return date.fromisoformat(newest)
+
+    ledger = metastore.quoted_name(database, f"{name}_files")
+    appends = metastore.create_own_table(spark, ledger, f"({FILE_COLUMNS}) USING parquet", _APPENDS)
+    files = checkpoint(listed_files(spark, source))
+    may_append = copied and appends and int(appends) < appends_per_copy
+    metastore.set_property(spark, table, _SOURCE, "")
+    if may_append and (paths := _added_paths(files, spark.read.table(ledger))):
+        added = read_files(spark, data_dir, name, paths)
+        _insert(added, table, buckets, overwrite=False)
+        day, appended = max(date.fromisoformat(newest), latest_day(added)), int(appends) + 1
+    else:
+        _insert(read_table(spark, data_dir, name), table, buckets, overwrite=True)
+        day, appended = latest_day(spark.read.table(table)), 0
+    files.coalesce(1).write.insertInto(ledger, overwrite=True)
+    metastore.set_property(spark, ledger, _APPENDS, str(appended))
+    metastore.set_property(spark, table, _SOURCE, f"{state} {day}")
+    return day

@@ -15,7 +15,9 @@ from celldrift.plans.weekly_sql import SOC_CAR_FILTER
 from celldrift.rules import SuspectRule
 from celldrift.sources import metastore
 from celldrift.sources.catalog import ensure_database
+from celldrift.sources.schemas import TABLE_SCHEMAS
 from celldrift.sources.tables import newest_load_day, read_table
+from celldrift.stores import vehicle_tables
 from celldrift.stores.vehicle_tables import store_by_vehicle
 from tests.compare import (
     assert_same_table,
@@ -104,6 +106,44 @@ def test_a_case_file_follows_the_pack_and_only_changed_input_is_copied_again(spa
     assert [json.loads(line)["vin"] for line in lines] == [vin] * 3
 
 
+@pytest.fixture
+def copy_after(spark, tmp_path):
+    """Write a day of a partitioned history and update its copy. Gives the copy's day and files."""
+    database, folder = ensure_database(spark, None), str(tmp_path)
+
+    def write_and_copy(age: int, mode: str = "append") -> tuple[date, set]:
+        days = [history_day(vin, age, delta_soc=[1.0], car_type="van") for vin in "AB"]
+        rows = spark.createDataFrame(days, TABLE_SCHEMAS["soc_history"]).coalesce(1)
+        rows.write.parquet(f"{folder}/soc_history.parquet", mode, partitionBy=["pt", "car_type"])
+        newest = store_by_vehicle(spark, folder, "soc_history", database, 1, appends_per_copy=2)
+        copy = read_table(spark, f"catalog:{database}", "soc_history")
+        assert_same_table(copy, read_table(spark, folder, "soc_history").select(copy.columns))
+        return newest, files_of(spark, f"{database}.soc_history")
+
+    return write_and_copy
+
+
+def test_new_days_are_appended_to_a_copy_until_its_files_are_merged(copy_after):
+    (_, first), (_, second), (newest, third) = copy_after(2), copy_after(1), copy_after(9)
+    assert first < second < third and newest == date(2025, 6, 28)
+    newest, merged = copy_after(0)
+    assert len(merged) == 1 and newest == date(2025, 6, 29)
+
+
+def test_a_stop_or_a_removed_file_leads_to_a_whole_copy(copy_after, monkeypatch):
+    def insert_and_stop(*arguments, **options):
+        insert(*arguments, **options)
+        raise ConnectionError
+
+    insert = vehicle_tables._insert
+    copy_after(2)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(vehicle_tables, "_insert", insert_and_stop)
+        copy_after(1)
+    assert len(copy_after(0)[1]) == 1
+    assert copy_after(5, mode="overwrite")[0] == date(2025, 6, 24)
+
+
 def test_no_file_of_an_older_snapshot_is_opened(spark, odd_dir):
     database = ensure_database(spark, None)
     for name in ("vehicle_info", "vehicle_locations"):
