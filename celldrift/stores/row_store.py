@@ -7,6 +7,8 @@ that index and opens the files that are left.
 
 The index is also the store's manifest. Merging and expiry *retire* files by an entry there, so they
 take effect at once and break no running read. Retired files are left for their owner to delete.
+Each load writes its own part of the index. Every so often the parts are merged into one, in order
+of time, so that a read's cost does not grow with the number of loads.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from celldrift.sources.sinks import isolated_writer, read_parquet
 
 RECORDS_PER_FILE = 1_000_000
 LOADS_PER_DAY = 3
+INDEX_PARTS = 16
 
 # An entry with nothing but a ``file`` retires it.
 _INDEX_COLUMNS = """
@@ -138,6 +141,15 @@ class RowStore:
         entries = added.unionByName(retired.select("file"), allowMissingColumns=True)
         entries.write.parquet(f"{self.path}/index/load={load}", mode="overwrite")
         self.log.record(load)
+        if load - self.log.last("merged") >= INDEX_PARTS:
+            self._merge_index(load)
+
+    def _merge_index(self, load: int) -> None:
+        """Write the entries up to a load as one part. Of a retired file only the name is left."""
+        entries = self.index().unionByName(self.retired_files(), allowMissingColumns=True)
+        in_time = entries.orderBy("key_day", "first_key", "file")
+        in_time.write.parquet(f"{self.path}/index/up_to={load}", mode="overwrite")
+        self.log.record(load, "merged")
 
     def read(
         self,
@@ -189,5 +201,7 @@ class RowStore:
         return read_parquet(self.spark, schema, paths, recursiveFileLookup=True)
 
     def _entries(self) -> DataFrame:
-        loads = [f"{self.path}/index/load={load + 1}" for load in range(self.log.last())]
-        return read_parquet(self.spark, _INDEX_COLUMNS, loads)
+        merged = self.log.last("merged")
+        parts = [f"up_to={merged}"] if merged else []
+        parts += [f"load={load + 1}" for load in range(merged, self.log.last())]
+        return read_parquet(self.spark, _INDEX_COLUMNS, [f"{self.path}/index/{p}" for p in parts])

@@ -12,6 +12,7 @@ from celldrift.plans.loading_sql import ROW_STORE_INVENTORY
 from celldrift.plans.resistance_sql import RESISTANCE_FEATURE_DAILY
 from celldrift.sources.landing import LoadLog
 from celldrift.sources.schemas import TABLE_SCHEMAS
+from celldrift.stores import row_store
 from celldrift.stores.row_store import RowStore
 from tests.compare import assert_same_table, files_in, rows_of, run_sql
 from tests.rows import NOON, key_of, write_tables
@@ -130,6 +131,23 @@ def test_a_fragmented_day_is_merged_into_disjoint_files_under_a_running_read(spa
     assert rows_of(store.read()) == rows_of(begun_before) == expected
 
 
+def test_the_index_is_merged_and_still_tells_retired_files(spark, tmp_path, monkeypatch):
+    def load(hour: int) -> str:
+        key = key_of(FLEET[0], NOON + timedelta(hours=hour))
+        store.load(spark.createDataFrame([(key, "{}")], TABLE_SCHEMAS["frame_records"]))
+        return key
+
+    monkeypatch.setattr(row_store, "INDEX_PARTS", 3)
+    store = RowStore(spark, str(tmp_path))
+    _, kept = load(0), load(24)
+    begun_before = store.index()
+    store.expire(NOON.date() + timedelta(1))
+    later = load(48)
+    assert {file.split("/")[-2] for file in store.index().inputFiles()} == {"up_to=3", "load=4"}
+    assert rows_of(store.read(FLEET), "rowkey") == [(kept,), (later,)]
+    assert store.retired_files().count() == 1 and begun_before.count() == 2
+
+
 def test_days_expire_without_a_rewrite_and_are_not_loaded_again(spark, folder, tmp_path):
     def build(**options):
         inventory = loading.row_store_build(spark, folder, str(tmp_path), **options)
