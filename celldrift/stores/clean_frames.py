@@ -56,7 +56,8 @@ class CleanFrames:
     """The table ``frames`` at ``path``, by day and vin bucket, and the tables that keep it right.
 
     Records that share a rowkey must be copies. Loaded files may be moved away; their frames stay.
-    There is one writer at a time, and a load that was stopped is completed by the next.
+    There is one writer at a time, and a load that was stopped is completed by the next. Partitions
+    that many loads have added files to are merged, as ``sizing`` says.
     """
 
     def __init__(
@@ -131,6 +132,7 @@ class CleanFrames:
         self._report_changes(verdicts.where("NOT stays"))
         self._index.append(sightings)
         self._index.compact(buckets, self.sizing)
+        self.frames.compact(verdicts.select("first.stat_date", "bucket"), self.sizing)
         self.log.record(load)
 
     def _revise_stored(self, verdicts: DataFrame) -> None:

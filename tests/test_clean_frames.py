@@ -71,6 +71,12 @@ def test_a_late_first_frame_displaces_its_repeat_on_another_day(store, deliver,
     assert len(files_in(f"{store.frames.path}.readings")) <= 2
 
 
+def test_many_deliveries_for_one_day_leave_few_files(store, deliver):
+    for second in range(3):
+        loaded = deliver(record("A", 0, reading=second, second=second))
+    assert loaded == [("A", 0, 0.0)] * 3 and len(files_in(store.frames.path)) == 1
+
+
 def test_readings_are_remembered_when_their_files_have_gone(store, deliver, tmp_path):
     deliver(record("A", 0, reading=1))
     written = files_in(tmp_path / "out")
