@@ -20,13 +20,14 @@ from celldrift.operators.slices import VEHICLE_DAY
 from celldrift.operators.steps import current_steps
 from celldrift.operators.suspects import by_own_day, suspect_history, with_soc_peak
 from celldrift.rules import StepRules, SuspectRule
-from celldrift.sources.exports import append_csv, folder_width, with_cell_columns
+from celldrift.sources.exports import append_csv, folder_width, with_cell_columns, write_csv
 from celldrift.sources.layout import VIN_BUCKETS
 from celldrift.sources.records import decode_frames
 from celldrift.sources.sinks import ParquetTable, publish_run
 from celldrift.sources.storage import checkpoint, output_folder
 from celldrift.sources.tables import NO_DAY, read_register, read_table, table_folder
 from celldrift.stores.clean_frames import CleanFrames
+from celldrift.stores.deliveries import Deliveries
 from celldrift.stores.row_store import RowStore
 
 __all__ = [
@@ -34,6 +35,7 @@ __all__ = [
     "resistance_day_coverage",
     "internal_resistance",
     "resistance_feature_daily",
+    "resistance_feature_update",
     "resistance_feature_same_sign",
     "approx_resistance_medians",
     "resistance_car_filter",
@@ -170,14 +172,19 @@ def _day_origins(store: CleanFrames, data_dir: str, rules: StepRules) -> DataFra
     )
 
 
-def _updated_history(store: CleanFrames, data_dir: str, path: str, rules: StepRules) -> DataFrame:
-    """The stored daily features, after those whose origin has changed are computed again."""
+def _updated_history(
+    spark: SparkSession, data_dir: str, folder: str, vin_buckets: int, rules: StepRules
+) -> DataFrame:
+    """Load new record files, compute the days whose origin has changed, and return all features."""
+    store = CleanFrames(spark, f"{folder}/clean_frames", vin_buckets)
+    store.load(table_folder(spark, data_dir, "frame_records"))
+    path = f"{folder}/resistance_history"
     origins = checkpoint(_day_origins(store, data_dir, rules))
     recorded = ParquetTable.like(origins, f"{path}.origins")
     either = origins.join(recorded.read().toDF(*VEHICLE_DAY, "recorded"), list(VEHICLE_DAY), "full")
     stale = checkpoint(by_own_day(either.where("NOT origin <=> recorded").select(*VEHICLE_DAY)))
     frames = _rated(store.of_days(stale).select(*resistance.MEASURED), data_dir)
-    measured = _measured(store.spark, data_dir, rules, frames)
+    measured = _measured(spark, data_dir, rules, frames)
     days = by_own_day(resistance.resistance_features(measured))
     table = ParquetTable.like(days, path, "pt")
     table.upsert(days, VEHICLE_DAY, superseded=stale)
@@ -185,6 +192,36 @@ def _updated_history(store: CleanFrames, data_dir: str, path: str, rules: StepRu
     return table.read()
 
 
+def resistance_feature_update(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vin_buckets: int = VIN_BUCKETS,
+    cell_columns: int | None = None,
+    rules: StepRules = StepRules(),
+) -> DataFrame:
+    """Update the daily resistance features from new record files, and deliver what has changed.
+
+    Returns the rows of ``resistance_feature_daily`` on all records so far, but decodes only new
+    files and computes only the vehicle-days that they, the register or the ranges have changed. It
+    shares its tables with ``resistance_car_filter``, and either may run first.
+
+    Each run with changes adds a folder of CSV files to ``resistance_deliveries``. Their ``change``
+    says whether a vehicle-day is ``new``, ``revised`` or ``withdrawn``, as one is whose frames turn
+    out to repeat those of a late file.
+    """
+    folder = output_folder(spark, output_dir)
+    history = _updated_history(spark, data_dir, folder, vin_buckets, rules).drop("pt")
+    deliveries = Deliveries(spark, f"{folder}/resistance_deliveries", VEHICLE_DAY)
+
+    def write(days: DataFrame, target: str) -> None:
+        count = folder_width(days, "delta_res", deliveries.path, cell_columns, rules.max_cells)
+        write_csv(with_cell_columns(days, "delta_res", count), target, "overwrite")
+
+    deliveries.deliver(history, write)
+    return history
+
+
 def resistance_car_filter(
     spark: SparkSession,
     data_dir: str,
@@ -207,9 +244,7 @@ def resistance_car_filter(
     beyond it then count too, and later ones are reported in ``misdated_resistance_days``.
     """
     folder = output_folder(spark, output_dir)
-    store = CleanFrames(spark, f"{folder}/clean_frames", vin_buckets)
-    store.load(table_folder(spark, data_dir, "frame_records"))
-    history = _updated_history(store, data_dir, f"{folder}/resistance_history", step_rules)
+    history = _updated_history(spark, data_dir, folder, vin_buckets, step_rules)
     last_day = confirmed_last_day(history)
     day = as_date(run_day or last_day + timedelta(1))
     misdated_from = last_day + timedelta(1 + rule.look_back_days)

@@ -50,15 +50,20 @@ def with_cell_array(features: DataFrame, values: str, count: int) -> DataFrame:
     return features.withColumn(values, F.array(*names)).drop(*names)
 
 
-def append_csv(rows: DataFrame, folder: str) -> None:
-    """Add CSV files with a header, one per task. Null is written as nothing, empty text as ""."""
+def write_csv(rows: DataFrame, folder: str, mode: str) -> None:
+    """Write CSV files with a header, one per task. Null is written as nothing, empty text as ""."""
     isolated_writer(rows).options(**_CSV_DIALECT).csv(
-        folder, mode="append", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        folder, mode=mode, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
+def append_csv(rows: DataFrame, folder: str) -> None:
+    """Add the files of :func:`write_csv` to a folder."""
+    write_csv(rows, folder, "append")
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read the files of :func:`append_csv`."""
+    """Read the files of :func:`write_csv`."""
     # Empty fields are always null. Naming a null text that cannot occur keeps "" as empty text.
     never_written = uuid.uuid4().hex
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)

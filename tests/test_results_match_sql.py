@@ -93,6 +93,7 @@ STATEMENTS = {
     resistance.resistance_day_coverage: resistance_sql.RESISTANCE_DAY_COVERAGE,
     resistance.internal_resistance: resistance_sql.INTERNAL_RESISTANCE,
     resistance.resistance_feature_daily: resistance_sql.RESISTANCE_FEATURE_DAILY,
+    resistance.resistance_feature_update: resistance_sql.RESISTANCE_FEATURE_DAILY,
     resistance.resistance_feature_same_sign: resistance_sql.RESISTANCE_FEATURE_SAME_SIGN,
     resistance.resistance_car_filter: resistance_sql.RESISTANCE_CAR_FILTER,
     resistance.weak_cell_evidence: resistance_sql.WEAK_CELL_EVIDENCE,
