@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celldrift.sources.metastore import quoted_text
-from celldrift.sources.storage import checkpoint, estimated_bytes
+from celldrift.sources.storage import checkpoint, estimated_bytes, explodes
 
 BROADCAST_BYTES = 16 * 2**20
 BROADCAST_ROWS = 1_000_000
@@ -50,23 +50,24 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` with a narrow ``table``; ``how`` is ``inner`` or a kind of ``left`` join.
 
-    The table is broadcast if its files are small or, failing that, if it has few rows and few
-    bytes once computed; ``rows`` and their arrays then stay where they are. A larger table is
-    joined by shuffle. Name a column of ``rows`` as ``spread_by`` where one key may hold much of
-    them: each key is then split over ``SALTS`` tasks.
+    The table is broadcast if its files are small and it explodes nothing, or else if it has few
+    rows and few bytes once computed; ``rows`` and their arrays then stay where they are. A larger
+    table is joined by shuffle. Name a column of ``rows`` as ``spread_by`` where one key may hold
+    much of them: each key is then split over ``SALTS`` tasks.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if estimated_bytes(table) <= BROADCAST_BYTES:
+    if estimated_bytes(table) <= BROADCAST_BYTES and (not explodes(table) or fits_broadcast(table)):
         return rows.join(F.broadcast(table), keys, how)
     table = checkpoint(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    # Left to itself, Spark would go by its estimate, which may be far too low.
     if spread_by is None:
-        return rows.join(table, keys, how)
+        return rows.join(table.hint("merge"), keys, how)
     salt = unused_name("salt", rows, table)
     salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, salt], how).drop(salt)
+    return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def vin_table(spark: SparkSession, vins: Sequence[str]) -> DataFrame:

@@ -121,20 +121,15 @@ def drifting_packs(history: DataFrame, run_day: RunDay, rules: DriftRules) -> Da
     ``readings`` holds those values as ``(cell, stat_date, value)``, at most one per cell and day
     of the window. ``bad_cell_list`` numbers the cells, and ``pack_wide`` tells if they are many.
     """
-    lowest_limit = min(rules.warn_limit, rules.peak_limit)
-    high = (
-        look_back(history, run_day, rules)
-        .where(F.array_max("delta_soc") >= lowest_limit)
-        .select("vin", "stat_date", F.posexplode("delta_soc").alias("index", "value"))
-        .where(F.col("value") >= lowest_limit)
-    )
-    value = F.col("value")
-    reading = F.struct((F.col("index") + 1).alias("cell"), "stat_date", "value")
-    warn_day = F.when(value >= rules.warn_limit, F.col("stat_date"))
+    peak = F.array_max("delta_soc")
+    high = look_back(history, run_day, rules).where(peak >= min(rules.warn_limit, rules.peak_limit))
+    readings = F.expr("transform(delta_soc, (value, i) -> struct(i + 1 AS cell, stat_date, value))")
+    above = F.filter(readings, lambda reading: reading["value"] > rules.warn_limit)
+    warn_day = F.when(peak >= rules.warn_limit, F.col("stat_date"))
     vehicles = high.groupBy("vin").agg(
         F.size(F.collect_set(warn_day)).alias("warn_days"),
-        F.max("value").alias("peak"),
-        F.collect_set(F.when(value > rules.warn_limit, reading)).alias("readings"),
+        F.max(peak).alias("peak"),
+        F.flatten(F.collect_set(above)).alias("readings"),
     )
     cells = F.sort_array(F.array_distinct("readings.cell"))
     return (

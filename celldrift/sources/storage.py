@@ -105,6 +105,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def explodes(rows: DataFrame) -> bool:
+    """Whether the rows come out of a generator, which :func:`estimated_bytes` does not count."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return re.search(r"^[ :+-]*Generate ", plan, re.MULTILINE) is not None
+
+
 @functools.cache
 def _process_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="celldrift-", ignore_cleanup_errors=True)

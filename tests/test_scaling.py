@@ -63,6 +63,17 @@ def test_a_large_lookup_is_salted_not_broadcast(spark, plan_of):
     assert joined.count() == 1000
 
 
+@pytest.mark.parametrize("spread_by", [None, "id"])
+def test_a_table_that_explodes_from_one_row_is_measured(spark, plan_of, monkeypatch, spread_by):
+    def plan_with(keys: int) -> str:
+        table = spark.range(1).selectExpr(f"explode(sequence(id + 1, {keys})) AS key")
+        rows = spark.range(10**9).selectExpr("id", "id AS key")
+        return plan_of(joins.lookup(rows, table, "key", spread_by=spread_by))
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    assert "Broadcast" in plan_with(100) and "Broadcast" not in plan_with(101)
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(distinct_frames(read_table(spark, odd_dir, "frames")))
     assert "Partial" in plan.split("Exchange")[1]
