@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celldrift.functions.arrays import has_no_nulls
 from celldrift.functions.lines import SLOPE_NOISE, denoised, first_day_reaching, fitted_line
 from celldrift.operators.dedup import days_by_vehicle, gathered_days
 from celldrift.operators.positions import aggregate_by_cell
@@ -16,25 +17,29 @@ def _neighbour(distance: int) -> Column:
     return F.get("points", F.col("index") + distance)["value"]
 
 
-def _transposed(history: DataFrame) -> DataFrame:
-    """One row per vehicle and position, with the ``points`` at which it has a value, by date.
+def cell_points(history: DataFrame) -> DataFrame:
+    """One row per cell that has values, with those as ``points`` in date order.
 
     A vehicle's days are shuffled as arrays and transposed where they land. Neighbours are then
     found by index, at a fraction of the cost of sorting one row per cell and day for a window.
+
+    Spark interprets lambdas, so they only pick the bare values and filter the cells that have gaps.
+    Use an outer generator on ``points``: any other adds a filter that builds them a second time.
     """
     measured = history.where("size(delta_soc) > 0")
     vehicles = gathered_days(measured.select("vin", "stat_date", "end_mileage", "delta_soc"))
     transposed = """
-        transform(sequence(0, array_max(transform(days, d -> size(d.delta_soc))) - 1), i -> filter(
-            transform(days, d -> struct(d.stat_date, d.end_mileage, get(d.delta_soc, i) AS value)),
-            point -> point.value IS NOT NULL))"""
-    cells = vehicles.select("vin", F.posexplode_outer(F.expr(transposed)).alias("cell", "points"))
-    return cells.withColumn("cell", F.col("cell") + 1)
-
-
-def cell_points(history: DataFrame) -> DataFrame:
-    """One row per cell that has values, with those as ``points`` in date order."""
-    return _transposed(history).where("size(points) > 0")
+        transform(sequence(0, array_max(transform(days, d -> size(d.delta_soc))) - 1),
+                  i -> transform(days, d -> get(d.delta_soc, i)))"""
+    every_day = F.arrays_zip("stat_date", "end_mileage", "value")
+    with_value = F.filter(every_day, lambda point: point["value"].isNotNull())
+    points = F.when(has_no_nulls("value"), every_day).otherwise(with_value)
+    return (
+        vehicles.select("*", "days.stat_date", "days.end_mileage")
+        .select("*", F.posexplode_outer(F.expr(transposed)).alias("cell", "value"))
+        .where("array_max(value) IS NOT NULL")
+        .select("vin", (F.col("cell") + 1).alias("cell"), points.alias("points"))
+    )
 
 
 def _all_cell_values(history: DataFrame) -> DataFrame:
@@ -43,8 +48,8 @@ def _all_cell_values(history: DataFrame) -> DataFrame:
     total = F.zeroifnull(previous) + F.col("value") + F.zeroifnull(following)
     count = F.expr("least(index + 1, size(points) - 1) - greatest(index - 1, 0) + 1")
     return (
-        _transposed(history)
-        .select("*", F.posexplode("points").alias("index", "point"))
+        cell_points(history)
+        .select("*", F.posexplode_outer("points").alias("index", "point"))
         .select(*CELL, "points", "index", "point.*")
         .withColumn("smoothed", total / count)
     )

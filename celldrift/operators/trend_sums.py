@@ -20,18 +20,57 @@ STATE_COLUMNS = f"""
     vin string, cell int, first {_POINT}, tail array<{_POINT}>,
     sums struct<n: double, x: double, xx: double, y: double, xy: double>"""
 
-_NO_SUMS = "named_struct('n', 0D, 'x', 0D, 'xx', 0D, 'y', 0D, 'xy', 0D)"
+# What a point at the place ``{0}`` adds to each sum.
+_TERMS = {"n": "1D", "x": "{0}_x", "xx": "{0}_x * {0}_x", "y": "{0}_y", "xy": "{0}_x * {0}_y"}
 
+# Each sum, once all its points have moved by ``dx`` and ``dy``.
+_MOVED = {
+    "n": "n",
+    "x": "x + n * dx",
+    "xx": "xx + (2 * x + n * dx) * dx",
+    "y": "y + n * dy",
+    "xy": "xy + x * dy + (y + n * dy) * dx",
+}
 
-def _with_point(sums: Column, points: str, index: Column) -> Column:
-    """The sums with one of the points added, smoothed by the neighbours that it has among them."""
-    start = F.greatest(index, F.lit(1))
-    near = F.slice(F.col(points)["value"], start, index + 3 - start)
-    base = F.col("first.value")
-    y = F.aggregate(near, F.lit(0.0), lambda total, value: total + (value - base)) / F.size(near)
-    x = F.datediff(F.get(points, index)["stat_date"], "first.stat_date").cast("double")
-    terms = {"n": 1, "x": x, "xx": x * x, "y": y, "xy": x * y}
-    return F.struct(*((sums[name] + term).alias(name) for name, term in terms.items()))
+
+def _place(name: str, points: str, index: str, first: str = "first") -> dict[str, Column]:
+    """``<name>_x`` and ``<name>_y`` of one of the points, smoothed by its neighbours among them."""
+    near = (f"zeroifnull(get({points}, {index} + {k}).value - {first}.value)" for k in (-1, 0, 1))
+    count = f"least({index} + 1, size({points}) - 1) - greatest({index} - 1, 0) + 1"
+    x = f"double(datediff(get({points}, {index}).stat_date, {first}.stat_date))"
+    return {f"{name}_x": F.expr(x), f"{name}_y": F.expr(f"({' + '.join(near)}) / ({count})")}
+
+
+def _last_two(points: str) -> str:
+    return f"slice({points}, greatest(size({points}) - 1, 1), 2)"
+
+
+def _stretches(days: DataFrame) -> DataFrame:
+    """Per cell, its two ``opening`` and two ``closing`` points in the days, and their inner sums.
+
+    The sums count from the first point. They leave it and the last out, since those may have
+    neighbours on other days. They are taken over rows, which Spark compiles, unlike a lambda.
+    """
+
+    def pair(name: str) -> Column:
+        # Field by field, because Spark sorts all rows for an aggregate of structs.
+        point = "struct(first({0}.stat_date) AS stat_date, first({0}.value) AS value)"
+        both = ", ".join(point.format(f"get({name}, {index})") for index in (0, 1))
+        return F.expr(f"slice(array({both}), 1, int(count(*))) AS {name}")
+
+    sums = (
+        F.expr(f"sum(if(is_inner, {term.format('point')}, 0D)) AS {name}")
+        for name, term in _TERMS.items()
+    )
+    return (
+        cell_points(days)
+        .selectExpr("*", "slice(points, 1, 2) AS opening", f"{_last_two('points')} AS closing")
+        .selectExpr("*", "posexplode_outer(points) AS (index, point)")
+        .withColumns(_place("point", "points", "index", "points[0]"))
+        .withColumn("is_inner", F.expr("index > 0 AND index < size(points) - 1"))
+        .groupBy(*CELL)
+        .agg(pair("opening"), pair("closing"), *sums)
+    )
 
 
 def last_days(states: DataFrame) -> DataFrame:
@@ -41,35 +80,32 @@ def last_days(states: DataFrame) -> DataFrame:
 
 def advanced_states(states: DataFrame, new_days: DataFrame) -> DataFrame:
     """The states after further days of the history, all later than their vehicle's last day."""
-    arrived = cell_points(new_days).selectExpr(
-        *CELL, "transform(points, point -> struct(point.stat_date, point.value)) AS arrived"
-    )
-    known, later = (F.coalesce(name, F.array()) for name in ("tail", "arrived"))
-    first_open, last_settled = F.greatest(F.size(known) - 1, F.lit(0)), F.size("points") - 2
-    so_far = F.coalesce("sums", F.expr(_NO_SUMS))
-    settled = F.aggregate(
-        F.sequence(first_open, last_settled),
-        so_far,
-        lambda sums, index: _with_point(sums, "points", index),
+    known, opening, closing = (F.coalesce(end, F.array()) for end in ("tail", "opening", "closing"))
+    cells = (
+        states.join(_stretches(new_days), list(CELL), "full")
+        .withColumns({"first": F.coalesce("first", F.get("opening", 0)), "known": F.size(known)})
+        .withColumns({"seam": F.concat(known, opening), "ends": F.concat(known, closing)})
+        .withColumns(_place("old", "seam", "known - 1") | _place("new", "seam", "known"))
+        .withColumns({"dx": F.col("new_x"), "dy": F.expr("opening[0].value - first.value")})
     )
-    return (
-        states.join(arrived, list(CELL), "full")
-        .withColumn("points", F.concat(known, later))
-        .withColumn("first", F.coalesce("first", F.get("points", 0)))
-        .select(
-            *CELL,
-            "first",
-            F.slice("points", F.greatest(F.size("points") - 1, F.lit(1)), 2).alias("tail"),
-            F.when(first_open <= last_settled, settled).otherwise(so_far).alias("sums"),
-        )
+    # The last old point and the first new one are each settled if another follows.
+    sums = ", ".join(
+        f"""nvl2(sums, sums.{name}, 0D)
+            + if(known > 0 AND size(seam) > known, {term.format("old")}, 0D)
+            + if(size(seam) > known + 1, {term.format("new")}, 0D)
+            + if(n > 0, {_MOVED[name]}, 0D) AS {name}"""
+        for name, term in _TERMS.items()
     )
+    tail = f"{_last_two('ends')} AS tail"
+    return cells.selectExpr(*CELL, "first", tail, f"struct({sums}) AS sums")
 
 
 def state_trends(states: DataFrame, rules: DriftRules) -> DataFrame:
     """The rows of :func:`~celldrift.operators.all_cells.all_cell_trends`, from the states alone."""
-    whole = F.inline(F.array(_with_point(F.col("sums"), "tail", F.size("tail") - 1)))
+    whole = (f"sums.{name} + {term.format('last')} AS {name}" for name, term in _TERMS.items())
     lines = (
-        states.select(*CELL, "first", "tail", whole)
+        states.withColumns(_place("last", "tail", "size(tail) - 1"))
+        .selectExpr(*CELL, "first", "tail", f"inline(array(struct({', '.join(whole)})))")
         .withColumn("slope", F.expr("zeroifnull(try_divide(n * xy - x * y, n * xx - x * x))"))
         .selectExpr(
             *CELL,

@@ -1,11 +1,14 @@
 """Trends from running sums equal those fitted to the whole history."""
 
+import threading
+
 import pytest
 
 from celldrift.operators import trend_sums
 from celldrift.plans.history_sql import LINEAR_TREND
 from celldrift.plans.upkeep import cell_trend_update
-from tests.compare import assert_same_table, rows_of, run_sql
+from celldrift.sources.tables import read_table
+from tests.compare import assert_same_table, executed_plan, rows_of, run_sql, shuffled_columns
 from tests.rows import cell_history, history_day, write_tables
 
 
@@ -48,3 +51,36 @@ def test_a_steady_cell_has_no_slope_and_a_rerun_writes_nothing(spark, tmp_path):
         trends = cell_trend_update(spark, folder, f"{folder}/out")
         assert rows_of(trends, "cell", "slope", "intercept") == [(1, 0.0, 30.1), (2, 0.0, 0.0)]
     assert len(list(tmp_path.glob("out/cell_trends/turn=*"))) == 1
+
+
+def test_stretches_of_any_length_continue_the_sums(update):
+    def day(age: int) -> dict:
+        value = 20.0 - age / 3 + age * age % 7
+        with_gaps, ended, begun = (value if has else None for has in (age % 3, age > 30, age < 20))
+        return history_day("A", age, delta_soc=[value, with_gaps, ended, begun, None])
+
+    for ages in ([60], [58, 55, 54, 50, 49], [45, 44], [40, 37, 31], range(25, 0, -2)):
+        assert update(str(ages[0]), [day(age) for age in ages] * 2) == 2 * len(ages)
+
+
+def test_the_work_does_not_grow_with_the_square_of_the_days(spark, tmp_path):
+    values = [day % 17 + day / 5000 for day in range(50_000)]
+    folder = write_tables(tmp_path, soc_history=cell_history("A", values))
+    # One pass over the days takes a second or two, and one pass per day many minutes.
+    deadline = threading.Timer(60, spark.sparkContext.cancelAllJobs)
+    deadline.start()
+    try:
+        trends = cell_trend_update(spark, folder, f"{folder}/out").toArrow()
+    finally:
+        deadline.cancel()
+    assert assert_same_table(trends, run_sql(folder, LINEAR_TREND)) == 2
+
+
+def test_new_days_are_summed_before_they_meet_the_states(spark, odd_dir, tmp_path):
+    days = read_table(spark, odd_dir, "soc_history")
+    no_states = spark.createDataFrame([], trend_sums.STATE_COLUMNS)
+    earlier, later = days.where("pt < '20250601'"), days.where("pt >= '20250601'")
+    trend_sums.advanced_states(no_states, earlier).write.parquet(f"{tmp_path}/sums")
+    plan = executed_plan(trend_sums.advanced_states(spark.read.parquet(f"{tmp_path}/sums"), later))
+    assert any("xy#" in columns for columns in shuffled_columns(plan))
+    assert "SortAggregate" not in plan and " aggregate(" not in plan
