@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +24,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Per session and setting, the values that its open ``forced_setting`` blocks have displaced.
+_displaced: dict[tuple[SparkSession, str], list[str]] = {}
+_displacing = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,13 +57,21 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 @contextmanager
 def forced_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value within the block, whatever the session has chosen."""
-    chosen = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Give a setting a value within the block, whatever the session has chosen.
+
+    Threads may overlap in forcing the same value. The session's own returns when the last is done.
+    """
+    with _displacing:
+        chosen = spark.conf.get(key)
+        spark.conf.set(key, value)
+        _displaced.setdefault((spark, key), []).append(chosen)
     try:
         yield
     finally:
-        spark.conf.set(key, chosen)
+        with _displacing:
+            spark.conf.set(key, _displaced[spark, key].pop())
+            if not _displaced[spark, key]:
+                del _displaced[spark, key]
 
 
 @contextmanager

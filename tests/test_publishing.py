@@ -1,11 +1,13 @@
 """One diagnosis for both warning tables, and tables in the session's catalog."""
 
+from contextlib import ExitStack
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from celldrift.plans import publishing
+from celldrift.session import forced_setting
 from celldrift.sources.sinks import publish_run
 from celldrift.sources.storage import checkpoint
 from tests import rows
@@ -78,3 +80,14 @@ def test_catalog_tables_keep_values_and_each_load_replaces_only_its_own(spark, t
     assert read("soc_warnings", "pt", "warn_level") == [("20250629", "中")]
     assert read("temp_warnings", "vin") == []
     assert ("soc_car_filter", "20250629", "A", 1, 1) in rows_of(inventory)
+
+
+def test_overlapping_writes_keep_their_mode_and_then_restore_the_sessions(spark):
+    session, mode = spark.newSession(), "spark.sql.sources.partitionOverwriteMode"
+    # As with two threads, the block that began first ends first.
+    with ExitStack() as first:
+        first.enter_context(forced_setting(session, mode, "dynamic"))
+        with forced_setting(session, mode, "dynamic"):
+            first.close()
+            during = session.conf.get(mode)
+    assert (during.lower(), session.conf.get(mode).lower()) == ("dynamic", "static")
